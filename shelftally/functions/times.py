@@ -12,6 +12,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every time lies after this one, so that cutting a distance from it always cuts downwards.
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 
 def calendar_day(column: str) -> Column:
     """The day of a time."""
@@ -20,13 +23,17 @@ def calendar_day(column: str) -> Column:
 
 def to_whole_seconds(column: str) -> Column:
     """A time without its fraction of a second."""
-    return F.expr(f"{column} - make_dt_interval(0, 0, 0, extract(SECOND FROM {column}) % 1)")
+    return F.expr(f"{_ORIGIN} + cast({_seconds(column)} AS INTERVAL SECOND)")
 
 
 def to_whole_hours(column: str) -> Column:
     """The start of a time's hour."""
-    midnight = f"cast(cast({column} AS date) AS timestamp_ntz)"
-    return F.expr(f"{midnight} + make_dt_interval(0, hour({column}))")
+    return F.expr(f"{_ORIGIN} + cast({_seconds(column)} div 3600 AS INTERVAL HOUR)")
+
+
+def time_slot(column: str, seconds: int) -> Column:
+    """The number of the ``seconds``-long slot that a time falls in; later slots are greater."""
+    return F.expr(f"{_seconds(column)} div {seconds:d}")
 
 
 def seconds_between(start: str, end: str) -> Column:
@@ -34,11 +41,10 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"cast({end} - {start} AS decimal(18, 6))")
 
 
-def time_slot(column: str, seconds: int) -> Column:
-    """The number of the ``seconds``-long slot that a time falls in; later slots are greater."""
-    return F.expr(f"cast({column} - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS bigint) div {seconds:d}")
-
-
 def stamp_load_time(run_time: datetime) -> Column:
     """The clock reading of ``run_time`` as a zoneless literal."""
     return F.lit(run_time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def _seconds(column: str) -> str:
+    return f"cast({column} - {_ORIGIN} AS bigint)"

@@ -6,7 +6,7 @@ large. Single counts are joined to the outcome once, by a join that spreads hot
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.functions.stock import (
@@ -84,15 +84,17 @@ def compare_totals(
 
 def daily_totals(counts: DataFrame, products: DataFrame, depots: Depots = DEPOTS) -> DataFrame:
     """One row per sku, site and ``count_date``: its depot, product and total over all days."""
-    totals = counts.groupBy("sku", "site").agg(
-        F.sum("qty").alias("total_counted_qty"),
-        F.collect_set(calendar_day("counted_at")).alias("days"),
-    )
-    return (
-        attach_products(totals, products)
-        .withColumns({"depot": site_to_depot(depots), "count_date": F.explode("days")})
-        .drop("days")
+    day = calendar_day("counted_at").alias("count_date")
+    days = counts.groupBy("sku", "site", day).agg(F.sum("qty").alias("day_qty"))
+    # One shuffle by sku serves both the window and the join with the products.
+    totals = days.repartition("sku").select(
+        "sku",
+        "site",
+        "count_date",
+        site_to_depot(depots).alias("depot"),
+        F.sum("day_qty").over(Window.partitionBy("sku", "site")).alias("total_counted_qty"),
     )
+    return attach_products(totals, products)
 
 
 def daily_figures(

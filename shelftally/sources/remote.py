@@ -123,18 +123,19 @@ def scan_jdbc(spark: SparkSession, database: Database, table: Table) -> DataFram
         sliced_by, cuts = database.column("counted_at"), _time_cuts(spark, database)
     else:
         sliced_by, cuts = database.column("id"), _id_cuts(spark, database, table)
-    selected = [f"{sliced_by} AS slice_key"]
-    for position, column in enumerate(table.schema):
-        value = database.column(column.name)
+    fetched, typed = [f"{sliced_by} AS slice_key"], []
+    for n, column in enumerate(table.schema):
+        source, value = database.column(column.name), f"C{n}"
         if isinstance(column.dataType, T.TimestampNTZType):
-            # JDBC hands times over through the JVM's zone, which has no skipped summer-time hour.
-            value = f"CAST({value} AS CHAR(29))"
-        selected.append(f"{value} AS c{position}")
-    query = f"SELECT {', '.join(selected)} FROM {database.table(table)}"
-    rows = _read(spark, database, query, slice_predicates("slice_key", cuts))
-    return rows.toDF("slice_key", *table.columns).select(
-        *(F.col(column.name).try_cast(column.dataType) for column in table.schema)
-    )
+            # JDBC passes times through the JVM's zone, which moves the hour that summer time
+            # skips. They travel as text instead, with the hour that the database itself reports.
+            fetched += [f"CAST({source} AS CHAR(29)) AS C{n}", f"{{fn HOUR({source})}} AS H{n}"]
+            value = f"overlay(C{n} PLACING lpad(string(int(H{n})), 2, '0') FROM 12)"
+        else:
+            fetched.append(f"{source} AS C{n}")
+        typed.append(f"try_cast({value} AS {column.dataType.simpleString()}) AS {column.name}")
+    query = f"SELECT {', '.join(fetched)} FROM {database.table(table)}"
+    return _read(spark, database, query, slice_predicates("slice_key", cuts)).selectExpr(*typed)
 
 
 def slice_predicates(column: str, cuts: Sequence[str]) -> list[str]:

@@ -28,7 +28,7 @@ _RECORDS_PER_BATCH = 20_000
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The file frame of a folder, without subfolders. Times are in UTC.
+    """The file frame of a folder, without subfolders. Times are on the session's clock.
 
     Spark's ``binaryFile`` source would hide empty files and names that start with ``_`` or ``.``.
     Like it, this holds the listing in the application, so pack many millions of workbooks into a
@@ -38,8 +38,9 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     filesystem, path = arrow_location(uri)
     files = [info for info in filesystem.get_file_info(FileSelector(path)) if info.is_file]
     columns = [[f.base_name for f in files], [f.mtime for f in files], [uri] * len(files)]
-    schema = T.StructType.fromDDL("file_name string, modified_at timestamp_ntz, folder string")
-    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
+    schema = T.StructType.fromDDL("file_name string, modified_at timestamp, folder string")
+    listing = spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
+    return listing.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(escape_glob(uri)).select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.expr("convert_timezone('UTC', modificationTime) AS modified_at"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.lit(uri).alias("folder"),
     )
 
