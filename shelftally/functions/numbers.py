@@ -17,7 +17,7 @@ def whole_number(column: str) -> Column:
     ``5.0``, `` -2 `` and ``1.2E1`` are whole; ``2.5``, ``1,5`` and ``NaN`` are not. The point is
     moved within the text, because a cast to double or decimal would hide a small fraction.
     """
-    text = F.col(column)
+    text = F.col(column).cast("string")
     sign, integral, fraction, exponent = (
         F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4)
     )

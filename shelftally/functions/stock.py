@@ -37,6 +37,11 @@ def resolve_sku() -> Column:
     return F.expr("coalesce(code, legacy_code)")
 
 
+def carried_codes() -> Column:
+    """A generator: one row for each different code, current or legacy, of a catalogue entry."""
+    return F.expr("explode(array_compact(array(code, nullif(legacy_code, code))))")
+
+
 def signed_discrepancy(counted: str) -> Column:
     """``book_qty`` minus the counted total, so that a shortage is positive."""
     return F.expr(f"book_qty - {counted}")

@@ -48,7 +48,7 @@ def estimate_chance(
 
 
 def _regression(numbers: Sequence[str], categories: Sequence[str]) -> Pipeline:
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="kinds", numFeatures=_CATEGORY_SLOTS)
+    hasher = FeatureHasher(inputCols=[*categories], outputCol="kinds", numFeatures=_CATEGORY_SLOTS)
     assembler = VectorAssembler(inputCols=[*numbers, "kinds"], outputCol="features")
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", regParam=_REGULARIZATION, tol=1e-3

@@ -14,6 +14,7 @@ from shelftally.plans.reconcile import attach_figures, daily_figures, mark_corre
 from shelftally.reports.books import book_steps
 from shelftally.reports.depots import compared_depots, depot_totals
 from shelftally.schemas import COUNT_KEY
+from shelftally.storage.scratch import materialize_if_large
 
 
 def discrepancy_risk(
@@ -68,7 +69,7 @@ def correction_likelihood(
     It is learned from the earlier ones, by their site, the size and sign of the discrepancy and
     whether the operator left a note. Only their corrections are read.
     """
-    figures = daily_figures(counts, products, snapshots, depots)
+    figures = materialize_if_large(daily_figures(counts, products, snapshots, depots))
     features = {
         "size": _magnitude("discrepancy"),
         "is_shortage": F.expr("coalesce(discrepancy > 0, false)"),

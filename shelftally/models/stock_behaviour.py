@@ -91,7 +91,9 @@ def _spread_out_start(
     return points[chosen]
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The summed squared distance and the centres at which Lloyd's iteration settles."""
     members = None
     for _ in range(_MAX_ITERATIONS):

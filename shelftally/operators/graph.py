@@ -6,34 +6,30 @@ Each pass is written to the checkpoint folder, so a lost executor repeats only p
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.operators.joins import join_skewed
-from shelftally.storage.scratch import materialize, scratch_path
+from shelftally.storage.scratch import materialize, materialize_if_large, scratch_path
+
+_EDGES_IN_MEMORY = 500_000
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow (``node``, ``target``) links, at most one per node, to the end of each chain.
 
     Returns each linked ``node`` with its ``end`` and the ``hops`` to it, both null if the chain
-    runs into a loop. Every pass doubles the distance covered. Chains that end have every length
-    from 1 up to the longest, so a pass that finishes none leaves only loops.
+    runs into a loop. Every jump doubles the distance covered. It also finishes the open node
+    nearest to any end, so a pass that finishes none leaves only loops.
     """
     folder = scratch_path(links.sparkSession, "chains")
-    reach = links.selectExpr("node", "target", "1L AS hops", "false AS finished")
+    reach = materialize(links.selectExpr("node", "target", "1L hops", "false finished"), folder)
     still_open = None
     while True:
-        onward = reach.selectExpr("node AS target", "struct(target, hops, finished) AS onward")
-        jumped = join_skewed(reach.where("NOT finished"), onward, ["target"]).selectExpr(
-            "node",
-            "coalesce(onward.target, target) AS target",
-            "hops + coalesce(onward.hops, 0) AS hops",
-            "coalesce(onward.finished, true) AS finished",
-        )
-        reach = materialize(jumped.unionByName(reach.where("finished")), folder)
+        reach = materialize(_jump(materialize_if_large(_jump(reach))), folder)
         open_before, still_open = still_open, reach.where("NOT finished").count()
         if still_open in (0, open_before):
             return reach.selectExpr(
@@ -41,15 +37,27 @@ def follow_chains(links: DataFrame) -> DataFrame:
             )
 
 
+def _jump(reach: DataFrame) -> DataFrame:
+    """Point each open node at its target's target; one whose target has none is finished."""
+    onward = reach.selectExpr("node AS target", "struct(target, hops, finished) AS onward")
+    jumped = join_skewed(reach.where("NOT finished"), onward, ["target"]).selectExpr(
+        "node",
+        "coalesce(onward.target, target) AS target",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(onward.finished, true) AS finished",
+    )
+    return jumped.unionByName(reach.where("finished"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the text pairs in ``edges`` with its ``root``, the least node it reaches.
 
-    Roots themselves are left out. Tasks first contract the edges that they hold; large-star and
+    Roots themselves are left out. Tasks first collapse the edges that they hold; large-star and
     small-star passes (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) then
     join those pieces. The passes use a minimum and a salted join, never a list of neighbours.
     """
     folder = scratch_path(edges.sparkSession, "components")
-    links = edges.mapInArrow(_contract_batches, "node string, root string")
+    links = edges.mapInArrow(_collapse_edges, "node string, root string")
     while True:
         links = materialize(links.distinct(), folder)
         if _are_stars(links):
@@ -57,12 +65,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(materialize(_large_star(links), folder))
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by links from its nodes to the least node that they reach."""
-    for batch in batches:
+def _collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each lot of a task's edges by links from its nodes to the least that they reach."""
+    edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
+    while lot := list(islice(edges, _EDGES_IN_MEMORY)):
         parents: dict[str, str] = {}
-        for pair in zip(*batch.to_pydict().values()):
-            low, high = sorted(_find_root(parents, node) for node in pair)
+        for edge in lot:
+            low, high = sorted(_find_root(parents, node) for node in edge)
             if low != high:
                 parents[high] = low
         nodes = list(parents)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelftally.operators.sizing import is_small
 from shelftally.operators.skew import HotKeys
-from shelftally.storage.scratch import materialize
+from shelftally.storage.scratch import materialize_if_large
 
 
 def join_skewed(
@@ -53,7 +53,7 @@ def join_summary(
     The size of an aggregate over a large input is unknown until it has run. Writing it first
     shows whether it can be broadcast, which spares ``rows`` a shuffle on a handful of keys.
     """
-    return join_skewed(rows, summary if is_small(summary) else materialize(summary), on, how)
+    return join_skewed(rows, materialize_if_large(summary), on, how)
 
 
 def matching_rows(table: DataFrame, incoming: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -69,7 +69,8 @@ def matching_rows(table: DataFrame, incoming: DataFrame, on: Sequence[str]) -> D
 
 def without_keys_of(incoming: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``incoming`` whose ``on`` columns are nowhere in ``table``."""
-    return incoming.join(matching_rows(table, incoming, on), list(on), "left_anti")
+    absent = incoming.join(matching_rows(table, incoming, on), list(on), "left_anti")
+    return absent.select(incoming.columns)
 
 
 def join_as_of(

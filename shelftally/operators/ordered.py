@@ -7,7 +7,7 @@ through a window over the whole group.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,7 +54,8 @@ def medians(
 ) -> DataFrame:
     """Each group's exact ``median`` and ``total``, from the ``count`` of each of its values."""
     ranked = scan_in_order(tally, group, [value], F.floor(F.col(value) / chunk_width), "count", hot)
-    lower, upper = (f"min(double({value})) FILTER (WHERE 2 * rank {op} total)" for op in (">=", ">"))
+    lower = f"min(double({value})) FILTER (WHERE 2 * rank >= total)"
+    upper = f"min(double({value})) FILTER (WHERE 2 * rank > total)"
     return ranked.groupBy(*group, "total").agg(F.expr(f"({lower} + {upper}) / 2 AS median"))
 
 

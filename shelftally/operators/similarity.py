@@ -22,8 +22,8 @@ def within_one_edit(
     pairs = _signatures(left, left_text, _LEFT_IS_LONGER, _RIGHT_IS_LONGER).join(
         _signatures(right, right_text, _RIGHT_IS_LONGER, _LEFT_IS_LONGER), "_signature"
     )
-    distance = F.levenshtein(left_text, right_text, threshold=1)
-    return pairs.drop("_signature").distinct().withColumn("distance", distance).where("distance >= 0")
+    distance = F.levenshtein(left_text, right_text, threshold=1).alias("distance")
+    return pairs.drop("_signature").distinct().select("*", distance).where("distance >= 0")
 
 
 def _signatures(rows: DataFrame, text: str, as_longer: int, as_shorter: int) -> DataFrame:

@@ -21,11 +21,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
-def fills_the_cluster(frame: DataFrame) -> bool:
-    """Whether ``frame`` scans enough to give every core a full-sized file split."""
+def partitions_for(frame: DataFrame, bytes_each: int) -> int:
+    """Partitions of about ``bytes_each`` input: one a core at least, a shuffle's worth at most."""
     spark = frame.sparkSession
-    split_bytes = _settings(spark).filesMaxPartitionBytes()
-    return input_bytes(frame) >= split_bytes * spark.sparkContext.defaultParallelism
+    wanted = min(input_bytes(frame) // bytes_each, shuffle_partitions(spark))
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def _settings(spark: SparkSession):

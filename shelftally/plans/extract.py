@@ -17,8 +17,6 @@ from shelftally.storage.scratch import temporary_folder, write_table
 # Of the counts that share a key, the least in this order is stored.
 COUNT_ORDER = ("counted_at", "modified_at", "qty", "note")
 
-REQUIRED_VALUES = [name for name in COUNTS.columns if name != "note"]
-
 
 def enrich_counts(remote: RemoteTables) -> DataFrame:
     """Every submitted count with its ``sku``, ``site`` and ``operator``; null for unknown ids."""
@@ -37,7 +35,7 @@ def enrich_counts(remote: RemoteTables) -> DataFrame:
 
 def is_valid_count() -> Column:
     """True for an enriched count that has every required value. Empty text is a value."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_VALUES))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in COUNTS.required))
 
 
 def valid_counts(enriched: DataFrame) -> DataFrame:
@@ -48,13 +46,13 @@ def valid_counts(enriched: DataFrame) -> DataFrame:
 
 def rejected_counts(enriched: DataFrame) -> DataFrame:
     """The other counts as submitted, with the values they lack in ``missing``."""
-    missing = names_of_nulls({name: name for name in REQUIRED_VALUES})
+    missing = names_of_nulls({name: name for name in COUNTS.required})
     rejected = enriched.where(~is_valid_count()).withColumn("missing", missing)
     return rejected.select(COUNT_REJECTS.columns)
 
 
 def extract_counts(spark: SparkSession, source: RemoteTables | Database, path: str) -> DataFrame:
-    """Land every submitted count at the new ``path``, named but unvalidated, and check the total."""
+    """Land all submitted counts, unvalidated, at the new ``path`` and check their number."""
     with temporary_folder(spark) as mirror:
         remote = open_remote(spark, source, mirror)
         landed = write_table(enrich_counts(remote).select(COUNTS.columns), path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from shelftally.functions.file_names import date_from_file_name, is_workbook_name, mentions_date
 from shelftally.functions.numbers import whole_number
 from shelftally.functions.text import names_of_nulls
+from shelftally.operators.joins import join_summary
+from shelftally.operators.sizing import is_small
 from shelftally.schemas import WORKBOOK_REJECTS
 from shelftally.sources.workbooks import WHOLE_FILE, read_columns
 from shelftally.storage.scratch import materialize
@@ -53,6 +55,17 @@ REVIEW_FEED = Feed(
 )
 
 
+def of_both_feeds(
+    view: Callable[[DataFrame, Feed], DataFrame], stock_files: DataFrame, review_files: DataFrame
+) -> DataFrame:
+    """The rows of ``view(files, feed)`` for each feed, led by its name as ``feed``."""
+    stock, reviews = (
+        view(files, feed).drop("feed").select(F.lit(feed.name).alias("feed"), "*")
+        for files, feed in ((stock_files, STOCK_FEED), (review_files, REVIEW_FEED))
+    )
+    return stock.unionByName(reviews)
+
+
 def loaded_files(ledger: DataFrame, feed: Feed) -> DataFrame:
     """The names that the ledger holds for one feed."""
     return ledger.where(F.col("feed") == feed.name).select("file_name")
@@ -60,7 +73,19 @@ def loaded_files(ledger: DataFrame, feed: Feed) -> DataFrame:
 
 def new_files(files: DataFrame, ledger: DataFrame, feed: Feed) -> DataFrame:
     """The files that the feed has not loaded. Only the name counts, so an edit goes unnoticed."""
-    return files.join(loaded_files(ledger, feed), "file_name", "left_anti")
+    loaded = loaded_files(ledger, feed)
+    if is_small(loaded):
+        return files.join(loaded, "file_name", "left_anti")
+    # Settle the new names first: they are few, so the contents of old files need no shuffle.
+    names = files.select("file_name").join(loaded, "file_name", "left_anti")
+    return join_summary(files, names, ["file_name"], "left_semi")
+
+
+def invalid_rows(rejects: DataFrame) -> DataFrame:
+    """The single rows among workbook rejects, with their faulty headers in ``bad_columns``."""
+    return rejects.where(~_is_file()).selectExpr(
+        "feed", "file_name", "row_no", "detail AS bad_columns", "number_text"
+    )
 
 
 @dataclass(frozen=True)
@@ -86,8 +111,8 @@ class Sheets:
         parsed = {"number_text": F.col(feed.number), feed.number: whole_number(feed.number)}
         return cls(feed, records.withColumns({"feed": F.lit(feed.name), **parsed}))
 
-    def saved(self, folder: str) -> Sheets:
-        """Decode now, into ``folder``, so that all views cover the same files at no more cost."""
+    def saved(self, folder: str | None = None) -> Sheets:
+        """Decode now, into a scratch table, so that all views share one reading of the files."""
         return Sheets(self.feed, materialize(self.records, folder))
 
     def files(self) -> DataFrame:

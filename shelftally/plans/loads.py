@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.functions.stock import resolve_sku
+from shelftally.functions.stock import carried_codes, resolve_sku
 from shelftally.functions.times import stamp_load_time
 from shelftally.operators.joins import join_skewed, without_keys_of
 from shelftally.operators.keys import dedup_first_wins
@@ -63,9 +63,8 @@ def sync_products(store: Store, catalogue: DataFrame, run_time: datetime) -> Non
     An entry found by its legacy code is stored under its current one, so a sku that was counted
     before a recoding stays without a product.
     """
-    counted = store.read(COUNTS).select("sku").distinct()
-    missing = counted.join(store.read(PRODUCTS), "sku", "left_anti")
-    fetched = lookup_by_either_code(catalogue.where("description IS NOT NULL"), missing)
+    missing = missing_skus(store.read(COUNTS), store.read(PRODUCTS))
+    fetched = lookup_by_either_code(catalogue, missing).where("description IS NOT NULL")
     rows = fetched.withColumn("loaded_at", stamp_load_time(run_time))
     append_if_absent(store, PRODUCTS, rows, order_by=["id"])
 
@@ -74,9 +73,9 @@ def load_corrections(store: Store, files: DataFrame, run_time: datetime) -> None
     """Add the count keys flagged in new review workbooks."""
 
     def store_rows(rows: DataFrame) -> None:
-        added = absent_rows(rows.select(*CORRECTIONS.key), store.read(CORRECTIONS), CORRECTIONS.key)
-        stamps = {"loaded_at": stamp_load_time(run_time), "note": F.lit(None).cast("string")}
-        store.append(CORRECTIONS, added.withColumns(stamps))
+        loaded_at = stamp_load_time(run_time).alias("loaded_at")
+        keys = rows.select(*CORRECTIONS.key, loaded_at, F.expr("string(NULL) AS note"))
+        append_if_absent(store, CORRECTIONS, keys)
 
     load_workbooks(store, files, REVIEW_FEED, run_time, store_rows)
 
@@ -98,26 +97,24 @@ def load_workbooks(
         run_together(
             store.spark,
             lambda: store_rows(sheets.valid_rows()),
-            lambda: append_new_keys(store, WORKBOOK_REJECTS, sheets.rejects()),
+            lambda: append_if_absent(store, WORKBOOK_REJECTS, sheets.rejects()),
         )
         record_loaded_files(store, sheets.accepted_files(), run_time)
 
 
 def record_loaded_files(store: Store, files: DataFrame, run_time: datetime) -> None:
-    """Enter new files, by ``feed`` and ``file_name``, in the ledger."""
-    store.append(LEDGER, files.withColumn("loaded_at", stamp_load_time(run_time)))
+    """Enter files that the ledger lacks, by ``feed`` and ``file_name``."""
+    names = files.select(*LEDGER.key).distinct()
+    store.append(LEDGER, names.withColumn("loaded_at", stamp_load_time(run_time)))
 
 
-def append_if_absent(store: Store, table: Table, rows: DataFrame, order_by: Sequence[str]) -> None:
+def append_if_absent(
+    store: Store, table: Table, rows: DataFrame, order_by: Sequence[str] = ()
+) -> None:
     """Store the first of ``rows`` for each key that the table lacks."""
     store.append(table, absent_rows(rows, store.read(table), table.key, order_by))
 
 
-def append_new_keys(store: Store, table: Table, rows: DataFrame) -> None:
-    """``append_if_absent`` for rows that are known to have distinct keys."""
-    store.append(table, without_keys_of(rows, store.read(table), table.key))
-
-
 def absent_rows(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -137,17 +134,22 @@ def on_days_of(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     return snapshots.where(F.col("snapshot_date").isin(days))
 
 
+def missing_skus(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """The counted skus that have no product row."""
+    return counts.select("sku").distinct().join(products, "sku", "left_anti")
+
+
 def lookup_by_either_code(catalogue: DataFrame, skus: DataFrame) -> DataFrame:
-    """The entries whose code or legacy code is among ``skus``, once per matching code.
+    """The entries whose code or legacy code is among ``skus``, once per ``matched_code``.
 
     Listing an entry under each of its codes turns the either-or match into a plain equi-join.
     """
     by_code = catalogue.select(
-        F.expr("explode(array_compact(array(code, legacy_code))) AS wanted"),
+        carried_codes().alias("matched_code"),
         "id",
         resolve_sku().alias("sku"),
         "alt_code",
         "description",
     )
-    wanted = skus.selectExpr("sku AS wanted")
-    return join_skewed(by_code, wanted, ["wanted"], "left_semi", salt_by=["id"]).drop("wanted")
+    wanted = skus.selectExpr("sku AS matched_code")
+    return join_skewed(by_code, wanted, ["matched_code"], "left_semi", salt_by=["id"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.plans import changes, export, extract, loads, merges
 from shelftally.plans import reconcile as report
-from shelftally.plans.feeds import REVIEW_FEED, STOCK_FEED, Sheets, new_files
+from shelftally.plans.feeds import Sheets, invalid_rows, new_files, of_both_feeds
 from shelftally.plans.nightly import Sources, Stage, current_report, run_nightly
 from shelftally.schemas import (
     CATALOGUE,
@@ -28,7 +28,6 @@ from shelftally.schemas import (
 )
 from shelftally.sources.remote import Database, RemoteTables
 from shelftally.sources.tables import read_tables
-from shelftally.sources.workbooks import WHOLE_FILE
 from shelftally.storage.scratch import scratch_path
 from shelftally.storage.store import Store
 
@@ -135,15 +134,11 @@ def rejected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine what the two workbook loads would reject, and list the faulty rows."""
     store = Store.starting_from(spark, data_dir)
-    stock_files, review_files = read_tables(spark, data_dir, STOCK_FILES, REVIEW_FILES)
-    stock, reviews = (
-        Sheets.read(new_files(files, store.read(LEDGER), feed), feed).rejects()
-        for files, feed in ((stock_files, STOCK_FEED), (review_files, REVIEW_FEED))
-    )
-    rejects = store.replace(WORKBOOK_REJECTS, stock.unionByName(reviews))
-    return rejects.where(f"row_no != {WHOLE_FILE}").selectExpr(
-        "feed", "file_name", "row_no", "detail AS bad_columns", "number_text"
+    rejects = of_both_feeds(
+        lambda files, feed: Sheets.read(new_files(files, store.read(LEDGER), feed), feed).rejects(),
+        *read_tables(spark, data_dir, STOCK_FILES, REVIEW_FILES),
     )
+    return invalid_rows(store.replace(WORKBOOK_REJECTS, rejects))
 
 
 def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:

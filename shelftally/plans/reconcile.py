@@ -123,11 +123,14 @@ def compare_with_book(matched: DataFrame, counted: str) -> DataFrame:
     return known.withColumn("discrepancy", signed_discrepancy(counted))
 
 
-def attach_figures(rows: DataFrame, figures: DataFrame, counts: DataFrame) -> DataFrame:
-    """Give each of ``rows``, taken from ``counts``, the ``figures`` of its sku, site and day."""
-    key, day = ["sku", "site", "count_date"], calendar_day("counted_at")
-    hot = HotKeys(counts.withColumn("count_date", day), key)
-    return join_skewed(rows.withColumn("count_date", day), figures, key, salt_by=COUNT_KEY, hot=hot)
+def attach_figures(counts: DataFrame, figures: DataFrame, table: DataFrame) -> DataFrame:
+    """Give each count the ``figures`` of its sku, site and day.
+
+    Hot skus are looked for in ``table``, the stored table that the rows were taken from.
+    """
+    dated = counts.withColumn("count_date", calendar_day("counted_at"))
+    hot = HotKeys(table, ["sku", "site"])
+    return join_skewed(dated, figures, ["sku", "site", "count_date"], salt_by=COUNT_KEY, hot=hot)
 
 
 def exclude_corrected(counts: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -157,3 +157,47 @@ UNION ALL
 SELECT sku, alt_code, description, loaded_at, 'kept'
 FROM stored_products ANTI JOIN changes USING (sku)
 """
+
+# Single steps.
+
+NEW_FILES = """
+SELECT feed, file_name, modified_at
+FROM (SELECT 'ts_by_date' AS feed, file_name, modified_at FROM stock_files
+      UNION ALL
+      SELECT 'corrected', file_name, modified_at FROM review_files)
+ANTI JOIN file_ledger USING (feed, file_name)
+WHERE ends_with(file_name, '.xlsx') AND NOT starts_with(file_name, '~$')
+"""
+
+DEDUP_FIRST_WINS = FIRST_COUNTS
+
+APPEND_IF_ABSENT = f"""
+SELECT {_COUNT_COLUMNS} FROM ({FIRST_COUNTS}) ANTI JOIN stored_counts USING ({KEY})
+"""
+
+LOOKUP_BY_EITHER_CODE = """
+SELECT m.sku AS matched_code, id, coalesce(code, legacy_code) AS sku, alt_code, description
+FROM (SELECT sku FROM stored_counts EXCEPT SELECT sku FROM stored_products) m
+JOIN src_products ON m.sku IN (code, legacy_code)
+"""
+
+SITE_TOTALS = """
+SELECT sku, site, CAST(sum(qty) AS BIGINT) AS counted_qty, count(*) AS count_rows,
+       CAST(min(counted_at) AS DATE) AS first_date, CAST(max(counted_at) AS DATE) AS count_date
+FROM stored_counts GROUP BY sku, site
+"""
+
+MATCH_SNAPSHOT = f"""
+SELECT DISTINCT sku, site, count_date, expected_depot AS depot,
+       description IS NOT NULL AS has_product, total_counted_qty, book_qty, discrepancy
+FROM ({ASSESSED_COUNTS})
+"""
+
+EXCLUDE_CORRECTED = f"SELECT {_COUNT_COLUMNS} FROM ({PLACED_COUNTS}) WHERE NOT corrected"
+
+REVIEW_SHEET = f"""
+SELECT CAST(NULL AS TEXT) AS Corretto, *
+FROM ({RECONCILE}) report (
+    sku, uf_cod, descrizione, qta_rilevata, totale_qta_rilevata, qta_ts, discrepanza, sede, luogo,
+    sez, deposito, data_rilevazione, data_ts, note_rilevazione, operatore)
+"""

@@ -64,14 +64,12 @@ def explain_discrepancies(
         lambda: materialize(compared_depots(counts, snapshots, depots)),
         lambda: code_families(remote.catalogue),
     )
-    at_sites = {
-        "double_count": double_counted_places(counts).withColumn("pieces", -F.col("excess_qty")),
-        "ignored_recount": _ignored_recounts(counts, remote),
-        "miscount": count_outliers(counts).withColumn("pieces", F.expr("bigint(median_qty) - qty")),
-        "mix_up": _mix_ups(positions, counts),
-    }
+    depot = site_to_depot(depots)
     findings = {
-        **{cause: rows.withColumn("depot", site_to_depot(depots)) for cause, rows in at_sites.items()},
+        "double_count": _double_counts(counts).withColumn("depot", depot),
+        "ignored_recount": _ignored_recounts(counts, remote).withColumn("depot", depot),
+        "miscount": _miscounts(counts).withColumn("depot", depot),
+        "mix_up": _mix_ups(positions, counts).withColumn("depot", depot),
         "recoding": _recodings(units, families, snapshots),
         "timing": _book_movements(units, snapshots),
         "unbooked_transfer": _transfers(units),
@@ -116,7 +114,7 @@ def split_among_causes(cases: DataFrame) -> DataFrame:
 
 
 def _without_other_sites(cases: DataFrame, units: DataFrame) -> DataFrame:
-    """Add ``shared_depot``: what others counted for a depot's largest site, and all for the rest."""
+    """Add ``shared_depot``: for a depot's largest site what others counted, else everything."""
     largest_first = Window.partitionBy(*_UNIT).orderBy(F.desc("counted_qty"), "site")
     return (
         cases.join(units.selectExpr(*_UNIT, "counted_qty AS depot_qty"), _UNIT)
@@ -125,6 +123,11 @@ def _without_other_sites(cases: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
+def _double_counts(counts: DataFrame) -> DataFrame:
+    """What all but the latest operator counted on a shelf."""
+    return double_counted_places(counts).withColumn("pieces", F.expr("-excess_qty"))
+
+
 def _ignored_recounts(counts: DataFrame, remote: RemoteTables) -> DataFrame:
     """By how much the source's latest version of each count exceeds the stored one."""
     order = ["modified_at", "counted_at", "qty"]
@@ -134,6 +137,11 @@ def _ignored_recounts(counts: DataFrame, remote: RemoteTables) -> DataFrame:
     return changed.withColumn("pieces", F.expr("latest - qty"))
 
 
+def _miscounts(counts: DataFrame) -> DataFrame:
+    """How far each outlying quantity is from its sku's median."""
+    return count_outliers(counts).withColumn("pieces", F.expr("bigint(median_qty) - qty"))
+
+
 def _mix_ups(positions: DataFrame, counts: DataFrame) -> DataFrame:
     """The whole discrepancy of each position that has a partner on one of its shelves."""
     sides = "stack(2, short_sku, qty, over_sku, -qty) AS (sku, pieces)"

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.functions.stock import DEPOTS, Depots, resolve_sku, signed_discrepancy
+from shelftally.functions.stock import (
+    DEPOTS,
+    Depots,
+    carried_codes,
+    resolve_sku,
+    signed_discrepancy,
+)
 from shelftally.functions.text import plain_sku
 from shelftally.operators.graph import connected_components, follow_chains
 from shelftally.operators.similarity import within_one_edit
@@ -16,7 +22,7 @@ def missing_products(counts: DataFrame, products: DataFrame, catalogue: DataFram
     """Counted skus without a product row, and the ``outlook`` that the product sync finds one."""
     is_own = F.col("carried") == resolve_sku()
     in_catalogue = (
-        _entries_by_code(catalogue)
+        catalogue.withColumn("carried", carried_codes())
         .groupBy(F.col("carried").alias("sku"))
         .agg(
             F.bool_or(is_own).alias("has_entry"),
@@ -38,7 +44,7 @@ def missing_products(counts: DataFrame, products: DataFrame, catalogue: DataFram
 def ambiguous_codes(catalogue: DataFrame, counts: DataFrame) -> DataFrame:
     """Codes that several catalogue entries carry, and how many stored counts depend on them."""
     codes = (
-        _entries_by_code(catalogue)
+        catalogue.withColumn("carried", carried_codes())
         .groupBy("carried")
         .agg(
             F.count("*").alias("entries"),
@@ -67,7 +73,7 @@ def suggest_sku_matches(counts: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def current_codes(catalogue: DataFrame) -> DataFrame:
-    """Each replaced code with the code it finally became; of several entries the lowest id counts."""
+    """Each replaced code with the code it finally became; at a fork the lowest id counts."""
     links = (
         catalogue.where("code != legacy_code")
         .groupBy(F.col("legacy_code").alias("node"))
@@ -114,12 +120,6 @@ def reconcile_code_families(
     )
 
 
-def _entries_by_code(catalogue: DataFrame) -> DataFrame:
-    """Each entry once for each different code that it has ``carried``."""
-    codes = F.expr("explode(array_distinct(array_compact(array(code, legacy_code))))")
-    return catalogue.withColumn("carried", codes)
-
-
 def _sku_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("sku").agg(
         F.count("*").alias("count_rows"), F.sum("qty").alias("counted_qty")

@@ -35,7 +35,7 @@ def double_counted_places(counts: DataFrame) -> DataFrame:
 
 
 def recount_history(submitted: DataFrame) -> DataFrame:
-    """The successive versions of each key that the valid ``submitted`` counts hold more than once."""
+    """The successive versions of each key that has several among the valid ``submitted`` counts."""
     order = ["counted_at", "modified_at", "qty"]
     versions = submitted.select(*COUNT_KEY, *order).distinct()
     minute = time_slot("counted_at", 60)

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.functions.stock import DEPOTS, Depots, site_to_depot
+from shelftally.functions.stock import DEPOTS, Depots, needs_review, site_to_depot
 from shelftally.operators.joins import join_skewed
+from shelftally.operators.keys import dedup_last_wins
 from shelftally.plans.reconcile import compare_totals, exclude_corrected, site_totals
+from shelftally.storage.scratch import materialize_if_large
 
 
 def compared_positions(
@@ -107,16 +109,35 @@ def moving_stock_counts(
     )
 
 
+def reconcile_latest_counts(
+    submitted: DataFrame, products: DataFrame, snapshots: DataFrame, depots: Depots = DEPOTS
+) -> DataFrame:
+    """The positions that do not balance when only the latest count of each shelf stands.
+
+    The load ignores recounts and adds up operators who counted the same shelf. A discrepancy that
+    is in the report but not here comes from those two rules rather than from the stock.
+    """
+    shelf, order = ["sku", "site", "location", "section"], ["counted_at", "modified_at", "qty"]
+    latest = dedup_last_wins(submitted.select(*shelf, *order), shelf, order)
+    return (
+        compared_positions(latest, products, snapshots, depots)
+        .where(needs_review())
+        .withColumnRenamed("count_rows", "shelves")
+        .select("sku", "site", "shelves", "counted_qty", "count_date", "book_qty", "discrepancy")
+    )
+
+
 def mixed_up_skus(positions: DataFrame, counts: DataFrame) -> DataFrame:
     """Pairs of skus on one shelf whose shortage and surplus cancel exactly.
 
     The size of the discrepancy is part of the join key, so only pairs that cancel ever meet.
     """
-    shelf = ["site", "location", "section"]
-    off = positions.where("discrepancy != 0").select("sku", "site", "discrepancy")
-    places = join_skewed(counts.select("sku", *shelf), off, ["sku", "site"], "inner").distinct()
-    short = places.where("discrepancy > 0").selectExpr(*shelf, "sku AS short_sku", "discrepancy AS qty")
-    over = places.where("discrepancy < 0").selectExpr(*shelf, "sku AS over_sku", "-discrepancy AS qty")
+    shelf, position = ["site", "location", "section"], ["sku", "site"]
+    off = positions.where("discrepancy != 0").select(*position, "discrepancy")
+    placed = join_skewed(counts.select("sku", *shelf), off, position, "inner")
+    places = materialize_if_large(placed.distinct()).withColumn("qty", F.abs("discrepancy"))
+    short = places.where("discrepancy > 0").selectExpr(*shelf, "qty", "sku AS short_sku")
+    over = places.where("discrepancy < 0").selectExpr(*shelf, "qty", "sku AS over_sku")
     return (
         join_skewed(short, over, [*shelf, "qty"], "inner")
         .groupBy("site", "short_sku", "over_sku", "qty")

@@ -17,6 +17,7 @@ from shelftally.reports import (
     books,
     causes,
     codes,
+    constraints,
     count_audits,
     count_quality,
     depots,
@@ -35,6 +36,7 @@ from shelftally.schemas import (
     SNAPSHOTS,
     SOURCE_COUNTS,
     STOCK_FILES,
+    STORE_TABLES,
 )
 from shelftally.sources.remote import RemoteTables
 from shelftally.sources.tables import read_tables
@@ -86,6 +88,12 @@ def source_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_audits.source_count_drift(_enriched(spark, data_dir), stored)
 
 
+def check_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table of the store has unique keys and its required values."""
+    tables = read_tables(spark, data_dir, *STORE_TABLES)
+    return constraints.check_constraints(dict(zip(STORE_TABLES, tables)))
+
+
 # Positions and depots.
 
 
@@ -126,6 +134,12 @@ def reconcile_by_depot(spark: SparkSession, data_dir: str) -> DataFrame:
     return depots.reconcile_by_depot(_depots(spark, data_dir))
 
 
+def reconcile_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discrepancies that remain if only the latest count of each shelf stands."""
+    tables = read_tables(spark, data_dir, PRODUCTS, SNAPSHOTS)
+    return positions.reconcile_latest_counts(valid_counts(_enriched(spark, data_dir)), *tables)
+
+
 def offsetting_depots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book transfers for skus that are short in one depot and over in another."""
     return depots.offsetting_depots(_depots(spark, data_dir))

@@ -83,13 +83,11 @@ def correction_audit(
     corrections: DataFrame,
     depots: Depots = DEPOTS,
 ) -> DataFrame:
-    """What each correction hides: an 'orphan' key, or a count 'balanced', 'still_off' or 'no_book'."""
+    """The ``finding`` behind each correction: 'orphan', 'no_book', 'balanced' or 'still_off'."""
     key = list(COUNT_KEY)
     figures = daily_figures(counts, products, snapshots, depots)
-    counted = corrections.drop("note").join(counts, key, "left")
-    orphans = counted.where("qty IS NULL")
-    hidden = attach_figures(counted.where("qty IS NOT NULL"), figures, counts)
-    return hidden.unionByName(orphans, allowMissingColumns=True).selectExpr(
+    hidden = corrections.drop("note").join(counts, key, "left")
+    return attach_figures(hidden, figures, corrections).selectExpr(
         *key,
         "loaded_at",
         """CASE WHEN qty IS NULL THEN 'orphan'

@@ -74,6 +74,30 @@ WHERE s.qty IS DISTINCT FROM f.qty OR s.counted_at != f.counted_at
    OR s.modified_at != f.modified_at OR s.note IS DISTINCT FROM f.note
 """
 
+CHECK_STORE = f"""
+SELECT 'file_ledger' AS table_name, count(*) AS row_count,
+       count(*) - count(DISTINCT (feed, file_name)) AS repeated_rows,
+       count(*) FILTER (feed IS NULL OR file_name IS NULL) AS incomplete_rows
+FROM file_ledger
+UNION ALL
+SELECT 'stored_snapshots', count(*), count(*) - count(DISTINCT (sku, snapshot_date, depot)),
+       count(*) FILTER (sku IS NULL OR snapshot_date IS NULL OR qty IS NULL OR depot IS NULL)
+FROM stored_snapshots
+UNION ALL
+SELECT 'stored_counts', count(*), count(*) - count(DISTINCT ({KEY})),
+       count(*) FILTER (NOT {IS_VALID})
+FROM stored_counts
+UNION ALL
+SELECT 'stored_products', count(*), count(*) - count(DISTINCT [sku]),
+       count(*) FILTER (sku IS NULL OR description IS NULL)
+FROM stored_products
+UNION ALL
+SELECT 'stored_corrections', count(*), count(*) - count(DISTINCT ({KEY})),
+       count(*) FILTER (sku IS NULL OR section IS NULL OR site IS NULL OR location IS NULL
+                        OR operator IS NULL)
+FROM stored_corrections
+"""
+
 # Positions and depots.
 
 STOCK_POSITIONS = f"""
@@ -136,6 +160,25 @@ GROUP BY s.sku, site, first_date, last_date, counted_qty
 HAVING min(qty) != max(qty)
 """
 
+RECONCILE_LATEST_COUNTS = f"""
+WITH latest AS (
+    SELECT * FROM ({VALID_COUNTS})
+    QUALIFY row_number() OVER (PARTITION BY sku, site, location, section
+                               ORDER BY counted_at DESC, modified_at DESC, qty DESC) = 1
+),
+totals AS (
+    SELECT sku, site, count(*) AS shelves, CAST(sum(qty) AS BIGINT) AS counted_qty,
+           CAST(max(counted_at) AS DATE) AS count_date
+    FROM latest GROUP BY sku, site
+)
+SELECT t.*, b.qty AS book_qty, b.qty - counted_qty AS discrepancy
+FROM totals t
+LEFT JOIN stored_products p ON p.sku = t.sku
+LEFT JOIN stored_snapshots b
+       ON b.sku = p.sku AND b.snapshot_date = count_date AND b.depot = {DEPOT_OF_SITE}
+WHERE b.qty IS DISTINCT FROM counted_qty
+"""
+
 MIXED_UP_SKUS = f"""
 WITH places AS (
     SELECT DISTINCT sku, site, location, section, discrepancy

@@ -26,9 +26,8 @@ def unmatched_book_reasons(
 ) -> DataFrame:
     """The ``reason`` why each report row without a book figure has none."""
     delivered = snapshots.selectExpr("depot", "snapshot_date AS count_date", "true AS delivered")
-    booked = snapshots.groupBy("sku").agg(
-        F.collect_set(F.when(F.col("depot").isin(depots.codes), F.col("depot"))).alias("booked_in")
-    )
+    holders = (F.when(F.bool_or(F.col("depot") == code), code) for code in depots.codes)
+    booked = snapshots.groupBy("sku").agg(F.array_compact(F.array(*holders)).alias("booked_in"))
     unmatched = daily_figures(counts, products, snapshots, depots).where("book_qty IS NULL")
     reasons = (
         join_summary(unmatched, delivered.distinct(), ["depot", "count_date"])

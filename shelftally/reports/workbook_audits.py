@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.file_names import date_from_file_name, is_workbook_name
 from shelftally.operators.joins import join_skewed
-from shelftally.plans.feeds import REVIEW_FEED, STOCK_FEED, Feed, Sheets, loaded_files, new_files
+from shelftally.plans.feeds import STOCK_FEED, Feed, Sheets, loaded_files, new_files, of_both_feeds
 from shelftally.plans.loads import on_days_of
 from shelftally.schemas import LEDGER, SNAPSHOTS
 from shelftally.sources.workbooks import read_cells
-from shelftally.storage.scratch import scratch_path
 
 
 def scan_workbooks(stock_files: DataFrame, review_files: DataFrame) -> DataFrame:
     """Every cell of every readable workbook's first sheet, under its header."""
 
     def cells(files: DataFrame, feed: Feed) -> DataFrame:
-        found = read_cells(files.where(is_workbook_name("file_name")))
-        return found.select(F.lit(feed.name).alias("feed"), "*")
+        return read_cells(files.where(is_workbook_name("file_name")))
 
-    return _of_both_feeds(cells, stock_files, review_files)
+    return of_both_feeds(cells, stock_files, review_files)
 
 
 def check_workbooks(stock_files: DataFrame, review_files: DataFrame) -> DataFrame:
     """The verdict on every workbook, loaded or not."""
-    return _of_both_feeds(
+    return of_both_feeds(
         lambda files, feed: Sheets.read(files, feed).files(), stock_files, review_files
     )
 
@@ -37,7 +33,7 @@ def pending_files(stock_files: DataFrame, review_files: DataFrame, ledger: DataF
     """Each file and ledger entry as 'new', 'loaded', 'edited' since, 'gone' or 'ignored'."""
 
     def listing(files: DataFrame, feed: Feed) -> DataFrame:
-        return files.select(F.lit(feed.name).alias("feed"), "file_name", "modified_at")
+        return files.select("file_name", "modified_at")
 
     status = (
         F.when(F.isnull("modified_at"), "gone")
@@ -47,7 +43,7 @@ def pending_files(stock_files: DataFrame, review_files: DataFrame, ledger: DataF
         .otherwise("loaded")
     )
     return (
-        _of_both_feeds(listing, stock_files, review_files)
+        of_both_feeds(listing, stock_files, review_files)
         .join(ledger.withColumn("recorded", F.lit(True)), list(LEDGER.key), "full")
         .select(*LEDGER.key, status.alias("status"), "modified_at", "loaded_at")
     )
@@ -56,8 +52,7 @@ def pending_files(stock_files: DataFrame, review_files: DataFrame, ledger: DataF
 def stock_load_audit(stock_files: DataFrame, ledger: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The rows of each new stock workbook as invalid, already stored, repeated or added."""
     key = list(SNAPSHOTS.key)
-    work = scratch_path(stock_files.sparkSession, "audit")
-    sheets = Sheets.read(new_files(stock_files, ledger, STOCK_FEED), STOCK_FEED).saved(work)
+    sheets = Sheets.read(new_files(stock_files, ledger, STOCK_FEED), STOCK_FEED).saved()
     rows = sheets.valid_rows()
     stored = on_days_of(snapshots, rows).selectExpr(*key, "true AS is_stored")
     rows = join_skewed(rows, stored, key)
@@ -115,9 +110,3 @@ def daily_book_totals(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
             F.count("file_name").alias("ledger_files"),
         )
     )
-
-
-def _of_both_feeds(
-    view: Callable[[DataFrame, Feed], DataFrame], stock_files: DataFrame, review_files: DataFrame
-) -> DataFrame:
-    return view(stock_files, STOCK_FEED).unionByName(view(review_files, REVIEW_FEED))

@@ -17,18 +17,24 @@ _TIME = T.TimestampNTZType()
 class Table:
     """A table's name, columns and unique key.
 
-    ``provenance`` lists extra columns kept with rows that a stream may still revise.
+    In a table of the store, only the ``optional`` columns may be null. ``provenance`` lists extra
+    columns kept with rows that a stream may still revise.
     """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
     provenance: T.StructType = field(default_factory=T.StructType)
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def required(self) -> list[str]:
+        return [name for name in self.columns if name not in self.optional]
+
 
 def _columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
@@ -73,6 +79,7 @@ LEDGER = Table(
     "file_ledger",
     _columns(feed=_TEXT, file_name=_TEXT, loaded_at=_TIME),
     key=("feed", "file_name"),
+    optional=("loaded_at",),
 )
 SNAPSHOTS = Table(
     "stored_snapshots",
@@ -94,11 +101,13 @@ COUNTS = Table(
         operator=_TEXT,
     ),
     key=COUNT_KEY,
+    optional=("note",),
 )
 PRODUCTS = Table(
     "stored_products",
     _columns(sku=_TEXT, alt_code=_TEXT, description=_TEXT, loaded_at=_TIME),
     key=("sku",),
+    optional=("alt_code", "loaded_at"),
 )
 CORRECTIONS = Table(
     "stored_corrections",
@@ -112,7 +121,9 @@ CORRECTIONS = Table(
         note=_TEXT,
     ),
     key=COUNT_KEY,
+    optional=("loaded_at", "note"),
 )
+STORE_TABLES = (LEDGER, SNAPSHOTS, COUNTS, PRODUCTS, CORRECTIONS)
 
 # What the loads set aside. A workbook reject with row_no 0 stands for the whole file.
 

@@ -16,6 +16,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort where every partition of a join's smaller side proves to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a larger generated method, so split the work up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for each column makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,4 @@
-"""The counting database that the handheld scanners write to, live or as a Parquet mirror."""
+"""The database that operators submit their counts to, live or as a Parquet mirror."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelftally.functions.numbers import whole_number
 from shelftally.schemas import CATALOGUE, SITES, SOURCE_COUNTS, USERS, Table
 from shelftally.session import run_together
 from shelftally.sources.tables import read_tables
@@ -86,6 +87,11 @@ def open_remote(spark: SparkSession, source: RemoteTables | Database, folder: st
     return mirror_database(spark, source, folder) if isinstance(source, Database) else source
 
 
+def open_catalogue(spark: SparkSession, source: RemoteTables | Database) -> DataFrame:
+    """Only the catalogue of ``source``."""
+    return scan_jdbc(spark, source, CATALOGUE) if isinstance(source, Database) else source.catalogue
+
+
 def mirror_database(spark: SparkSession, database: Database, folder: str) -> RemoteTables:
     """Copy the four tables into a new folder, so that later steps all see the same rows.
 
@@ -117,7 +123,7 @@ def scan_jdbc(spark: SparkSession, database: Database, table: Table) -> DataFram
     """A table under its declared schema, read in slices that cover every row exactly once.
 
     Counts are sliced by time, since one product, site or operator may own much of the table;
-    the other tables by their primary key.
+    the other tables by their primary key. A fractional number becomes null; it is never cut.
     """
     if table is SOURCE_COUNTS:
         sliced_by, cuts = database.column("counted_at"), _time_cuts(spark, database)
@@ -125,17 +131,20 @@ def scan_jdbc(spark: SparkSession, database: Database, table: Table) -> DataFram
         sliced_by, cuts = database.column("id"), _id_cuts(spark, database, table)
     fetched, typed = [f"{sliced_by} AS slice_key"], []
     for n, column in enumerate(table.schema):
-        source, value = database.column(column.name), f"C{n}"
+        source = database.column(column.name)
         if isinstance(column.dataType, T.TimestampNTZType):
             # JDBC passes times through the JVM's zone, which moves the hour that summer time
             # skips. They travel as text instead, with the hour that the database itself reports.
             fetched += [f"CAST({source} AS CHAR(29)) AS C{n}", f"{{fn HOUR({source})}} AS H{n}"]
-            value = f"overlay(C{n} PLACING lpad(string(int(H{n})), 2, '0') FROM 12)"
+            hour = F.lpad(F.col(f"H{n}").cast("int").cast("string"), 2, "0")
+            value = F.overlay(f"C{n}", hour, len("YYYY-MM-DD ") + 1)
         else:
             fetched.append(f"{source} AS C{n}")
-        typed.append(f"try_cast({value} AS {column.dataType.simpleString()}) AS {column.name}")
+            is_number = isinstance(column.dataType, T.LongType)
+            value = whole_number(f"C{n}") if is_number else F.col(f"C{n}")
+        typed.append(value.try_cast(column.dataType).alias(column.name))
     query = f"SELECT {', '.join(fetched)} FROM {database.table(table)}"
-    return _read(spark, database, query, slice_predicates("slice_key", cuts)).selectExpr(*typed)
+    return _read(spark, database, query, slice_predicates("slice_key", cuts)).select(typed)
 
 
 def slice_predicates(column: str, cuts: Sequence[str]) -> list[str]:

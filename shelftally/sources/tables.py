@@ -1,4 +1,4 @@
-"""Parquet tables in one folder, each named ``<table>.parquet`` and read with its declared schema."""
+"""Parquet tables in one folder, named ``<table>.parquet`` and read with declared schemas."""
 
 from __future__ import annotations
 

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelftally.operators.sizing import fills_the_cluster
+from shelftally.operators.sizing import partitions_for
 from shelftally.sources.xlsx import Sheet, UnreadableWorkbook, read_first_sheet
 from shelftally.storage.folders import Folder, arrow_location, escape_glob
 
 HEADER_ROW = 1
 WHOLE_FILE = 0
 
+_BYTES_PER_TASK = 8 << 20
 _RECORDS_PER_BATCH = 20_000
 
 
@@ -63,8 +64,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def read_cells(files: DataFrame) -> DataFrame:
-    """One row per non-null cell below the headers: ``row_no``, ``col_no``, ``header`` and
-    ``cell_text``. Unreadable files give no rows."""
+    """One row per non-null cell below the headers. Unreadable files give no rows."""
 
     def cells(sheet: Sheet) -> Iterator[tuple]:
         headers = sheet.pop(HEADER_ROW, {})
@@ -128,10 +128,9 @@ def _decode(
         while chunk := list(islice(records, _RECORDS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    if not fills_the_cluster(files):
-        # Decoding costs far more per byte than scanning, so a few splits would leave cores idle.
-        files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
-    return files.mapInArrow(decode, schema)
+    # Decoding costs far more than shuffling the bytes, and new files bunch up in a few splits.
+    spread = files.repartition(partitions_for(files, _BYTES_PER_TASK), "file_name")
+    return spread.mapInArrow(decode, schema)
 
 
 def _content(file: dict) -> bytes:

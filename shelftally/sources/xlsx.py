@@ -6,6 +6,7 @@ import io
 import posixpath
 import re
 from collections.abc import Iterator
+from types import SimpleNamespace
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
@@ -13,8 +14,10 @@ from zipfile import ZipFile
 # Non-null cell text by row number, then column number, both from 1.
 Sheet = dict[int, dict[int, str]]
 
+_TAGS = {"cell": "c", "value": "v", "inline": "is", "text": "t", "run": "r"}
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _MAX_POSITION = 2**31 - 1
+_CHUNK_BYTES = 1 << 16
 
 
 class UnreadableWorkbook(Exception):
@@ -28,8 +31,9 @@ def read_first_sheet(content: bytes) -> Sheet:
             sheet_part, strings_part = _find_parts(archive)
             strings = []
             if strings_part in archive.namelist():
-                strings = [_string(item, ns) for item, ns in _elements(archive, strings_part, "si")]
-            return _read_rows(_elements(archive, sheet_part, "row"), strings)
+                items = _elements(archive, strings_part, "{*}sst", "si")
+                strings = [_string(item, tags) for item, tags in items]
+            return _read_rows(_elements(archive, sheet_part, "*/{*}sheetData", "row"), strings)
     except MemoryError:
         raise
     except Exception as error:
@@ -59,68 +63,87 @@ def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(archive: ZipFile, part: str, name: str) -> Iterator[tuple[Element, str]]:
-    """Each element called ``name`` with its namespace, without holding the whole document."""
-    qualified = f"}}{name}"
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            tag = element.tag
-            if tag.endswith(qualified) or tag == name:
-                yield element, tag.removesuffix(name)
-                element.clear()
-
+def _elements(
+    archive: ZipFile, part: str, parent_path: str, name: str
+) -> Iterator[tuple[Element, SimpleNamespace]]:
+    """Each child called ``name`` of one element, with the tags in that element's namespace.
 
-def _read_rows(rows: Iterator[tuple[Element, str]], strings: list[str]) -> Sheet:
+    The part is parsed in chunks, and finished children are dropped, so memory stays flat. That is
+    what ``iterparse`` does, but without a Python call for every cell and value.
+    """
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    with archive.open(part) as stream:
+        more = True
+        while more:
+            if more := stream.read(_CHUNK_BYTES):
+                parser.feed(more)
+            else:
+                parser.close()
+            for parent in document.iterfind(parent_path):
+                namespace = parent.tag[: parent.tag.find("}") + 1]
+                tags = SimpleNamespace(**{key: namespace + tag for key, tag in _TAGS.items()})
+                finished = parent[:-1] if more else parent[:]
+                del parent[: len(finished)]
+                yield from ((child, tags) for child in finished if child.tag == namespace + name)
+
+
+def _read_rows(rows: Iterator[tuple[Element, SimpleNamespace]], strings: list[str]) -> Sheet:
     sheet: Sheet = {}
     column_numbers: dict[str, int] = {}
     row_no = 0
-    for row, ns in rows:
+    for row, tags in rows:
         row_no, col_no = int(row.get("r") or row_no + 1), 0
         if not 0 < row_no <= _MAX_POSITION:
             raise ValueError(f"bad row number {row_no}")
-        for cell in row.iter(f"{ns}c"):
+        cells = sheet.get(row_no, {})
+        for cell in row.findall(tags.cell):
             letters = cell.get("r", "").rstrip("0123456789")
             if letters and letters not in column_numbers:
                 column_numbers[letters] = _column_number(letters)
             col_no = column_numbers[letters] if letters else col_no + 1
-            if text := _cell_text(cell, ns, strings):
-                sheet.setdefault(row_no, {})[col_no] = text
+            if text := _cell_text(cell, tags, strings):
+                cells[col_no] = text
+        if cells:
+            sheet[row_no] = cells
     return sheet
 
 
 def _column_number(letters: str) -> int:
     if not re.fullmatch("[A-Za-z]{1,6}", letters):
         raise ValueError(f"bad column {letters!r}")
-    return sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in letters.upper():
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
-def _cell_text(cell: Element, ns: str, strings: list[str]) -> str | None:
+def _cell_text(cell: Element, tags: SimpleNamespace, strings: list[str]) -> str | None:
     kind = cell.get("t")
-    if kind == "inlineStr" and (inline := cell.find(f"{ns}is")) is not None:
-        return _string(inline, ns)
-    value = cell.findtext(f"{ns}v")
-    if not value or kind == "e":
-        return None
+    if kind == "inlineStr" and (inline := cell.find(tags.inline)) is not None:
+        return _string(inline, tags)
+    value = cell.findtext(tags.value)
+    if kind is None or not value:
+        return value
     if kind == "s":
-        if int(value) < 0:
-            raise ValueError(f"bad shared string {value}")
-        return strings[int(value)]
+        if (index := int(value)) < 0:
+            raise ValueError(f"bad shared string {index}")
+        return strings[index]
     if kind == "b":
         return "1" if value.strip().lower() in ("1", "true") else "0"
-    return _unescape(value)
+    return None if kind == "e" else _unescape(value)
 
 
-def _string(item: Element, ns: str) -> str:
+def _string(item: Element, tags: SimpleNamespace) -> str:
     """Plain text followed by any formatted runs. Phonetic guides are not part of the text."""
-    text = item.findtext(f"{ns}t", "")
-    for run in item.findall(f"{ns}r"):
-        text += run.findtext(f"{ns}t", "")
-    return _unescape(text)
+    text = item.findtext(tags.text, "")
+    for run in item.findall(tags.run):
+        text += run.findtext(tags.text, "")
+    return _unescape(text) if "_x" in text else text
 
 
 def _unescape(text: str) -> str:
     """Undo ``_xHHHH_``, the format's spelling of UTF-16 units that XML cannot hold."""
-    if "_x" not in text:
-        return text
     units = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
     return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")

@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftally.operators.sizing import is_small
 from shelftally.storage.folders import Folder, escape_glob
 
 
@@ -52,3 +53,8 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a new table under ``folder``, or the checkpoint folder."""
     folder = folder or scratch_root(frame.sparkSession)
     return write_table(frame, f"{folder}/table-{uuid4().hex}")
+
+
+def materialize_if_large(frame: DataFrame) -> DataFrame:
+    """``materialize``, unless the inputs are so small that computing again beats writing."""
+    return frame if is_small(frame) else materialize(frame)

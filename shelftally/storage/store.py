@@ -42,7 +42,9 @@ class _Write(NamedTuple):
 
 
 class Store:
-    """Reads and writes the tables under ``root``. A table that was never written is empty.
+    """Reads and writes the tables under ``root``.
+
+    A table starts as ``<root>/<name>.parquet`` if that exists, and otherwise empty.
 
     Batch loads add *settled* rows, which stay as they are. Streams write *provisional* rows for
     other keys, which a later batch may revise; every ``max_revisions`` batches these are folded
@@ -53,16 +55,15 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, root)
         self._max_revisions = max_revisions
-        self._origin = self._root
-        if self._root.has(_ORIGIN):
-            self._origin = Folder(spark, self._root.read_text(_ORIGIN))
+        has_origin = self._root.has(_ORIGIN)
+        self._origin = Store(spark, self._root.read_text(_ORIGIN)) if has_origin else None
 
     @classmethod
     def starting_from(cls, spark: SparkSession, origin: str, root: str | None = None) -> Store:
-        """A new store whose tables begin as the ``<name>.parquet`` tables in ``origin``.
+        """A working copy of the store at ``origin``, by default in the checkpoint folder.
 
-        The origin is remembered, not copied, and never changed. Without a ``root`` the store
-        lies in the checkpoint folder.
+        The copy shares the origin's files instead of duplicating them, and writes only under its
+        own root. The origin should be left as it is while the copy is in use.
         """
         root = root or scratch_path(spark, "store")
         Folder(spark, root).create_text(_ORIGIN, Folder(spark, origin).uri)
@@ -138,13 +139,13 @@ class Store:
         """The folders that the table no longer reads, for a retention policy to clear away."""
         history = self._history(table)
         settled, revisions = _in_force(history)
-        needed = {*settled, *revisions}
-        return [write.path for write in history if write.number and write not in needed]
+        needed, own = {*settled, *revisions}, self._root.path(f"{table.name}/")
+        return [w.path for w in history if w.path.startswith(own) and w not in needed]
 
     def _history(self, table: Table) -> list[_Write]:
-        history = []
-        if self._origin.has(f"{table.name}.parquet"):
-            history.append(_Write(0, _REPLACE, "", self._origin.path(f"{table.name}.parquet")))
+        history = self._origin._history(table) if self._origin else []
+        if self._root.has(f"{table.name}.parquet"):
+            history.append(_Write(0, _REPLACE, "", self._root.path(f"{table.name}.parquet")))
         for name in self._root.subfolders_with(table.name, _MARKER):
             number, kind, _, *label = name.split("-", 3)
             path = self._root.path(f"{table.name}/{name}")

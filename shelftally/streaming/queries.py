@@ -59,7 +59,8 @@ def stream_review_files(
 def stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts table after streaming in the submitted counts."""
     store = Store.starting_from(spark, data_dir)
-    loads.stream_counts(store, _submitted(spark, data_dir), _until_drained(store)).awaitTermination()
+    remote = _submitted(spark, data_dir)
+    loads.stream_counts(store, remote, _until_drained(store)).awaitTermination()
     return store.read(COUNTS)
 
 

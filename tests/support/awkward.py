@@ -19,7 +19,7 @@ LOCATIONS = ["L1", "l1", ""]
 NOTES = [None, None, "", "b", "a\x1d\r\n<&>", "=1+1"]
 DAYS = [date(2024, 3, 26) + timedelta(days=n) for n in (0, 1, 2, 4, 5, 7, 8, 20)]
 # 31 March has no 02:30 in Rome. The pauses between these times lie at and just over 30 minutes.
-CLOCK = [(0, 0, 0, 0), (2, 0, 0, 0), (2, 30, 0, 0), (3, 0, 0, 1), (3, 0, 0, 9), (23, 59, 59, 999999)]
+CLOCK = [(0, 0), (2, 0), (2, 30), (3, 0, 0, 1), (3, 0, 0, 9), (23, 59, 59, 999999)]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:

@@ -12,13 +12,12 @@ from pathlib import Path
 
 from shelftally import schemas
 from shelftally.plans import sql
-from shelftally.schemas import CORRECTIONS, COUNTS, LEDGER, PRODUCTS, SNAPSHOTS
+from shelftally.schemas import CORRECTIONS, COUNTS, LEDGER, PRODUCTS, SNAPSHOTS, STORE_TABLES
 from tests.support.tables import read_rows, run_sql, write_tables
 from tests.support.workbooks import REVIEW_HEADERS, STOCK_HEADERS, read_sheet
 
 RUN_TIME = datetime(2024, 4, 14, 6)
 STOCK, REVIEW = "ts_by_date", "corrected"
-STORE_TABLES = (LEDGER, SNAPSHOTS, COUNTS, PRODUCTS, CORRECTIONS)
 REMOTE_TABLES = (schemas.SOURCE_COUNTS, schemas.CATALOGUE, schemas.SITES, schemas.USERS)
 
 
@@ -65,7 +64,8 @@ class Book:
     def checked_rows(self) -> Iterator[tuple[int, dict, str | None]]:
         """Row number, values by header (None where faulty) and the number column's text."""
         number = "Giac.att.1" if self.feed == STOCK else "sez"
-        columns = {h: min(n for n, text in self.sheet[1].items() if text == h) for h in self.required}
+        headers = self.sheet[1]
+        columns = {h: min(n for n in headers if headers[n] == h) for h in self.required}
         for row_no in sorted(set(self.sheet) - {1}):
             values = {header: self.sheet[row_no].get(n) for header, n in columns.items()}
             if whole(values.pop("Corretto", "1")) == 1:

@@ -6,18 +6,20 @@ import pytest
 
 from shelftally.plans import queries as plans
 from shelftally.plans import sql as plans_sql
+from shelftally.plans import steps
 from shelftally.reports import queries as reports
 from shelftally.reports import sql as reports_sql
+from shelftally.schemas import STORE_TABLES
 from shelftally.streaming import queries as streams
 from shelftally.streaming import sql as streams_sql
-from tests.support.brute_force import STORE_TABLES
 from tests.support.settings import nothing_is_small
 from tests.support.tables import assert_matches_sql, assert_rows, rows_of, run_sql, write_tables
 
+MODULES = [(plans, plans_sql), (steps, plans_sql), (reports, reports_sql), (streams, streams_sql)]
 # A query's SQL is the constant with its name in upper case.
 CHECKED = {
     name: (query, getattr(sql, name.upper()))
-    for queries, sql in ((plans, plans_sql), (reports, reports_sql), (streams, streams_sql))
+    for queries, sql in MODULES
     for name, query in vars(queries).items()
     if getattr(query, "__module__", None) == queries.__name__ and hasattr(sql, name.upper())
 }

@@ -65,9 +65,9 @@ def test_quantiles_hold_their_ranks(spark, large_data):
     result = rows_of(reports.approx_discrepancy_quantiles(spark, large_data))
     assert_rows([row[:2] for row in result], [(site, len(v)) for site, v in expected.items()])
     for site, n, *estimates in result:
+        values, slack = expected[site], 0.005 * n + 1
         for share, value in zip((0.5, 0.9, 0.99), estimates):
-            first, last = bisect_left(expected[site], value) + 1, bisect_right(expected[site], value)
-            slack = 0.005 * n + 1
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
             assert first <= last and first - slack <= share * n <= last + slack
 
 

@@ -14,11 +14,12 @@ from shelftally.schemas import (
     REVIEW_FILES,
     SNAPSHOTS,
     STOCK_FILES,
+    STORE_TABLES,
 )
 from shelftally.sources.remote import RemoteTables
 from shelftally.sources.tables import read_tables
 from shelftally.storage.store import Store
-from tests.support.brute_force import RUN_TIME, STORE_TABLES, nightly
+from tests.support.brute_force import RUN_TIME, nightly
 from tests.support.faults import Stopped, stopping_before_commit
 from tests.support.tables import assert_matches_sql, assert_rows, read_rows, run_sql
 from tests.support.workbooks import write_files
@@ -51,7 +52,7 @@ def test_report_changes(spark, small_data, tmp_path):
     figures = f"SELECT {sql.KEY}, total_counted_qty, discrepancy FROM ({sql.RECONCILE})"
     old, new = ({r[:5]: r[5:] for r in run_sql(f, figures).fetchall()} for f in (small_data, after))
     corrected = set(run_sql(after, f"SELECT {sql.KEY} FROM stored_corrections").fetchall())
-    outcomes = {key: "changed" if key in old else "opened" for key in new if new[key] != old.get(key)}
+    outcomes = {key: "changed" if key in old else "opened" for key, _ in new.items() - old.items()}
     outcomes |= {key: "corrected" if key in corrected else "balanced" for key in old.keys() - new}
     assert len(set(outcomes.values())) == 4
     expected = []

@@ -81,8 +81,8 @@ def test_the_depot_of_each_site_is_a_parameter(stocktake):
 
 def test_totals_read_only_the_columns_they_need(spark, small_data):
     plan = stock_positions(spark, small_data)._jdf.queryExecution().executedPlan().toString()
-    scanned = {tuple(re.findall(r"(\w+):", s)) for s in re.findall("ReadSchema: struct<(.*)>", plan)}
-    assert scanned == {
+    scans = re.findall("ReadSchema: struct<(.*)>", plan)
+    assert {tuple(re.findall(r"(\w+):", scan)) for scan in scans} == {
         ("sku", "qty", "site", "counted_at"),
         ("sku",),
         ("sku", "snapshot_date", "qty", "depot"),

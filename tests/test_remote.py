@@ -27,8 +27,8 @@ def database(spark, awkward_data) -> Database:
     types = {"long": "BIGINT", "string": "VARCHAR(500)", "timestamp_ntz": "TIMESTAMP"}
     for table in REMOTE_TABLES:
         name, blanks = database.table(table), ", ".join("?" * len(table.columns))
-        columns = (f"{database.column(c.name)} {types[c.dataType.typeName()]}" for c in table.schema)
-        connection.createStatement().execute(f"CREATE TABLE {name} ({', '.join(columns)})")
+        typed = (f"{database.column(c.name)} {types[c.dataType.typeName()]}" for c in table.schema)
+        connection.createStatement().execute(f"CREATE TABLE {name} ({', '.join(typed)})")
         insert = connection.prepareStatement(f"INSERT INTO {name} VALUES ({blanks})")
         for row in read_rows(awkward_data, table):
             for position, value in enumerate(row, 1):
@@ -75,7 +75,7 @@ def test_cuts_follow_the_rows_rather_than_the_calendar():
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.dates(max_value=date(9000, 1, 1)), st.integers(1, 10**12)), st.integers(1, 50))
+@given(st.dictionaries(st.dates(), st.integers(1, 10**9)), st.integers(1, 50))
 def test_cuts_ascend_and_never_exceed_the_slices(rows_per_day, slices):
     cuts = even_time_cuts(rows_per_day, slices)
     assert len(cuts) < slices and all(low < high for low, high in zip(cuts, cuts[1:]))

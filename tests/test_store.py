@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from shelftally.plans.merges import upsert_counts
+from shelftally.reports.constraints import check_constraints
 from shelftally.schemas import COUNTS, PRODUCTS
 from shelftally.sources.remote import RemoteTables
 from shelftally.sources.tables import read_tables
@@ -76,6 +77,11 @@ def test_a_stopped_merge_leaves_the_table_and_a_repeated_one_keeps_it(spark, awk
     assert_rows(upsert_counts(store, remote), [(*row, "kept") for row in merged])
 
 
+def test_repeated_keys_and_missing_values_are_found(spark):
+    rows = products(spark, a="1", b=None).union(products(spark, a="2", b="3"))
+    assert_rows(check_constraints({PRODUCTS: rows}), [("stored_products", 4, 2, 1)])
+
+
 def test_temporary_tables_lie_in_the_checkpoint_folder_until_their_block_ends(spark):
     with temporary_folder(spark) as work:
         folder = Path(work.removeprefix("file:"))

@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from shelftally.plans import loads
+from shelftally.plans import loads, steps
 from shelftally.plans import queries as plans
 from shelftally.reports import queries as reports
 from shelftally.reports.workbook_audits import pending_files
@@ -34,6 +34,21 @@ def test_load_corrections(spark, data, tmp_path):
     assert_rows(plans.load_corrections(spark, data), expected)
 
 
+def test_valid_rows_and_the_ledger(spark, awkward_data, tmp_path):
+    def valid_rows(feed: str) -> list[tuple]:
+        return [
+            (*values.values(), *filter(None, [book.day]), book.name, row_no)
+            for book in books_to_load(awkward_data, feed, ledger=[])
+            for row_no, values, _ in book.checked_rows()
+            if None not in values.values()
+        ]
+
+    assert_rows(steps.drop_incomplete(spark, awkward_data), valid_rows(STOCK))
+    assert_rows(steps.keep_reviewed(spark, awkward_data), valid_rows(REVIEW))
+    ledger = read_rows(nightly(awkward_data, tmp_path), LEDGER)
+    assert_rows(steps.record_loaded_files(spark, awkward_data), ledger)
+
+
 def test_scan_workbooks(spark, data):
     expected = [
         (book.feed, book.name, row_no, col_no, book.sheet.get(1, {}).get(col_no), text)
