@@ -12,7 +12,7 @@ _DAY_IN_NAME = "([0-9]{2})-([0-9]{2})-([0-9]{4})"
 _EXPORT_TITLE = "Confronto Inventario del %d-%m-%Y %H-%M"
 
 _SITE_LABEL_LENGTH = 40
-_SITE_DIGEST_LENGTH = 16
+_TAG_LENGTH = 16
 
 
 def is_workbook_name(column: str) -> Column:
@@ -33,15 +33,17 @@ def date_from_file_name(column: str) -> Column:
     return F.when(F.year(day) > 0, day)
 
 
-def export_name(run_time: datetime) -> str:
-    """The title that the folder and files of an export start with."""
-    return run_time.strftime(_EXPORT_TITLE)
+def export_name(run_time: datetime, digest: str) -> str:
+    """The name of the folder for an export whose rows have this ``digest``."""
+    return f"{run_time:{_EXPORT_TITLE}} {digest}"
 
 
-def site_label(column: str) -> Column:
-    """A site's name made safe for any file system.
+def site_file_stem(run_time: datetime, digest: str) -> Column:
+    """How the names of a ``site``'s files in that export start, safe for any file system.
 
-    A digest of the exact name keeps apart sites that differ only in case, spaces or punctuation.
+    A hash keeps apart sites that differ only in case, spaces or punctuation, and also two exports
+    of one minute, whose files the ledger would otherwise confuse when they come back.
     """
-    readable = F.substring(F.regexp_replace(column, "[^A-Za-z0-9]+", "_"), 1, _SITE_LABEL_LENGTH)
-    return F.concat_ws("-", readable, F.substring(F.sha2(column, 256), 1, _SITE_DIGEST_LENGTH))
+    label = F.substring(F.regexp_replace("site", "[^A-Za-z0-9]+", "_"), 1, _SITE_LABEL_LENGTH)
+    tag = F.substring(F.sha2(F.concat(F.lit(digest), "site"), 256), 1, _TAG_LENGTH)
+    return F.concat_ws(" ", F.lit(f"{run_time:{_EXPORT_TITLE}}"), label, tag)

@@ -39,14 +39,15 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 def _jump(reach: DataFrame) -> DataFrame:
     """Point each open node at its target's target; one whose target has none is finished."""
-    onward = reach.selectExpr("node AS target", "struct(target, hops, finished) AS onward")
-    jumped = join_skewed(reach.where("NOT finished"), onward, ["target"]).selectExpr(
+    # Finished nodes look themselves up, so that they do not crowd on the end that they share.
+    asking = reach.withColumn("via", F.expr("if(finished, node, target)"))
+    onward = reach.selectExpr("node AS via", "struct(target, hops, finished) AS onward")
+    return join_skewed(asking, onward, ["via"]).selectExpr(
         "node",
         "coalesce(onward.target, target) AS target",
-        "hops + coalesce(onward.hops, 0) AS hops",
+        "hops + if(finished OR onward IS NULL, 0, onward.hops) AS hops",
         "coalesce(onward.finished, true) AS finished",
     )
-    return jumped.unionByName(reach.where("finished"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -119,6 +119,9 @@ def absent_rows(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()
 ) -> DataFrame:
     """The first of ``rows`` for each key that ``stored`` lacks."""
+    if is_small(stored):
+        return dedup_first_wins(without_keys_of(rows, stored, key), key, order_by)
+    # Repeats go before the shuffle, so that no key is hot and the join reuses the partitions.
     return without_keys_of(dedup_first_wins(rows, key, order_by), stored, key)
 
 

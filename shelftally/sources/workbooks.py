@@ -129,7 +129,7 @@ def _decode(
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     # Decoding costs far more than shuffling the bytes, and new files bunch up in a few splits.
-    spread = files.repartition(partitions_for(files, _BYTES_PER_TASK), "file_name")
+    spread = files.repartition(partitions_for(files, _BYTES_PER_TASK))
     return spread.mapInArrow(decode, schema)
 
 

@@ -120,11 +120,11 @@ def _column_number(letters: str) -> int:
 
 
 def _cell_text(cell: Element, tags: SimpleNamespace, strings: list[str]) -> str | None:
-    kind = cell.get("t")
+    kind = cell.get("t", "n")
     if kind == "inlineStr" and (inline := cell.find(tags.inline)) is not None:
         return _string(inline, tags)
     value = cell.findtext(tags.value)
-    if kind is None or not value:
+    if kind == "n" or not value:
         return value
     if kind == "s":
         if (index := int(value)) < 0:

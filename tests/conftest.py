@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
             # A zone with summer time exposes any expression that shifts zoneless times.
             "spark.sql.session.timeZone": "Europe/Rome",
             "spark.sql.warehouse.dir": str(work / "warehouse"),

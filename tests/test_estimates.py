@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -15,6 +16,7 @@ from shelftally.reports import sql
 from shelftally.reports.activity import count_reach
 from shelftally.reports.count_quality import recount_sample
 from shelftally.schemas import CORRECTIONS, COUNTS, PRODUCTS, SNAPSHOTS
+from shelftally.session import run_together
 from shelftally.sources.tables import read_tables
 from tests.support.tables import (
     assert_matches_sql,
@@ -161,11 +163,15 @@ def test_no_model_sees_what_it_predicts(spark, awkward_data, tmp_path):
         },
         models.forecast_book_stock: {SNAPSHOTS: raised_from(max(r[1] for r in tables[SNAPSHOTS]))},
     }
+
+    def scores(model, data_dir: str) -> list[tuple]:
+        return rows_of(model(spark, data_dir).drop("actual_qty"))
+
     for model, changed in changes.items():
-        other = write_tables(tmp_path / model.__name__, tables | changed)
-        scores = rows_of(model(spark, awkward_data).drop("actual_qty"))
-        assert len({row[-1] for row in scores}) > 1
-        assert_rows(model(spark, other).drop("actual_qty"), scores)
+        folders = awkward_data, write_tables(tmp_path / model.__name__, tables | changed)
+        before, after = run_together(spark, *(partial(scores, model, f) for f in folders))
+        assert len({row[-1] for row in before}) > 1
+        assert_rows(after, before)
 
 
 def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):

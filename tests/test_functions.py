@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelftally.functions import times
-from shelftally.functions.file_names import date_from_file_name, is_workbook_name, site_label
+from shelftally.functions.file_names import date_from_file_name, is_workbook_name, site_file_stem
 from shelftally.functions.numbers import whole_number
 from shelftally.functions.stock import Depots, site_to_depot
 from shelftally.functions.text import plain_sku, shorten_description
@@ -69,11 +69,12 @@ def test_workbook_names(spark):
     assert evaluate(spark, is_workbook_name("x"), expected) == expected
 
 
-def test_site_labels_differ_even_where_case_is_ignored(spark):
+def test_export_names_differ_by_site_and_report_even_where_case_is_ignored(spark):
     sites = ["Rende", "rende", "Rende ", "Rende/", "", "../" * 200]
-    labels = evaluate(spark, site_label("x"), sites).values()
-    assert len({label.lower() for label in labels}) == len(sites)
-    assert all(len(label) < 60 and "/" not in label for label in labels)
+    stems = (site_file_stem(datetime(2024, 4, 14, 6), digest) for digest in ("one", "two"))
+    names = [n for stem in stems for n in evaluate(spark, stem, sites, "site string").values()]
+    assert len({name.lower() for name in names}) == 2 * len(sites)
+    assert all(len(name) < 100 and "/" not in name for name in names)
 
 
 def test_times_stay_in_the_hour_that_summer_time_skips(spark):
