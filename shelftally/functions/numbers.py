@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _PLAIN_INTEGER = r"\A-?[0-9]{1,18}\z"
 # Groups: sign, digits before the point, digits after it, exponent.
 _DECIMAL = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
+_FINAL_ZEROS = r"(?<!0)0++\z"
 _BIGINT_DIGITS = 19
 
 
@@ -22,7 +23,7 @@ def whole_number(column: str) -> Column:
         F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4)
     )
     zero = F.lit("0")
-    digits = F.rtrim(F.concat(integral, fraction), zero)
+    digits = F.regexp_replace(F.concat(integral, fraction), _FINAL_ZEROS, "")
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
     trailing_zeros = F.length(integral) + shift - F.length(digits)
     spelled_out = F.concat(sign, digits, F.repeat(zero, trailing_zeros.try_cast("int")))

@@ -17,7 +17,7 @@ def shorten_description(column: str, length: int = 50) -> Column:
 
 def plain_sku(column: str) -> Column:
     """A sku without outer spaces and leading zeros, and with a-z in upper case."""
-    bare = F.ltrim(F.trim(column), F.lit("0"))
+    bare = F.expr(f"trim(LEADING '0' FROM trim({column}))")
     return F.translate(bare, string.ascii_lowercase, string.ascii_uppercase)
 
 

@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(links.distinct(), folder)
         if _are_stars(links):
             return links
-        links = _small_star(materialize(_large_star(links), folder))
+        links = _small_star(materialize(_large_star(links).distinct(), folder))
 
 
 def _collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,7 +63,8 @@ def matching_rows(table: DataFrame, incoming: DataFrame, on: Sequence[str]) -> D
     follows need not shuffle all of it. In any other case the table is returned whole.
     """
     if is_small(incoming) and not is_small(table):
-        return table.join(F.broadcast(incoming.select(*on).distinct()), list(on), "left_semi")
+        keys = F.broadcast(incoming.select(*on).distinct())
+        return table.join(keys, list(on), "left_semi").select(table.columns)
     return table
 
 

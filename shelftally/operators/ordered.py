@@ -50,7 +50,7 @@ def medians(
     group: Sequence[str],
     value: str,
     hot: HotKeys | None = None,
-    chunk_width: int = 65_536,
+    chunk_width: int = 4096,
 ) -> DataFrame:
     """Each group's exact ``median`` and ``total``, from the ``count`` of each of its values."""
     ranked = scan_in_order(tally, group, [value], F.floor(F.col(value) / chunk_width), "count", hot)

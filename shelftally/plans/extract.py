@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.stock import resolve_sku
 from shelftally.functions.text import names_of_nulls
 from shelftally.functions.times import to_whole_seconds
-from shelftally.operators.joins import join_skewed
+from shelftally.operators.joins import join_skewed, matching_rows
+from shelftally.operators.sizing import is_small
 from shelftally.operators.skew import HotKeys
 from shelftally.schemas import COUNT_REJECTS, COUNTS
 from shelftally.sources.remote import Database, IncompleteExtract, RemoteTables, open_remote
-from shelftally.storage.scratch import temporary_folder, write_table
+from shelftally.storage.scratch import materialize, temporary_folder, write_table
 
 # Of the counts that share a key, the least in this order is stored.
 COUNT_ORDER = ("counted_at", "modified_at", "qty", "note")
@@ -28,11 +32,25 @@ def enrich_counts(remote: RemoteTables) -> DataFrame:
     # Only its place in the scan tells a row from its copies; a retried scan repeats that place.
     rows = remote.counts.withColumn("_place", F.monotonically_increasing_id())
     for key, lookup in lookups.items():
-        hot = HotKeys(remote.counts, [key])
-        rows = join_skewed(rows, lookup, [key], salt_by=["_place"], hot=hot)
+        needed, hot = matching_rows(lookup, remote.counts, [key]), HotKeys(remote.counts, [key])
+        rows = join_skewed(rows, needed, [key], salt_by=["_place"], hot=hot)
     return rows.drop("_place")
 
 
+@contextmanager
+def enriched_once(remote: RemoteTables) -> Iterator[DataFrame]:
+    """``enrich_counts`` for a block that reads it several times.
+
+    Broadcast lookups are cheap to repeat. If any needs a shuffle, the result is written first.
+    """
+    enriched = enrich_counts(remote)
+    if all(map(is_small, (remote.catalogue, remote.sites, remote.users))):
+        yield enriched
+    else:
+        with temporary_folder(enriched.sparkSession) as work:
+            yield materialize(enriched, work)
+
+
 def is_valid_count() -> Column:
     """True for an enriched count that has every required value. Empty text is a value."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in COUNTS.required))
@@ -48,7 +66,8 @@ def rejected_counts(enriched: DataFrame) -> DataFrame:
     """The other counts as submitted, with the values they lack in ``missing``."""
     missing = names_of_nulls({name: name for name in COUNTS.required})
     rejected = enriched.where(~is_valid_count()).withColumn("missing", missing)
-    return rejected.select(COUNT_REJECTS.columns)
+    # Rejects are sparse: left where they are, every input split would write its own tiny file.
+    return rejected.select(COUNT_REJECTS.columns).hint("rebalance")
 
 
 def extract_counts(spark: SparkSession, source: RemoteTables | Database, path: str) -> DataFrame:

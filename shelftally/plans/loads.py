@@ -13,7 +13,7 @@ from shelftally.functions.times import stamp_load_time
 from shelftally.operators.joins import join_skewed, without_keys_of
 from shelftally.operators.keys import dedup_first_wins
 from shelftally.operators.sizing import is_small
-from shelftally.plans.extract import COUNT_ORDER, enrich_counts, rejected_counts, valid_counts
+from shelftally.plans.extract import COUNT_ORDER, enriched_once, rejected_counts, valid_counts
 from shelftally.plans.feeds import REVIEW_FEED, STOCK_FEED, Feed, Sheets, new_files
 from shelftally.schemas import (
     CORRECTIONS,
@@ -49,12 +49,12 @@ def load_counts(store: Store, remote: RemoteTables) -> None:
 
     The whole source is read each time, so its rejected rows replace those of the last run.
     """
-    enriched = enrich_counts(remote)
-    run_together(
-        store.spark,
-        lambda: append_if_absent(store, COUNTS, valid_counts(enriched), COUNT_ORDER),
-        lambda: store.replace(COUNT_REJECTS, rejected_counts(enriched)),
-    )
+    with enriched_once(remote) as enriched:
+        run_together(
+            store.spark,
+            lambda: append_if_absent(store, COUNTS, valid_counts(enriched), COUNT_ORDER),
+            lambda: store.replace(COUNT_REJECTS, rejected_counts(enriched)),
+        )
 
 
 def sync_products(store: Store, catalogue: DataFrame, run_time: datetime) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.stock import DEPOTS, Depots, needs_review, site_to_depot
 from shelftally.operators.joins import join_skewed
 from shelftally.operators.keys import dedup_last_wins
+from shelftally.operators.skew import HotKeys
 from shelftally.plans.reconcile import compare_totals, exclude_corrected, site_totals
 from shelftally.storage.scratch import materialize_if_large
 
@@ -134,8 +135,9 @@ def mixed_up_skus(positions: DataFrame, counts: DataFrame) -> DataFrame:
     """
     shelf, position = ["site", "location", "section"], ["sku", "site"]
     off = positions.where("discrepancy != 0").select(*position, "discrepancy")
-    placed = join_skewed(counts.select("sku", *shelf), off, position, "inner")
-    places = materialize_if_large(placed.distinct()).withColumn("qty", F.abs("discrepancy"))
+    shelves = counts.select("sku", *shelf).distinct()
+    placed = join_skewed(shelves, off, position, "inner", hot=HotKeys(counts, position))
+    places = materialize_if_large(placed).withColumn("qty", F.abs("discrepancy"))
     short = places.where("discrepancy > 0").selectExpr(*shelf, "qty", "sku AS short_sku")
     over = places.where("discrepancy < 0").selectExpr(*shelf, "qty", "sku AS over_sku")
     return (

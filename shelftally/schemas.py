@@ -17,14 +17,16 @@ _TIME = T.TimestampNTZType()
 class Table:
     """A table's name, columns and unique key.
 
-    In a table of the store, only the ``optional`` columns may be null. ``provenance`` lists extra
-    columns kept with rows that a stream may still revise.
+    In a table of the store, only the ``optional`` columns may be null. Its files are written
+    ``sorted_by`` the columns that scans filter on, so that they can skip the rest. ``provenance``
+    lists extra columns kept with rows that a stream may still revise.
     """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
     provenance: T.StructType = field(default_factory=T.StructType)
 
     @property
@@ -85,6 +87,7 @@ SNAPSHOTS = Table(
     "stored_snapshots",
     _columns(sku=_TEXT, snapshot_date=_DATE, qty=_LONG, depot=_TEXT),
     key=("sku", "snapshot_date", "depot"),
+    sorted_by=("snapshot_date",),
     provenance=_columns(file_name=_TEXT, row_no=_INT),
 )
 COUNTS = Table(
@@ -138,6 +141,12 @@ COUNT_REJECTS = Table(
     "count_rejects", T.StructType([*SOURCE_COUNTS.schema, T.StructField("missing", _TEXT)])
 )
 
+# Kept beside the workbooks of an export.
+
+EXPORT_MANIFEST = Table(
+    "manifest", _columns(site=_TEXT, row_count=_LONG, file_names=T.ArrayType(_TEXT)), key=("site",)
+)
+
 # What the monitoring streams keep current.
 
 LIVE_DISCREPANCIES = Table(
@@ -152,6 +161,19 @@ LIVE_DISCREPANCIES = Table(
     ),
     key=("sku", "site"),
 )
+OPERATOR_HOURS = Table(
+    "operator_hours",
+    _columns(
+        site_id=_LONG,
+        hour_start=_TIME,
+        user_id=_LONG,
+        submitted_rows=_LONG,
+        counted_qty=_LONG,
+        delayed_rows=_LONG,
+    ),
+    key=("site_id", "hour_start", "user_id"),
+    sorted_by=("hour_start",),
+)
 COUNT_ACTIVITY = Table(
     "count_activity",
     _columns(

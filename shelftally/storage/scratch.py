@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelftally.operators.sizing import is_small
 from shelftally.storage.folders import Folder, escape_glob
@@ -43,6 +44,12 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         yield root.path(name)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows that, unlike one made from an empty list, is known to be empty."""
+    nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(0).selectExpr(*nulls).where("false")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` to a path that is not yet taken, and return the written table."""
     frame.write.parquet(path)

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelftally.operators.joins import matching_rows
 from shelftally.operators.keys import dedup_last_wins
 from shelftally.schemas import Table
 from shelftally.storage.folders import Folder, escape_glob
-from shelftally.storage.scratch import scratch_path
+from shelftally.storage.scratch import empty_table, scratch_path
 
 _MARKER = "_COMMITTED"
 _ORIGIN = "_ORIGIN"
@@ -77,23 +78,27 @@ class Store:
         """Whether the table exists, even without rows."""
         return bool(self._history(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The whole table as it stands now."""
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now.
+
+        A caller that needs only some rows can pass ``keys``, a frame of key columns. Rows that
+        match none may then be left out during the scan, before revisions are resolved.
+        """
         settled, revisions = _in_force(self._history(table))
-        rows = self._scan(settled, table.schema)
+        rows = self._scan(settled, table.schema, keys)
         if not revisions:
             return rows
-        return rows.unionByName(self._provisional(table, revisions).select(table.columns))
+        return rows.unionByName(self._provisional(table, revisions, keys).select(table.columns))
 
     def read_settled(self, table: Table) -> DataFrame:
         """The rows that no stream may change."""
         settled, _ = _in_force(self._history(table))
         return self._scan(settled, table.schema)
 
-    def read_provisional(self, table: Table) -> DataFrame:
-        """The rows that a stream may still revise, with their provenance."""
+    def read_provisional(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that a stream may still revise, with provenance; ``keys`` as in ``read``."""
         _, revisions = _in_force(self._history(table))
-        return self._provisional(table, revisions).drop("revision", "withdrawn")
+        return self._provisional(table, revisions, keys).drop("revision", "withdrawn")
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add rows, all or none. A write with a ``label`` happens once, however often retried."""
@@ -157,18 +162,23 @@ class Store:
     ) -> _Write:
         name = f"{table.name}/{number:08d}-{kind}-{uuid4().hex}" + (f"-{label}" if label else "")
         if rows is not None:
+            rows = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
             rows.write.parquet(self._root.path(name))
         self._root.create_text(f"{name}/{_MARKER}")
         return _Write(number, kind, label, self._root.path(name))
 
-    def _scan(self, writes: list[_Write], schema: T.StructType) -> DataFrame:
+    def _scan(
+        self, writes: list[_Write], schema: T.StructType, keys: DataFrame | None = None
+    ) -> DataFrame:
         if not writes:
-            # The false filter lets the optimizer drop joins and unions with this table.
-            return self.spark.createDataFrame([], schema).where("false")
-        return self.spark.read.schema(schema).parquet(*(escape_glob(w.path) for w in writes))
-
-    def _provisional(self, table: Table, revisions: list[_Write]) -> DataFrame:
-        rows = self._scan(revisions, _revision_schema(table))
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*(escape_glob(w.path) for w in writes))
+        return rows if keys is None else matching_rows(rows, keys, keys.columns)
+
+    def _provisional(
+        self, table: Table, revisions: list[_Write], keys: DataFrame | None
+    ) -> DataFrame:
+        rows = self._scan(revisions, _revision_schema(table), keys)
         return (_latest(rows, table) if len(revisions) > 1 else rows).where("NOT withdrawn")
 
 

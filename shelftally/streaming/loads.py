@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelftally.operators.joins import matching_rows
 from shelftally.plans import loads
-from shelftally.plans.extract import COUNT_ORDER, enrich_counts, rejected_counts, valid_counts
+from shelftally.plans.extract import COUNT_ORDER, enriched_once, rejected_counts, valid_counts
 from shelftally.plans.feeds import STOCK_FEED
 from shelftally.schemas import COUNT_REJECTS, COUNTS, SNAPSHOTS, Table
 from shelftally.session import run_together
@@ -56,7 +55,8 @@ def stream_counts(store: Store, remote: RemoteTables, schedule: Schedule) -> Str
     """Load counts as they are submitted; ``remote.counts`` is the stream."""
 
     def load(batch: DataFrame, label: str) -> None:
-        store_count_batch(store, enrich_counts(replace(remote, counts=batch)), label)
+        with enriched_once(replace(remote, counts=batch)) as enriched:
+            store_count_batch(store, enriched, label)
 
     return schedule.start(remote.counts, load)
 
@@ -79,7 +79,7 @@ def offer_rows(
     A row must be strictly less than the one it displaces, so a replayed batch stores nothing.
     """
     key, rank = list(table.key), F.struct(*order_by)
-    standing = matching_rows(store.read_provisional(table), rows, key)
+    standing = store.read_provisional(table, keys=rows.select(key))
     winners = (
         loads.absent_rows(rows, settled, key, order_by)
         .join(standing.select(*key, rank.alias("standing")), key, "left")

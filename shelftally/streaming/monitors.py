@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftally.functions.stock import DEPOTS, Depots, needs_review
-from shelftally.functions.times import seconds_between, to_whole_hours
+from shelftally.functions.times import calendar_day, seconds_between, to_whole_hours
 from shelftally.operators.joins import matching_rows
-from shelftally.plans.extract import enrich_counts, valid_counts
+from shelftally.plans.extract import enriched_once, valid_counts
 from shelftally.plans.reconcile import compare_totals, site_totals
-from shelftally.schemas import COUNT_ACTIVITY, COUNTS, LIVE_DISCREPANCIES
+from shelftally.schemas import COUNT_ACTIVITY, COUNTS, LIVE_DISCREPANCIES, OPERATOR_HOURS
 from shelftally.sources.remote import RemoteTables
 from shelftally.storage.store import Store
 from shelftally.streaming.batches import Schedule
@@ -38,50 +38,56 @@ def stream_discrepancies(
     """
     key = list(LIVE_DISCREPANCIES.key)
 
+    def positions(touched: DataFrame) -> DataFrame:
+        totals = site_totals(store.read(COUNTS, keys=touched)).join(touched, key, "left_semi")
+        books = (matching_rows(table, touched, ["sku"]) for table in (products, snapshots))
+        return compare_totals(totals, *books, depots).withColumn("withdrawn", ~needs_review())
+
     def update(batch: DataFrame, label: str) -> None:
-        enriched = enrich_counts(replace(remote, counts=batch))
-        store_count_batch(store, enriched, label)
-        touched = valid_counts(enriched).select(*key).distinct()
-        totals = site_totals(matching_rows(store.read(COUNTS), touched, key))
-        positions = compare_totals(
-            totals.join(touched, key, "left_semi"),
-            matching_rows(products, touched, ["sku"]),
-            matching_rows(snapshots, touched, ["sku"]),
-            depots,
-        )
-        store.revise(LIVE_DISCREPANCIES, positions.withColumn("withdrawn", ~needs_review()), label)
+        with enriched_once(replace(remote, counts=batch)) as enriched:
+            store_count_batch(store, enriched, label)
+            touched = valid_counts(enriched).select(key).distinct()
+            store.revise(LIVE_DISCREPANCIES, positions(touched), label)
 
     return schedule.start(remote.counts, update)
 
 
 def stream_count_activity(store: Store, submitted: DataFrame, schedule: Schedule) -> StreamingQuery:
-    """Keep the table of counting activity per site and hour current."""
-
-    def update(changed: DataFrame, label: str) -> None:
-        # No label: Spark commits the aggregate's state only if a replayed batch is computed too.
-        store.revise(COUNT_ACTIVITY, changed)
+    """Keep the table of counting activity per site and hour current.
 
-    return schedule.start(hourly_activity(submitted), update, output_mode="update")
+    A stream cannot count distinct operators directly. Its state has one small entry per operator
+    and hour instead; each batch stores the entries that changed and sums them per site, from the
+    earliest day that it touched. Both writes state totals, so repeating them changes nothing.
+    """
 
+    def update(changed: DataFrame, label: str) -> None:
+        try:
+            store.revise(OPERATOR_HOURS, changed.persist())
+            (since,) = changed.agg(F.min(calendar_day("hour_start"))).first()
+        finally:
+            changed.unpersist()
+        touched = store.read(OPERATOR_HOURS).where(F.col("hour_start") >= since)
+        store.revise(COUNT_ACTIVITY, site_hours(touched))
+
+    return schedule.start(operator_hours(submitted), update, output_mode="update")
+
+
+def operator_hours(submitted: DataFrame) -> DataFrame:
+    """Rows, pieces and late uploads per site, hour and user, of a stream or a table."""
+    is_delayed = seconds_between("counted_at", "modified_at") > _DELAY_SECONDS
+    return (
+        submitted.where("counted_at IS NOT NULL")
+        .groupBy("site_id", to_whole_hours("counted_at").alias("hour_start"), "user_id")
+        .agg(
+            F.count("*").alias("submitted_rows"),
+            F.expr("coalesce(sum(qty), 0) AS counted_qty"),
+            F.count_if(is_delayed).alias("delayed_rows"),
+        )
+    )
 
-def hourly_activity(submitted: DataFrame) -> DataFrame:
-    """Rows, operators, pieces and late uploads per site and hour, of a stream or a table.
 
-    A stream cannot count distinct values directly. Each operator's first row of a site and hour is
-    picked out and summed instead, which keeps one small state entry per operator and no set.
-    """
-    rows = submitted.where("counted_at IS NOT NULL").select(
-        "site_id",
-        to_whole_hours("counted_at").alias("hour_start"),
-        "user_id",
-        "qty",
-        (seconds_between("counted_at", "modified_at") > _DELAY_SECONDS).alias("delayed"),
-    )
-    arrivals = rows.select("site_id", "hour_start", "user_id").dropna(subset="user_id").distinct()
-    events = rows.drop("user_id").unionByName(arrivals, allowMissingColumns=True)
-    return events.groupBy("site_id", "hour_start").agg(
-        F.expr("count_if(user_id IS NULL) AS submitted_rows"),
-        F.expr("count(user_id) AS operators"),
-        F.expr("coalesce(sum(qty), 0) AS counted_qty"),
-        F.expr("count_if(delayed) AS delayed_rows"),
-    )
+def site_hours(by_operator: DataFrame) -> DataFrame:
+    """``operator_hours`` summed per site and hour, with the number of ``operators``."""
+    sums = (F.sum(name).alias(name) for name in ("submitted_rows", "counted_qty", "delayed_rows"))
+    operators = F.count("user_id").alias("operators")
+    return by_operator.groupBy("site_id", "hour_start").agg(operators, *sums)

@@ -11,6 +11,7 @@ from shelftally.sources.tables import read_tables
 from shelftally.storage.scratch import materialize, scratch_root, temporary_folder
 from shelftally.storage.store import Store
 from tests.support.faults import Stopped, stopping_before_commit
+from tests.support.settings import setting
 from tests.support.tables import assert_rows, frame, read_rows, rows_of, write_tables
 
 
@@ -67,6 +68,16 @@ def test_revisions_replace_and_withdraw_rows_and_are_folded_together(spark, tmp_
     assert described(store.read_settled(PRODUCTS)) == described(store.read(PRODUCTS)) == everything
 
 
+def test_a_few_keys_filter_a_large_table_before_its_revisions_are_resolved(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.append(PRODUCTS, products(spark, x0="settled", y="settled"))
+    for description in ("old", "new"):
+        store.revise(PRODUCTS, products(spark, x1=description, z=description))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100"):
+        found = store.read(PRODUCTS, keys=spark.range(3).selectExpr("concat('x', id) AS sku"))
+    assert described(found) == [("x0", "settled"), ("x1", "new")]
+
+
 def test_a_stopped_merge_leaves_the_table_and_a_repeated_one_keeps_it(spark, awkward_data):
     store = Store.starting_from(spark, awkward_data)
     remote = RemoteTables.from_folder(spark, awkward_data)
