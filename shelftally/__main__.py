@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
@@ -35,6 +36,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     add("--export", metavar="FOLDER", help="write the report there as review workbooks")
     add("--show", type=int, default=0, metavar="ROWS", help="print that many report rows")
     add("--run-time", type=datetime.fromisoformat, help="time to stamp on loads; default: now")
+    add("--verbose", action="store_true", help="log each write to the store and each export")
     return parser.parse_args(argv)
 
 
@@ -56,6 +58,9 @@ def open_sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = parse_arguments(argv)
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("shelftally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     report = run_nightly(
         Store(spark, options.store),

@@ -12,24 +12,35 @@ _EQUAL, _LEFT_IS_LONGER, _RIGHT_IS_LONGER = 0, -1, -2
 def within_one_edit(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str
 ) -> DataFrame:
-    """The distinct pairs of rows whose texts are equal or one code point apart, with ``distance``.
+    """The pairs of rows whose texts are equal or one code point apart, with that ``distance``.
 
     A text is listed whole and with each code point deleted in turn. A deletion meets the other
     side's whole texts (an insertion) and its deletions at the same position (a replacement), so
     only wanted pairs share a signature and the join is no larger than the answer calls for.
-    Signatures are hashed; the final distance rules out a collision.
+
+    Only hashes go through that join, however long the texts. The distance rules out a collision.
     """
-    pairs = _signatures(left, left_text, _LEFT_IS_LONGER, _RIGHT_IS_LONGER).join(
-        _signatures(right, right_text, _RIGHT_IS_LONGER, _LEFT_IS_LONGER), "_signature"
+    left = left.withColumn("_left", F.xxhash64(left_text))
+    right = right.withColumn("_right", F.xxhash64(right_text))
+    close = (
+        _signatures(left, "_left", left_text, _LEFT_IS_LONGER, _RIGHT_IS_LONGER)
+        .join(_signatures(right, "_right", right_text, _RIGHT_IS_LONGER, _LEFT_IS_LONGER), "hash")
+        .select("_left", "_right")
+        .distinct()
+    )
+    pairs = close.join(left, "_left").join(right, "_right").drop("_left", "_right")
+    distance = F.levenshtein(left_text, right_text, threshold=1)
+    return pairs.withColumn("distance", distance).where("distance >= 0")
+
+
+def _signatures(rows: DataFrame, key: str, text: str, as_longer: int, as_shorter: int) -> DataFrame:
+    without = f"overlay({text} PLACING '' FROM position FOR 1)"
+    hashes = f"""if(position = 0,
+                    array(xxhash64({_EQUAL}, {text}), xxhash64({as_shorter}, {text})),
+                    array(xxhash64(position, {without}), xxhash64({as_longer}, {without})))"""
+    return (
+        rows.select(key, text)
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0, length({text}))) AS position")
+        .selectExpr(key, f"explode({hashes}) AS hash")
     )
-    distance = F.levenshtein(left_text, right_text, threshold=1).alias("distance")
-    return pairs.drop("_signature").distinct().select("*", distance).where("distance >= 0")
-
-
-def _signatures(rows: DataFrame, text: str, as_longer: int, as_shorter: int) -> DataFrame:
-    without = f"overlay({text} PLACING '' FROM _position FOR 1)"
-    signatures = f"""if(_position = 0,
-                        array(xxhash64({_EQUAL}, {text}), xxhash64({as_shorter}, {text})),
-                        array(xxhash64(_position, {without}), xxhash64({as_longer}, {without})))"""
-    positions = rows.selectExpr("*", f"explode(sequence(0, length({text}))) AS _position")
-    return positions.selectExpr(*rows.columns, f"explode({signatures}) AS _signature")

@@ -86,30 +86,25 @@ def explain_discrepancies(
 
 def split_among_causes(cases: DataFrame) -> DataFrame:
     """Divide each ``discrepancy`` between ``shared_depot`` and a column of evidence per cause."""
-    own = "(discrepancy - shared_depot)"
-    evidence = f"array({', '.join(CAUSES)})"
-    # Evidence of the wrong sign explains nothing, and an exact match rules out the inexact ones.
-    usable = f"""transform({evidence}, pieces -> CASE
-        WHEN array_contains({evidence}, {own}) AND pieces != {own} THEN 0
-        WHEN {own} > 0 THEN greatest(pieces, 0)
-        ELSE least(pieces, 0) END)"""
-    taken = "if(abs(pieces) < abs(split.rest), pieces, split.rest)"
-    split = f"""aggregate(
-        {usable},
-        named_struct('parts', cast(array() AS array<bigint>), 'rest', {own}),
-        (split, pieces) -> named_struct(
-            'parts', array_append(split.parts, {taken}), 'rest', split.rest - {taken}))"""
-
-    amounts = {cause: f"split.parts[{i}]" for i, cause in enumerate(CAUSES)}
-    amounts["miscount"] += " + least(split.rest, 0)"
-    amounts |= {"real_loss": "greatest(split.rest, 0)", "shared_depot": "shared_depot"}
-    by_cause = ", ".join(f"'{cause}', {amount}" for cause, amount in amounts.items())
-    share = f"abs(qty) / (abs(shared_depot) + abs({own})) AS share"
+    own = "discrepancy - shared_depot"
+    has_match = f"{own} IN ({', '.join(CAUSES)})"
+    split = cases.selectExpr("*", f"{own} AS own", f"{own} AS rest", f"{has_match} AS has_match")
+    for cause in CAUSES:
+        taken = f"""CASE WHEN has_match AND {cause} != own THEN 0
+                         WHEN rest > 0 THEN least(rest, greatest({cause}, 0))
+                         ELSE greatest(rest, least({cause}, 0)) END"""
+        split = split.withColumns({cause: F.expr(taken), "rest": F.expr(f"rest - {taken}")})
+    unexplained = {
+        "real_loss": F.expr("greatest(rest, 0)"),
+        "miscount": F.expr("miscount + least(rest, 0)"),
+        "pieces": F.expr("abs(shared_depot) + abs(own)"),
+    }
+    position = ["sku", "site", "discrepancy"]
     return (
-        cases.withColumn("split", F.expr(split))
-        .selectExpr("*", f"stack({len(amounts)}, {by_cause}) AS (cause, qty)")
+        split.withColumns(unexplained)
+        .unpivot([*position, "pieces"], ["shared_depot", *CAUSES, "real_loss"], "cause", "qty")
         .where("qty != 0")
-        .selectExpr("sku", "site", "discrepancy", "cause", "qty", share)
+        .selectExpr(*position, "cause", "qty", "abs(qty) / pieces AS share")
     )
 
 

@@ -16,6 +16,7 @@ from shelftally.functions.text import plain_sku
 from shelftally.operators.graph import connected_components, follow_chains
 from shelftally.operators.similarity import within_one_edit
 from shelftally.reports.depots import depot_totals
+from shelftally.storage.scratch import materialize_if_large
 
 
 def missing_products(counts: DataFrame, products: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -61,13 +62,17 @@ def ambiguous_codes(catalogue: DataFrame, counts: DataFrame) -> DataFrame:
 
 def suggest_sku_matches(counts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Skus only counted and skus only booked whose plain forms are at most one edit apart."""
-    counted, booked = counts.select("sku").distinct(), snapshots.select("sku").distinct()
-    only_counted, only_booked = (
-        skus.join(others, "sku", "left_anti")
-        .select(F.col("sku").alias(f"{side}_sku"), plain_sku("sku").alias(f"{side}_form"))
-        .where(f"{side}_form != ''")
-        for side, skus, others in (("counted", counted, booked), ("book", booked, counted))
+    sightings = counts.selectExpr("sku", "true AS counted").union(
+        snapshots.selectExpr("sku", "false")
     )
+    one_sided = materialize_if_large(
+        sightings.groupBy("sku")
+        .agg(F.bool_or("counted").alias("counted"), F.expr("bool_or(NOT counted) AS booked"))
+        .withColumn("form", F.when(F.expr("counted != booked"), plain_sku("sku")))
+        .where("form != ''")
+    )
+    only_counted = one_sided.where("counted").selectExpr("sku counted_sku", "form counted_form")
+    only_booked = one_sided.where("booked").selectExpr("sku book_sku", "form book_form")
     pairs = within_one_edit(only_counted, "counted_form", only_booked, "book_form")
     return pairs.select("counted_sku", "book_sku", "distance")
 

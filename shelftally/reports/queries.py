@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.plans.extract import enrich_counts, valid_counts
-from shelftally.plans.queries import RUN_TIME, reconcile
+from shelftally.plans.queries import RUN_TIME
 from shelftally.plans.reconcile import assess_counts
 from shelftally.reports import (
     activity,
@@ -199,7 +199,7 @@ def place_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_backlog(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Open report rows by site and age."""
-    return reviews.review_backlog(reconcile(spark, data_dir), run_time.date())
+    return reviews.review_backlog(*_stocktake(spark, data_dir), run_time.date())
 
 
 def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:

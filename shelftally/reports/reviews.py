@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.functions.stock import DEPOTS, Depots
-from shelftally.functions.times import seconds_between
+from shelftally.functions.stock import DEPOTS, Depots, needs_review
+from shelftally.functions.times import calendar_day, seconds_between
 from shelftally.operators.ordered import scan_in_order
-from shelftally.plans.reconcile import attach_figures, daily_figures
+from shelftally.plans.reconcile import attach_figures, daily_figures, exclude_corrected
 from shelftally.schemas import COUNT_KEY
 
 
@@ -41,14 +41,34 @@ def place_rollup(assessed: DataFrame) -> DataFrame:
     )
 
 
-def review_backlog(report: DataFrame, today: date) -> DataFrame:
-    """The rows of the discrepancy report by site and age in whole weeks."""
-    age_weeks = F.expr(f"int(floor(datediff(DATE '{today:%Y-%m-%d}', date(counted_at)) / 7))")
-    return report.groupBy("site", age_weeks.alias("age_weeks")).agg(
-        F.count("*").alias("open_rows"),
-        F.count_distinct("sku").alias("skus"),
-        F.expr("count_if(discrepancy IS NULL) AS no_book_rows"),
-        F.min("counted_at").alias("oldest_counted_at"),
+def review_backlog(
+    counts: DataFrame,
+    products: DataFrame,
+    snapshots: DataFrame,
+    corrections: DataFrame,
+    today: date,
+    depots: Depots = DEPOTS,
+) -> DataFrame:
+    """The rows of the discrepancy report by site and age in whole weeks.
+
+    Counts are tallied per sku, site and day before they meet the figures, which they all share.
+    """
+    uncorrected = (
+        exclude_corrected(counts, corrections)
+        .groupBy("sku", "site", calendar_day("counted_at").alias("count_date"))
+        .agg(F.count("*").alias("count_rows"), F.min("counted_at").alias("oldest"))
+    )
+    figures = daily_figures(counts, products, snapshots, depots).where(needs_review())
+    age_weeks = F.floor(F.datediff(F.lit(today), "count_date") / 7).cast("int")
+    return (
+        uncorrected.join(figures, ["sku", "site", "count_date"])
+        .groupBy("site", age_weeks.alias("age_weeks"))
+        .agg(
+            F.sum("count_rows").alias("open_rows"),
+            F.count_distinct("sku").alias("skus"),
+            F.expr("sum(if(discrepancy IS NULL, count_rows, 0)) AS no_book_rows"),
+            F.min("oldest").alias("oldest_counted_at"),
+        )
     )
 
 

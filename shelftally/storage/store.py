@@ -13,6 +13,7 @@ jobs, so two jobs must not write the same keys of a table at the same time.
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -26,6 +27,8 @@ from shelftally.schemas import Table
 from shelftally.storage.folders import Folder, escape_glob
 from shelftally.storage.scratch import empty_table, scratch_path
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
 _ORIGIN = "_ORIGIN"
 
@@ -165,6 +168,7 @@ class Store:
             rows = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
             rows.write.parquet(self._root.path(name))
         self._root.create_text(f"{name}/{_MARKER}")
+        _log.info("stored %s", self._root.path(name))
         return _Write(number, kind, label, self._root.path(name))
 
     def _scan(

@@ -133,3 +133,10 @@ def test_within_one_edit_finds_exactly_the_close_pairs(spark):
     expected = [(a, b, int(a != b)) for a in left for b in neighbours(a) & set(right)]
     sides = frame(spark, "a string", zip(left)), "a", frame(spark, "b string", zip(right)), "b"
     assert_rows(within_one_edit(*sides), expected)
+
+
+def test_long_texts_are_compared_to_their_last_character(spark):
+    stem = "".join(Random(0).choices("abc", k=3000))
+    left = frame(spark, "a string", [(f"{stem}xy",)])
+    right = frame(spark, "b string", [(f"{stem}xz",), (f"{stem}yx",)])
+    assert_rows(within_one_edit(left, "a", right, "b"), [(f"{stem}xy", f"{stem}xz", 1)])
