@@ -55,14 +55,25 @@ def offsetting_depots(compared: DataFrame) -> DataFrame:
     )
 
 
+def book_adjustments(compared: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The postings that close the stocktake, for the ``compared_depots`` that are off.
+
+    Stock has moved since it was counted, so the counted quantity cannot simply replace the books.
+    The difference found on the count day is applied to the latest book quantity instead.
+    """
+    found = compared.where("discrepancy != 0").selectExpr(
+        "sku", "depot", "count_date", "-discrepancy AS adjustment"
+    )
+    return found.join(_latest_books(snapshots), ["sku", "depot"]).withColumn(
+        "adjusted_qty", F.expr("book_qty + adjustment")
+    )
+
+
 def uncounted_stock(
     counts: DataFrame, products: DataFrame, snapshots: DataFrame, depots: Depots = DEPOTS
 ) -> DataFrame:
     """Stock on the latest books that nobody has counted, which the report can never show."""
-    latest = snapshots.groupBy("sku", "depot").agg(
-        F.max("snapshot_date").alias("snapshot_date"),
-        F.max_by("qty", "snapshot_date").alias("book_qty"),
-    )
+    latest = _latest_books(snapshots)
     return (
         latest.where("book_qty != 0")
         .join(depot_totals(counts, depots), ["sku", "depot"], "left_anti")
@@ -85,3 +96,10 @@ def count_coverage(counts: DataFrame, snapshots: DataFrame, depots: Depots = DEP
         )
         .withColumn("coverage", F.try_divide("covered_skus", "stocked_skus"))
     )
+
+
+def _latest_books(snapshots: DataFrame) -> DataFrame:
+    return snapshots.groupBy("sku", "depot").agg(
+        F.max("snapshot_date").alias("snapshot_date"),
+        F.max_by("qty", "snapshot_date").alias("book_qty"),
+    )

@@ -71,6 +71,11 @@ def snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbook_audits.snapshot_conflicts(*read_tables(spark, data_dir, STOCK_FILES, SNAPSHOTS))
 
 
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reset would do to each day's book stock."""
+    return workbook_audits.snapshot_drift(*read_tables(spark, data_dir, STOCK_FILES, SNAPSHOTS))
+
+
 def daily_book_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the stored book stock per day."""
     return workbook_audits.daily_book_totals(*read_tables(spark, data_dir, SNAPSHOTS, LEDGER))
@@ -145,6 +150,12 @@ def offsetting_depots(spark: SparkSession, data_dir: str) -> DataFrame:
     return depots.offsetting_depots(_depots(spark, data_dir))
 
 
+def book_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that bring the latest books in line with the counts."""
+    (snapshots,) = read_tables(spark, data_dir, SNAPSHOTS)
+    return depots.book_adjustments(_depots(spark, data_dir), snapshots)
+
+
 def uncounted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book stock that nobody has counted."""
     return depots.uncounted_stock(*read_tables(spark, data_dir, COUNTS, PRODUCTS, SNAPSHOTS))

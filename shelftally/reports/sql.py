@@ -212,6 +212,14 @@ FROM compared a JOIN compared b USING (sku)
 WHERE a.discrepancy > 0 AND b.discrepancy < 0
 """
 
+BOOK_ADJUSTMENTS = f"""
+SELECT sku, depot, count_date, counted_qty - c.book_qty AS adjustment, snapshot_date,
+       qty AS book_qty, counted_qty + (qty - c.book_qty) AS adjusted_qty
+FROM ({COMPARED_DEPOTS}) c JOIN stored_snapshots USING (sku, depot)
+WHERE discrepancy != 0
+QUALIFY row_number() OVER (PARTITION BY sku, depot ORDER BY snapshot_date DESC) = 1
+"""
+
 UNCOUNTED_STOCK = f"""
 WITH latest AS (
     SELECT * FROM stored_snapshots

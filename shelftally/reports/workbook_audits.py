@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.file_names import date_from_file_name, is_workbook_name
 from shelftally.operators.joins import join_skewed
+from shelftally.operators.keys import dedup_first_wins
 from shelftally.plans.feeds import STOCK_FEED, Feed, Sheets, loaded_files, new_files, of_both_feeds
-from shelftally.plans.loads import on_days_of
+from shelftally.plans.loads import SHEET_ORDER, on_days_of
 from shelftally.schemas import LEDGER, SNAPSHOTS
 from shelftally.sources.workbooks import read_cells
 
@@ -97,6 +98,27 @@ def snapshot_conflicts(stock_files: DataFrame, snapshots: DataFrame) -> DataFram
     )
 
 
+def snapshot_drift(stock_files: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per book day, the rows that a reset would keep, change, add or lose.
+
+    Check it before a reset: book stock whose workbook has been cleared away cannot be reloaded.
+    """
+    reloaded = dedup_first_wins(
+        Sheets.read(stock_files, STOCK_FEED).valid_rows(), SNAPSHOTS.key, SHEET_ORDER
+    )
+    return (
+        snapshots.withColumnRenamed("qty", "stored_qty")
+        .join(reloaded, list(SNAPSHOTS.key), "full")
+        .groupBy("snapshot_date")
+        .agg(
+            F.expr("count_if(qty = stored_qty) AS kept_rows"),
+            F.expr("count_if(qty != stored_qty) AS changed_rows"),
+            F.expr("count_if(stored_qty IS NULL) AS added_rows"),
+            F.expr("count_if(qty IS NULL) AS lost_rows"),
+        )
+    )
+
+
 def daily_book_totals(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
     """Control totals per book day: stored rows, their quantity and the files in the ledger."""
     day = date_from_file_name("file_name").alias("snapshot_date")

@@ -122,8 +122,9 @@ def count_source_rows(spark: SparkSession, database: Database, table: Table) ->
 def scan_jdbc(spark: SparkSession, database: Database, table: Table) -> DataFrame:
     """A table under its declared schema, read in slices that cover every row exactly once.
 
-    Counts are sliced by time, since one product, site or operator may own much of the table;
-    the other tables by their primary key. A fractional number becomes null; it is never cut.
+    Counts are sliced by their time, which should be indexed, since one product, site or operator
+    may own much of the table. The other tables are sliced by their primary key. A fractional
+    number becomes null; it is never cut.
     """
     if table is SOURCE_COUNTS:
         sliced_by, cuts = database.column("counted_at"), _time_cuts(spark, database)

@@ -8,10 +8,11 @@ so whatever is filtered out first stays unopened.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,17 +115,21 @@ def _decode(
     schema = T.StructType([*carried, *T.StructType.fromDDL(record_schema)])
     arrow_schema = to_arrow_schema(schema)
 
-    def records_of(file: dict) -> Iterator[tuple]:
-        lead = tuple(file[name] for name in carried_names)
-        try:
-            records = on_sheet(read_first_sheet(_content(file)))
-        except UnreadableWorkbook as error:
-            records = on_error(str(error))
-        return (lead + record for record in records)
+    def records_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        locate = cache(arrow_location)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            lead = tuple(file[name] for name in carried_names)
+            try:
+                content = file.get("content")
+                if content is None:
+                    content = _fetch(*locate(file["folder"]), file["file_name"])
+                records = on_sheet(read_first_sheet(content))
+            except UnreadableWorkbook as error:
+                records = on_error(str(error))
+            yield from (lead + record for record in records)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files_of_task = (file for batch in batches for file in batch.to_pylist())
-        records = (record for file in files_of_task for record in records_of(file))
+        records = records_of(batches)
         while chunk := list(islice(records, _RECORDS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
@@ -133,13 +138,10 @@ def _decode(
     return spread.mapInArrow(decode, schema)
 
 
-def _content(file: dict) -> bytes:
+def _fetch(filesystem: FileSystem, folder: str, name: str) -> bytes:
     """A file's bytes. A storage fault fails the task, to be retried, and rejects no workbook."""
-    if "content" in file:
-        return file["content"]
-    filesystem, path = arrow_location(file["folder"])
     try:
-        with filesystem.open_input_file(f"{path}/{file['file_name']}") as stream:
+        with filesystem.open_input_file(f"{folder}/{name}") as stream:
             return stream.read()
     except FileNotFoundError as error:
         raise UnreadableWorkbook("removed before it was read") from error

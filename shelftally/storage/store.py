@@ -182,8 +182,15 @@ class Store:
     def _provisional(
         self, table: Table, revisions: list[_Write], keys: DataFrame | None
     ) -> DataFrame:
-        rows = self._scan(revisions, _revision_schema(table), keys)
-        return (_latest(rows, table) if len(revisions) > 1 else rows).where("NOT withdrawn")
+        schema = _revision_schema(table)
+        rows = self._scan(revisions[:1], schema, keys)
+        if len(revisions) > 1:
+            # The first folder holds most rows, and needs no shuffle while the later ones are small.
+            later = self._scan(revisions[1:], schema, keys)
+            same_key = F.expr(" AND ".join(f"held.{name} <=> later.{name}" for name in table.key))
+            unrevised = rows.alias("held").join(later.alias("later"), same_key, "left_anti")
+            rows = unrevised.unionByName(_latest(later, table))
+        return rows.where("NOT withdrawn")
 
 
 def _in_force(history: list[_Write]) -> tuple[list[_Write], list[_Write]]:

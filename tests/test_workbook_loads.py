@@ -107,6 +107,21 @@ def test_snapshot_conflicts(spark, data):
     assert_rows(reports.snapshot_conflicts(spark, data), expected)
 
 
+def test_snapshot_drift_foretells_a_reset(spark, awkward_data, tmp_path):
+    stored, reloaded = (
+        {(day, sku, depot): qty for sku, day, qty, depot in read_rows(folder, SNAPSHOTS)}
+        for folder in (awkward_data, nightly(awkward_data, tmp_path, reset=True))
+    )
+    days = defaultdict(lambda: Counter(kept=0, changed=0, added=0, lost=0))
+    for key in stored.keys() | reloaded.keys():
+        if key in stored and key in reloaded:
+            days[key[0]]["kept" if stored[key] == reloaded[key] else "changed"] += 1
+        else:
+            days[key[0]]["lost" if key in stored else "added"] += 1
+    expected = [(day, *tally.values()) for day, tally in days.items()]
+    assert_rows(reports.snapshot_drift(spark, awkward_data), expected)
+
+
 def test_loading_stock_from_a_real_folder(spark, tmp_path):
     folder, day = tmp_path / "stock [in] 50%", date(2024, 11, 1)
     accepted = {
