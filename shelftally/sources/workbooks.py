@@ -7,7 +7,7 @@ so whatever is filtered out first stays unopened.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import cache
 from itertools import islice
 
@@ -19,10 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelftally.operators.sizing import partitions_for
-from shelftally.sources.xlsx import Sheet, UnreadableWorkbook, read_first_sheet
+from shelftally.sources.xlsx import HEADER_ROW, Sheet, UnreadableWorkbook, read_first_sheet
 from shelftally.storage.folders import Folder, arrow_location, escape_glob
 
-HEADER_ROW = 1
 WHOLE_FILE = 0
 
 _BYTES_PER_TASK = 8 << 20
@@ -97,9 +96,12 @@ def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             for row_no, row in sheet.items():
                 yield row_no, None, None, None, *map(row.get, wanted)
 
+    def unreadable(error: str) -> Iterator[tuple]:
+        yield WHOLE_FILE, None, None, error, *no_cells
+
     schema = "row_no int, missing_columns string, data_rows bigint, error string"
     schema += "".join(f", {name} string" for name in columns.values())
-    return _decode(files, schema, rows, lambda error: [(WHOLE_FILE, None, None, error, *no_cells)])
+    return _decode(files, schema, rows, unreadable, headers)
 
 
 def _decode(
@@ -107,6 +109,7 @@ def _decode(
     record_schema: str,
     on_sheet: Callable[[Sheet], Iterable[tuple]],
     on_error: Callable[[str], Iterable[tuple]],
+    headers: Collection[str] | None = None,
 ) -> DataFrame:
     """Turn each file into records, led by its name and any columns added to the file frame."""
     files = files.drop("modified_at")
@@ -123,7 +126,7 @@ def _decode(
                 content = file.get("content")
                 if content is None:
                     content = _fetch(*locate(file["folder"]), file["file_name"])
-                records = on_sheet(read_first_sheet(content))
+                records = on_sheet(read_first_sheet(content, headers))
             except UnreadableWorkbook as error:
                 records = on_error(str(error))
             yield from (lead + record for record in records)

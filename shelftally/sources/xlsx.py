@@ -5,14 +5,17 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from types import SimpleNamespace
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
 
-# Non-null cell text by row number, then column number, both from 1.
-Sheet = dict[int, dict[int, str]]
+# Non-null cell text by column number, and the rows that have any by row number, both from 1.
+Row = dict[int, str]
+Sheet = dict[int, Row]
+
+HEADER_ROW = 1
 
 _TAGS = {"cell": "c", "value": "v", "inline": "is", "text": "t", "run": "r"}
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
@@ -24,8 +27,11 @@ class UnreadableWorkbook(Exception):
     """The bytes are no Office Open XML spreadsheet whose first sheet can be read to the end."""
 
 
-def read_first_sheet(content: bytes) -> Sheet:
-    """The cells of the first sheet in tab order, without absent, empty and error cells."""
+def read_first_sheet(content: bytes, headers: Collection[str] | None = None) -> Sheet:
+    """The cells of the first sheet in tab order, without absent, empty and error cells.
+
+    Given ``headers``, cells under other headers may be left out of their rows to save memory.
+    """
     try:
         with ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _find_parts(archive)
@@ -33,7 +39,8 @@ def read_first_sheet(content: bytes) -> Sheet:
             if strings_part in archive.namelist():
                 items = _elements(archive, strings_part, "{*}sst", "si")
                 strings = [_string(item, tags) for item, tags in items]
-            return _read_rows(_elements(archive, sheet_part, "*/{*}sheetData", "row"), strings)
+            rows = _elements(archive, sheet_part, "*/{*}sheetData", "row")
+            return _gather(_read_rows(rows, strings), headers)
     except MemoryError:
         raise
     except Exception as error:
@@ -89,15 +96,28 @@ def _elements(
                 yield from ((child, tags) for child in finished if child.tag == namespace + name)
 
 
-def _read_rows(rows: Iterator[tuple[Element, SimpleNamespace]], strings: list[str]) -> Sheet:
+def _gather(rows: Iterator[tuple[int, Row]], headers: Collection[str] | None) -> Sheet:
     sheet: Sheet = {}
+    wanted = None
+    for row_no, cells in rows:
+        if wanted is not None and row_no != HEADER_ROW:
+            cells = {col_no: cells[col_no] for col_no in wanted if col_no in cells}
+        sheet.setdefault(row_no, {}).update(cells)
+        if headers is not None and row_no == HEADER_ROW:
+            wanted = [col_no for col_no, text in sheet[row_no].items() if text in headers]
+    return sheet
+
+
+def _read_rows(
+    rows: Iterator[tuple[Element, SimpleNamespace]], strings: list[str]
+) -> Iterator[tuple[int, Row]]:
     column_numbers: dict[str, int] = {}
     row_no = 0
     for row, tags in rows:
         row_no, col_no = int(row.get("r") or row_no + 1), 0
         if not 0 < row_no <= _MAX_POSITION:
             raise ValueError(f"bad row number {row_no}")
-        cells = sheet.get(row_no, {})
+        cells = {}
         for cell in row.findall(tags.cell):
             letters = cell.get("r", "").rstrip("0123456789")
             if letters and letters not in column_numbers:
@@ -106,8 +126,7 @@ def _read_rows(rows: Iterator[tuple[Element, SimpleNamespace]], strings: list[st
             if text := _cell_text(cell, tags, strings):
                 cells[col_no] = text
         if cells:
-            sheet[row_no] = cells
-    return sheet
+            yield row_no, cells
 
 
 def _column_number(letters: str) -> int:

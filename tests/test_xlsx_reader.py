@@ -35,6 +35,11 @@ def test_rows_and_cells_without_an_address_follow_the_one_before():
     assert read_first_sheet(package(rows)) == {3: {28: "1", 30: "2"}, 5: {1: "3"}}
 
 
+def test_unwanted_cells_are_dropped_but_their_rows_still_count():
+    content = workbook(["a", "b"], [1, 2], [3, None], [None, None])
+    assert read_first_sheet(content, ["b"]) == {1: {1: "a", 2: "b"}, 2: {2: "2"}, 3: {}}
+
+
 @pytest.mark.parametrize("namespace", [MAIN, "http://purl.oclc.org/ooxml/spreadsheetml/main"])
 def test_prefixed_and_strict_xml(namespace):
     sheet = f'<x:worksheet xmlns:x="{namespace}"><x:sheetData>ROWS</x:sheetData></x:worksheet>'
