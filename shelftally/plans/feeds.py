@@ -100,6 +100,7 @@ class Sheets:
 
     @classmethod
     def read(cls, files: DataFrame, feed: Feed) -> Sheets:
+        """The workbooks among ``files``. Each view decodes them anew unless they are ``saved``."""
         day = date_from_file_name("file_name") if feed.dated else F.lit(None).cast("date")
         workbooks = files.where(is_workbook_name("file_name")).withColumn("snapshot_date", day)
         flag_column = {feed.flag_header: "flag"} if feed.flag_header else {}

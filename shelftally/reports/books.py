@@ -13,6 +13,7 @@ from shelftally.operators.joins import join_summary
 
 
 def series_by_date() -> WindowSpec:
+    """The window over one series, in date order."""
     return Window.partitionBy("sku", "depot").orderBy("snapshot_date")
 
 

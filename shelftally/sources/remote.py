@@ -58,6 +58,7 @@ class RemoteTables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> RemoteTables:
+        """The tables of a Parquet mirror."""
         return cls(*read_tables(spark, folder, *_TABLES))
 
 
@@ -76,9 +77,11 @@ class Database:
     column_names: Mapping[str, str] = field(default_factory=COLUMN_NAMES.copy)
 
     def table(self, table: Table) -> str:
+        """The name of a table in the database."""
         return self.table_names.get(table.name, table.name)
 
     def column(self, name: str) -> str:
+        """The name of a column in the database."""
         return self.column_names.get(name, name)
 
 

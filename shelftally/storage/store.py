@@ -34,6 +34,7 @@ _ORIGIN = "_ORIGIN"
 
 _APPEND = "append"  # Adds settled rows.
 _REPLACE = "replace"  # Supersedes every earlier write.
+_COMPACT = "compact"  # Supersedes the earlier settled rows.
 _REVISE = "revise"  # Adds, changes or withdraws provisional rows.
 _RESTATE = "restate"  # Supersedes every earlier revision.
 
@@ -122,8 +123,8 @@ class Store:
         self._write(table, None, _next_number(self._history(table)), _REPLACE)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, which also settles its provisional rows."""
-        self.replace(table, self.read(table))
+        """Rewrite the settled rows as one folder. Provisional rows stay open to revision."""
+        self._write(table, self.read_settled(table), _next_number(self._history(table)), _COMPACT)
 
     def revise(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Put ``rows``, one per key, in the place of any provisional rows with their keys.
@@ -200,6 +201,8 @@ def _in_force(history: list[_Write]) -> tuple[list[_Write], list[_Write]]:
     for write in history:
         if write.kind == _REPLACE:
             settled, revisions = [write], []
+        elif write.kind == _COMPACT:
+            settled = [write]
         elif write.kind == _APPEND:
             settled.append(write)
         elif write.kind == _RESTATE:

@@ -62,10 +62,18 @@ def test_revisions_replace_and_withdraw_rows_and_are_folded_together(spark, tmp_
 
     store.revise(PRODUCTS, products(spark, c="3"))
     assert len(store.superseded_paths(PRODUCTS)) == 2
-    everything = [("a", "2"), ("c", "3"), ("s", "settled")]
-    assert described(store.read(PRODUCTS)) == everything
+    assert described(store.read(PRODUCTS)) == [("a", "2"), ("c", "3"), ("s", "settled")]
+
+
+def test_a_stream_can_go_on_revising_after_a_compaction(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.append(PRODUCTS, products(spark, a="settled"))
+    store.revise(PRODUCTS, products(spark, b="early"))
+    store.append(PRODUCTS, products(spark, c="settled"))
     store.compact(PRODUCTS)
-    assert described(store.read_settled(PRODUCTS)) == described(store.read(PRODUCTS)) == everything
+    store.revise(PRODUCTS, products(spark, b="late"))
+    assert described(store.read(PRODUCTS)) == [("a", "settled"), ("b", "late"), ("c", "settled")]
+    assert len(store.superseded_paths(PRODUCTS)) == 2
 
 
 def test_a_few_keys_filter_a_large_table_before_its_revisions_are_resolved(spark, tmp_path):
