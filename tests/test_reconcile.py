@@ -1,15 +1,18 @@
 """The report's rules on a case worked out by hand, and the shape of its plan."""
 
 import re
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelftally.functions.stock import Depots
 from shelftally.plans.reconcile import reconcile
 from shelftally.reports.queries import stock_positions
 from shelftally.schemas import CORRECTIONS, COUNTS, PRODUCTS, SNAPSHOTS
-from tests.support.tables import assert_rows, frame
+from tests.support.settings import setting
+from tests.support.tables import assert_rows, frame, rows_of
 
 # sku, qty, location, site, day, operator
 COUNTED = [
@@ -79,6 +82,16 @@ def test_the_depot_of_each_site_is_a_parameter(stocktake):
     )
 
 
+def test_one_sku_on_one_shelf_is_spread_over_many_tasks(spark, stocktake, at_scale):
+    counts, *others = stocktake
+    many_operators = F.expr("explode(transform(sequence(1, 4000), n -> string(n)))")
+    hot = counts.where("sku = 'B'").withColumn("operator", many_operators)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        sizes = Counter(rows_of(reconcile(hot, *others).select(F.spark_partition_id())))
+    assert sizes.total() == 4000
+    assert max(sizes.values()) < 4000 / 3
+
+
 def test_totals_read_only_the_columns_they_need(spark, small_data):
     plan = stock_positions(spark, small_data)._jdf.queryExecution().executedPlan().toString()
     scans = re.findall("ReadSchema: struct<(.*)>", plan)
