@@ -1,21 +1,29 @@
 """Chains and components of links, in a number of passes that grows with the log of their length.
 
 Each pass is written to the checkpoint folder, so a lost executor repeats only part of one pass.
+The passes are removed at the end, and only the result stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelftally.operators.joins import join_skewed
-from shelftally.storage.scratch import materialize, materialize_if_large, scratch_path
+from shelftally.operators.sizing import input_bytes
+from shelftally.storage.scratch import materialize, materialize_if_large, temporary_folder
+
+Node = str | int
 
 _EDGES_IN_MEMORY = 500_000
+_EDGE_BYTES_PER_TASK = 4 << 20
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -25,16 +33,18 @@ def follow_chains(links: DataFrame) -> DataFrame:
     runs into a loop. Every jump doubles the distance covered. It also finishes the open node
     nearest to any end, so a pass that finishes none leaves only loops.
     """
-    folder = scratch_path(links.sparkSession, "chains")
-    reach = materialize(links.selectExpr("node", "target", "1L hops", "false finished"), folder)
-    still_open = None
-    while True:
-        reach = materialize(_jump(materialize_if_large(_jump(reach))), folder)
-        open_before, still_open = still_open, reach.where("NOT finished").count()
-        if still_open in (0, open_before):
-            return reach.selectExpr(
-                "node", "if(finished, target, NULL) AS end", "if(finished, hops, NULL) AS hops"
-            )
+    with temporary_folder(links.sparkSession) as folder:
+        reach = materialize(links.selectExpr("node", "target", "1L hops", "false finished"), folder)
+        still_open = None
+        while True:
+            reach = materialize(_jump(materialize_if_large(_jump(reach), folder)), folder)
+            open_before, still_open = still_open, reach.where("NOT finished").count()
+            if still_open in (0, open_before):
+                break
+        ends = reach.selectExpr(
+            "node", "if(finished, target, NULL) AS end", "if(finished, hops, NULL) AS hops"
+        )
+        return materialize(ends)
 
 
 def _jump(reach: DataFrame) -> DataFrame:
@@ -51,36 +61,41 @@ def _jump(reach: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the text pairs in ``edges`` with its ``root``, the least node it reaches.
+    """Each ``node`` of the pairs in ``edges`` with its ``root``, the least node it reaches.
 
     Roots themselves are left out. Tasks first collapse the edges that they hold; large-star and
     small-star passes (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) then
     join those pieces. The passes use a minimum and a salted join, never a list of neighbours.
     """
-    folder = scratch_path(edges.sparkSession, "components")
-    links = edges.mapInArrow(_collapse_edges, "node string, root string")
-    while True:
-        links = materialize(links.distinct(), folder)
-        if _are_stars(links):
-            return links
-        links = _small_star(materialize(_large_star(links).distinct(), folder))
-
-
-def _collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = edges.schema[0].dataType
+    schema = StructType().add("node", kind).add("root", kind)
+    with temporary_folder(edges.sparkSession) as folder:
+        edges = materialize(edges, folder)
+        lots = edges.coalesce(1 + input_bytes(edges) // _EDGE_BYTES_PER_TASK)
+        links = lots.mapInArrow(partial(_collapse_edges, to_arrow_schema(schema)), schema)
+        while True:
+            links = materialize(links.distinct(), folder)
+            if _are_stars(links):
+                return materialize(links)
+            links = _small_star(materialize(_large_star(links).distinct(), folder))
+
+
+def _collapse_edges(
+    schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace each lot of a task's edges by links from its nodes to the least that they reach."""
     edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
     while lot := list(islice(edges, _EDGES_IN_MEMORY)):
-        parents: dict[str, str] = {}
+        parents: dict[Node, Node] = {}
         for edge in lot:
             low, high = sorted(_find_root(parents, node) for node in edge)
             if low != high:
                 parents[high] = low
         nodes = list(parents)
-        columns = (nodes, [_find_root(parents, node) for node in nodes])
-        yield pa.record_batch([pa.array(c, pa.string()) for c in columns], names=["node", "root"])
+        yield pa.record_batch([nodes, [_find_root(parents, node) for node in nodes]], schema=schema)
 
 
-def _find_root(parents: dict[str, str], node: str) -> str:
+def _find_root(parents: dict[Node, Node], node: Node) -> Node:
     path = []
     while node in parents:
         path.append(node)

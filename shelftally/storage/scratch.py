@@ -62,6 +62,6 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return write_table(frame, f"{folder}/table-{uuid4().hex}")
 
 
-def materialize_if_large(frame: DataFrame) -> DataFrame:
+def materialize_if_large(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """``materialize``, unless the inputs are so small that computing again beats writing."""
-    return frame if is_small(frame) else materialize(frame)
+    return frame if is_small(frame) else materialize(frame, folder)
