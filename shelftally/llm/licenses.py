@@ -171,23 +171,29 @@ class _Catalogue:
 
     def _verify(self, words: Words, window: range, template: _Template) -> list[_Match]:
         """The window's stretch with the most of the template's shingles, if they are enough."""
+        spelt = zip(window, self._shingles(words, window))
+        shared = {place: shingle for place, shingle in spelt if shingle in template.shingles}
         stretch, held, best = deque(), Counter(), (0, 0, 0)
-        for place, shingle in zip(window, self._shingles(words, window)):
-            if shingle not in template.shingles:
-                continue
-            stretch.append((place, shingle))
+        for place, shingle in shared.items():
+            stretch.append(place)
             held[shingle] += 1
-            while place - stretch[0][0] >= template.reach or held[stretch[0][1]] > 1:
-                _, dropped = stretch.popleft()
+            while place - stretch[0] >= template.reach or held[shared[stretch[0]]] > 1:
+                dropped = shared[stretch.popleft()]
                 held[dropped] -= 1
                 if not held[dropped]:
                     del held[dropped]
             if len(held) > best[0]:
-                best = (len(held), stretch[0][0], place + self._size)
-        (found, first, stop), total = best, len(template.shingles)
+                best = (len(held), stretch[0], place)
+        (found, first, last), total = best, len(template.shingles)
         if found < template.needed:
             return []
-        return [_Match(first, stop, template.license, found / total, 2 * found - total)]
+        # A shingle that the template repeats adds no containment, but is part of the match.
+        while first - 1 in shared:
+            first -= 1
+        while last + 1 in shared:
+            last += 1
+        merit = found - (total - found)
+        return [_Match(first, last + self._size, template.license, found / total, merit)]
 
     def _shingles(self, words: Words, places: range) -> list[bytes]:
         first = np.arange(places.start, places.stop)
