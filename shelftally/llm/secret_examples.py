@@ -22,6 +22,12 @@ _ASSIGNMENTS = (' = "', "=", ": ", '": "', " = '", '="', " = ")
 _PROSE = ("and then the ", "as it was, ", "of this.\n", "see also ", "mit der ", "de la ", "")
 _PATHS = ("", "", "crawl", "src/app.py", "config/prod.env", "deploy.yaml", "docs/guide.md")
 _SAMPLE_PATHS = ("tests/test_login.py", "examples/demo.js", "fixtures/users.json")
+# Parts of web and mail addresses, and ways to write a time.
+_BEFORE_HOSTS = ("write to ada@", "from bo.12@", "visit ", "host: ", 'url = "')
+_HOST_STARTS = ("www", "mail", "cdn", "api", "static")
+_DOMAINS = (".example.com", ".example.org", ".shop.example", ".uni-nord.invalid")
+_ADDRESS_ENDS = ("", ".html", ".png", "?page", ".html?lang")
+_TIME_FORMATS = ("yyyy-MM-dd'T'HH", "yyyyMMdd'T'HHmmss'Z'", "yyyy-MM-dd_HH-mm-ss")
 # How well-known kinds of access key begin.
 _KEY_PREFIXES = ("ghp_", "sk-", "sk_live_", "xoxb-", "AIza", "eyJ", "hf_", "glpat-")
 _PLACEHOLDERS = (
@@ -35,7 +41,7 @@ _SYLLABLES = (
 ).split()
 
 
-def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     """Labelled findings as ``fit_secret_filter`` takes them: keys, passwords and look-alikes."""
     named, harmless = _assigned(_SECRET_NAMES), _assigned(_HARMLESS_NAMES)
     plain, prose = _assigned(_PLAIN_NAMES), _pick(_PROSE, "prose")
@@ -49,14 +55,19 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     number = f"left(repeat(string(abs(hash(id))), 4), 10 + {_roll('size', 12)})"
     sign = _pick("!#%*", "sign")
     password = f"concat(initcap({_joined(_SYLLABLES, 3)}), {_roll('digits', 9000)}, {sign})"
-    word = f"left({_joined(_SYLLABLES, 14)}, 16 + {_roll('size', 14)})"
+    foreign = f"lower(regexp_replace({base62}, '[0-9]', ''))"
+    word = f"left(if(id % 3 = 0, {foreign}, {_joined(_SYLLABLES, 20)}), 16 + {_roll('size', 30)})"
     identifier = _joined(_NAME_PARTS, 4, _pick(("_", "-", ".", "/", " "), "joint"))
     camel = f"if({identifier} LIKE '% %', replace(initcap({identifier}), ' '), {identifier})"
     key_block = (
         f"concat('-----BEGIN PRIVATE KEY-----\\n', repeat({base64} || '\\n', 1 + id % 25),"
         " '-----END PRIVATE KEY-----')"
     )
-    usual = _pick(_PATHS, "path")
+    host = f"concat({_pick(_HOST_STARTS, 'host')}, id % 12, {_pick(_DOMAINS, 'domain')})"
+    address = f"concat({host}, '/', {_joined(_NAME_PARTS, 2, _pick('/-', 'joint'))}, '/', id)"
+    time = f"date_format(timestamp_seconds(abs(hash(id))), {_pick(_TIME_FORMATS, 'time')})"
+    grouped = f"regexp_replace({number}, r'(\\d{{3}})(?=\\d)', '$1' || {_pick('-.', 'joint')})"
+    usual, sample = _pick(_PATHS, "path"), _pick(_SAMPLE_PATHS, "path")
     kinds = [
         (True, named, token, usual),
         (True, named, digest, usual),
@@ -68,6 +79,8 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (True, anywhere, f"'AKIA' || upper(left({base62}, 16))", usual),
         (True, anywhere, key_block, usual),
         (True, prose, f"left({base62}, 28 + {_roll('size', 20)})", usual),
+        (True, named, token, sample),
+        (False, named, password, sample),
         (False, unnamed, digest, usual),
         (False, unnamed, uuid, usual),
         (False, unnamed, number, usual),
@@ -77,7 +90,11 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (False, unnamed, f"concat({camel}, '_', {_roll('digits', 3000)})", usual),
         (False, prose, f"elt(1 + {_roll('case', 3)}, {word}, initcap({word}), upper({word}))", usual),
         (False, unnamed, f"left({word}, 8 + {_roll('cut', 20)})", usual),
-        (False, f"'dummy_' || {named}", token, _pick(_SAMPLE_PATHS, "path")),
+        (False, _pick(_BEFORE_HOSTS, "before"), f"if(id % 2 = 0, {host}, {address})", usual),
+        (False, "'see https:'", f"concat('//', {address}, {_pick(_ADDRESS_ENDS, 'end')})", usual),
+        (False, unnamed, f"if(id % 2 = 0, {time}, {grouped})", usual),
+        (False, prose, f"concat({word}, '.', {_roll('digits', 100)})", usual),
+        (False, f"'dummy_' || {named}", token, f"if(id % 2 = 0, {usual}, {sample})"),
     ]
     after = _pick(('"\n', "\n", " and so on", '", ', ". Then", ""), "after")
     records = ", ".join(

@@ -46,6 +46,7 @@ _KEY_STARTS = "^(AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|hf_|[sr]k[-_]|xox[a
 
 _KNOWN_PARTS = "|".join(sorted(_DICTIONARY, key=len, reverse=True))
 _LAST_WORD = r"lower(regexp_extract(before, r'([\w-]*)\W*$'))"
+_NEXT_WORD = r"lower(regexp_extract(after, r'^\W*([\w-]*)'))"
 _NEIGHBOUR_CHARS = 48
 
 # The forest's inputs, from a candidate's ``value``, the text ``before`` and ``after``, and ``path``.
@@ -65,7 +66,7 @@ FEATURES = {
     "assigned": r"before RLIKE r'[=:] ?[\x22\x27]?\z'",
     "secret_word_before": f"{_LAST_WORD} RLIKE '{_SECRET_WORDS}'",
     "harmless_word_before": f"{_LAST_WORD} RLIKE r'{_HARMLESS_WORDS}'",
-    "sample_word_nearby": f"lower(before || ' ' || after) RLIKE '{_SAMPLE_WORDS}'",
+    "sample_word_nearby": f"{_LAST_WORD} || ' ' || {_NEXT_WORD} RLIKE '{_SAMPLE_WORDS}'",
 }
 _FEATURE_ARRAY = f"array({', '.join(f'double({sql})' for sql in FEATURES.values())})"
 
