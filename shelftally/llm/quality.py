@@ -34,7 +34,7 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", most=0.1),
     Rule("capitals", "n_capitals", "word_chars", most=0.4),
     Rule("stop_words", "n_stop_words", "n_words", least=0.04),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.3),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.5),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", most=0.9),
     Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", most=0.3),
 )
