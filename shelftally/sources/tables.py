@@ -8,6 +8,9 @@ from shelftally.schemas import Table
 from shelftally.storage.folders import escape_glob
 from shelftally.storage.store import Store
 
+# By default a file stream silently skips files that are a week older than the newest it has seen.
+_ANY_AGE = "3650000d"
+
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """The named tables of a folder, which may also be the root of a store. All must exist."""
@@ -21,8 +24,8 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of its rows, which follows the Parquet files added to it."""
-    reader = spark.readStream.schema(table.schema)
+    """A table as a stream of its rows, which follows the files added to it, however old."""
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern for either kind.

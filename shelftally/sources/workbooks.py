@@ -9,23 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import cache
+from hashlib import sha256
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelftally.operators.sizing import partitions_for
 from shelftally.sources.xlsx import HEADER_ROW, Sheet, UnreadableWorkbook, read_first_sheet
-from shelftally.storage.folders import Folder, arrow_location, escape_glob
+from shelftally.storage.folders import Folder, arrow_location
 
 WHOLE_FILE = 0
 
 _BYTES_PER_TASK = 8 << 20
 _RECORDS_PER_BATCH = 20_000
+_LISTING = (
+    T.StructType().add("file_name", "string").add("modified_at", "timestamp").add("folder", "string")
+)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,32 +40,65 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     Like it, this holds the listing in the application, so pack many millions of workbooks into a
     file table instead.
     """
-    uri = Folder(spark, folder).uri
-    filesystem, path = arrow_location(uri)
-    files = [info for info in filesystem.get_file_info(FileSelector(path)) if info.is_file]
-    columns = [[f.base_name for f in files], [f.mtime for f in files], [uri] * len(files)]
-    schema = T.StructType.fromDDL("file_name string, modified_at timestamp, folder string")
-    listing = spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
-    return listing.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
+    return _on_session_clock(spark.createDataFrame(_listing(Folder(spark, folder).uri), _LISTING))
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A streaming file frame of the files that arrive in a folder.
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A streaming file frame that gives ``list_folder`` anew whenever a file comes, goes or changes.
 
-    A file stream sees each name once, so move files in whole. It skips empty files and names that
-    start with ``_`` or ``.``; the batch load picks those up.
+    The loads open only what their ledger lacks, so a stream takes exactly the files that a batch
+    load would: of any age, name or size, and a rejected one again once it is repaired.
     """
-    uri = Folder(spark, folder).uri
-    reader = spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length long, content binary"
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(escape_glob(uri)).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.lit(uri).alias("folder"),
-    )
+    spark.dataSource.register(_WatchedFolder)
+    reader = spark.readStream.format(_WatchedFolder.name())
+    return _on_session_clock(reader.option("uri", Folder(spark, folder).uri).load())
+
+
+class _WatchedFolder(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "shelftally_folder"
+
+    def schema(self) -> T.StructType:
+        return _LISTING
+
+    def streamReader(self, schema: T.StructType) -> DataSourceStreamReader:
+        return _FolderChanges(self.options["uri"])
+
+
+class _FolderChanges(DataSourceStreamReader):
+    """The offset is a digest of the listing, so the saved progress does not grow with the folder."""
+
+    def __init__(self, uri: str):
+        self._uri = uri
+
+    def initialOffset(self) -> dict:
+        return {"digest": ""}
+
+    def latestOffset(self) -> dict:
+        files = sorted((file.base_name, file.size, file.mtime_ns) for file in _files_in(self._uri))
+        return {"digest": sha256(ascii(files).encode()).hexdigest()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(_listing(self._uri))]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        yield from partition.value.to_batches(_RECORDS_PER_BATCH)
+
+
+def _files_in(uri: str) -> list[FileInfo]:
+    filesystem, path = arrow_location(uri)
+    return [info for info in filesystem.get_file_info(FileSelector(path)) if info.is_file]
+
+
+def _listing(uri: str) -> pa.Table:
+    files = _files_in(uri)
+    columns = [[f.base_name for f in files], [f.mtime for f in files], [uri] * len(files)]
+    return pa.table(columns, schema=to_arrow_schema(_LISTING))
+
+
+def _on_session_clock(listing: DataFrame) -> DataFrame:
+    return listing.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
 
 
 def read_cells(files: DataFrame) -> DataFrame:
