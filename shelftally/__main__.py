@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from shelftally.plans.export import ROWS_PER_FILE
 from shelftally.plans.nightly import Sources, Stage, run_nightly
 from shelftally.plans.reconcile import report_for_display
 from shelftally.session import build_session
@@ -34,6 +35,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     add("--skip", nargs="+", action="extend", default=[], choices=stages, help="loads to leave out")
     add("--reset", action="store_true", help="empty the store and load everything anew")
     add("--export", metavar="FOLDER", help="write the report there as review workbooks")
+    add("--rows-per-file", type=int, default=ROWS_PER_FILE, help="size of exported workbooks")
     add("--show", type=int, default=0, metavar="ROWS", help="print that many report rows")
     add("--run-time", type=datetime.fromisoformat, help="time to stamp on loads; default: now")
     add("--verbose", action="store_true", help="log each write to the store and each export")
@@ -69,6 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         reset=options.reset,
         skip=options.skip,
         export_folder=options.export,
+        rows_per_file=options.rows_per_file,
     )
     if options.show:
         report_for_display(report).show(options.show, truncate=False)

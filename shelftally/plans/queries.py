@@ -51,11 +51,15 @@ def review_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_review_workbooks(
-    spark: SparkSession, data_dir: str, folder: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    run_time: datetime = RUN_TIME,
+    rows_per_file: int = export.ROWS_PER_FILE,
 ) -> DataFrame:
     """Export the report as review workbooks, and list each site's files."""
-    folder = folder or scratch_path(spark, "export")
-    return export.export_review_workbooks(reconcile(spark, data_dir), folder, run_time).manifest
+    rows, folder = reconcile(spark, data_dir), folder or scratch_path(spark, "export")
+    return export.export_review_workbooks(rows, folder, run_time, rows_per_file).manifest
 
 
 def load_snapshots(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
