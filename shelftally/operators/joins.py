@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.operators.sizing import is_small
+from shelftally.operators.sizing import broadcast_bytes, input_bytes, is_small
 from shelftally.operators.skew import HotKeys
 from shelftally.storage.scratch import materialize_if_large
 
+# A Bloom filter costs a pass over the delivery, which pays if the table is this many times larger.
+_BLOOM_FROM_RATIO = 4
+_BLOOM_BITS_PER_KEY = 4
+_BLOOM_ROW_BYTES = 16
+
 
 def join_skewed(
     rows: DataFrame,
@@ -59,15 +64,33 @@ def join_summary(
 def matching_rows(table: DataFrame, incoming: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least the rows of ``table`` that share their ``on`` columns with a row of ``incoming``.
 
-    A small delivery filters a large table as it is scanned, so that the join or aggregate that
-    follows need not shuffle all of it. In any other case the table is returned whole.
+    A delivery filters a much larger table as it is scanned, so that the join or aggregate that
+    follows need not shuffle all of it: by its keys if it is small, else by a Bloom filter of them.
+    In any other case the table is returned whole.
     """
-    if is_small(incoming) and not is_small(table):
+    if is_small(table):
+        return table
+    if is_small(incoming):
         keys = F.broadcast(incoming.select(*on).distinct())
         return table.join(keys, list(on), "left_semi").select(table.columns)
+    words = broadcast_bytes(table.sparkSession) // _BLOOM_ROW_BYTES
+    if words > 0 and input_bytes(table) >= _BLOOM_FROM_RATIO * input_bytes(incoming):
+        return _bloom_filtered(table, incoming, on, words)
     return table
 
 
+def _bloom_filtered(table: DataFrame, keys: DataFrame, on: Sequence[str], words: int) -> DataFrame:
+    """Each key sets a few bits in one of ``words`` 64-bit words, which bounds the broadcast."""
+    typed = (f"try_cast({name} AS {table.schema[name].dataType.simpleString()})" for name in on)
+    code = f"xxhash64({', '.join(typed)})"
+    word = f"shiftrightunsigned({code}, {6 * _BLOOM_BITS_PER_KEY}) % {words}"
+    places = (f"int(shiftright({code}, {6 * n}) & 63)" for n in range(_BLOOM_BITS_PER_KEY))
+    mask = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    has_all_bits = F.expr(f"{word} = _word AND ({mask}) & ~_bits = 0")
+    return table.join(F.broadcast(bloom), has_all_bits, "left_semi")
+
+
 def without_keys_of(incoming: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``incoming`` whose ``on`` columns are nowhere in ``table``."""
     absent = incoming.join(matching_rows(table, incoming, on), list(on), "left_anti")

@@ -13,7 +13,12 @@ def input_bytes(frame: DataFrame) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether all that ``frame`` scans is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(frame) <= _settings(frame.sparkSession).autoBroadcastJoinThreshold()
+    return input_bytes(frame) <= broadcast_bytes(frame.sparkSession)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that the session allows to be broadcast; negative if it allows nothing."""
+    return _settings(spark).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -161,6 +161,11 @@ LIVE_DISCREPANCIES = Table(
     ),
     key=("sku", "site"),
 )
+DAY_TOTALS = Table(
+    "day_totals",
+    _columns(sku=_TEXT, site=_TEXT, count_date=_DATE, counted_qty=_LONG, count_rows=_LONG),
+    key=("sku", "site", "count_date"),
+)
 OPERATOR_HOURS = Table(
     "operator_hours",
     _columns(

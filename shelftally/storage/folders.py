@@ -25,6 +25,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._array_utils = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
         location = self._hadoop_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(location).toString()
@@ -37,11 +39,14 @@ class Folder:
         """Whether an entry exists."""
         return self._fs.exists(self._entry(name))
 
-    def subfolders_with(self, name: str, marker: str) -> list[str]:
-        """The names of an entry's subfolders that hold a file called ``marker``, in order."""
-        pattern = self._hadoop_path(f"{escape_glob(self.path(name))}/*/{marker}")
-        found = self._fs.globStatus(pattern) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+    def names_in(self, name: str) -> list[str]:
+        """The names of a subfolder's entries, in order; none if it does not exist."""
+        if not self.has(name):
+            return []
+        # Asking the JVM for each name in turn would take far longer than the listing itself.
+        paths = self._file_util.stat2Paths(self._fs.listStatus(self._entry(name)))
+        listed, scheme = self._array_utils.toString(paths)[1:-1], self.uri.partition(":")[0]
+        return sorted(uri.rpartition("/")[2] for uri in listed.split(f",{scheme}:") if uri)
 
     def make(self, name: str) -> str:
         """Create a subfolder, and any missing parents, and return its URI."""
@@ -64,11 +69,6 @@ class Folder:
         finally:
             stream.close()
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not yet taken."""
-        if self.has(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
-            raise OSError(f"cannot rename {self.path(name)} to {new_name}")
-
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[str]:
         """Make a uniquely named subfolder, yield its name, and remove it afterwards."""

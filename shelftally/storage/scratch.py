@@ -20,15 +20,18 @@ from shelftally.storage.folders import Folder, escape_glob
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """This run's own subfolder of the checkpoint folder, which may go once the run has ended.
+
+    Only a single-machine session may leave the checkpoint folder unset.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelftally-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelftally-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/run-{context.applicationId}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

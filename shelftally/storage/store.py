@@ -14,6 +14,7 @@ jobs, so two jobs must not write the same keys of a table at the same time.
 from __future__ import annotations
 
 import logging
+import re
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from shelftally.operators.joins import matching_rows
 from shelftally.operators.keys import dedup_last_wins
+from shelftally.operators.sizing import input_bytes
 from shelftally.schemas import Table
 from shelftally.storage.folders import Folder, escape_glob
 from shelftally.storage.scratch import empty_table, scratch_path
@@ -31,19 +33,37 @@ _log = logging.getLogger(__name__)
 
 _MARKER = "_COMMITTED"
 _ORIGIN = "_ORIGIN"
+_WRITE_NAME = re.compile(r"(\d+)-([a-z]+)-[0-9a-f]+-?(.*)")
 
 _APPEND = "append"  # Adds settled rows.
-_REPLACE = "replace"  # Supersedes every earlier write.
-_COMPACT = "compact"  # Supersedes the earlier settled rows.
+_REPLACE = "replace"  # Holds the whole table.
+_COMPACT = "compact"  # Holds all settled rows.
+_RESTATE = "restate"  # Holds all provisional rows.
 _REVISE = "revise"  # Adds, changes or withdraws provisional rows.
-_RESTATE = "restate"  # Supersedes every earlier revision.
+_FOLD = "fold"  # Holds all revisions since the last restatement.
+_PROVISIONAL = {_RESTATE, _REVISE, _FOLD}
+_SUPERSEDED_BY = {
+    _COMPACT: {_APPEND, _REPLACE, _COMPACT},
+    _RESTATE: _PROVISIONAL,
+    _FOLD: {_REVISE, _FOLD},
+}
+# Provisional rows are all rewritten only when their revisions have grown to this share of them.
+_RESTATE_AT_SHARE = 0.25
 
 
 class _Write(NamedTuple):
+    root: Folder
+    name: str
     number: int
     kind: str
-    label: str
-    path: str
+    label: str = ""
+
+    @property
+    def path(self) -> str:
+        return self.root.path(self.name)
+
+    def is_committed(self) -> bool:
+        return self.number == 0 or self.root.has(f"{self.name}/{_MARKER}")
 
 
 class Store:
@@ -52,8 +72,8 @@ class Store:
     A table starts as ``<root>/<name>.parquet`` if that exists, and otherwise empty.
 
     Batch loads add *settled* rows, which stay as they are. Streams write *provisional* rows for
-    other keys, which a later batch may revise; every ``max_revisions`` batches these are folded
-    into one folder.
+    other keys, which a later batch may revise; every ``max_revisions`` batches the recent
+    revisions are folded into one folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_revisions: int = 32):
@@ -80,7 +100,7 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table exists, even without rows."""
-        return bool(self._history(table))
+        return any(write.is_committed() for write in self._history(table))
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The table as it stands now.
@@ -134,14 +154,14 @@ class Store:
         history = self._history(table)
         if _has_label(history, label):
             return
-        number, kind = _next_number(history), _REVISE
+        number = _next_number(history)
         if "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(False))
         rows = rows.withColumn("revision", F.lit(number)).select(_revision_schema(table).names)
         _, revisions = _in_force(history)
+        kind = _REVISE if revisions else _RESTATE
         if len(revisions) >= self._max_revisions:
-            earlier = self._scan(revisions, _revision_schema(table))
-            rows, kind = _latest(rows.unionByName(earlier), table).where("NOT withdrawn"), _RESTATE
+            rows, kind = self._folded(table, rows, revisions)
         self._write(table, rows, number, kind, label)
 
     def superseded_paths(self, table: Table) -> list[str]:
@@ -149,16 +169,27 @@ class Store:
         history = self._history(table)
         settled, revisions = _in_force(history)
         needed, own = {*settled, *revisions}, self._root.path(f"{table.name}/")
-        return [w.path for w in history if w.path.startswith(own) and w not in needed]
+        unread = (w for w in history if w.path.startswith(own) and w not in needed)
+        return [write.path for write in unread if write.is_committed()]
+
+    def _folded(self, table: Table, rows: DataFrame, earlier: list[_Write]) -> tuple[DataFrame, str]:
+        """``rows`` merged with the recent revisions, or with all once those are no longer small."""
+        base, recent = (self._scan(w, _revision_schema(table)) for w in (earlier[:1], earlier[1:]))
+        rows = rows.unionByName(recent)
+        is_minor = input_bytes(recent) < _RESTATE_AT_SHARE * input_bytes(base)
+        if is_minor and earlier[0].kind == _RESTATE:
+            return _latest(rows, table), _FOLD
+        return _latest(rows.unionByName(base), table).where("NOT withdrawn"), _RESTATE
 
     def _history(self, table: Table) -> list[_Write]:
+        """Every write that was begun, from one listing. Markers are looked for only as needed."""
         history = self._origin._history(table) if self._origin else []
         if self._root.has(f"{table.name}.parquet"):
-            history.append(_Write(0, _REPLACE, "", self._root.path(f"{table.name}.parquet")))
-        for name in self._root.subfolders_with(table.name, _MARKER):
-            number, kind, _, *label = name.split("-", 3)
-            path = self._root.path(f"{table.name}/{name}")
-            history.append(_Write(int(number), kind, "".join(label), path))
+            history.append(_Write(self._root, f"{table.name}.parquet", 0, _REPLACE))
+        for name in self._root.names_in(table.name):
+            if parts := _WRITE_NAME.fullmatch(name):
+                number, kind, label = parts.groups()
+                history.append(_Write(self._root, f"{table.name}/{name}", int(number), kind, label))
         return history
 
     def _write(
@@ -170,7 +201,7 @@ class Store:
             rows.write.parquet(self._root.path(name))
         self._root.create_text(f"{name}/{_MARKER}")
         _log.info("stored %s", self._root.path(name))
-        return _Write(number, kind, label, self._root.path(name))
+        return _Write(self._root, name, number, kind, label)
 
     def _scan(
         self, writes: list[_Write], schema: T.StructType, keys: DataFrame | None = None
@@ -198,18 +229,14 @@ def _in_force(history: list[_Write]) -> tuple[list[_Write], list[_Write]]:
     """The writes that hold the settled rows, and those that hold the provisional ones."""
     settled: list[_Write] = []
     revisions: list[_Write] = []
-    for write in history:
-        if write.kind == _REPLACE:
-            settled, revisions = [write], []
-        elif write.kind == _COMPACT:
-            settled = [write]
-        elif write.kind == _APPEND:
-            settled.append(write)
-        elif write.kind == _RESTATE:
-            revisions = [write]
-        else:
-            revisions.append(write)
-    return settled, revisions
+    superseded: set[str] = set()
+    for write in reversed(history):
+        if write.kind not in superseded and write.is_committed():
+            (revisions if write.kind in _PROVISIONAL else settled).append(write)
+            superseded.update(_SUPERSEDED_BY.get(write.kind, ()))
+        if write.kind == _REPLACE and write.is_committed():
+            break
+    return settled[::-1], revisions[::-1]
 
 
 def _next_number(history: list[_Write]) -> int:
@@ -217,7 +244,7 @@ def _next_number(history: list[_Write]) -> int:
 
 
 def _has_label(history: list[_Write], label: str) -> bool:
-    return bool(label) and any(write.label == label for write in history)
+    return bool(label) and any(write.label == label and write.is_committed() for write in history)
 
 
 def _revision_schema(table: Table) -> T.StructType:

@@ -32,7 +32,7 @@ def stream_stock_files(
 
     def store_rows(rows: DataFrame) -> None:
         settled = loads.on_days_of(store.read_settled(SNAPSHOTS), rows)
-        offer_rows(store, SNAPSHOTS, rows, settled, loads.SHEET_ORDER)
+        store.revise(SNAPSHOTS, winning_rows(store, SNAPSHOTS, rows, settled, loads.SHEET_ORDER))
 
     def load(batch: DataFrame, label: str) -> None:
         loads.load_workbooks(store, batch, STOCK_FEED, run_time or datetime.now(), store_rows)
@@ -56,33 +56,33 @@ def stream_counts(store: Store, remote: RemoteTables, schedule: Schedule) -> Str
 
     def load(batch: DataFrame, label: str) -> None:
         with enriched_once(replace(remote, counts=batch)) as enriched:
-            store_count_batch(store, enriched, label)
+            run_together(
+                store.spark,
+                lambda: store.revise(COUNTS, winning_counts(store, enriched)),
+                lambda: store.append(COUNT_REJECTS, rejected_counts(enriched), label),
+            )
 
     return schedule.start(remote.counts, load)
 
 
-def store_count_batch(store: Store, enriched: DataFrame, label: str) -> None:
-    """Offer a batch's valid counts to the counts table, and set the others aside once."""
+def winning_counts(store: Store, enriched: DataFrame) -> DataFrame:
+    """The ``winning_rows`` among a batch's valid counts."""
     settled = store.read_settled(COUNTS)
-    run_together(
-        store.spark,
-        lambda: offer_rows(store, COUNTS, valid_counts(enriched), settled, COUNT_ORDER),
-        lambda: store.append(COUNT_REJECTS, rejected_counts(enriched), label),
-    )
+    return winning_rows(store, COUNTS, valid_counts(enriched), settled, COUNT_ORDER)
 
 
-def offer_rows(
+def winning_rows(
     store: Store, table: Table, rows: DataFrame, settled: DataFrame, order_by: Sequence[str]
-) -> None:
-    """Store the least of ``rows`` for each key, unless the key is settled or has one as low.
+) -> DataFrame:
+    """The least of ``rows`` for each key, unless the key is settled or has a row as low.
 
-    A row must be strictly less than the one it displaces, so a replayed batch stores nothing.
+    ``displaced`` holds the ``order_by`` values of the provisional row that has to give way, if any.
+    A row must be strictly less to win, so a replayed batch has no winners.
     """
     key, rank = list(table.key), F.struct(*order_by)
     standing = store.read_provisional(table, keys=rows.select(key))
-    winners = (
+    return (
         loads.absent_rows(rows, settled, key, order_by)
-        .join(standing.select(*key, rank.alias("standing")), key, "left")
-        .where(F.isnull("standing") | (rank < F.col("standing")))
+        .join(standing.select(*key, rank.alias("displaced")), key, "left")
+        .where(F.isnull("displaced") | (rank < F.col("displaced")))
     )
-    store.revise(table, winners)

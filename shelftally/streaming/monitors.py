@@ -11,13 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 from shelftally.functions.stock import DEPOTS, Depots, needs_review
 from shelftally.functions.times import calendar_day, seconds_between, to_whole_hours
 from shelftally.operators.joins import matching_rows
-from shelftally.plans.extract import enriched_once, valid_counts
-from shelftally.plans.reconcile import compare_totals, site_totals
-from shelftally.schemas import COUNT_ACTIVITY, COUNTS, LIVE_DISCREPANCIES, OPERATOR_HOURS
+from shelftally.plans.extract import enriched_once, rejected_counts, valid_counts
+from shelftally.plans.reconcile import compare_totals
+from shelftally.schemas import (
+    COUNT_ACTIVITY,
+    COUNT_REJECTS,
+    COUNTS,
+    DAY_TOTALS,
+    LIVE_DISCREPANCIES,
+    OPERATOR_HOURS,
+)
+from shelftally.session import run_together
 from shelftally.sources.remote import RemoteTables
+from shelftally.storage.scratch import materialize, temporary_folder
 from shelftally.storage.store import Store
-from shelftally.streaming.batches import Schedule
-from shelftally.streaming.loads import store_count_batch
+from shelftally.streaming.batches import Schedule, is_first_batch, state_on_disk
+from shelftally.streaming.loads import winning_counts
 
 _DELAY_SECONDS = 24 * 3600
 
@@ -32,44 +41,79 @@ def stream_discrepancies(
 ) -> StreamingQuery:
     """Load the ``remote.counts`` stream, and keep the table of live discrepancies current.
 
-    After each batch the skus and sites that it touched are totalled anew from the counts table,
-    and those that now balance are withdrawn. Nothing is added to an earlier total, so a replayed
-    batch cannot count a row twice.
+    Each batch adds what it changes to a table of totals per sku, site and day. The skus and sites
+    that it touched are then compared anew, and withdrawn if they balance. The totals start from the
+    counts stored when the checkpoint is new, so take a new one after any other job adds counts.
     """
     key = list(LIVE_DISCREPANCIES.key)
 
     def positions(touched: DataFrame) -> DataFrame:
-        totals = site_totals(store.read(COUNTS, keys=touched)).join(touched, key, "left_semi")
+        days = store.read(DAY_TOTALS, keys=touched).join(touched, key, "left_semi")
+        totals = days.groupBy(key).agg(
+            F.sum("counted_qty").alias("counted_qty"), F.max("count_date").alias("count_date")
+        )
         books = (matching_rows(table, touched, ["sku"]) for table in (products, snapshots))
         return compare_totals(totals, *books, depots).withColumn("withdrawn", ~needs_review())
 
     def update(batch: DataFrame, label: str) -> None:
-        with enriched_once(replace(remote, counts=batch)) as enriched:
-            store_count_batch(store, enriched, label)
+        submitted = replace(remote, counts=batch)
+        with enriched_once(submitted) as enriched, temporary_folder(store.spark) as work:
+            winners = materialize(winning_counts(store, enriched), work)
+            # The totals go first: once the counts are stored, a replay finds no winners.
+            _add_to_totals(store, winners, label)
             touched = valid_counts(enriched).select(key).distinct()
-            store.revise(LIVE_DISCREPANCIES, positions(touched), label)
+            run_together(
+                store.spark,
+                lambda: store.revise(COUNTS, winners),
+                lambda: store.append(COUNT_REJECTS, rejected_counts(enriched), label),
+                lambda: store.revise(LIVE_DISCREPANCIES, positions(touched), label),
+            )
 
     return schedule.start(remote.counts, update)
 
 
+def _add_to_totals(store: Store, winners: DataFrame, label: str) -> None:
+    """Add a batch's winning counts to the day totals and take off those that they displace, once."""
+    key = list(DAY_TOTALS.key)
+    displaced = winners.where("displaced IS NOT NULL").select("sku", "site", "displaced.*")
+    changes = _as_totals(winners).unionByName(_as_totals(displaced, sign=-1))
+    if is_first_batch(label):
+        store.clear(DAY_TOTALS)
+        earlier, label = _as_totals(store.read(COUNTS)), ""
+    else:
+        earlier = store.read(DAY_TOTALS, keys=changes.select(key)).join(changes, key, "left_semi")
+    sums = (F.sum(name).alias(name) for name in ("counted_qty", "count_rows"))
+    totals = earlier.unionByName(changes).groupBy(key).agg(*sums)
+    store.revise(DAY_TOTALS, totals.withColumn("withdrawn", F.col("count_rows") == 0), label)
+
+
+def _as_totals(counts: DataFrame, sign: int = 1) -> DataFrame:
+    values = calendar_day("counted_at"), sign * F.col("qty"), F.lit(sign)
+    return counts.select("sku", "site", *values).toDF(*DAY_TOTALS.columns)
+
+
 def stream_count_activity(store: Store, submitted: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Keep the table of counting activity per site and hour current.
 
-    A stream cannot count distinct operators directly. Its state has one small entry per operator
-    and hour instead; each batch stores the entries that changed and sums them per site, from the
-    earliest day that it touched. Both writes state totals, so repeating them changes nothing.
+    A stream cannot count distinct operators directly. Its state, kept on disk, has one small entry
+    per operator and hour instead. Each batch stores the entries that changed and sums anew just the
+    sites and hours that they belong to. Both writes state totals, so repeating them is harmless.
     """
+    site_hour = F.struct(*COUNT_ACTIVITY.key)
 
-    def update(changed: DataFrame, label: str) -> None:
-        try:
-            store.revise(OPERATOR_HOURS, changed.persist())
-            (since,) = changed.agg(F.min(calendar_day("hour_start"))).first()
-        finally:
-            changed.unpersist()
-        touched = store.read(OPERATOR_HOURS).where(F.col("hour_start") >= since)
-        store.revise(COUNT_ACTIVITY, site_hours(touched))
-
-    return schedule.start(operator_hours(submitted), update, output_mode="update")
+    def update(batch: DataFrame, label: str) -> None:
+        with temporary_folder(store.spark) as work:
+            changed = materialize(batch, work)
+            store.revise(OPERATOR_HOURS, changed)
+            period = changed.selectExpr("string(min(hour_start))", "string(max(hour_start))").first()
+            in_period = F.col("hour_start").between(*period)
+            stored = store.read(OPERATOR_HOURS, keys=changed.select("hour_start")).where(in_period)
+            touched = changed.select(site_hour.alias("touched")).distinct()
+            is_touched = site_hour == F.col("touched")
+            store.revise(COUNT_ACTIVITY, site_hours(stored).join(touched, is_touched, "left_semi"))
+
+    with state_on_disk(submitted.sparkSession):
+        return schedule.start(operator_hours(submitted), update, output_mode="update")
 
 
 def operator_hours(submitted: DataFrame) -> DataFrame:

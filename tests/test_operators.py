@@ -9,19 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftally.operators.graph import connected_components, follow_chains
-from shelftally.operators.joins import join_as_of, join_skewed, without_keys_of
+from shelftally.operators.joins import join_as_of, join_skewed, matching_rows, without_keys_of
 from shelftally.operators.keys import dedup_first_wins, dedup_last_wins
 from shelftally.operators.ordered import leading_rows, medians, scan_in_order
 from shelftally.operators.similarity import within_one_edit
+from shelftally.operators.sizing import is_small
 from shelftally.operators.skew import HotKeys
+from tests.support.plans import plan_of
 from tests.support.settings import setting
 from tests.support.tables import assert_rows, frame, rows_of
 
 
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0, and a sixth a null key."""
@@ -54,6 +52,16 @@ def test_a_small_delivery_filters_a_large_table_before_the_shuffle(spark):
     assert_rows(absent, [(-2,), (-1,)])
 
 
+def test_a_delivery_too_large_to_broadcast_still_filters_a_table_before_the_shuffle(spark):
+    table, delivery = spark.range(300_000), spark.range(0, 300_000, 50).selectExpr("int(id) AS id")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "40000"):
+        assert not is_small(delivery)
+        found = matching_rows(table, delivery, ["id"])
+        assert "BroadcastHashJoin" in plan_of(found)
+        ids = set(rows_of(found))
+    assert ids >= set(rows_of(delivery)) and len(ids) < 8000
+
+
 def test_first_and_last_rows_put_nulls_first(spark):
     rows = [(1, "b", 0), (1, None, 5), (1, None, 4), (1, "B", 9), (None, "x", 1), (None, "x", 1)]
     table = frame(spark, "k int, o string, v int", rows).repartition(3)

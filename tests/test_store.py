@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelftally.plans.merges import upsert_counts
 from shelftally.reports.constraints import check_constraints
@@ -65,6 +66,21 @@ def test_revisions_replace_and_withdraw_rows_and_are_folded_together(spark, tmp_
     assert described(store.read(PRODUCTS)) == [("a", "2"), ("c", "3"), ("s", "settled")]
 
 
+def test_small_revisions_are_folded_without_rewriting_a_large_base(spark, tmp_path):
+    store = Store(spark, tmp_path, max_revisions=3)
+    many = F.expr("explode(transform(sequence(1, 20000), n -> concat('x', n)))")
+    store.revise(PRODUCTS, products(spark, x="base").withColumn("sku", many))
+    (base,) = (tmp_path / PRODUCTS.name).iterdir()
+    store.revise(PRODUCTS, products(spark, x1="gone").selectExpr("*", "true AS withdrawn"))
+    for description in "1234":
+        store.revise(PRODUCTS, products(spark, x2=description))
+
+    superseded = store.superseded_paths(PRODUCTS)
+    assert len(superseded) == 4 and not any(path.endswith(base.name) for path in superseded)
+    first_three = store.read(PRODUCTS).where("sku IN ('x1', 'x2', 'x3')")
+    assert described(first_three) == [("x2", "4"), ("x3", "base")]
+
+
 def test_a_stream_can_go_on_revising_after_a_compaction(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.append(PRODUCTS, products(spark, a="settled"))

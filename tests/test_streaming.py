@@ -1,5 +1,7 @@
 """Streams fed in several batches, in the least helpful order, with a crash in between."""
 
+import os
+import time
 from dataclasses import replace
 from pathlib import Path
 from uuid import uuid4
@@ -14,6 +16,7 @@ from shelftally.schemas import (
     COUNT_ACTIVITY,
     COUNT_REJECTS,
     COUNTS,
+    DAY_TOTALS,
     LEDGER,
     LIVE_DISCREPANCIES,
     PRODUCTS,
@@ -21,6 +24,7 @@ from shelftally.schemas import (
     SNAPSHOTS,
     SOURCE_COUNTS,
     STOCK_FILES,
+    WORKBOOK_REJECTS,
 )
 from shelftally.sources.remote import RemoteTables
 from shelftally.sources.tables import read_tables, stream_table
@@ -38,7 +42,7 @@ from tests.support.tables import (
     rows_of,
     write_tables,
 )
-from tests.support.workbooks import write_files
+from tests.support.workbooks import STOCK_HEADERS, workbook, write_files
 
 
 @pytest.fixture
@@ -46,10 +50,16 @@ def schedule(tmp_path) -> Schedule:
     return Schedule(checkpoint=str(tmp_path / "progress"))
 
 
+def backdate(file: Path, years: int = 1) -> None:
+    os.utime(file, (time.time() - years * 365 * 86_400,) * 2)
+
+
 def deliver(inbox: Path, table, rows: list[tuple]) -> None:
-    folder = inbox / f"{table.name}.parquet"
-    folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table.schema, rows), folder / f"{uuid4().hex}.parquet")
+    """Add a file whose time lies a year before that of the one delivered last."""
+    file = inbox / f"{table.name}.parquet" / f"{uuid4().hex}.parquet"
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table.schema, rows), file)
+    backdate(file, years=len(list(file.parent.iterdir())))
 
 
 def crash(start, before_commit_of) -> None:
@@ -101,6 +111,7 @@ def test_a_running_stream_follows_a_real_folder(spark, awkward_data, tmp_path, s
     stream = loads.stream_review_files(store, arriving, always, RUN_TIME)
     try:
         stream.processAllAvailable()
+        backdate(late)
         late.rename(f"{inbox}/review 2.xlsx")
         stream.processAllAvailable()
     finally:
@@ -111,10 +122,39 @@ def test_a_running_stream_follows_a_real_folder(spark, awkward_data, tmp_path, s
         assert_rows(store.read(table), read_rows(expected, table))
 
 
+def test_a_review_file_a_year_late_is_loaded(spark, awkward_data, tmp_path, schedule):
+    store = Store.starting_from(spark, awkward_data)
+    files = read_rows(awkward_data, REVIEW_FILES)
+    for delivery in (files[:2], files[2:]):
+        deliver(tmp_path, REVIEW_FILES, delivery)
+        arriving = stream_table(spark, tmp_path, REVIEW_FILES)
+        loads.stream_review_files(store, arriving, schedule, RUN_TIME).awaitTermination()
+    expected = nightly(awkward_data, tmp_path / "expected")
+    assert_rows(store.read(CORRECTIONS), read_rows(expected, CORRECTIONS))
+
+
+def test_a_watched_folder_yields_old_hidden_empty_and_repaired_files(spark, tmp_path, schedule):
+    store, inbox = Store(spark, tmp_path / "store"), tmp_path / "inbox"
+
+    def skus_after(prefix: str, sku: str | None) -> list:
+        name = f"{prefix} 03-04-2024.xlsx"
+        write_files(inbox, {name: workbook(STOCK_HEADERS, [sku, 1, "00"]) if sku else b""})
+        backdate(inbox / name, years=len(list(inbox.iterdir())))
+        loads.stream_stock_files(store, watch_folder(spark, inbox), schedule).awaitTermination()
+        return sorted(sku for sku, *_ in rows_of(store.read(SNAPSHOTS)))
+
+    assert skus_after("_u", "A") == ["A"]
+    assert skus_after(".d", "B") == ["A", "B"]
+    assert skus_after("e", None) == ["A", "B"]
+    rejects = store.read(WORKBOOK_REJECTS).select("file_name", "reason")
+    assert_rows(rejects, [("e 03-04-2024.xlsx", "unreadable")])
+    assert skus_after("e", "C") == ["A", "B", "C"]
+
+
 def test_counts_and_their_rejects_are_stored_once(spark, awkward_data, tmp_path, schedule):
     store = Store.starting_from(spark, awkward_data)
     rows = read_rows(awkward_data, SOURCE_COUNTS)
-    for first in range(3):
+    for first in range(2):
         deliver(tmp_path, SOURCE_COUNTS, rows[first::3])
 
     def start():
@@ -122,6 +162,8 @@ def test_counts_and_their_rejects_are_stored_once(spark, awkward_data, tmp_path,
 
     crash(start, before_commit_of=COUNTS)
     start().awaitTermination()
+    deliver(tmp_path, SOURCE_COUNTS, rows[2::3])
+    start().awaitTermination()
     assert_matches_sql(store.read(COUNTS), awkward_data, sql.STREAM_COUNTS)
     assert_matches_sql(store.read(COUNT_REJECTS), awkward_data, REJECTED_COUNTS)
 
@@ -138,11 +180,13 @@ def test_discrepancies_are_current_after_each_batch(spark, small_data, tmp_path,
         return monitors.stream_discrepancies(store, remote, *books, schedule)
 
     deliver(tmp_path, SOURCE_COUNTS, early)
+    crash(start, before_commit_of=LIVE_DISCREPANCIES)
     start().awaitTermination()
     first = store.read(LIVE_DISCREPANCIES)
     assert_matches_sql(first, halfway, sql.STREAM_DISCREPANCIES)
     deliver(tmp_path, SOURCE_COUNTS, late)
-    crash(start, before_commit_of=LIVE_DISCREPANCIES)
+    for table in (DAY_TOTALS, COUNTS):
+        crash(start, before_commit_of=table)
     start().awaitTermination()
 
     final = store.read(LIVE_DISCREPANCIES)
@@ -163,3 +207,12 @@ def test_activity_counts_late_rows_and_replayed_ones_once(spark, awkward_data, t
     deliver(tmp_path, SOURCE_COUNTS, rows[1::2])
     start().awaitTermination()
     assert_matches_sql(store.read(COUNT_ACTIVITY), awkward_data, sql.STREAM_COUNT_ACTIVITY)
+
+    written = set(tmp_path.glob("store/count_activity/*"))
+    earliest_without_site = min((r for r in rows if r[1] is None and r[7]), key=lambda r: r[7])
+    deliver(tmp_path, SOURCE_COUNTS, [earliest_without_site])
+    start().awaitTermination()
+    (latest,) = set(tmp_path.glob("store/count_activity/*")) - written
+    assert pq.read_table(latest)["site_id"].to_pylist() == [None]
+    everything = write_tables(tmp_path / "all", {SOURCE_COUNTS: [*rows, earliest_without_site]})
+    assert_matches_sql(store.read(COUNT_ACTIVITY), everything, sql.STREAM_COUNT_ACTIVITY)
