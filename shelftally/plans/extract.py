@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from shelftally.functions.times import to_whole_seconds
 from shelftally.operators.joins import join_skewed, matching_rows
 from shelftally.operators.sizing import is_small
 from shelftally.operators.skew import HotKeys
-from shelftally.schemas import COUNT_REJECTS, COUNTS
+from shelftally.schemas import COUNT_REJECTS, COUNTS, SOURCE_COUNTS
 from shelftally.sources.remote import Database, IncompleteExtract, RemoteTables, open_remote
 from shelftally.storage.scratch import materialize, temporary_folder, write_table
 
@@ -53,7 +54,7 @@ def enriched_once(remote: RemoteTables) -> Iterator[DataFrame]:
 
 def is_valid_count() -> Column:
     """True for an enriched count that has every required value. Empty text is a value."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in COUNTS.required))
+    return _has(COUNTS.required)
 
 
 def valid_counts(enriched: DataFrame) -> DataFrame:
@@ -62,6 +63,12 @@ def valid_counts(enriched: DataFrame) -> DataFrame:
     return enriched.where(is_valid_count()).withColumns(times).select(COUNTS.columns)
 
 
+def valid_submitted(remote: RemoteTables) -> DataFrame:
+    """``valid_counts`` for a job that needs no rejects: incomplete rows stay behind in the scan."""
+    required = [name for name in SOURCE_COUNTS.columns if name not in COUNTS.optional]
+    return valid_counts(enrich_counts(replace(remote, counts=remote.counts.where(_has(required)))))
+
+
 def rejected_counts(enriched: DataFrame) -> DataFrame:
     """The other counts as submitted, with the values they lack in ``missing``."""
     missing = names_of_nulls({name: name for name in COUNTS.required})
@@ -79,3 +86,7 @@ def extract_counts(spark: SparkSession, source: RemoteTables | Database, path: s
     if extracted != expected:
         raise IncompleteExtract(f"extracted {extracted} counts of {expected}")
     return landed
+
+
+def _has(columns: list[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))

@@ -53,9 +53,10 @@ def reconcile(
     The total covers all days, places and operators of the sku and site, corrected counts
     included. ``discrepancy`` therefore repeats on the counts that share it and must not be summed.
     """
-    figures = daily_figures(counts, products, snapshots, depots)
-    compared = attach_figures(exclude_corrected(counts, corrections), figures, counts)
-    return project_report(compared.where(needs_review()))
+    unbalanced = daily_figures(counts, products, snapshots, depots).where(needs_review())
+    compared = attach_figures(counts, unbalanced, counts, "inner")
+    # Spark would move an anti-join below the join above, and shuffle the balanced counts twice.
+    return project_report(mark_corrected(compared, corrections).where("NOT corrected"))
 
 
 def report_for_display(report: DataFrame) -> DataFrame:
@@ -82,27 +83,32 @@ def compare_totals(
     return compare_with_book(match_snapshot(placed, snapshots), "counted_qty")
 
 
-def daily_totals(counts: DataFrame, products: DataFrame, depots: Depots = DEPOTS) -> DataFrame:
-    """One row per sku, site and ``count_date``: its depot, product and total over all days."""
+def count_days(counts: DataFrame, depots: Depots = DEPOTS) -> DataFrame:
+    """One row per sku, site and ``count_date``, with its ``depot`` and that day's ``day_qty``."""
     day = calendar_day("counted_at").alias("count_date")
     days = counts.groupBy("sku", "site", day).agg(F.sum("qty").alias("day_qty"))
-    # One shuffle by sku serves both the window and the join with the products.
-    totals = days.repartition("sku").select(
-        "sku",
-        "site",
-        "count_date",
-        site_to_depot(depots).alias("depot"),
-        F.sum("day_qty").over(Window.partitionBy("sku", "site")).alias("total_counted_qty"),
-    )
-    return attach_products(totals, products)
+    return days.withColumn("depot", site_to_depot(depots))
+
+
+def daily_totals(counts: DataFrame, products: DataFrame, depots: Depots = DEPOTS) -> DataFrame:
+    """One row per sku, site and ``count_date``: its depot, product and total over all days."""
+    return _with_total_and_product(count_days(counts, depots), products)
 
 
 def daily_figures(
     counts: DataFrame, products: DataFrame, snapshots: DataFrame, depots: Depots = DEPOTS
 ) -> DataFrame:
     """``daily_totals`` with that day's ``book_qty`` and the ``discrepancy``."""
-    matched = match_snapshot(daily_totals(counts, products, depots), snapshots)
-    return compare_with_book(matched, "total_counted_qty")
+    # Products come last, so that their descriptions are not shuffled for the join with the books.
+    matched = match_snapshot(count_days(counts, depots), snapshots)
+    return compare_with_book(_with_total_and_product(matched, products), "total_counted_qty")
+
+
+def _with_total_and_product(days: DataFrame, products: DataFrame) -> DataFrame:
+    """One shuffle by sku serves both the window and the join."""
+    total = F.sum("day_qty").over(Window.partitionBy("sku", "site"))
+    totals = days.repartition("sku").withColumn("total_counted_qty", total).drop("day_qty")
+    return attach_products(totals, products)
 
 
 def attach_products(totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -123,14 +129,16 @@ def compare_with_book(matched: DataFrame, counted: str) -> DataFrame:
     return known.withColumn("discrepancy", signed_discrepancy(counted))
 
 
-def attach_figures(counts: DataFrame, figures: DataFrame, table: DataFrame) -> DataFrame:
+def attach_figures(
+    counts: DataFrame, figures: DataFrame, table: DataFrame, how: str = "left"
+) -> DataFrame:
     """Give each count the ``figures`` of its sku, site and day.
 
     Hot skus are looked for in ``table``, the stored table that the rows were taken from.
     """
     dated = counts.withColumn("count_date", calendar_day("counted_at"))
-    hot = HotKeys(table, ["sku", "site"])
-    return join_skewed(dated, figures, ["sku", "site", "count_date"], salt_by=COUNT_KEY, hot=hot)
+    on, hot = ["sku", "site", "count_date"], HotKeys(table, ["sku", "site"])
+    return join_skewed(dated, figures, on, how, salt_by=COUNT_KEY, hot=hot)
 
 
 def exclude_corrected(counts: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftally.functions.file_names import is_workbook_name
 from shelftally.operators import keys
 from shelftally.plans import export, feeds, loads, reconcile
-from shelftally.plans.extract import COUNT_ORDER, enrich_counts, valid_counts
+from shelftally.plans.extract import COUNT_ORDER, valid_submitted
 from shelftally.plans.nightly import Sources, Stage, update_store
 from shelftally.plans.queries import RUN_TIME
 from shelftally.schemas import (
@@ -105,4 +105,4 @@ def review_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _submitted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_counts(enrich_counts(RemoteTables.from_folder(spark, data_dir)))
+    return valid_submitted(RemoteTables.from_folder(spark, data_dir))

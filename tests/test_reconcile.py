@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftally.functions.stock import Depots
+from shelftally.plans import queries, steps
 from shelftally.plans.reconcile import reconcile
 from shelftally.reports.queries import stock_positions
 from shelftally.schemas import CORRECTIONS, COUNTS, PRODUCTS, SNAPSHOTS
+from tests.support.plans import plan_of
 from tests.support.settings import setting
 from tests.support.tables import assert_rows, frame, rows_of
 
@@ -93,10 +95,26 @@ def test_one_sku_on_one_shelf_is_spread_over_many_tasks(spark, stocktake, at_sca
 
 
 def test_totals_read_only_the_columns_they_need(spark, small_data):
-    plan = stock_positions(spark, small_data)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(stock_positions(spark, small_data))
     scans = re.findall("ReadSchema: struct<(.*)>", plan)
     assert {tuple(re.findall(r"(\w+):", scan)) for scan in scans} == {
         ("sku", "qty", "site", "counted_at"),
         ("sku",),
         ("sku", "snapshot_date", "qty", "depot"),
     }
+
+
+def test_balanced_totals_go_before_they_meet_single_counts(spark, small_data, at_scale):
+    steps_from_the_top = re.findall(
+        r"Join .*(LeftAnti|Inner|LeftOuter)|(Filter) .*<=> 0",
+        plan_of(queries.reconcile(spark, small_data)),
+    )
+    expected = ["LeftAnti", "Inner", "Filter", "LeftOuter", "LeftOuter"]
+    assert list(map("".join, steps_from_the_top)) == expected
+
+
+def test_incomplete_counts_stay_behind_in_the_scan(spark, small_data, at_scale):
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = plan_of(steps.append_if_absent(spark, small_data))
+    assert "_salt" in plan
+    assert re.search(r"PushedFilters: \[IsNotNull\(product_id\).*IsNotNull\(qty\)", plan)
