@@ -1,7 +1,7 @@
-"""Why each open discrepancy is there, put together from the findings of the other reports.
+"""Why each open discrepancy is there.
 
-Each finding becomes *evidence*: the signed number of pieces of a sku's discrepancy in a depot that
-it would account for. As with the discrepancy, positive means too few were counted.
+Each *finding* claims a signed number of ``pieces`` of the difference between a sku's books and its
+pooled counts in a depot. As with the discrepancy, positive means too few were counted.
 """
 
 from __future__ import annotations
@@ -11,30 +11,38 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.functions.stock import DEPOTS, Depots, site_to_depot
+from shelftally.functions.stock import DEPOTS, Depots, signed_discrepancy, site_to_depot
+from shelftally.functions.times import calendar_day
 from shelftally.operators.joins import join_skewed
 from shelftally.operators.keys import dedup_last_wins
-from shelftally.plans.extract import enrich_counts, valid_counts
+from shelftally.operators.skew import HotKeys
+from shelftally.plans.extract import valid_submitted
+from shelftally.plans.reconcile import mark_corrected, match_snapshot
 from shelftally.reports.codes import code_families, with_family
-from shelftally.reports.count_quality import count_outliers, double_counted_places
-from shelftally.reports.depots import compared_depots, offsetting_depots
-from shelftally.reports.positions import compared_positions, mixed_up_skus, open_positions
+from shelftally.reports.count_quality import count_outliers, latest_count
+from shelftally.reports.depots import offsetting_depots
 from shelftally.schemas import COUNT_KEY
 from shelftally.session import run_together
 from shelftally.sources.remote import RemoteTables
-from shelftally.storage.scratch import materialize
-
-# From the most direct evidence to the most circumstantial.
-CAUSES = (
-    "double_count",
-    "ignored_recount",
-    "miscount",
-    "mix_up",
-    "recoding",
-    "timing",
-    "unbooked_transfer",
-)
-
+from shelftally.storage.scratch import materialize, materialize_if_large, temporary_folder
+
+# The cause that each finding points to, from the most direct finding to the most circumstantial.
+CAUSES = {
+    "shelf_counted_twice": "double_count",
+    "later_version_in_source": "ignored_recount",
+    "outlying_quantity": "miscount",
+    "opposite_on_shelf": "mix_up",
+    "counted_under_other_code": "recoding",
+    "books_moved": "timing",
+    "opposite_in_other_depot": "unbooked_transfer",
+    "counted_at_other_site": "unbooked_transfer",
+    "unexplained_shortage": "real_loss",
+    "unexplained_surplus": "miscount",
+}
+
+_SHELF_FINDINGS = ["shelf_counted_twice", "later_version_in_source", "outlying_quantity"]
+_POSITION = ["sku", "site"]
+_SHELF = ["site", "location", "section"]
 _UNIT = ["sku", "depot"]
 
 
@@ -46,101 +54,97 @@ def explain_discrepancies(
     remote: RemoteTables,
     depots: Depots = DEPOTS,
 ) -> DataFrame:
-    """One row per open position and ``cause``; a position's ``qty`` sums to its discrepancy.
+    """One row per open position and ``finding``, with its ``cause``, ``qty`` and ``share``.
 
-    Every site is compared with its whole depot, so what other sites counted comes off first, as
-    'shared_depot'. The depot's own difference is explained once, at its largest open site:
+    The depot's own difference is divided first. A finding that equals it takes all of it;
+    otherwise the findings in turn take what they claim, up to what is left. A counting fault is
+    reported at the site where it was made, and any other finding at the depot's largest open site.
 
-    - A cause whose evidence equals the difference takes all of it.
-    - Otherwise the ``CAUSES`` in turn take what their evidence supports, up to what is left.
-    - A shortage that remains is 'real_loss'. A surplus that remains is a 'miscount'.
+    Every site is compared with its whole depot, on its own count day. So its discrepancy also
+    holds how the books moved until the depot's last count day, and the stock that lies at the
+    depot's other sites, between which the books record no transfers. With these two, a position's
+    ``qty`` sums to its discrepancy. ``share`` is a row's part of the absolute quantities.
 
-    ``share`` is the row's part of the position's absolute quantities. Positions without a book
-    figure have no amount to split; ``unmatched_book_reasons`` explains those.
+    Positions without a book figure have no amount to split; see ``unmatched_book_reasons``.
     """
-    positions, units, families = run_together(
-        counts.sparkSession,
-        lambda: materialize(compared_positions(counts, products, snapshots, depots)),
-        lambda: materialize(compared_depots(counts, snapshots, depots)),
-        lambda: code_families(remote.catalogue),
-    )
-    depot = site_to_depot(depots)
-    findings = {
-        "double_count": _double_counts(counts).withColumn("depot", depot),
-        "ignored_recount": _ignored_recounts(counts, remote).withColumn("depot", depot),
-        "miscount": _miscounts(counts).withColumn("depot", depot),
-        "mix_up": _mix_ups(positions, counts).withColumn("depot", depot),
-        "recoding": _recodings(units, families, snapshots),
-        "timing": _book_movements(units, snapshots),
-        "unbooked_transfer": _transfers(units),
-    }
-    tagged = (rows.selectExpr(*_UNIT, "pieces", f"'{c}' AS cause") for c, rows in findings.items())
-    evidence = (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy(*_UNIT)
-        .agg(*(F.expr(f"sum(pieces) FILTER (WHERE cause = '{c}') AS {c}") for c in CAUSES))
-    )
-    cases = _without_other_sites(open_positions(positions, counts, corrections), units)
-    return split_among_causes(cases.join(evidence, _UNIT, "left").fillna(0, list(CAUSES)))
-
-
-def split_among_causes(cases: DataFrame) -> DataFrame:
-    """Divide each ``discrepancy`` between ``shared_depot`` and a column of evidence per cause."""
-    own = "discrepancy - shared_depot"
-    has_match = f"{own} IN ({', '.join(CAUSES)})"
-    split = cases.selectExpr("*", f"{own} AS own", f"{own} AS rest", f"{has_match} AS has_match")
-    for cause in CAUSES:
-        taken = f"""CASE WHEN has_match AND {cause} != own THEN 0
-                         WHEN rest > 0 THEN least(rest, greatest({cause}, 0))
-                         ELSE greatest(rest, least({cause}, 0)) END"""
-        split = split.withColumns({cause: F.expr(taken), "rest": F.expr(f"rest - {taken}")})
-    unexplained = {
-        "real_loss": F.expr("greatest(rest, 0)"),
-        "miscount": F.expr("miscount + least(rest, 0)"),
-        "pieces": F.expr("abs(shared_depot) + abs(own)"),
-    }
-    position = ["sku", "site", "discrepancy"]
+    with temporary_folder(counts.sparkSession) as work:
+        shelves, families = run_together(
+            counts.sparkSession,
+            lambda: materialize(_shelves(counts, corrections, remote, depots), work),
+            lambda: code_families(remote.catalogue),
+        )
+        positions = materialize(_positions(shelves, snapshots), work)
+        units = materialize(_units(positions), work)
+        claims = [
+            positions.unpivot([*_UNIT, "site"], _SHELF_FINDINGS, "finding", "pieces"),
+            opposites_on_shelves(shelves, units, work),
+            _recodings(units, families, snapshots),
+            _book_movements(units, snapshots),
+            _transfers(units),
+        ]
+        cases = positions.where("is_open AND discrepancy != 0").join(products, "sku", "left_semi")
+        return materialize(_split_positions(cases, _divide_differences(claims, units), units))
+
+
+def _shelves(
+    counts: DataFrame, corrections: DataFrame, remote: RemoteTables, depots: Depots
+) -> DataFrame:
+    """Per sku and shelf: what was counted, and the pieces that each counting fault claims."""
+    order, key = ["modified_at", "counted_at", "qty"], list(COUNT_KEY)
+    versions = dedup_last_wins(valid_submitted(remote).select(*key, *order), key, order)
+    day = calendar_day("counted_at")
     return (
-        split.withColumns(unexplained)
-        .unpivot([*position, "pieces"], ["shared_depot", *CAUSES, "real_loss"], "cause", "qty")
-        .where("qty != 0")
-        .selectExpr(*position, "cause", "qty", "abs(qty) / pieces AS share")
+        mark_corrected(counts, corrections)
+        .join(versions.selectExpr(*key, "qty AS source_qty"), key, "left")
+        .join(count_outliers(counts).select(*key, "median_qty"), key, "left")
+        .groupBy("sku", *_SHELF)
+        .agg(
+            F.sum("qty").alias("counted_qty"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("count_date"),
+            F.expr("bool_or(NOT corrected) AS is_open"),
+            (latest_count()["qty"] - F.sum("qty")).alias("shelf_counted_twice"),
+            F.expr("sum(source_qty - qty) AS later_version_in_source"),
+            F.expr("sum(bigint(median_qty) - qty) AS outlying_quantity"),
+        )
+        .withColumn("depot", site_to_depot(depots))
     )
 
 
-def _without_other_sites(cases: DataFrame, units: DataFrame) -> DataFrame:
-    """Add ``shared_depot``: for a depot's largest site what others counted, else everything."""
-    largest_first = Window.partitionBy(*_UNIT).orderBy(F.desc("counted_qty"), "site")
-    return (
-        cases.join(units.selectExpr(*_UNIT, "counted_qty AS depot_qty"), _UNIT)
-        .withColumn("place", F.row_number().over(largest_first))
-        .withColumn("shared_depot", F.expr("if(place = 1, depot_qty - counted_qty, discrepancy)"))
+def _positions(shelves: DataFrame, snapshots: DataFrame) -> DataFrame:
+    totals = shelves.groupBy(*_UNIT, "site").agg(
+        F.min("first_date").alias("first_date"),
+        *(F.max(name).alias(name) for name in ("count_date", "is_open")),
+        *(F.sum(name).alias(name) for name in ("counted_qty", *_SHELF_FINDINGS)),
     )
+    matched = match_snapshot(totals, snapshots)
+    return matched.withColumn("discrepancy", signed_discrepancy("counted_qty"))
+
+
+def _units(positions: DataFrame) -> DataFrame:
+    """Each sku's pooled counts in a depot, against the latest books that any site is compared with."""
+    booked_day = F.expr("if(book_qty IS NULL, NULL, count_date)")
+    pooled = positions.groupBy(_UNIT).agg(
+        F.sum("counted_qty").alias("counted_qty"),
+        F.min("first_date").alias("first_date"),
+        F.max(booked_day).alias("count_date"),
+        F.max_by("book_qty", booked_day).alias("book_qty"),
+    )
+    return pooled.withColumn("discrepancy", signed_discrepancy("counted_qty"))
 
 
-def _double_counts(counts: DataFrame) -> DataFrame:
-    """What all but the latest operator counted on a shelf."""
-    return double_counted_places(counts).withColumn("pieces", F.expr("-excess_qty"))
-
-
-def _ignored_recounts(counts: DataFrame, remote: RemoteTables) -> DataFrame:
-    """By how much the source's latest version of each count exceeds the stored one."""
-    order = ["modified_at", "counted_at", "qty"]
-    submitted = valid_counts(enrich_counts(remote)).select(*COUNT_KEY, *order)
-    latest = dedup_last_wins(submitted, COUNT_KEY, order).selectExpr(*COUNT_KEY, "qty AS latest")
-    changed = counts.join(latest, list(COUNT_KEY)).where("latest != qty")
-    return changed.withColumn("pieces", F.expr("latest - qty"))
-
-
-def _miscounts(counts: DataFrame) -> DataFrame:
-    """How far each outlying quantity is from its sku's median."""
-    return count_outliers(counts).withColumn("pieces", F.expr("bigint(median_qty) - qty"))
-
+def opposites_on_shelves(shelves: DataFrame, units: DataFrame, folder: str) -> DataFrame:
+    """Claim a whole difference at each site where a sku on the same shelf has just the opposite one.
 
-def _mix_ups(positions: DataFrame, counts: DataFrame) -> DataFrame:
-    """The whole discrepancy of each position that has a partner on one of its shelves."""
-    sides = "stack(2, short_sku, qty, over_sku, -qty) AS (sku, pieces)"
-    return mixed_up_skus(positions, counts).selectExpr("site", sides).distinct()
+    An aggregate tells whether a shelf has both signs of a difference, so no pairs are formed.
+    """
+    off = units.where("discrepancy != 0").selectExpr(*_UNIT, "discrepancy AS pieces")
+    places = shelves.select(*_UNIT, *_SHELF)
+    placed = join_skewed(places, off, _UNIT, "inner", hot=HotKeys(shelves, _UNIT))
+    placed = materialize_if_large(placed.withColumn("size", F.abs("pieces")), folder)
+    signs = placed.groupBy(*_SHELF, "size").agg(F.expr("min(pieces) != max(pieces) AS has_both"))
+    opposed = join_skewed(placed, signs.where("has_both"), [*_SHELF, "size"], "left_semi")
+    return _claim(opposed, "opposite_on_shelf", site="site").distinct()
 
 
 def _recodings(units: DataFrame, families: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -157,21 +161,76 @@ def _recodings(units: DataFrame, families: DataFrame, snapshots: DataFrame) -> D
     )
     totals = members.groupBy("family", "depot").agg(F.sum("surplus").alias("family_surplus"))
     related = join_skewed(members, totals, ["family", "depot"], salt_by=["sku"])
-    return related.withColumn("pieces", F.expr("family_surplus - surplus"))
+    return _claim(related, "counted_under_other_code", "family_surplus - surplus")
 
 
 def _book_movements(units: DataFrame, snapshots: DataFrame) -> DataFrame:
     """How much nearer to the counted total the books were on some day of the counting."""
-    return (
+    nearest = (
         units.where("first_date < count_date AND discrepancy != 0")
         .join(snapshots, _UNIT)
         .where("snapshot_date BETWEEN first_date AND count_date")
         .groupBy(*_UNIT, "book_qty", "discrepancy")
-        .agg(F.expr("book_qty - if(discrepancy > 0, min(qty), max(qty)) AS pieces"))
+        .agg(F.expr("if(discrepancy > 0, min(qty), max(qty)) AS nearest_qty"))
     )
+    return _claim(nearest, "books_moved", "book_qty - nearest_qty")
 
 
 def _transfers(units: DataFrame) -> DataFrame:
     """What the other depot has over where this one is short, and the reverse."""
     sides = "stack(2, from_depot, transfer_qty, to_depot, -transfer_qty) AS (depot, pieces)"
-    return offsetting_depots(units).selectExpr("sku", sides)
+    return _claim(offsetting_depots(units).selectExpr("sku", sides), "opposite_in_other_depot")
+
+
+def _claim(rows: DataFrame, finding: str, pieces: str = "pieces", site: str = "NULL") -> DataFrame:
+    return rows.selectExpr(*_UNIT, f"string({site}) site", f"'{finding}' finding", f"{pieces} pieces")
+
+
+def _divide_differences(claims: list[DataFrame], units: DataFrame) -> DataFrame:
+    """The ``qty`` of its depot's difference that each claim gets; a few claims a site share a window."""
+    rests = (_claim(units, "unexplained_shortage", "greatest(discrepancy, 0)"),)
+    rests += (_claim(units, "unexplained_surplus", "least(discrepancy, 0)"),)
+    at_all_sites = F.sum("pieces").over(Window.partitionBy(*_UNIT, "finding"))
+    is_exact = F.col("discrepancy").isin(F.col("pieces"), at_all_sites)
+    in_turn = Window.partitionBy(_UNIT).orderBy(
+        F.desc("goes_first"), F.array_position(F.lit(list(CAUSES)), F.col("finding")), "site"
+    )
+    granted = "least(abs(pieces), abs(discrepancy) - (claimed - abs(pieces)))"
+    return (
+        reduce(DataFrame.unionByName, [*claims, *rests])
+        .where("pieces != 0")
+        .join(units.select(*_UNIT, "discrepancy"), _UNIT)
+        .where("sign(pieces) = sign(discrepancy)")
+        .repartition(*_UNIT)
+        .withColumn("goes_first", is_exact & ~F.col("finding").startswith("unexplained"))
+        .withColumn("claimed", F.sum(F.abs("pieces")).over(in_turn))
+        .where(f"{granted} > 0")
+        .selectExpr(*_UNIT, "site", "finding", f"if(pieces > 0, {granted}, -{granted}) AS qty")
+    )
+
+
+def _split_positions(cases: DataFrame, divided: DataFrame, units: DataFrame) -> DataFrame:
+    """Give each open position its findings, and put the rest down to the other sites."""
+    largest_first = Window.partitionBy(_UNIT).orderBy(F.desc("counted_qty"), "site")
+    found = divided.groupBy(_UNIT).agg(F.expr("collect_list(struct(site, finding, qty)) AS found"))
+    own = """concat(
+        transform(filter(coalesce(found, array()), f -> coalesce(f.site = site, place = 1)),
+            f -> struct(f.finding AS finding, f.qty AS qty)),
+        array(struct('books_moved' AS finding, book_qty - depot_book_qty AS qty)))"""
+    elsewhere = "aggregate(own.qty, discrepancy, (rest, qty) -> rest - qty)"
+    parts = f"concat(own, array(struct('counted_at_other_site' AS finding, {elsewhere} AS qty)))"
+    cause = F.map_from_arrays(F.lit(list(CAUSES)), F.lit(list(CAUSES.values())))[F.col("finding")]
+    share = F.abs("qty") / F.sum(F.abs("qty").cast("double")).over(Window.partitionBy(_POSITION))
+    return (
+        cases.join(units.selectExpr(*_UNIT, "book_qty AS depot_book_qty"), _UNIT)
+        .join(found, _UNIT, "left")
+        .repartition("sku")
+        .withColumn("place", F.row_number().over(largest_first))
+        .withColumn("own", F.expr(own))
+        .selectExpr(*_POSITION, "discrepancy", f"inline({parts})")
+        .groupBy(*_POSITION, "discrepancy", "finding")
+        .agg(F.sum("qty").alias("qty"))
+        .where("qty != 0")
+        .withColumns({"cause": cause, "share": share})
+        .select(*_POSITION, "discrepancy", "cause", "qty", "share", "finding")
+    )

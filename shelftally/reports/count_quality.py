@@ -13,14 +13,18 @@ from shelftally.operators.skew import HotKeys
 from shelftally.schemas import COUNT_KEY
 
 
+def latest_count() -> Column:
+    """An aggregate: the ``operator`` and ``qty`` of the latest count; of tied ones, the first name."""
+    return F.expr("min(struct(TIMESTAMP_NTZ '1970-01-01 00:00:00' - counted_at, operator, qty))")
+
+
 def double_counted_places(counts: DataFrame) -> DataFrame:
     """Shelves on which several operators counted one sku, and the ``excess_qty`` that adds."""
-    age = "TIMESTAMP_NTZ '1970-01-01 00:00:00' - counted_at"
     place = ["sku", "site", "location", "section"]
     shelves = counts.groupBy(*place).agg(
         F.count("*").alias("operators"),
         F.sum("qty").alias("total_qty"),
-        F.expr(f"min(struct({age}, operator, qty)) AS latest"),
+        latest_count().alias("latest"),
         F.expr("min(qty) = max(qty) AS agree"),
     )
     return shelves.where("operators > 1").selectExpr(

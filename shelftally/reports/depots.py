@@ -14,6 +14,10 @@ from shelftally.functions.stock import (
 )
 from shelftally.functions.times import calendar_day
 from shelftally.plans.reconcile import match_snapshot
+from shelftally.reports.count_quality import count_outliers, double_counted_places
+
+# No true posting is this many times the stock on the books, taken as at least a few pieces.
+_IMPLAUSIBLE = "abs(discrepancy) > 100.0 * greatest(abs(book_qty), 10)"
 
 
 def depot_totals(counts: DataFrame, depots: Depots = DEPOTS) -> DataFrame:
@@ -55,17 +59,35 @@ def offsetting_depots(compared: DataFrame) -> DataFrame:
     )
 
 
-def book_adjustments(compared: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The postings that close the stocktake, for the ``compared_depots`` that are off.
+def book_adjustments(counts: DataFrame, snapshots: DataFrame, depots: Depots = DEPOTS) -> DataFrame:
+    """The postings that close the stocktake, one for each sku and depot that is off.
 
     Stock has moved since it was counted, so the counted quantity cannot simply replace the books.
     The difference found on the count day is applied to the latest book quantity instead.
+
+    A posting that needs a recount first has a ``hold_reason``, the first that applies: 'outlier'
+    (a count far from its sku's usual ones, or a difference out of all proportion to the books),
+    'double_count' (several operators on one shelf) or 'negative_stock' (it would leave some).
     """
-    found = compared.where("discrepancy != 0").selectExpr(
-        "sku", "depot", "count_date", "-discrepancy AS adjustment"
+    unit = ["sku", "depot"]
+    off = compared_depots(counts, snapshots, depots).where("discrepancy != 0")
+    found = off.selectExpr(*unit, "count_date", "-discrepancy AS adjustment", f"{_IMPLAUSIBLE} huge")
+    doubts = (
+        count_outliers(counts)
+        .selectExpr("sku", "site", "true AS outlying")
+        .unionByName(double_counted_places(counts).selectExpr("sku", "site", "false AS outlying"))
+        .groupBy("sku", site_to_depot(depots).alias("depot"))
+        .agg(F.bool_or("outlying").alias("outlying"))
     )
-    return found.join(_latest_books(snapshots), ["sku", "depot"]).withColumn(
-        "adjusted_qty", F.expr("book_qty + adjustment")
+    hold_reason = """CASE WHEN huge OR outlying THEN 'outlier'
+                          WHEN NOT outlying THEN 'double_count'
+                          WHEN adjusted_qty < 0 THEN 'negative_stock' END"""
+    return (
+        found.join(_latest_books(snapshots), unit)
+        .withColumn("adjusted_qty", F.expr("book_qty + adjustment"))
+        .join(doubts, unit, "left")
+        .withColumn("hold_reason", F.expr(hold_reason))
+        .drop("huge", "outlying")
     )
 
 

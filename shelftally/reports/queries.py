@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftally.plans.extract import enrich_counts, valid_counts
+from shelftally.plans.extract import enrich_counts, valid_submitted
 from shelftally.plans.queries import RUN_TIME
 from shelftally.plans.reconcile import assess_counts
 from shelftally.reports import (
@@ -142,7 +142,7 @@ def reconcile_by_depot(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discrepancies that remain if only the latest count of each shelf stands."""
     tables = read_tables(spark, data_dir, PRODUCTS, SNAPSHOTS)
-    return positions.reconcile_latest_counts(valid_counts(_enriched(spark, data_dir)), *tables)
+    return positions.reconcile_latest_counts(_valid(spark, data_dir), *tables)
 
 
 def offsetting_depots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +151,8 @@ def offsetting_depots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings that bring the latest books in line with the counts."""
-    (snapshots,) = read_tables(spark, data_dir, SNAPSHOTS)
-    return depots.book_adjustments(_depots(spark, data_dir), snapshots)
+    """The postings that bring the latest books in line with the counts, and which to hold."""
+    return depots.book_adjustments(*read_tables(spark, data_dir, COUNTS, SNAPSHOTS))
 
 
 def uncounted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +237,7 @@ def double_counted_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recount_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recounts in the source, which the load ignores."""
-    return count_quality.recount_history(valid_counts(_enriched(spark, data_dir)))
+    return count_quality.recount_history(_valid(spark, data_dir))
 
 
 def count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,3 +308,7 @@ def _depots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_counts(RemoteTables.from_folder(spark, data_dir))
+
+
+def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid_submitted(RemoteTables.from_folder(spark, data_dir))

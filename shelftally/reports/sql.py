@@ -212,14 +212,6 @@ FROM compared a JOIN compared b USING (sku)
 WHERE a.discrepancy > 0 AND b.discrepancy < 0
 """
 
-BOOK_ADJUSTMENTS = f"""
-SELECT sku, depot, count_date, counted_qty - c.book_qty AS adjustment, snapshot_date,
-       qty AS book_qty, counted_qty + (qty - c.book_qty) AS adjusted_qty
-FROM ({COMPARED_DEPOTS}) c JOIN stored_snapshots USING (sku, depot)
-WHERE discrepancy != 0
-QUALIFY row_number() OVER (PARTITION BY sku, depot ORDER BY snapshot_date DESC) = 1
-"""
-
 UNCOUNTED_STOCK = f"""
 WITH latest AS (
     SELECT * FROM stored_snapshots
@@ -385,6 +377,24 @@ FROM stored_counts JOIN norms USING (sku)
 WHERE abs(score) > 10
 """
 
+BOOK_ADJUSTMENTS = f"""
+WITH outlying AS (
+    SELECT DISTINCT sku, {DEPOT_OF_SITE} AS depot, true AS has_outlier FROM ({COUNT_OUTLIERS})
+),
+doubled AS (
+    SELECT DISTINCT sku, {DEPOT_OF_SITE} AS depot, true AS has_double FROM ({DOUBLE_COUNTED_PLACES})
+)
+SELECT sku, depot, count_date, counted_qty - c.book_qty AS adjustment, snapshot_date,
+       qty AS book_qty, counted_qty + (qty - c.book_qty) AS adjusted_qty,
+       CASE WHEN has_outlier OR abs(adjustment) > 100 * greatest(abs(c.book_qty), 10) THEN 'outlier'
+            WHEN has_double THEN 'double_count'
+            WHEN adjusted_qty < 0 THEN 'negative_stock' END AS hold_reason
+FROM ({COMPARED_DEPOTS}) c JOIN stored_snapshots USING (sku, depot)
+LEFT JOIN outlying USING (sku, depot) LEFT JOIN doubled USING (sku, depot)
+WHERE discrepancy != 0
+QUALIFY row_number() OVER (PARTITION BY sku, depot ORDER BY snapshot_date DESC) = 1
+"""
+
 COUNTING_SESSIONS = """
 WITH counted AS (
     SELECT DISTINCT * FROM src_counts WHERE user_id IS NOT NULL AND counted_at IS NOT NULL

@@ -1,4 +1,4 @@
-"""Discrepancies with a planted cause must be given that cause."""
+"""Planted faults must be named as the cause of their discrepancy, and hold its posting back."""
 
 from collections import Counter
 from datetime import date, datetime
@@ -7,8 +7,11 @@ import pytest
 
 from shelftally import schemas
 from shelftally.reports import sql
+from shelftally.reports.causes import opposites_on_shelves
+from shelftally.reports.depots import book_adjustments
 from shelftally.reports.queries import explain_discrepancies
-from tests.support.tables import assert_rows, rows_of, run_sql, write_tables
+from tests.support.plans import most_rows_in_a_step
+from tests.support.tables import assert_rows, frame, rows_of, run_sql, write_tables
 
 
 def count(sku, qty, *, shelf=None, section=0, site="Rende", day=2, operator="ada") -> tuple:
@@ -59,11 +62,37 @@ PLANTED = [
         [count("shared", 6, site="Nord"), count("shared", 3, site="Sud")],
         [book("shared", 10, depot="FE")],
         [
-            ("shared", "Nord", "shared_depot", 3),
+            ("shared", "Nord", "unbooked_transfer", 3),
             ("shared", "Nord", "real_loss", 1),
-            ("shared", "Sud", "shared_depot", 7),
+            ("shared", "Sud", "unbooked_transfer", 7),
         ],
     ),
+    # The depot balances on its last count day, so nothing is lost.
+    (
+        [count("early", 6, site="Nord", day=1), count("early", 4, site="Sud")],
+        [book("early", 12, depot="FE", day=1), book("early", 10, depot="FE")],
+        [
+            ("early", "Nord", "timing", 2),
+            ("early", "Nord", "unbooked_transfer", 4),
+            ("early", "Sud", "unbooked_transfer", 6),
+        ],
+    ),
+    # The fault is the smaller site's.
+    (
+        [count("far", 20, site="Nord"), *(count("far", 3, site="Sud", operator=o) for o in "ab")],
+        [book("far", 23, depot="FE")],
+        [
+            ("far", "Nord", "unbooked_transfer", 3),
+            ("far", "Sud", "double_count", -3),
+            ("far", "Sud", "unbooked_transfer", 20),
+        ],
+    ),
+    # The later site has no book figure, so the earlier one's stands for the depot.
+    (
+        [count("gap", 6, site="Nord", day=1), count("gap", 4, site="Sud")],
+        [book("gap", 10, depot="FE", day=1)],
+        [("gap", "Nord", "unbooked_transfer", 4)],
+    ),
 ]
 
 
@@ -86,9 +115,37 @@ def test_planted_causes_are_found(spark, tmp_path):
 
 def test_every_open_discrepancy_is_split_completely(spark, awkward_data):
     pieces, shares = Counter(), Counter()
-    for *position, _, qty, share in rows_of(explain_discrepancies(spark, awkward_data)):
+    for *position, _, qty, share, _ in rows_of(explain_discrepancies(spark, awkward_data)):
         pieces[tuple(position)] += qty
         shares[tuple(position)] += share
     positions = f"SELECT sku, site, discrepancy FROM ({sql.OPEN_POSITIONS})"
     assert dict(pieces) == {row: row[2] for row in run_sql(awkward_data, positions).fetchall()}
     assert list(shares.values()) == pytest.approx([1] * len(shares))
+
+
+def test_a_shelf_with_many_opposite_skus_forms_no_pairs(spark, tmp_path):
+    skus = spark.range(4000).selectExpr("string(id) sku", "'00' depot", "id % 2 * 2 - 1 discrepancy")
+    shelves = skus.selectExpr("sku", "depot", "'Rende' site", "'L' location", "1 section")
+    found = opposites_on_shelves(shelves, skus, str(tmp_path))
+    assert len(found.collect()) == most_rows_in_a_step(found) == 4000
+
+
+def test_unsafe_postings_are_held_and_none_is_dropped(spark):
+    counts = [
+        count("plain", 5),
+        count("bar code", 8_971_567_289),
+        *(count("typo", qty, section=n) for n, qty in enumerate([4, 4, 4, 4, 44])),
+        *(count("twice", 6, operator=name) for name in ("ada", "bo")),
+        count("sold since", 1),
+    ]
+    snapshots = [*{book(row[0], 9) for row in counts}, book("sold since", 2, day=3)]
+    postings = book_adjustments(
+        frame(spark, schemas.COUNTS.schema, counts), frame(spark, schemas.SNAPSHOTS.schema, snapshots)
+    )
+    assert dict(rows_of(postings.select("sku", "hold_reason"))) == {
+        "plain": None,
+        "bar code": "outlier",
+        "typo": "outlier",
+        "twice": "double_count",
+        "sold since": "negative_stock",
+    }
