@@ -15,9 +15,10 @@ from shelftally.functions.numbers import whole_number
 from shelftally.schemas import CATALOGUE, SITES, SOURCE_COUNTS, USERS, Table
 from shelftally.session import run_together
 from shelftally.sources.tables import read_tables
-from shelftally.storage.scratch import write_table
+from shelftally.storage.scratch import materialize, write_table
 
 _TABLES = (SOURCE_COUNTS, CATALOGUE, SITES, USERS)
+_MARIADB = "jdbc:mariadb:"
 
 # What the counting application calls its tables, and those columns that it names differently.
 TABLE_NAMES = {
@@ -84,15 +85,30 @@ class Database:
         """The name of a column in the database."""
         return self.column_names.get(name, name)
 
+    def connection(self) -> tuple[str, dict[str, str]]:
+        """The URL and options as Spark should get them.
+
+        Spark has no dialect for ``jdbc:mariadb:`` and would put names in double quotes, which
+        MariaDB reads as text. So such a URL takes the MySQL scheme, with MariaDB's own connector.
+        """
+        url, defaults = self.url, {"fetchsize": "10000"}
+        if url.startswith(_MARIADB):
+            joint = "&" if "?" in url else "?"
+            url = f"jdbc:mysql:{url.removeprefix(_MARIADB)}{joint}permitMysqlScheme"
+            defaults["driver"] = "org.mariadb.jdbc.Driver"
+        return url, {**defaults, **self.options}
+
 
 def open_remote(spark: SparkSession, source: RemoteTables | Database, folder: str) -> RemoteTables:
     """The tables of ``source``. A live database is first mirrored into the new ``folder``."""
     return mirror_database(spark, source, folder) if isinstance(source, Database) else source
 
 
-def open_catalogue(spark: SparkSession, source: RemoteTables | Database) -> DataFrame:
-    """Only the catalogue of ``source``."""
-    return scan_jdbc(spark, source, CATALOGUE) if isinstance(source, Database) else source.catalogue
+def open_catalogue(spark: SparkSession, source: RemoteTables | Database, folder: str) -> DataFrame:
+    """Only the catalogue of ``source``. That of a live database is first copied into ``folder``."""
+    if isinstance(source, Database):
+        return materialize(scan_jdbc(spark, source, CATALOGUE), folder)
+    return source.catalogue
 
 
 def mirror_database(spark: SparkSession, database: Database, folder: str) -> RemoteTables:
@@ -189,5 +205,5 @@ def _id_cuts(spark: SparkSession, database: Database, table: Table) -> list[str]
 def _read(
     spark: SparkSession, database: Database, query: str, slices: list[str] | None = None
 ) -> DataFrame:
-    options = {"fetchsize": "10000", **database.options}
-    return spark.read.jdbc(database.url, f"({query}) q", predicates=slices, properties=options)
+    url, options = database.connection()
+    return spark.read.jdbc(url, f"({query}) q", predicates=slices, properties=options)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from shelftally.plans import queries, sql
 from shelftally.plans.nightly import Sources, run_nightly
-from shelftally.schemas import COUNTS, PRODUCTS, SOURCE_COUNTS
+from shelftally.schemas import COUNTS, PRODUCTS, SOURCE_COUNTS, STORE_TABLES
 from shelftally.sources import remote
 from shelftally.sources.remote import Database, IncompleteExtract, even_time_cuts, scan_jdbc
 from shelftally.storage.store import Store
 from tests.support.brute_force import REMOTE_TABLES, RUN_TIME, nightly
 from tests.support.tables import assert_matches_sql, assert_rows, read_rows, rows_of
 
+UNREACHABLE = Database("jdbc:derby:memory:absent")
+
 
 @pytest.fixture(scope="module")
 def database(spark, awkward_data) -> Database:
@@ -64,6 +66,25 @@ def test_the_nightly_job_loads_from_the_database(spark, awkward_data, database,
         assert_rows(store.read(table), read_rows(expected, table))
 
 
+@pytest.mark.parametrize("settings", ["", "?sslMode=trust"])
+def test_mariadb_gets_names_in_backticks(spark, settings):
+    url, options = Database(f"jdbc:mariadb://db.invalid/shop{settings}").connection()
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    assert dialect.quoteIdentifier("C0") == "`C0`"
+    assert url.startswith(f"jdbc:mysql://db.invalid/shop{settings}")
+    assert "permitMysqlScheme" in url.split("?")[1].split("&")
+    assert options["driver"] == "org.mariadb.jdbc.Driver"
+
+
+@pytest.mark.parametrize("skipped", [[], ["counts"]])
+def test_an_unreachable_database_leaves_the_store_as_it_was(spark, awkward_data, skipped):
+    store, sources = Store.starting_from(spark, awkward_data), Sources(remote=UNREACHABLE)
+    with pytest.raises(Exception, match="FAILED_JDBC|not found"):
+        run_nightly(store, sources, RUN_TIME, reset=True, skip=["snapshots", "corrections", *skipped])
+    for table in STORE_TABLES:
+        assert_rows(store.read(table), read_rows(awkward_data, table))
+
+
 def test_credentials_stay_out_of_messages():
     # The password is made up for the test.
     assert "letmein" not in repr(Database("jdbc:x://h?password=letmein", {"password": "letmein"}))
