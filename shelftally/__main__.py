@@ -34,6 +34,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     stages = [stage.value for stage in Stage]
     add("--skip", nargs="+", action="extend", default=[], choices=stages, help="loads to leave out")
     add("--reset", action="store_true", help="empty the store and load everything anew")
+    add("--decimals", action="store_true", help="accept quantities with up to six decimal places")
     add("--export", metavar="FOLDER", help="write the report there as review workbooks")
     add("--rows-per-file", type=int, default=ROWS_PER_FILE, help="size of exported workbooks")
     add("--show", type=int, default=0, metavar="ROWS", help="print that many report rows")
@@ -54,7 +55,7 @@ def open_sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
         if options.database:
             remote = Database(**json.loads(options.database.read_text()))
         elif options.mirror:
-            remote = RemoteTables.from_folder(spark, options.mirror)
+            remote = RemoteTables.from_folder(spark, options.mirror, options.decimals)
     return Sources(stock_files, review_files, remote)
 
 
@@ -69,6 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         open_sources(spark, options),
         options.run_time or datetime.now(),
         reset=options.reset,
+        fractions=options.decimals,
         skip=options.skip,
         export_folder=options.export,
         rows_per_file=options.rows_per_file,

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# Any value within the range of a bigint, to a millionth.
+FRACTIONAL = DecimalType(38, 6)
 
 _PLAIN_INTEGER = r"\A-?[0-9]{1,18}\z"
 # Groups: sign, digits before the point, digits after it, exponent.
 _DECIMAL = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
 _FINAL_ZEROS = r"(?<!0)0++\z"
 _BIGINT_DIGITS = 19
+_BIGINT_RANGE = (-(2**63), 2**63 - 1)
 
 
 def whole_number(column: str) -> Column:
@@ -18,6 +23,23 @@ def whole_number(column: str) -> Column:
     ``5.0``, `` -2 `` and ``1.2E1`` are whole; ``2.5``, ``1,5`` and ``NaN`` are not. The point is
     moved within the text, because a cast to double or decimal would hide a small fraction.
     """
+    return _integer_text(column, places=0).try_cast("bigint")
+
+
+def fractional_number(column: str) -> Column:
+    """Like ``whole_number``, but up to six decimal places are kept. Nothing is rounded."""
+    exponent = F.lit(f"E-{FRACTIONAL.scale}")
+    value = F.concat(_integer_text(column, FRACTIONAL.scale), exponent).try_cast(FRACTIONAL)
+    return F.get(F.filter(F.array(value), lambda parsed: parsed.between(*_BIGINT_RANGE)), 0)
+
+
+def quantity(column: str, fractions: bool) -> Column:
+    """A ``fractional_number`` where ``fractions`` are allowed, else a ``whole_number``."""
+    return fractional_number(column) if fractions else whole_number(column)
+
+
+def _integer_text(column: str, places: int) -> Column:
+    """The digits of the value times ten to the ``places``, if that is an integer and not huge."""
     text = F.col(column).cast("string")
     sign, integral, fraction, exponent = (
         F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4)
@@ -25,12 +47,11 @@ def whole_number(column: str) -> Column:
     zero = F.lit("0")
     digits = F.regexp_replace(F.concat(integral, fraction), _FINAL_ZEROS, "")
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    trailing_zeros = F.length(integral) + shift - F.length(digits)
+    trailing_zeros = F.length(integral) + shift + places - F.length(digits)
     spelled_out = F.concat(sign, digits, F.repeat(zero, trailing_zeros.try_cast("int")))
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), text)
+        F.when(text.rlike(_PLAIN_INTEGER), F.concat(text, F.lit("0" * places)))
         .when(~text.rlike(_DECIMAL), None)
         .when(digits == "", zero)
-        .when(trailing_zeros.between(0, _BIGINT_DIGITS), spelled_out)
-        .try_cast("bigint")
+        .when(trailing_zeros.between(0, _BIGINT_DIGITS + places), spelled_out)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.file_names import date_from_file_name, is_workbook_name, mentions_date
-from shelftally.functions.numbers import whole_number
+from shelftally.functions.numbers import quantity, whole_number
 from shelftally.functions.text import names_of_nulls
 from shelftally.operators.joins import join_summary
 from shelftally.operators.sizing import is_small
@@ -99,8 +99,11 @@ class Sheets:
     records: DataFrame
 
     @classmethod
-    def read(cls, files: DataFrame, feed: Feed) -> Sheets:
-        """The workbooks among ``files``. Each view decodes them anew unless they are ``saved``."""
+    def read(cls, files: DataFrame, feed: Feed, fractions: bool = False) -> Sheets:
+        """The workbooks among ``files``. Each view decodes them anew unless they are ``saved``.
+
+        With ``fractions``, the feed's number need not be whole.
+        """
         day = date_from_file_name("file_name") if feed.dated else F.lit(None).cast("date")
         workbooks = files.where(is_workbook_name("file_name")).withColumn("snapshot_date", day)
         flag_column = {feed.flag_header: "flag"} if feed.flag_header else {}
@@ -109,7 +112,7 @@ class Sheets:
             records = records.where(_is_file() | F.isnotnull("snapshot_date"))
         if feed.flag_header:
             records = records.where(_is_file() | (whole_number("flag") == 1)).drop("flag")
-        parsed = {"number_text": F.col(feed.number), feed.number: whole_number(feed.number)}
+        parsed = {"number_text": F.col(feed.number), feed.number: quantity(feed.number, fractions)}
         return cls(feed, records.withColumns({"feed": F.lit(feed.name), **parsed}))
 
     def saved(self, folder: str | None = None) -> Sheets:

@@ -34,14 +34,16 @@ from shelftally.storage.store import Store
 SHEET_ORDER = ("file_name", "row_no")
 
 
-def load_snapshots(store: Store, files: DataFrame, run_time: datetime) -> None:
-    """Add the book quantities of new stock workbooks."""
+def load_snapshots(
+    store: Store, files: DataFrame, run_time: datetime, fractions: bool = False
+) -> None:
+    """Add the book quantities of new stock workbooks; whole ones only, unless with ``fractions``."""
 
     def store_rows(rows: DataFrame) -> None:
         stored = on_days_of(store.read(SNAPSHOTS), rows)
         store.append(SNAPSHOTS, absent_rows(rows, stored, SNAPSHOTS.key, SHEET_ORDER))
 
-    load_workbooks(store, files, STOCK_FEED, run_time, store_rows)
+    load_workbooks(store, files, STOCK_FEED, run_time, store_rows, fractions)
 
 
 def load_counts(store: Store, remote: RemoteTables) -> None:
@@ -49,7 +51,7 @@ def load_counts(store: Store, remote: RemoteTables) -> None:
 
     The whole source is read each time, so its rejected rows replace those of the last run.
     """
-    with enriched_once(remote) as enriched:
+    with enriched_once(admit(store, remote)) as enriched:
         run_together(
             store.spark,
             lambda: append_if_absent(store, COUNTS, valid_counts(enriched), COUNT_ORDER),
@@ -57,6 +59,13 @@ def load_counts(store: Store, remote: RemoteTables) -> None:
         )
 
 
+def admit(store: Store, remote: RemoteTables) -> RemoteTables:
+    """The counts of ``remote`` that belong in the store, which is made ready for their fractions."""
+    if remote.has_fractions:
+        store.allow_fractions()
+    return remote
+
+
 def sync_products(store: Store, catalogue: DataFrame, run_time: datetime) -> None:
     """Add catalogue details for the counted skus that have no product row.
 
@@ -86,14 +95,18 @@ def load_workbooks(
     feed: Feed,
     run_time: datetime,
     store_rows: Callable[[DataFrame], None],
+    fractions: bool = False,
 ) -> None:
     """Decode a feed's new files once, pass the valid rows to ``store_rows`` and record the files.
 
     The ledger is written last. After a stop the files are still new, and their rows already
     stored. Rejected files stay out of the ledger, so they load once somebody repairs them.
     """
+    if fractions:
+        store.allow_fractions()
     with temporary_folder(store.spark) as work:
-        sheets = Sheets.read(new_files(files, store.read(LEDGER), feed), feed).saved(work)
+        pending = new_files(files, store.read(LEDGER), feed)
+        sheets = Sheets.read(pending, feed, fractions).saved(work)
         run_together(
             store.spark,
             lambda: store_rows(sheets.valid_rows()),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.stock import resolve_sku
 from shelftally.functions.times import stamp_load_time
 from shelftally.plans.extract import valid_submitted
+from shelftally.plans.loads import admit
 from shelftally.schemas import COUNT_KEY, COUNTS, PRODUCTS
 from shelftally.sources.remote import RemoteTables
 from shelftally.storage.store import Store
@@ -17,7 +18,8 @@ from shelftally.storage.store import Store
 
 def upsert_counts(store: Store, remote: RemoteTables) -> DataFrame:
     """Store the merged counts in one step, and return them with each row's ``outcome``."""
-    merged = merge_counts(store.read(COUNTS), valid_submitted(remote))
+    submitted = valid_submitted(admit(store, remote))
+    merged = merge_counts(store.read(COUNTS), submitted)
     return store.replace(COUNTS, merged)
 
 

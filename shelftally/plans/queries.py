@@ -97,6 +97,14 @@ def incremental_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     return run_nightly(Store.starting_from(spark, data_dir), _sources(spark, data_dir), run_time)
 
 
+def run_with_decimals(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The report after a nightly job that accepts fractional quantities."""
+    store, sources = Store.starting_from(spark, data_dir), _sources(spark, data_dir, fractions=True)
+    return run_nightly(store, sources, run_time, fractions=True)
+
+
 def run_without_remote(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -157,6 +165,6 @@ def upsert_products(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     return merges.upsert_products(store, *read_tables(spark, data_dir, CATALOGUE), run_time)
 
 
-def _sources(spark: SparkSession, data_dir: str) -> Sources:
+def _sources(spark: SparkSession, data_dir: str, fractions: bool = False) -> Sources:
     workbooks = read_tables(spark, data_dir, STOCK_FILES, REVIEW_FILES)
-    return Sources(*workbooks, RemoteTables.from_folder(spark, data_dir))
+    return Sources(*workbooks, RemoteTables.from_folder(spark, data_dir, fractions))

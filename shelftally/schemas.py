@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
+from shelftally.functions.numbers import FRACTIONAL
+
 _TEXT = T.StringType()
 _INT = T.IntegerType()
 _LONG = T.LongType()
 _DATE = T.DateType()
 _TIME = T.TimestampNTZType()
+_QUANTITIES = ("qty", "counted_qty", "total_counted_qty", "book_qty", "discrepancy")
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,12 @@ class Table:
     def required(self) -> list[str]:
         return [name for name in self.columns if name not in self.optional]
 
+    def with_fractions(self, allowed: bool = True) -> Table:
+        """This table with decimal quantities if they are ``allowed``, else as it is."""
+        widened = dict.fromkeys(_QUANTITIES if allowed else (), FRACTIONAL)
+        types = {column.name: widened.get(column.name, column.dataType) for column in self.schema}
+        return replace(self, schema=_columns(**types))
+
 
 def _columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelftally.functions.numbers import whole_number
+from shelftally.functions.numbers import FRACTIONAL, quantity
 from shelftally.schemas import CATALOGUE, SITES, SOURCE_COUNTS, USERS, Table
 from shelftally.session import run_together
 from shelftally.sources.tables import read_tables
@@ -58,9 +58,21 @@ class RemoteTables:
     users: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> RemoteTables:
-        """The tables of a Parquet mirror."""
-        return cls(*read_tables(spark, folder, *_TABLES))
+    def from_folder(cls, spark: SparkSession, folder: str, fractions: bool = False) -> RemoteTables:
+        """The tables of a Parquet mirror. With ``fractions``, its quantities may be decimals."""
+        return cls(*read_tables(spark, folder, *(t.with_fractions(fractions) for t in _TABLES)))
+
+    @property
+    def has_fractions(self) -> bool:
+        return self.counts.schema["qty"].dataType == FRACTIONAL
+
+    def with_fractions(self, allowed: bool) -> RemoteTables:
+        """Quantities as decimals if those are ``allowed``, else whole. Any that do not fit are null."""
+        if self.counts.schema["qty"].dataType == (FRACTIONAL if allowed else T.LongType()):
+            return self
+        is_whole = isinstance(self.counts.schema["qty"].dataType, T.IntegralType)
+        qty = F.col("qty").cast(FRACTIONAL) if allowed and is_whole else quantity("qty", allowed)
+        return replace(self, counts=self.counts.withColumn("qty", qty))
 
 
 @dataclass(frozen=True)
@@ -99,9 +111,13 @@ class Database:
         return url, {**defaults, **self.options}
 
 
-def open_remote(spark: SparkSession, source: RemoteTables | Database, folder: str) -> RemoteTables:
+def open_remote(
+    spark: SparkSession, source: RemoteTables | Database, folder: str, fractions: bool = False
+) -> RemoteTables:
     """The tables of ``source``. A live database is first mirrored into the new ``folder``."""
-    return mirror_database(spark, source, folder) if isinstance(source, Database) else source
+    if isinstance(source, Database):
+        return mirror_database(spark, source, folder, fractions)
+    return source.with_fractions(fractions)
 
 
 def open_catalogue(spark: SparkSession, source: RemoteTables | Database, folder: str) -> DataFrame:
@@ -111,7 +127,9 @@ def open_catalogue(spark: SparkSession, source: RemoteTables | Database, folder:
     return source.catalogue
 
 
-def mirror_database(spark: SparkSession, database: Database, folder: str) -> RemoteTables:
+def mirror_database(
+    spark: SparkSession, database: Database, folder: str, fractions: bool = False
+) -> RemoteTables:
     """Copy the four tables into a new folder, so that later steps all see the same rows.
 
     Counting may go on meanwhile, so each copy's size must lie between the row counts that the
@@ -127,9 +145,9 @@ def mirror_database(spark: SparkSession, database: Database, folder: str) -> Rem
             raise IncompleteExtract(f"{table.name}: copied {copied} rows of {after}")
 
     # Counts come first, so that every id they use is in the copies of the other tables.
-    copy(SOURCE_COUNTS)
+    copy(SOURCE_COUNTS.with_fractions(fractions))
     run_together(spark, *(partial(copy, table) for table in (CATALOGUE, SITES, USERS)))
-    return RemoteTables.from_folder(spark, folder)
+    return RemoteTables.from_folder(spark, folder, fractions)
 
 
 def count_source_rows(spark: SparkSession, database: Database, table: Table) -> int:
@@ -142,10 +160,10 @@ def scan_jdbc(spark: SparkSession, database: Database, table: Table) -> DataFram
     """A table under its declared schema, read in slices that cover every row exactly once.
 
     Counts are sliced by their time, which should be indexed, since one product, site or operator
-    may own much of the table. The other tables are sliced by their primary key. A fractional
-    number becomes null; it is never cut.
+    may own much of the table. The other tables are sliced by their primary key. A number
+    that its declared type cannot hold becomes null; it is never cut.
     """
-    if table is SOURCE_COUNTS:
+    if table.name == SOURCE_COUNTS.name:
         sliced_by, cuts = database.column("counted_at"), _time_cuts(spark, database)
     else:
         sliced_by, cuts = database.column("id"), _id_cuts(spark, database, table)
@@ -160,8 +178,8 @@ def scan_jdbc(spark: SparkSession, database: Database, table: Table) -> DataFram
             value = F.overlay(f"C{n}", hour, len("YYYY-MM-DD ") + 1)
         else:
             fetched.append(f"{source} AS C{n}")
-            is_number = isinstance(column.dataType, T.LongType)
-            value = whole_number(f"C{n}") if is_number else F.col(f"C{n}")
+            is_text = isinstance(column.dataType, T.StringType)
+            value = F.col(f"C{n}") if is_text else quantity(f"C{n}", column.dataType == FRACTIONAL)
         typed.append(value.try_cast(column.dataType).alias(column.name))
     query = f"SELECT {', '.join(fetched)} FROM {database.table(table)}"
     return _read(spark, database, query, slice_predicates("slice_key", cuts)).select(typed)

@@ -33,6 +33,7 @@ _log = logging.getLogger(__name__)
 
 _MARKER = "_COMMITTED"
 _ORIGIN = "_ORIGIN"
+_FRACTIONS = "_FRACTIONS"
 _WRITE_NAME = re.compile(r"(\d+)-([a-z]+)-[0-9a-f]+-?(.*)")
 
 _APPEND = "append"  # Adds settled rows.
@@ -98,6 +99,16 @@ class Store:
     def root(self) -> str:
         return self._root.uri
 
+    @property
+    def has_fractions(self) -> bool:
+        """Whether quantities are read as decimals."""
+        return self._root.has(_FRACTIONS) or bool(self._origin and self._origin.has_fractions)
+
+    def allow_fractions(self) -> None:
+        """Make quantities decimals for good. Stored whole numbers are widened as they are read."""
+        if not self.has_fractions:
+            self._root.create_text(_FRACTIONS)
+
     def has(self, table: Table) -> bool:
         """Whether the table exists, even without rows."""
         return any(write.is_committed() for write in self._history(table))
@@ -109,7 +120,7 @@ class Store:
         match none may then be left out during the scan, before revisions are resolved.
         """
         settled, revisions = _in_force(self._history(table))
-        rows = self._scan(settled, table.schema, keys)
+        rows = self._scan(settled, self._schema(table), keys)
         if not revisions:
             return rows
         return rows.unionByName(self._provisional(table, revisions, keys).select(table.columns))
@@ -117,7 +128,7 @@ class Store:
     def read_settled(self, table: Table) -> DataFrame:
         """The rows that no stream may change."""
         settled, _ = _in_force(self._history(table))
-        return self._scan(settled, table.schema)
+        return self._scan(settled, self._schema(table))
 
     def read_provisional(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The rows that a stream may still revise, with provenance; ``keys`` as in ``read``."""
@@ -157,7 +168,7 @@ class Store:
         number = _next_number(history)
         if "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(False))
-        rows = rows.withColumn("revision", F.lit(number)).select(_revision_schema(table).names)
+        rows = rows.withColumn("revision", F.lit(number)).select(self._revision_schema(table).names)
         _, revisions = _in_force(history)
         kind = _REVISE if revisions else _RESTATE
         if len(revisions) >= self._max_revisions:
@@ -174,13 +185,21 @@ class Store:
 
     def _folded(self, table: Table, rows: DataFrame, earlier: list[_Write]) -> tuple[DataFrame, str]:
         """``rows`` merged with the recent revisions, or with all once those are no longer small."""
-        base, recent = (self._scan(w, _revision_schema(table)) for w in (earlier[:1], earlier[1:]))
+        schema = self._revision_schema(table)
+        base, recent = self._scan(earlier[:1], schema), self._scan(earlier[1:], schema)
         rows = rows.unionByName(recent)
         is_minor = input_bytes(recent) < _RESTATE_AT_SHARE * input_bytes(base)
         if is_minor and earlier[0].kind == _RESTATE:
             return _latest(rows, table), _FOLD
         return _latest(rows.unionByName(base), table).where("NOT withdrawn"), _RESTATE
 
+    def _schema(self, table: Table) -> T.StructType:
+        return table.with_fractions(self.has_fractions).schema
+
+    def _revision_schema(self, table: Table) -> T.StructType:
+        columns = T.StructType([*self._schema(table), *table.provenance])
+        return columns.add("revision", T.IntegerType()).add("withdrawn", T.BooleanType())
+
     def _history(self, table: Table) -> list[_Write]:
         """Every write that was begun, from one listing. Markers are looked for only as needed."""
         history = self._origin._history(table) if self._origin else []
@@ -214,7 +233,7 @@ class Store:
     def _provisional(
         self, table: Table, revisions: list[_Write], keys: DataFrame | None
     ) -> DataFrame:
-        schema = _revision_schema(table)
+        schema = self._revision_schema(table)
         rows = self._scan(revisions[:1], schema, keys)
         if len(revisions) > 1:
             # The first folder holds most rows, and needs no shuffle while the later ones are small.
@@ -247,10 +266,5 @@ def _has_label(history: list[_Write], label: str) -> bool:
     return bool(label) and any(write.label == label and write.is_committed() for write in history)
 
 
-def _revision_schema(table: Table) -> T.StructType:
-    columns = T.StructType([*table.schema, *table.provenance])
-    return columns.add("revision", T.IntegerType()).add("withdrawn", T.BooleanType())
-
-
 def _latest(revisions: DataFrame, table: Table) -> DataFrame:
     return dedup_last_wins(revisions, table.key, order_by=["revision"])

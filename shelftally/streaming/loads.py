@@ -26,7 +26,11 @@ from shelftally.streaming.batches import Schedule
 
 
 def stream_stock_files(
-    store: Store, files: DataFrame, schedule: Schedule, run_time: datetime | None = None
+    store: Store,
+    files: DataFrame,
+    schedule: Schedule,
+    run_time: datetime | None = None,
+    fractions: bool = False,
 ) -> StreamingQuery:
     """Load a stream of stock workbooks. Without a ``run_time``, each batch reads the clock."""
 
@@ -35,7 +39,8 @@ def stream_stock_files(
         store.revise(SNAPSHOTS, winning_rows(store, SNAPSHOTS, rows, settled, loads.SHEET_ORDER))
 
     def load(batch: DataFrame, label: str) -> None:
-        loads.load_workbooks(store, batch, STOCK_FEED, run_time or datetime.now(), store_rows)
+        now = run_time or datetime.now()
+        loads.load_workbooks(store, batch, STOCK_FEED, now, store_rows, fractions)
 
     return schedule.start(files, load)
 
@@ -55,7 +60,7 @@ def stream_counts(store: Store, remote: RemoteTables, schedule: Schedule) -> Str
     """Load counts as they are submitted; ``remote.counts`` is the stream."""
 
     def load(batch: DataFrame, label: str) -> None:
-        with enriched_once(replace(remote, counts=batch)) as enriched:
+        with enriched_once(loads.admit(store, replace(remote, counts=batch))) as enriched:
             run_together(
                 store.spark,
                 lambda: store.revise(COUNTS, winning_counts(store, enriched)),

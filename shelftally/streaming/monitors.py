@@ -12,6 +12,7 @@ from shelftally.functions.stock import DEPOTS, Depots, needs_review
 from shelftally.functions.times import calendar_day, seconds_between, to_whole_hours
 from shelftally.operators.joins import matching_rows
 from shelftally.plans.extract import enriched_once, rejected_counts, valid_counts
+from shelftally.plans.loads import admit
 from shelftally.plans.reconcile import compare_totals
 from shelftally.schemas import (
     COUNT_ACTIVITY,
@@ -56,7 +57,7 @@ def stream_discrepancies(
         return compare_totals(totals, *books, depots).withColumn("withdrawn", ~needs_review())
 
     def update(batch: DataFrame, label: str) -> None:
-        submitted = replace(remote, counts=batch)
+        submitted = admit(store, replace(remote, counts=batch))
         with enriched_once(submitted) as enriched, temporary_folder(store.spark) as work:
             winners = materialize(winning_counts(store, enriched), work)
             # The totals go first: once the counts are stored, a replay finds no winners.
