@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.stock import carried_codes, resolve_sku
@@ -22,6 +23,7 @@ from shelftally.schemas import (
     LEDGER,
     PRODUCTS,
     SNAPSHOTS,
+    STOCKTAKE,
     WORKBOOK_REJECTS,
     Table,
 )
@@ -60,10 +62,21 @@ def load_counts(store: Store, remote: RemoteTables) -> None:
 
 
 def admit(store: Store, remote: RemoteTables) -> RemoteTables:
-    """The counts of ``remote`` that belong in the store, which is made ready for their fractions."""
+    """``remote`` without the counts of closed stocktakes. Readies the store for any fractions."""
     if remote.has_fractions:
         store.allow_fractions()
-    return remote
+    start = stocktake_start(store)
+    return replace(remote, counts=remote.counts.where(~counted_before(start))) if start else remote
+
+
+def stocktake_start(store: Store) -> datetime | None:
+    """The cut-off at which the stocktake before the store's was closed, if there was one."""
+    return store.read(STOCKTAKE).first().opened_at if store.has(STOCKTAKE) else None
+
+
+def counted_before(cutoff: datetime) -> Column:
+    """Whether a count's time is known and lies before ``cutoff``."""
+    return F.coalesce(F.col("counted_at") < stamp_load_time(cutoff), F.lit(False))
 
 
 def sync_products(store: Store, catalogue: DataFrame, run_time: datetime) -> None:

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftally.plans import changes, export, extract, loads, merges
+from shelftally.plans import changes, closing, export, extract, landing, loads, merges
 from shelftally.plans import reconcile as report
 from shelftally.plans.feeds import Sheets, invalid_rows, new_files, of_both_feeds
 from shelftally.plans.nightly import Sources, Stage, current_report, run_nightly
@@ -31,8 +31,9 @@ from shelftally.sources.tables import read_tables
 from shelftally.storage.scratch import scratch_path
 from shelftally.storage.store import Store
 
-# A fixed default, the morning after the stocktake, keeps rehearsals repeatable.
+# Fixed defaults keep rehearsals repeatable: the morning after the counting, and a month's end.
 RUN_TIME = datetime(2024, 4, 14, 6)
+CLOSING_TIME = datetime(2024, 4, 1)
 
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +129,23 @@ def report_changes(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     return changes.report_changes(before, after, store.read(CORRECTIONS))
 
 
+def close_stocktake(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CLOSING_TIME
+) -> DataFrame:
+    """The reports of both stocktakes, after archiving what was counted before ``cutoff``."""
+    live, archive = Store.starting_from(spark, data_dir), Store(spark, scratch_path(spark, "archive"))
+    return closing.close_stocktake(live, archive, RemoteTables.from_folder(spark, data_dir), cutoff)
+
+
+def mirror_remote(
+    spark: SparkSession, data_dir: str, database: Database | None = None, folder: str | None = None
+) -> DataFrame:
+    """Copy the remote tables, from the folder or else from a ``database``, and audit the copy."""
+    store = Store(spark, folder or scratch_path(spark, "landing"))
+    source = database or RemoteTables.from_folder(spark, data_dir)
+    return landing.audit_columns(landing.mirror_remote(store, source))
+
+
 def extract_counts(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:

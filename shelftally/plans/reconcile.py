@@ -20,25 +20,9 @@ from shelftally.functions.text import shorten_description
 from shelftally.functions.times import calendar_day
 from shelftally.operators.joins import join_skewed
 from shelftally.operators.skew import HotKeys
-from shelftally.schemas import COUNT_KEY
-
-REPORT_COLUMNS = (
-    "sku",
-    "alt_code",
-    "description",
-    "counted_qty",
-    "total_counted_qty",
-    "book_qty",
-    "discrepancy",
-    "site",
-    "location",
-    "section",
-    "depot",
-    "counted_at",
-    "snapshot_date",
-    "note",
-    "operator",
-)
+from shelftally.schemas import COUNT_KEY, FINAL_REPORT
+
+REPORT_COLUMNS = tuple(FINAL_REPORT.columns)
 
 
 def reconcile(

@@ -1,5 +1,7 @@
 """What the jobs of this package return, stated plainly in DuckDB SQL. The tests compare the two."""
 
+from shelftally.schemas import REMOTE_TABLES
+
 # Building blocks.
 
 DEPOT_OF_SITE = "CASE WHEN site = 'Rende' THEN '00' ELSE 'FE' END"
@@ -201,3 +203,35 @@ FROM ({RECONCILE}) report (
     sku, uf_cod, descrizione, qta_rilevata, totale_qta_rilevata, qta_ts, discrepanza, sede, luogo,
     sez, deposito, data_rilevazione, data_ts, note_rilevazione, operatore)
 """
+
+_IS_CLOSED = "counted_at < TIMESTAMP '2024-04-01'"
+
+CLOSE_STOCKTAKE = " UNION ALL ".join(
+    f"""(
+    WITH src_counts AS (FROM main.src_counts WHERE ({_IS_CLOSED}) = {closed}),
+    stored_counts AS (FROM main.stored_counts WHERE ({_IS_CLOSED}) = {closed}),
+    stored_corrections AS (
+        SELECT m.* FROM main.stored_corrections m LEFT JOIN main.stored_counts USING ({KEY})
+        WHERE coalesce({_IS_CLOSED}, true) = {closed}
+    ),
+    loaded AS ({LOAD_COUNTS})
+    SELECT '{name}' AS stocktake, * FROM (WITH stored_counts AS (FROM loaded) {RECONCILE})
+    )"""
+    for name, closed in (("closed", "true"), ("current", "false"))
+)
+
+_ID_SOURCES = {"product_id": "src_products", "site_id": "src_sites", "user_id": "src_users"}
+_UNKNOWN_ROWS = {
+    name: f"count({name}) - count(*) FILTER ({name} IN (SELECT id FROM {source}))"
+    for name, source in _ID_SOURCES.items()
+}
+
+MIRROR_REMOTE = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+           count(*) - count({name}) AS null_rows, count(DISTINCT {name}) AS distinct_values,
+           CAST({_UNKNOWN_ROWS.get(name, "NULL")} AS BIGINT) AS unknown_rows
+    FROM {table.name}"""
+    for table in REMOTE_TABLES
+    for name in table.columns
+)

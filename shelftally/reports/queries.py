@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.plans.extract import enrich_counts, valid_submitted
 from shelftally.plans.queries import RUN_TIME
-from shelftally.plans.reconcile import assess_counts
+from shelftally.plans.reconcile import assess_counts, reconcile
 from shelftally.reports import (
     activity,
     books,
@@ -21,7 +21,10 @@ from shelftally.reports import (
     count_audits,
     count_quality,
     depots,
+    history,
+    marks,
     positions,
+    recounts,
     reviews,
     unmatched,
     workbook_audits,
@@ -222,6 +225,23 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.correction_audit(*_stocktake(spark, data_dir))
 
 
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each count entered and left the report."""
+    return history.report_history(*_stocktake(spark, data_dir))
+
+
+def lost_review_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marks in review workbooks that close no count, and why."""
+    tables = read_tables(spark, data_dir, REVIEW_FILES, LEDGER, COUNTS, CORRECTIONS)
+    return marks.lost_review_marks(*tables)
+
+
+def plan_recounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An independent operator for each shelf with an open discrepancy."""
+    counts, *others = _stocktake(spark, data_dir)
+    return recounts.plan_recounts(reconcile(counts, *others), counts)
+
+
 def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's workload and discrepancy rate."""
     return reviews.operator_scorecard(assess_counts(*_stocktake(spark, data_dir)))

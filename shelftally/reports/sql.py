@@ -521,3 +521,34 @@ booked AS (
 SELECT *, book_qty - counted_qty AS discrepancy
 FROM counted LEFT JOIN booked USING (family, depot, count_date)
 """
+
+# The report of every day on which anything was counted or corrected, and its runs of open days.
+REPORT_HISTORY = f"""
+WITH assessed AS (
+    SELECT c.*, if(corrected, coalesce(m.loaded_at::DATE, '-infinity'), NULL) AS corrected_on
+    FROM ({ASSESSED_COUNTS}) c LEFT JOIN stored_corrections m USING ({KEY})
+),
+events AS (
+    SELECT sku, site, count_date AS day, qty FROM assessed
+    UNION ALL
+    SELECT sku, site, corrected_on, 0 FROM assessed WHERE corrected
+),
+totals AS (
+    SELECT sku, site, day, sum(sum(qty)) OVER (PARTITION BY sku, site ORDER BY day) AS so_far
+    FROM events GROUP BY sku, site, day
+),
+daily AS (
+    SELECT {KEY}, day, corrected_on, CAST(book_qty - so_far AS BIGINT) AS off_by,
+           off_by IS DISTINCT FROM 0 AND coalesce(day < corrected_on, true) AS listed
+    FROM assessed JOIN totals USING (sku, site) WHERE day >= count_date
+),
+turns AS (
+    SELECT * FROM daily
+    QUALIFY listed != lag(listed, 1, false) OVER (PARTITION BY {KEY} ORDER BY day)
+)
+SELECT {KEY}, day AS opened_on, closed_on, off_by AS opening_discrepancy,
+       CASE WHEN closed_on IS NULL THEN 'open'
+            WHEN closed_on = corrected_on THEN 'corrected' ELSE 'balanced' END AS outcome
+FROM (SELECT *, lead(day) OVER (PARTITION BY {KEY} ORDER BY day) AS closed_on FROM turns)
+WHERE listed
+"""

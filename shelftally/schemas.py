@@ -77,6 +77,7 @@ CATALOGUE = Table(
 )
 SITES = Table("src_sites", _columns(id=_LONG, name=_TEXT), key=("id",))
 USERS = Table("src_users", _columns(id=_LONG, username=_TEXT), key=("id",))
+REMOTE_TABLES = (SOURCE_COUNTS, CATALOGUE, SITES, USERS)
 
 # Workbook folders packed into tables, one row per file.
 
@@ -137,6 +138,31 @@ CORRECTIONS = Table(
 )
 STORE_TABLES = (LEDGER, SNAPSHOTS, COUNTS, PRODUCTS, CORRECTIONS)
 
+# When the store's stocktake began, if it follows a closed one; and a closed one's last report.
+
+STOCKTAKE = Table("stocktake", _columns(opened_at=_TIME))
+FINAL_REPORT = Table(
+    "final_report",
+    _columns(
+        sku=_TEXT,
+        alt_code=_TEXT,
+        description=_TEXT,
+        counted_qty=_LONG,
+        total_counted_qty=_LONG,
+        book_qty=_LONG,
+        discrepancy=_LONG,
+        site=_TEXT,
+        location=_TEXT,
+        section=_LONG,
+        depot=_TEXT,
+        counted_at=_TIME,
+        snapshot_date=_DATE,
+        note=_TEXT,
+        operator=_TEXT,
+    ),
+    key=COUNT_KEY,
+)
+
 # What the loads set aside. A workbook reject with row_no 0 stands for the whole file.
 
 WORKBOOK_REJECTS = Table(

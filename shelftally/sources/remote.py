@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelftally.functions.numbers import FRACTIONAL, quantity
-from shelftally.schemas import CATALOGUE, SITES, SOURCE_COUNTS, USERS, Table
+from shelftally.schemas import CATALOGUE, REMOTE_TABLES, SITES, SOURCE_COUNTS, USERS, Table
 from shelftally.session import run_together
 from shelftally.sources.tables import read_tables
 from shelftally.storage.scratch import materialize, write_table
 
-_TABLES = (SOURCE_COUNTS, CATALOGUE, SITES, USERS)
 _MARIADB = "jdbc:mariadb:"
 
 # What the counting application calls its tables, and those columns that it names differently.
@@ -60,7 +59,11 @@ class RemoteTables:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, fractions: bool = False) -> RemoteTables:
         """The tables of a Parquet mirror. With ``fractions``, its quantities may be decimals."""
-        return cls(*read_tables(spark, folder, *(t.with_fractions(fractions) for t in _TABLES)))
+        tables = (table.with_fractions(fractions) for table in REMOTE_TABLES)
+        return cls(*read_tables(spark, folder, *tables))
+
+    def by_table(self) -> dict[Table, DataFrame]:
+        return dict(zip(REMOTE_TABLES, (self.counts, self.catalogue, self.sites, self.users)))
 
     @property
     def has_fractions(self) -> bool:

@@ -14,10 +14,16 @@ from shelftally.plans import queries, sql
 from shelftally.plans.nightly import Sources, run_nightly
 from shelftally.schemas import COUNTS, PRODUCTS, SOURCE_COUNTS, STORE_TABLES
 from shelftally.sources import remote
-from shelftally.sources.remote import Database, IncompleteExtract, even_time_cuts, scan_jdbc
+from shelftally.sources.remote import (
+    Database,
+    IncompleteExtract,
+    RemoteTables,
+    even_time_cuts,
+    scan_jdbc,
+)
 from shelftally.storage.store import Store
 from tests.support.brute_force import REMOTE_TABLES, RUN_TIME, nightly
-from tests.support.tables import assert_matches_sql, assert_rows, read_rows, rows_of
+from tests.support.tables import assert_matches_sql, assert_rows, read_rows, rows_of, write_tables
 
 UNREACHABLE = Database("jdbc:derby:memory:absent")
 
@@ -85,6 +91,19 @@ def test_an_unreachable_database_leaves_the_store_as_it_was(spark, awkward_data,
         assert_rows(store.read(table), read_rows(awkward_data, table))
 
 
+def test_a_mirror_is_replaced_whole_or_not_at_all(spark, awkward_data, database, tmp_path):
+    empty, folder = write_tables(tmp_path / "empty", dict.fromkeys(REMOTE_TABLES, [])), tmp_path / "copy"
+    assert_matches_sql(queries.mirror_remote(spark, empty, folder=folder), empty, sql.MIRROR_REMOTE)
+    for source in (None, database):
+        audit = queries.mirror_remote(spark, awkward_data, source, folder)
+        assert_matches_sql(audit, awkward_data, sql.MIRROR_REMOTE)
+    lacks_a_table = replace(database, table_names={**database.table_names, "src_users": "absent"})
+    with pytest.raises(Exception, match="(?i)absent"):
+        queries.mirror_remote(spark, empty, lacks_a_table, folder)
+    for table, rows in RemoteTables.from_folder(spark, folder).by_table().items():
+        assert_rows(rows, read_rows(awkward_data, table))
+
+
 def test_credentials_stay_out_of_messages():
     # The password is made up for the test.
     assert "letmein" not in repr(Database("jdbc:x://h?password=letmein", {"password": "letmein"}))
