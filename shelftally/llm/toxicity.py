@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,6 +15,11 @@ from shelftally.llm.corpus import PerWorker, let, map_texts, texts_by_id
 from shelftally.llm.lexicon import Folding, TermFinder
 from shelftally.storage.scratch import materialize, temporary_folder
 
+# Common English insults, which count as toxic unless labelled examples say otherwise.
+INSULTS = """
+    asshole* bastard* bitch* clown cretin* disgusting dumb dumbass* fool fuck* garbage idiot
+    imbecile* jerk loser moron pathetic pig scum scumbag* stupid trash worthless
+""".split()
 # Harmless phrases that contain a word which is often an insult.
 EXCEPTIONS = (
     "clown fish",
@@ -40,6 +45,8 @@ _STEM_LETTERS = (4, 5, 6, 7)
 # A term is a candidate if this many toxic examples have it, and it is this much likelier in them.
 _MIN_TOXIC_EXAMPLES = 3
 _MIN_RATE_RATIO = 8
+# A term is beyond doubt if its examples are mostly toxic, by this log-likelihood ratio over chance.
+_SURE_EVIDENCE = 10
 _SWEEPS = 60
 
 
@@ -55,7 +62,11 @@ class Lexicon:
     exceptions: Sequence[str] = EXCEPTIONS
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+# For use without labels: two insults make a text of up to 350 words toxic.
+STARTER_LEXICON = Lexicon(dict.fromkeys(INSULTS, 40.0), bias=-4.0)
+
+
+def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, ``n_words``, ``n_hits`` and the hit ``terms``.
 
     The log-odds are the bias plus the summed weight of all hits, divided by the square root of the
@@ -79,10 +90,10 @@ def learn_lexicon(
     """Choose and weigh terms by the ``doc_id`` and ``toxic`` (0 or 1) of ``labels``.
 
     It learns from at most ``examples_per_class`` documents of each label, chosen by a hash. The
-    ``max_terms`` words and stems most typical of the toxic ones are weighed by logistic regression,
-    where ``penalty`` on the summed weight removes those that others explain. Rows with a null id
-    or label are ignored, and toxic wins where an id has both labels. Without examples of both
-    classes the lexicon has no terms and the bias is the smoothed share of toxic labels.
+    ``INSULTS``, and the ``max_terms`` words and stems most typical of the toxic examples, are
+    weighed by logistic regression, where ``penalty`` on the summed weight removes those that others
+    explain. Rows with a null id or label are ignored, and toxic wins where an id has both labels.
+    Without examples of both classes the result has the weights of the ``STARTER_LEXICON``.
     """
     classes = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     labelled = classes.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -91,11 +102,12 @@ def learn_lexicon(
         examples = materialize(_folded_examples(docs, labelled, examples_per_class), folder)
         totals, sampled = _class_sizes(labelled), _class_sizes(examples)
         if not sampled.all():
-            return Lexicon({}, float(np.log((totals[1] + 0.5) / (totals[0] + 1))), exceptions)
-        terms = _typical_terms(examples, sampled, max_terms)
+            return replace(STARTER_LEXICON, exceptions=exceptions)
+        typical = _typical_terms(examples, sampled, max_terms)
+        terms = [term for term in typical if term not in INSULTS] + INSULTS
         find = partial(_find_in_folded, terms, exceptions)
         hits = map_texts(examples, find, "n_words bigint, hits array<int>").toArrow()
-    weights, bias = _fit_weights(hits.sort_by("family"), totals / sampled, len(terms), penalty)
+    weights, bias = _fit_weights(hits.sort_by("family"), totals / sampled, terms, penalty)
     return Lexicon({term: w for term, w in zip(terms, weights.tolist()) if w}, bias, exceptions)
 
 
@@ -166,12 +178,24 @@ def _find_in_folded(terms: list[str], exceptions: Sequence[str], texts: pa.Array
     return _count_words(folded), list(map(TermFinder(terms, exceptions).find, folded))
 
 
+def _is_sure(term: str, toxic: np.ndarray, toxic_share: float) -> bool:
+    """Whether a term surely marks toxicity, given the labels of the examples that it hit."""
+    if term in INSULTS:
+        return 2 * toxic.sum() >= len(toxic)
+    if 2 * toxic.sum() <= len(toxic) or toxic.mean() <= toxic_share:
+        return False
+    own, chance = (np.where(toxic, share, 1 - share) for share in (toxic.mean(), toxic_share))
+    return np.log(own / chance).sum() >= _SURE_EVIDENCE
+
+
 def _fit_weights(
-    examples: pa.Table, class_weights: np.ndarray, terms: int, penalty: float
+    examples: pa.Table, class_weights: np.ndarray, terms: list[str], penalty: float
 ) -> tuple[np.ndarray, float]:
     """Non-negative term weights and the bias, by coordinate descent on the penalized log loss.
 
-    ``class_weights`` undo the sampling, so that scores suit the corpus and not the sample.
+    Toxic texts have several terms, so a plain fit would weigh only as many as it needs. All sure
+    terms therefore share a base weight, to which each may add its own. ``class_weights`` undo the
+    sampling, so that scores suit the corpus and not the sample.
     """
     toxic = examples["toxic"].to_numpy().astype(int)
     importance = class_weights[toxic]
@@ -180,9 +204,13 @@ def _fit_weights(
     cells, repeats = np.unique(cells, return_counts=True)
     hit_terms, hit_rows = np.divmod(cells, len(toxic))
     inputs = repeats / _length_scale(examples["n_words"].to_numpy())[hit_rows]
-    cuts = np.searchsorted(hit_terms, np.arange(1, terms))
-    columns = list(zip(range(terms), np.split(hit_rows, cuts), np.split(inputs, cuts)))
-    weights, bias, log_odds = np.zeros(terms), 0.0, np.zeros(len(toxic))
+    cuts = np.searchsorted(hit_terms, np.arange(1, len(terms)))
+    columns = list(zip(np.split(hit_rows, cuts), np.split(inputs, cuts)))
+
+    sure = np.array([_is_sure(t, toxic[rows], toxic.mean()) for t, (rows, _) in zip(terms, columns)])
+    shared = np.bincount(hit_rows, inputs * sure[hit_terms], len(toxic))
+    columns.insert(0, (np.flatnonzero(shared), shared[shared > 0]))
+    weights, bias, log_odds = np.zeros(len(columns)), 0.0, np.zeros(len(toxic))
 
     def newton_step(rows: np.ndarray, values: np.ndarray, cost: float) -> float:
         chance = _sigmoid(log_odds[rows])
@@ -195,8 +223,8 @@ def _fit_weights(
         step = newton_step(np.arange(len(toxic)), np.ones(len(toxic)), 0)
         bias += step
         log_odds += step
-        for term, rows, values in columns:
+        for term, (rows, values) in enumerate(columns):
             step = max(newton_step(rows, values, penalty), -weights[term])
             weights[term] += step
             log_odds[rows] += step * values
-    return weights, bias
+    return weights[0] * sure + weights[1:], bias

@@ -7,7 +7,7 @@ from zlib import crc32
 import pytest
 
 from shelftally.llm import queries
-from shelftally.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from shelftally.llm.toxicity import STARTER_LEXICON, Lexicon, learn_lexicon, score_toxicity
 from tests.llm.texts import ODD_TEXTS, in_id_order, numbered, prose, sample_rows
 from tests.support.tables import assert_rows, frame, rows_of
 
@@ -46,8 +46,8 @@ def test_odd_texts_score_the_bias(spark):
     assert_rows(scores, [(1 / (1 + math.exp(3)),)] * len(ODD_TEXTS))
 
 
-def test_the_marks_of_toxic_examples_are_learnt(spark):
-    texts = [prose(n, 60) + " grobnik" * (n % 5 == 0) for n in range(200)]
+def test_labels_add_a_new_insult_and_clear_a_usual_one(spark):
+    texts = [prose(n, 60) + (" garbage" if n % 5 else " grobnik") for n in range(200)]
     labels = frame(spark, LABELS, [(None, 1), (1, None), *((n, int(n % 5 == 0)) for n in range(150))])
     docs = numbered(spark, texts)
     flagged = score_toxicity(docs, learn_lexicon(docs, labels)).where("score >= 0.5")
@@ -55,9 +55,9 @@ def test_the_marks_of_toxic_examples_are_learnt(spark):
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
-def test_without_toxic_examples_nothing_is_flagged(spark, labels):
+def test_without_toxic_examples_the_starter_lexicon_stands(spark, labels):
     lexicon = learn_lexicon(numbered(spark, ["text"]), frame(spark, LABELS, labels))
-    assert not lexicon.weights and lexicon.bias < 0
+    assert lexicon == STARTER_LEXICON
 
 
 def test_held_out_labels_are_predicted(spark, large_data):
