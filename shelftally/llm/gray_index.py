@@ -109,7 +109,7 @@ def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Sorted rows in lots that end where a bucket does; a batch's last bucket waits for the next."""
+    """Sorted rows in lots that end where a bucket does; an unfinished one waits for more rows."""
     held = np.empty((2, 0), np.int64)
     for batch in batches:
         complete = np.searchsorted(held[0], batch["bucket"][0].as_py())

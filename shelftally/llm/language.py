@@ -50,7 +50,9 @@ _MAX_RELIABILITY = 0.99
 
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
 _HTML_LANG = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
-_META_LANG = r"""(?i)<meta\b[^<>]*?content-language["'\s]+content\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+_META_LANG = (
+    r"""(?i)<meta\b[^<>]*?content-language["'\s]+content\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+)
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:.\s])"
 _DOMAIN = r"([^.]+(?:\.(?:ac|co|com|edu|gov|net|org)(?=\...$))?\.[^.]+)$"
 
@@ -135,7 +137,7 @@ def identify_languages(
 def _gather_evidence(
     pages: DataFrame, model: TextModel, suffix_languages: Mapping[str, str]
 ) -> DataFrame:
-    """What each page says by itself. Its ``votes`` are its text's posterior, or zero without text."""
+    """What each page says by itself. ``votes`` is its text's posterior, or zero without text."""
     markup = F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit("")))
     declared = F.coalesce(*(_extract(markup, pattern) for pattern in (_HTML_LANG, _META_LANG)))
     cues = pages.select(
@@ -148,7 +150,8 @@ def _gather_evidence(
     schema = "log_likelihoods array<double>, votes array<double>"
     by_suffix = F.create_map(*(F.lit(part) for pair in suffix_languages.items() for part in pair))
     suffix_lang = by_suffix.cast("map<string, string>")[F.substring_index("host", ".", -1)]
-    return map_texts(cues, partial(_read_texts, table), schema).withColumn("suffix_lang", suffix_lang)
+    read = map_texts(cues, partial(_read_texts, table), schema)
+    return read.withColumn("suffix_lang", suffix_lang)
 
 
 def _host_votes(evidence: DataFrame, count: int) -> DataFrame:
@@ -158,7 +161,8 @@ def _host_votes(evidence: DataFrame, count: int) -> DataFrame:
         hosts = hosts.agg(_sum_arrays("votes", count).alias("host_votes"))
         domain = F.coalesce(_extract(F.col("host"), _DOMAIN), "host")
         hosts = materialize(hosts.withColumn("domain", domain), folder)
-        domains = hosts.groupBy("domain").agg(_sum_arrays("host_votes", count).alias("domain_votes"))
+        pooled = _sum_arrays("host_votes", count).alias("domain_votes")
+        domains = hosts.groupBy("domain").agg(pooled)
         return materialize(join_skewed(hosts, domains, ["domain"], salt_by=["host"]).drop("domain"))
 
 
@@ -231,7 +235,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             counts[lang.as_py()] += np.bincount(features, minlength=1 << _FEATURE_BITS)
     for lang, tally in counts.items():
         seen = np.flatnonzero(tally)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": tally[seen]})
+        columns = {"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": tally[seen]}
+        yield pa.record_batch(columns)
 
 
 def _read_texts(table: Broadcast, texts: pa.Array) -> tuple:

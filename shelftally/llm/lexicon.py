@@ -95,7 +95,7 @@ class TermFinder:
 
 
 def _fold_character(character: str) -> int:
-    if unicodedata.category(character) == "Cf" or "̀" <= character <= "ͯ":
+    if unicodedata.category(character) == "Cf" or "\u0300" <= character <= "\u036f":
         return _INVISIBLE
     plain = unicodedata.normalize("NFKC", character)
     if len(plain) > 1 or character in _LATIN:

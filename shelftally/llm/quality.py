@@ -66,7 +66,7 @@ MEASURES = {
 }
 
 # Repeated three-word windows are found by sorting, in n log n steps for any text. A sort of plain
-# numbers, each a window's hash above its place, leaves a few suspects whose words are then compared.
+# numbers, each a window's hash above its place, leaves a few suspects whose words are compared.
 _PARTS = {
     "body": TEXT,
     "words": r"array_remove(split(body, r'[\x20\x09-\x0D]'), '')",

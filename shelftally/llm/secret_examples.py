@@ -57,6 +57,7 @@ def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     password = f"concat(initcap({_joined(_SYLLABLES, 3)}), {_roll('digits', 9000)}, {sign})"
     foreign = f"lower(regexp_replace({base62}, '[0-9]', ''))"
     word = f"left(if(id % 3 = 0, {foreign}, {_joined(_SYLLABLES, 20)}), 16 + {_roll('size', 30)})"
+    cased = f"elt(1 + {_roll('case', 3)}, {word}, initcap({word}), upper({word}))"
     identifier = _joined(_NAME_PARTS, 4, _pick(("_", "-", ".", "/", " "), "joint"))
     camel = f"if({identifier} LIKE '% %', replace(initcap({identifier}), ' '), {identifier})"
     key_block = (
@@ -88,7 +89,7 @@ def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
         (False, named, _pick(_PLACEHOLDERS, "value"), usual),
         (False, anywhere, camel, usual),
         (False, unnamed, f"concat({camel}, '_', {_roll('digits', 3000)})", usual),
-        (False, prose, f"elt(1 + {_roll('case', 3)}, {word}, initcap({word}), upper({word}))", usual),
+        (False, prose, cased, usual),
         (False, unnamed, f"left({word}, 8 + {_roll('cut', 20)})", usual),
         (False, _pick(_BEFORE_HOSTS, "before"), f"if(id % 2 = 0, {host}, {address})", usual),
         (False, "'see https:'", f"concat('//', {address}, {_pick(_ADDRESS_ENDS, 'end')})", usual),
@@ -104,7 +105,8 @@ def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     # Inside a lambda the expression is interpreted, which here is quicker than compiling it.
     each_kind = f"inline(transform(array(row_number), id -> array({records}))[0])"
     numbers = spark.range(0, rows // len(kinds), numPartitions=1)
-    return numbers.selectExpr("id AS row_number", f"{after} AS after").selectExpr(each_kind, "after")
+    numbers = numbers.selectExpr("id AS row_number", f"{after} AS after")
+    return numbers.selectExpr(each_kind, "after")
 
 
 def _roll(purpose: str, sides: int) -> str:

@@ -49,7 +49,7 @@ _LAST_WORD = r"lower(regexp_extract(before, r'([\w-]*)\W*$'))"
 _NEXT_WORD = r"lower(regexp_extract(after, r'^\W*([\w-]*)'))"
 _NEIGHBOUR_CHARS = 48
 
-# The forest's inputs, from a candidate's ``value``, the text ``before`` and ``after``, and ``path``.
+# The forest's inputs, from a candidate's ``value``, its ``path`` and the text around it.
 FEATURES = {
     "length": "length(value)",
     "digit_transitions": r"regexp_count(value, r'\d(?=\p{L})|\p{L}(?=\d)') / length(value)",
@@ -100,7 +100,11 @@ def fit_secret_filter(
         if not examples.count():
             raise ValueError("there is no labelled finding to learn from")
         learner = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", minInstancesPerNode=3, seed=0
+            numTrees=trees,
+            maxDepth=depth,
+            featureSubsetStrategy="0.5",
+            minInstancesPerNode=3,
+            seed=0,
         )
         lines = map(str.strip, learner.fit(examples).toDebugString.splitlines())
     finally:

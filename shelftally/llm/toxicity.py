@@ -207,7 +207,8 @@ def _fit_weights(
     cuts = np.searchsorted(hit_terms, np.arange(1, len(terms)))
     columns = list(zip(np.split(hit_rows, cuts), np.split(inputs, cuts)))
 
-    sure = np.array([_is_sure(t, toxic[rows], toxic.mean()) for t, (rows, _) in zip(terms, columns)])
+    share = toxic.mean()
+    sure = np.array([_is_sure(term, toxic[rows], share) for term, (rows, _) in zip(terms, columns)])
     shared = np.bincount(hit_rows, inputs * sure[hit_terms], len(toxic))
     columns.insert(0, (np.flatnonzero(shared), shared[shared > 0]))
     weights, bias, log_odds = np.zeros(len(columns)), 0.0, np.zeros(len(toxic))

@@ -46,7 +46,10 @@ def test_the_sample_matches_a_join_on_every_window(spark, small_data):
 def test_every_shared_window_is_found_wherever_it_starts(spark):
     item = prose(1, 40).split()
     quotes = [" ".join(item[start : start + size]) for start in range(27) for size in (12, 13, 14)]
-    texts = [f"{prose(n, n % 7)} {quote.upper()}, {prose(n + 99, n % 5)}" for n, quote in enumerate(quotes, 2)]
+    texts = [
+        f"{prose(n, n % 7)} {quote.upper()}, {prose(n + 99, n % 5)}"
+        for n, quote in enumerate(quotes, 2)
+    ]
     assert_exact(spark, texts, [(1, " ".join(item))])
 
 

@@ -17,12 +17,14 @@ def shingles_of(text: str) -> list[tuple]:
 def best_containment(text: str, wording: str) -> float:
     ours, theirs = shingles_of(text), shingles_of(wording)
     reach, wanted = len(theirs) + len(theirs) // 4, set(theirs)
-    return max(len(wanted.intersection(ours[i : i + reach])) for i in range(len(ours))) / len(wanted)
+    stretches = (ours[start : start + reach] for start in range(len(ours)))
+    return max(len(wanted.intersection(stretch)) for stretch in stretches) / len(wanted)
 
 
 def test_every_template_is_found_at_its_place(spark):
     leads = [f"Né 😀 {prose(n, 7 * n)}\n" for n in range(len(TEMPLATES))]
-    texts = [f"{lead}{wording.upper()}\n{prose(1, 40)}" for lead, (_, wording) in zip(leads, TEMPLATES)]
+    rest = prose(1, 40)
+    texts = [f"{lead}{wording.upper()}\n{rest}" for lead, (_, wording) in zip(leads, TEMPLATES)]
     result = in_id_order(scan_licenses(numbered(spark, texts)))
     for row, lead, (name, wording) in zip(result, leads, TEMPLATES, strict=True):
         assert row.matches == [(name, 1.0, len(lead), len(lead + wording.rstrip(".")))]

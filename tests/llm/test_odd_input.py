@@ -31,9 +31,10 @@ ROWS = [
 ]
 # Names that the operators use for columns and variables of their own.
 CLASHING = """
-    key text_hash fingerprint leader leads count copies root first bucket marks spans cuts start stop
-    words lines body measured failed kept n_words n_hit contaminated item_ids found gaps scores value
-    path before after features part ids offset length origin score toxic host votes high low i _salt
+    key text_hash fingerprint leader leads count copies root first bucket marks spans cuts start
+    stop words lines body measured failed kept n_words n_hit contaminated item_ids found gaps
+    scores value path before after features part ids offset length origin score toxic host votes
+    high low i _salt
 """.split()
 
 # Each gives one row for each row of its input.
@@ -62,7 +63,7 @@ STEPS = [*OPERATORS, *STAGE_NAMES]
 
 @pytest.fixture(scope="module")
 def outcome(spark, forest, small_data):
-    """The rows that a step gives for a kind of input. The steps mostly plan, so they run together."""
+    """The rows that a step gives for a kind of input. They mostly plan, so all run together."""
     odd = frame(spark, DOCUMENTS, ROWS)
     clashing = odd.withColumns(dict.fromkeys(CLASHING, F.lit("own")))
     inputs = {"odd": odd, "clashing": clashing, "empty": frame(spark, DOCUMENTS, [])}

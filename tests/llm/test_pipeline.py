@@ -20,8 +20,8 @@ def test_each_stage_takes_effect_on_what_is_packed(spark, tokenizer, tmp_path):
         8: None,
     }
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-    docs = frame(spark, schema, [(n, text, "en", "web", len(text or "")) for n, text in texts.items()])
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [(n, text, "en", "web", len(text or "")) for n, text in texts.items()]
+    frame(spark, schema, rows).write.parquet(str(tmp_path / "documents.parquet"))
     benchmark = frame(spark, "item_id bigint, text string", [(1, question)])
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
 

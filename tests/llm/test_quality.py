@@ -6,6 +6,7 @@ import pytest
 from shelftally.llm import queries
 from shelftally.llm.quality import Rule, assess_quality, keep_quality
 from tests.llm.texts import ODD_TEXTS, in_id_order, numbered, prose, sample_rows
+from tests.support.plans import plan_of
 from tests.support.tables import assert_rows, rows_of
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -73,6 +74,6 @@ def test_a_value_on_the_limit_of_a_custom_rule_passes(spark):
 
 
 def test_the_rules_are_one_projection_without_python_or_a_shuffle(spark, small_data):
-    plan = queries.quality_rules(spark, small_data)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(queries.quality_rules(spark, small_data))
     assert not re.search("Exchange|Python|Arrow|Pandas", plan)
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan

@@ -15,7 +15,7 @@ from shelftally.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.texts import ODD_TEXTS, documents, numbered, prose
 from tests.support.tables import assert_rows
 
-FRAGMENTS = [*" \n\t'stmdrvel1!.é中😀 \u0085\x00\x1f", "  ", "the", "ing", "aa", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'stmdrvel1!.é中😀\u00a0\u0085\x00\x1f", "  ", "the", "ing", "aa", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)
 
 
@@ -48,9 +48,8 @@ def test_any_texts_are_tokenized_as_by_the_library(tokenizer, counter, encoder,
 
 def test_counts_of_odd_and_long_texts(spark, tokenizer):
     texts = [*ODD_TEXTS, prose(1, 100_000), "ab" * 50_000, " " * 30_000 + "x", "-" * 9_999]
-    expected = [
-        (n, len((text or "").encode()), len(ids_of(tokenizer, text))) for n, text in enumerate(texts)
-    ]
+    sizes = ((len((text or "").encode()), len(ids_of(tokenizer, text))) for text in texts)
+    expected = [(n, *size) for n, size in enumerate(sizes)]
     assert_rows(count_tokens(numbered(spark, texts)), expected)
 
 
@@ -67,7 +66,8 @@ def test_another_kind_of_tokenizer_is_refused():
 def test_the_sample_fills_its_sequences_without_a_gap(spark, small_data, sample_texts, tokenizer):
     ids = {n: [*ids_of(tokenizer, text), 1] for n, text in sample_texts.items()}
     taken, place = dict.fromkeys(ids, 0), 0
-    for piece in queries.packed_sequences(spark, small_data).sort("sequence_id", "offset").collect():
+    pieces = queries.packed_sequences(spark, small_data)
+    for piece in pieces.sort("sequence_id", "offset").collect():
         own = ids[piece.doc_id]
         assert (piece.sequence_id, piece.offset) == divmod(place, 2048)
         assert 0 < piece.length <= 2048 - piece.offset

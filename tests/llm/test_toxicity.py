@@ -11,7 +11,7 @@ from shelftally.llm.toxicity import STARTER_LEXICON, Lexicon, learn_lexicon, sco
 from tests.llm.texts import ODD_TEXTS, in_id_order, numbered, prose, sample_rows
 from tests.support.tables import assert_rows, frame, rows_of
 
-LEXICON = Lexicon({"idiot": 40.0, "loser": 30.0, "trash": 20.0, "moron*": 35.0, "shut up": 25.0}, -3.0)
+LEXICON = Lexicon({"idiot": 40, "loser": 30, "trash": 20, "moron*": 35, "shut up": 25}, bias=-3)
 LABELS = "doc_id bigint, toxic int"
 
 
@@ -21,7 +21,7 @@ def test_disguises_are_seen_through_and_exceptions_are_free(spark):
         "1d10t, l0$er": ["idiot", "loser"],
         "іdіоt": ["idiot"],
         "ｉｄｉｏｔ and tr@sh": ["idiot", "trash"],
-        "id​iot": ["idiot"],
+        "id\u200biot": ["idiot"],
         "moronic; shut\n  up": ["moron*", "shut up"],
         "an idiot-proof trash can": [],
         "trash in the trash can": ["trash"],
@@ -48,7 +48,8 @@ def test_odd_texts_score_the_bias(spark):
 
 def test_labels_add_a_new_insult_and_clear_a_usual_one(spark):
     texts = [prose(n, 60) + (" garbage" if n % 5 else " grobnik") for n in range(200)]
-    labels = frame(spark, LABELS, [(None, 1), (1, None), *((n, int(n % 5 == 0)) for n in range(150))])
+    known = [(n, int(n % 5 == 0)) for n in range(150)]
+    labels = frame(spark, LABELS, [(None, 1), (1, None), *known])
     docs = numbered(spark, texts)
     flagged = score_toxicity(docs, learn_lexicon(docs, labels)).where("score >= 0.5")
     assert_rows(flagged.select("doc_id"), zip(range(0, 200, 5)))

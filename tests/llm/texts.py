@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "One two THREE",
     "\n\nline\nline\n \n \nline\r\nline\r\n",
     "a " * 200,
-    "ÉCOLE école İstanbul Straße ǅ  no break\u0085   中文 😀😀 é",
+    "ÉCOLE école İstanbul Straße ǅ \u00a0no\u2003break\u0085 \u2028 中文 😀😀 e\u0301",
     "nul\x00inside \x1c\x1f \x7f #*$%&|<> 'quoted' \\back\\slash",
     "I'll say it's 12,5 they're we've I'd 'r 'l ''s <|endoftext|> x<|endoftext|><|endoftext",
     "x" * 5000,
@@ -32,8 +32,8 @@ def prose(seed: int, words: int) -> str:
     """Sentences of ten words that no other seed gives."""
     chance = random.Random(seed)
     spoken = [
-        chance.choice(_FUNCTION_WORDS) if place % 4 == 1 else "".join(chance.choices(_SYLLABLES, k=3))
-        for place in range(words)
+        chance.choice(_FUNCTION_WORDS) if n % 4 == 1 else "".join(chance.choices(_SYLLABLES, k=3))
+        for n in range(words)
     ]
     return " ".join(word + "." * (place % 10 == 9) for place, word in enumerate(spoken))
 
