@@ -22,7 +22,7 @@ from shelftally.storage.store import Store
 def close_stocktake(
     live: Store, archive: Store, remote: RemoteTables, cutoff: datetime, depots: Depots = DEPOTS
 ) -> DataFrame:
-    """Move what was counted before ``cutoff`` to its own ``archive``, and report on both stocktakes.
+    """Move what was counted before ``cutoff`` to its own ``archive``, and report on both sides.
 
     A correction goes with its stored count, and to the archive if it has none. Each side then loads
     its part of the submitted counts; from now on the live store refuses the earlier ones. Products
@@ -41,7 +41,9 @@ def close_stocktake(
         _record_start(live, cutoff)
 
     earlier = replace(remote, counts=remote.counts.where(counted_before(cutoff)))
-    run_together(live.spark, lambda: load_counts(archive, earlier), lambda: load_counts(live, remote))
+    run_together(
+        live.spark, lambda: load_counts(archive, earlier), lambda: load_counts(live, remote)
+    )
     books = live.read(PRODUCTS), live.read(SNAPSHOTS)
     final = reconcile(archive.read(COUNTS), *books, archive.read(CORRECTIONS), depots)
     closed = archive.replace(FINAL_REPORT, final).select(F.lit("closed").alias("stocktake"), "*")

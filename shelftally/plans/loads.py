@@ -39,7 +39,7 @@ SHEET_ORDER = ("file_name", "row_no")
 def load_snapshots(
     store: Store, files: DataFrame, run_time: datetime, fractions: bool = False
 ) -> None:
-    """Add the book quantities of new stock workbooks; whole ones only, unless with ``fractions``."""
+    """Add the quantities of new stock workbooks. Without ``fractions`` they must be whole."""
 
     def store_rows(rows: DataFrame) -> None:
         stored = on_days_of(store.read(SNAPSHOTS), rows)

@@ -133,7 +133,8 @@ def close_stocktake(
     spark: SparkSession, data_dir: str, cutoff: datetime = CLOSING_TIME
 ) -> DataFrame:
     """The reports of both stocktakes, after archiving what was counted before ``cutoff``."""
-    live, archive = Store.starting_from(spark, data_dir), Store(spark, scratch_path(spark, "archive"))
+    live = Store.starting_from(spark, data_dir)
+    archive = Store(spark, scratch_path(spark, "archive"))
     return closing.close_stocktake(live, archive, RemoteTables.from_folder(spark, data_dir), cutoff)
 
 

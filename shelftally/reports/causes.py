@@ -122,7 +122,7 @@ def _positions(shelves: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def _units(positions: DataFrame) -> DataFrame:
-    """Each sku's pooled counts in a depot, against the latest books that any site is compared with."""
+    """Each sku's pooled counts in a depot, against the latest book figure of any of its sites."""
     booked_day = F.expr("if(book_qty IS NULL, NULL, count_date)")
     pooled = positions.groupBy(_UNIT).agg(
         F.sum("counted_qty").alias("counted_qty"),
@@ -134,7 +134,7 @@ def _units(positions: DataFrame) -> DataFrame:
 
 
 def opposites_on_shelves(shelves: DataFrame, units: DataFrame, folder: str) -> DataFrame:
-    """Claim a whole difference at each site where a sku on the same shelf has just the opposite one.
+    """Claim a whole difference at each site where a sku on the same shelf has the opposite one.
 
     An aggregate tells whether a shelf has both signs of a difference, so no pairs are formed.
     """
@@ -183,13 +183,16 @@ def _transfers(units: DataFrame) -> DataFrame:
 
 
 def _claim(rows: DataFrame, finding: str, pieces: str = "pieces", site: str = "NULL") -> DataFrame:
-    return rows.selectExpr(*_UNIT, f"string({site}) site", f"'{finding}' finding", f"{pieces} pieces")
+    claim = f"string({site}) AS site", f"'{finding}' AS finding", f"{pieces} AS pieces"
+    return rows.selectExpr(*_UNIT, *claim)
 
 
 def _divide_differences(claims: list[DataFrame], units: DataFrame) -> DataFrame:
-    """The ``qty`` of its depot's difference that each claim gets; a few claims a site share a window."""
-    rests = (_claim(units, "unexplained_shortage", "greatest(discrepancy, 0)"),)
-    rests += (_claim(units, "unexplained_surplus", "least(discrepancy, 0)"),)
+    """The ``qty`` of its depot's difference that each claim gets, of a few claims a site."""
+    rests = (
+        _claim(units, "unexplained_shortage", "greatest(discrepancy, 0)"),
+        _claim(units, "unexplained_surplus", "least(discrepancy, 0)"),
+    )
     at_all_sites = F.sum("pieces").over(Window.partitionBy(*_UNIT, "finding"))
     is_exact = F.col("discrepancy").isin(F.col("pieces"), at_all_sites)
     in_turn = Window.partitionBy(_UNIT).orderBy(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.times import seconds_between, time_slot
@@ -14,7 +14,7 @@ from shelftally.schemas import COUNT_KEY
 
 
 def latest_count() -> Column:
-    """An aggregate: the ``operator`` and ``qty`` of the latest count; of tied ones, the first name."""
+    """An aggregate: the ``operator`` and ``qty`` of the latest count; ties go by name."""
     return F.expr("min(struct(TIMESTAMP_NTZ '1970-01-01 00:00:00' - counted_at, operator, qty))")
 
 

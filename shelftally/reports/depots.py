@@ -71,7 +71,9 @@ def book_adjustments(counts: DataFrame, snapshots: DataFrame, depots: Depots = D
     """
     unit = ["sku", "depot"]
     off = compared_depots(counts, snapshots, depots).where("discrepancy != 0")
-    found = off.selectExpr(*unit, "count_date", "-discrepancy AS adjustment", f"{_IMPLAUSIBLE} huge")
+    found = off.selectExpr(
+        *unit, "count_date", "-discrepancy AS adjustment", f"{_IMPLAUSIBLE} AS huge"
+    )
     doubts = (
         count_outliers(counts)
         .selectExpr("sku", "site", "true AS outlying")

@@ -23,7 +23,7 @@ _REASON = f"""CASE WHEN {" OR ".join(f"{name} IS NULL" for name in COUNT_KEY)} T
 def lost_review_marks(
     files: DataFrame, ledger: DataFrame, counts: DataFrame, corrections: DataFrame
 ) -> DataFrame:
-    """Each sheet row with a flag other than 0 whose count is still not corrected after the next load.
+    """Each sheet row with a flag other than 0 that even the next load leaves without effect.
 
     ``reason`` is the first that applies: 'bad_key' (a key cell is blank or no section), 'no_count',
     'bad_flag' (it is not 1) or 'file_skipped' (the workbook was edited after it had been loaded).

@@ -14,7 +14,7 @@ from shelftally.session import run_together
 from shelftally.storage.scratch import materialize, temporary_folder
 
 _SHELF = ["site", "location", "section"]
-_ASSIGNED = "site string, location string, section bigint, skus bigint, candidates bigint, seat bigint"
+_ASSIGNED = "site string, location string, section long, skus long, candidates long, seat long"
 # A seat that is not barred, each alike likely: count that far, stepping over the barred ones.
 _DRAWN_SEAT = f"""aggregate(barred, pmod(xxhash64({", ".join(_SHELF)}), greatest(candidates, 1)),
     (seat, taken) -> seat + int(taken <= seat))"""
@@ -32,14 +32,15 @@ def plan_recounts(
     the team of one of its candidates, and a task balances one lot of about ``shelves_per_lot`` of a
     team's shelves. So shelves are never paired with all operators, and no task holds a large site.
     """
-    places = report.where("discrepancy IS NOT NULL").select("sku", *_SHELF).distinct()
-    with temporary_folder(counts.sparkSession) as work:
+    spark, place, person = counts.sparkSession, ["sku", *_SHELF], ["site", "operator"]
+    places = report.where("discrepancy IS NOT NULL").select(place).distinct()
+    with temporary_folder(spark) as work:
         doubted, staff = run_together(
-            counts.sparkSession, lambda: materialize(places, work), lambda: _seat_staff(counts, work)
+            spark, lambda: materialize(places, work), lambda: _seat_staff(counts, work)
         )
-        involved = join_skewed(counts.select(*places.columns, "operator"), doubted, places.columns, "inner")
+        involved = join_skewed(counts.select(*place, "operator"), doubted, place, "inner")
         shelves = materialize(
-            join_skewed(involved, staff, ["site", "operator"], hot=HotKeys(counts, ["site", "operator"]))
+            join_skewed(involved, staff, person, hot=HotKeys(counts, person))
             .groupBy(*_SHELF, "seats")
             .agg(
                 F.count_distinct("sku").alias("skus"),
@@ -64,9 +65,10 @@ def plan_recounts(
 def _seat_staff(counts: DataFrame, folder: str) -> DataFrame:
     """Each site's operators, with a ``seat`` from 0 and the site's number of ``seats``."""
     staff = counts.select("site", "operator").distinct().withColumn("lot", F.xxhash64("operator"))
-    chunk = F.shiftright("lot", 52)
-    ranked = scan_in_order(staff, ["site"], ["lot", "operator"], chunk, hot=HotKeys(counts, ["site"]))
-    return materialize(ranked.selectExpr("site", "operator", "rank - 1 seat", "total seats"), folder)
+    chunk, hot = F.shiftright("lot", 52), HotKeys(counts, ["site"])
+    ranked = scan_in_order(staff, ["site"], ["lot", "operator"], chunk, hot=hot)
+    seated = ranked.selectExpr("site", "operator", "rank - 1 AS seat", "total AS seats")
+    return materialize(seated, folder)
 
 
 def _balance(lot: pa.Table) -> pa.Table:
@@ -85,4 +87,5 @@ def _balance(lot: pa.Table) -> pa.Table:
         member = np.where(free, loads, np.inf).argmin()
         loads[member] += skus
         seats.append(team[member])
-    return lot.select([*_SHELF, "skus", "candidates"]).append_column("seat", pa.array(seats, pa.int64()))
+    assigned = lot.select([*_SHELF, "skus", "candidates"])
+    return assigned.append_column("seat", pa.array(seats, pa.int64()))

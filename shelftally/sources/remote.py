@@ -70,7 +70,7 @@ class RemoteTables:
         return self.counts.schema["qty"].dataType == FRACTIONAL
 
     def with_fractions(self, allowed: bool) -> RemoteTables:
-        """Quantities as decimals if those are ``allowed``, else whole. Any that do not fit are null."""
+        """Quantities as decimals if ``allowed``, else whole. Any that do not fit are null."""
         if self.counts.schema["qty"].dataType == (FRACTIONAL if allowed else T.LongType()):
             return self
         is_whole = isinstance(self.counts.schema["qty"].dataType, T.IntegralType)

@@ -29,7 +29,10 @@ WHOLE_FILE = 0
 _BYTES_PER_TASK = 8 << 20
 _RECORDS_PER_BATCH = 20_000
 _LISTING = (
-    T.StructType().add("file_name", "string").add("modified_at", "timestamp").add("folder", "string")
+    T.StructType()
+    .add("file_name", "string")
+    .add("modified_at", "timestamp")
+    .add("folder", "string")
 )
 
 
@@ -44,7 +47,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A streaming file frame that gives ``list_folder`` anew whenever a file comes, goes or changes.
+    """A streaming file frame that gives ``list_folder`` anew whenever the folder changes.
 
     The loads open only what their ledger lacks, so a stream takes exactly the files that a batch
     load would: of any age, name or size, and a rejected one again once it is repaired.
@@ -67,7 +70,7 @@ class _WatchedFolder(DataSource):
 
 
 class _FolderChanges(DataSourceStreamReader):
-    """The offset is a digest of the listing, so the saved progress does not grow with the folder."""
+    """The offset is a digest of the listing, so the saved progress stays small."""
 
     def __init__(self, uri: str):
         self._uri = uri

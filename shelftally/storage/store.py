@@ -183,7 +183,9 @@ class Store:
         unread = (w for w in history if w.path.startswith(own) and w not in needed)
         return [write.path for write in unread if write.is_committed()]
 
-    def _folded(self, table: Table, rows: DataFrame, earlier: list[_Write]) -> tuple[DataFrame, str]:
+    def _folded(
+        self, table: Table, rows: DataFrame, earlier: list[_Write]
+    ) -> tuple[DataFrame, str]:
         """``rows`` merged with the recent revisions, or with all once those are no longer small."""
         schema = self._revision_schema(table)
         base, recent = self._scan(earlier[:1], schema), self._scan(earlier[1:], schema)

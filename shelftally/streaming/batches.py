@@ -53,7 +53,7 @@ def is_first_batch(label: str) -> bool:
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session names a store."""
+    """Streams started in this block keep their state in RocksDB, unless a store is set."""
     if spark.conf.get(_STATE_STORE, None):
         yield
         return

@@ -74,7 +74,7 @@ def stream_discrepancies(
 
 
 def _add_to_totals(store: Store, winners: DataFrame, label: str) -> None:
-    """Add a batch's winning counts to the day totals and take off those that they displace, once."""
+    """Add a batch's winning counts to the day totals and take off the displaced ones, once."""
     key = list(DAY_TOTALS.key)
     displaced = winners.where("displaced IS NOT NULL").select("sku", "site", "displaced.*")
     changes = _as_totals(winners).unionByName(_as_totals(displaced, sign=-1))
@@ -106,8 +106,8 @@ def stream_count_activity(store: Store, submitted: DataFrame, schedule: Schedule
         with temporary_folder(store.spark) as work:
             changed = materialize(batch, work)
             store.revise(OPERATOR_HOURS, changed)
-            period = changed.selectExpr("string(min(hour_start))", "string(max(hour_start))").first()
-            in_period = F.col("hour_start").between(*period)
+            period = changed.selectExpr("string(min(hour_start))", "string(max(hour_start))")
+            in_period = F.col("hour_start").between(*period.first())
             stored = store.read(OPERATOR_HOURS, keys=changed.select("hour_start")).where(in_period)
             touched = changed.select(site_hour.alias("touched")).distinct()
             is_touched = site_hour == F.col("touched")

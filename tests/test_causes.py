@@ -124,7 +124,8 @@ def test_every_open_discrepancy_is_split_completely(spark, awkward_data):
 
 
 def test_a_shelf_with_many_opposite_skus_forms_no_pairs(spark, tmp_path):
-    skus = spark.range(4000).selectExpr("string(id) sku", "'00' depot", "id % 2 * 2 - 1 discrepancy")
+    off_by_one = "id % 2 * 2 - 1 AS discrepancy"
+    skus = spark.range(4000).selectExpr("string(id) AS sku", "'00' AS depot", off_by_one)
     shelves = skus.selectExpr("sku", "depot", "'Rende' site", "'L' location", "1 section")
     found = opposites_on_shelves(shelves, skus, str(tmp_path))
     assert len(found.collect()) == most_rows_in_a_step(found) == 4000
@@ -140,7 +141,8 @@ def test_unsafe_postings_are_held_and_none_is_dropped(spark):
     ]
     snapshots = [*{book(row[0], 9) for row in counts}, book("sold since", 2, day=3)]
     postings = book_adjustments(
-        frame(spark, schemas.COUNTS.schema, counts), frame(spark, schemas.SNAPSHOTS.schema, snapshots)
+        frame(spark, schemas.COUNTS.schema, counts),
+        frame(spark, schemas.SNAPSHOTS.schema, snapshots),
     )
     assert dict(rows_of(postings.select("sku", "hold_reason"))) == {
         "plain": None,

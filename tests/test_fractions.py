@@ -16,13 +16,15 @@ from tests.support.tables import assert_rows, frame, rows_of, write_tables
 from tests.support.workbooks import STOCK_HEADERS, workbook
 
 NOON = datetime(2024, 4, 2, 12)
+SKUS = ["rope", "oil", "tea"]
 FIGURES = ["sku", "counted_qty", "total_counted_qty", "book_qty", "discrepancy"]
 
 
 def test_fractions_are_parsed_without_rounding(spark):
     exact = ["2.5", " -0.000001 ", "7", "+.5", "25e-1", "1.23456700e1", "-0.0", "1.5" + "0" * 60]
     exact += ["9223372036854775807", "-9223372036854775807.999999", "-9223372036854775808"]
-    refused = ["0.0000001", "1,5", "NaN", "1E+20", "9223372036854775807.1", "", "1e9999999999", None]
+    refused = ["0.0000001", "1,5", "NaN", "", None]
+    refused += ["1E+20", "9223372036854775807.1", "1e9999999999"]
     parsed = frame(spark, "x string", zip(exact + refused)).select("x", fractional_number("x"))
     assert dict(rows_of(parsed)) == {text: Decimal(text) for text in exact} | dict.fromkeys(refused)
 
@@ -37,7 +39,7 @@ def test_fractions_reconcile_exactly_and_outlast_a_run_without_the_option(spark,
             (product, 0, 0, Decimal(qty), section, "L", None, NOON, NOON)
             for product, qty, section in submitted
         ],
-        schemas.CATALOGUE: [(n, sku, None, None, "") for n, sku in enumerate(["rope", "oil", "tea"])],
+        schemas.CATALOGUE: [(n, sku, None, None, "") for n, sku in enumerate(SKUS)],
         schemas.SITES: [(0, "Rende")],
         schemas.USERS: [(0, "ada")],
         schemas.SNAPSHOTS: [("tea", date(2024, 4, 2), 2**62, "00")],

@@ -85,14 +85,16 @@ def test_mariadb_gets_names_in_backticks(spark, settings):
 @pytest.mark.parametrize("skipped", [[], ["counts"]])
 def test_an_unreachable_database_leaves_the_store_as_it_was(spark, awkward_data, skipped):
     store, sources = Store.starting_from(spark, awkward_data), Sources(remote=UNREACHABLE)
+    skip = ["snapshots", "corrections", *skipped]
     with pytest.raises(Exception, match="FAILED_JDBC|not found"):
-        run_nightly(store, sources, RUN_TIME, reset=True, skip=["snapshots", "corrections", *skipped])
+        run_nightly(store, sources, RUN_TIME, reset=True, skip=skip)
     for table in STORE_TABLES:
         assert_rows(store.read(table), read_rows(awkward_data, table))
 
 
 def test_a_mirror_is_replaced_whole_or_not_at_all(spark, awkward_data, database, tmp_path):
-    empty, folder = write_tables(tmp_path / "empty", dict.fromkeys(REMOTE_TABLES, [])), tmp_path / "copy"
+    empty = write_tables(tmp_path / "empty", dict.fromkeys(REMOTE_TABLES, []))
+    folder = tmp_path / "copy"
     assert_matches_sql(queries.mirror_remote(spark, empty, folder=folder), empty, sql.MIRROR_REMOTE)
     for source in (None, database):
         audit = queries.mirror_remote(spark, awkward_data, source, folder)
