@@ -21,9 +21,6 @@ from tokenizers import pre_tokenizers
 
 from shelftally.llm.blocks import CodePointTable, offsets_of
 
-# Equal pieces of a block are tokenized once, so larger blocks pay.
-TOKENIZER_BLOCK_BYTES = 4 << 20
-
 # Kinds of character. The last four are the letters of 's 't 'm 'd, of 're 've and of 'll.
 Kind = IntEnum("Kind", "SPACE BLANK QUOTE SIGN DIGIT LETTER STMD RV E L")
 # What the open piece holds so far. SPACES and BLANKS are longer white space, by its last character.

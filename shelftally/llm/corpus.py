@@ -18,6 +18,8 @@ Built = TypeVar("Built")
 # A document's text as the operators see it: null is empty, and broken UTF-8 is replaced.
 TEXT = "make_valid_utf8(coalesce(cast(text AS string), ''))"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def document_key(docs: DataFrame) -> Column:
     """What tells documents apart even where ids are null or repeat: the id and a text hash.
@@ -45,6 +47,17 @@ def filter_by_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return docs.join(listed, document_key(docs) == listed["key"], how)
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``rows.mapInArrow``, after limiting the session's Arrow batches unless it has a limit.
+
+    Spark's default suits narrow rows. With documents, the several copies of a batch that lie
+    outside the heap would take hundreds of megabytes a task.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def map_texts(
     rows: DataFrame,
     measure: Callable[[pa.Array], Sequence],
@@ -62,7 +75,7 @@ def map_texts(
                 result = result.append_column(field, pa.array(values, field.type))
             yield result
 
-    return rows.mapInArrow(measure_blocks, StructType([*rows.drop("text").schema, *added]))
+    return map_batches(rows, measure_blocks, StructType([*rows.drop("text").schema, *added]))
 
 
 def let(names: Mapping[str, str], body: str) -> str:

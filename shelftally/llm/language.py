@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.blocks import Words, alphabet, text_blocks
-from shelftally.llm.corpus import TEXT, map_texts
+from shelftally.llm.corpus import TEXT, map_batches, map_texts
 from shelftally.operators.joins import join_skewed
 from shelftally.storage.scratch import materialize, temporary_folder
 
@@ -72,7 +72,7 @@ def fit_text_model(docs: DataFrame, smoothing: float = 0.001) -> TextModel:
     a language or without letters teach nothing, and repeated rows count as often as they occur.
     """
     labelled = docs.selectExpr("lower(trim(lang)) AS lang", f"{TEXT} AS text").where("lang <> ''")
-    tallies = labelled.mapInArrow(_count_trigrams, "lang string, feature bigint, n bigint")
+    tallies = map_batches(labelled, _count_trigrams, "lang string, feature bigint, n bigint")
     cells = tallies.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
     rows = cells.groupBy("lang").agg(F.collect_list(F.struct("feature", "n")).alias("cells"))
     table = rows.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.llm.blocks import offsets_of, text_blocks
-from shelftally.llm.byte_bpe import TOKENIZER_BLOCK_BYTES, Splitter, binary_array, read_vocabulary
-from shelftally.llm.corpus import PerWorker, let, texts_by_id
+from shelftally.llm.byte_bpe import Splitter, binary_array, read_vocabulary
+from shelftally.llm.corpus import PerWorker, let, map_batches, texts_by_id
 from shelftally.operators.joins import join_summary
 from shelftally.storage.scratch import materialize
 
@@ -47,7 +47,7 @@ def pack_documents(
         raise ValueError("a sequence must hold a token")
     encoder = PerWorker(docs.sparkSession, Encoder, read_vocabulary(tokenizer_path))
     tokenize = partial(_tokenize_partition, encoder, end_id)
-    tokenized = materialize(texts_by_id(docs).mapInArrow(tokenize, _TOKENIZED))
+    tokenized = materialize(map_batches(texts_by_id(docs), tokenize, _TOKENIZED))
     totals = tokenized.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
     # This window sees one row for each task of the first pass.
     part_start = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
@@ -93,7 +93,7 @@ def _tokenize_partition(
     encoder: PerWorker[Encoder], end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     part, so_far = TaskContext.get().partitionId(), 0
-    for block in text_blocks(batches, TOKENIZER_BLOCK_BYTES):
+    for block in text_blocks(batches):
         ids = encoder.get().encode(block["text"], end_id)
         places = so_far + offsets_of(pc.binary_length(ids)) // _ID.itemsize
         so_far = places[-1]

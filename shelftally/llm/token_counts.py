@@ -19,11 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelftally.llm.blocks import sums_by_run
-from shelftally.llm.byte_bpe import TOKENIZER_BLOCK_BYTES, Splitter, read_vocabulary
+from shelftally.llm.byte_bpe import Splitter, read_vocabulary
 from shelftally.llm.corpus import PerWorker, map_texts, texts_by_id
 
 MAX_TRANSITIONS = 600_000
 
+# Equal pieces of a block are counted once, so large blocks pay.
+_BLOCK_BYTES = 4 << 20
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, the UTF-8 ``n_bytes`` and the ``n_tokens`` of its whole text.
@@ -34,7 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     """
     counter = PerWorker(docs.sparkSession, TokenCounter, read_vocabulary(tokenizer_path))
     schema = "n_bytes bigint, n_tokens bigint"
-    return map_texts(texts_by_id(docs), partial(_measure, counter), schema, TOKENIZER_BLOCK_BYTES)
+    return map_texts(texts_by_id(docs), partial(_measure, counter), schema, _BLOCK_BYTES)
 
 
 def _measure(counter: PerWorker[TokenCounter], texts: pa.Array) -> tuple:
