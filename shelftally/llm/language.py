@@ -134,6 +134,12 @@ def identify_languages(
     )
 
 
+def documents_as_pages(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its escaped text as ``html`` and its ``source`` as the ``url``."""
+    escaped = f"replace(replace({TEXT}, '&', '&amp;'), '<', '&lt;')"
+    return docs.selectExpr("doc_id", "source AS url", f"{escaped} AS html")
+
+
 def _gather_evidence(
     pages: DataFrame, model: TextModel, suffix_languages: Mapping[str, str]
 ) -> DataFrame:

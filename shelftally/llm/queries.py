@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.llm.contamination import find_contamination
-from shelftally.llm.language import fit_text_model, identify_languages
+from shelftally.llm.language import documents_as_pages, fit_text_model, identify_languages
 from shelftally.llm.licenses import scan_licenses
 from shelftally.llm.packing import pack_documents
 from shelftally.llm.quality import BASE_RULES, assess_quality
@@ -111,7 +111,16 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("*", f"n_tokens > {TOKEN_LIMIT} AS over_limit")
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each web page, with a text model fitted to all labelled documents."""
-    model = fit_text_model(read_table(spark, data_dir, "documents"))
-    return identify_languages(read_table(spark, data_dir, "pages"), model)
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page (``page_id``) and of each document (``doc_id``).
+
+    The text model is fitted to all labelled documents. A document's own label is no evidence
+    about it, so its row can fill a missing label or question a wrong one.
+    """
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    both = pages.select("page_id", "url", "html").unionByName(
+        documents_as_pages(docs), allowMissingColumns=True
+    )
+    named = both.selectExpr("struct(doc_id, page_id) AS page_id", "url", "html")
+    found = identify_languages(named, fit_text_model(docs))
+    return found.selectExpr("page_id.*", "* EXCEPT (page_id)")

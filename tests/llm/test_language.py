@@ -68,8 +68,11 @@ def test_held_out_documents_are_identified_by_their_text_alone(spark, small_data
     assert result.selectExpr("avg(int(lang = page_id))").first()[0] >= 0.95
 
 
-def test_sample_pages_get_the_language_in_their_path(spark, small_data):
+def test_sample_pages_and_documents_get_their_languages(spark, small_data):
     urls = dict(sample_rows(small_data, "pages", "page_id", "url"))
-    result = queries.page_languages(spark, small_data).collect()
-    assert len(result) == len(urls)
-    assert sum(f"/{row.lang}/" in urls[row.page_id] for row in result) >= 0.98 * len(urls)
+    labels = dict(sample_rows(small_data, "documents", "doc_id", "lang"))
+    result = queries.languages(spark, small_data).collect()
+    pages = [f"/{row.lang}/" in urls[row.page_id] for row in result if row.doc_id is None]
+    docs = [row.lang == labels[row.doc_id] for row in result if row.page_id is None]
+    assert (len(pages), len(docs)) == (len(urls), len(labels))
+    assert sum(pages) >= 0.98 * len(pages) and sum(docs) >= 0.95 * len(docs)
