@@ -109,7 +109,8 @@ def test_balanced_totals_go_before_they_meet_single_counts(spark, small_data, at
         r"Join .*(LeftAnti|Inner|LeftOuter)|(Filter) .*<=> 0",
         plan_of(queries.reconcile(spark, small_data)),
     )
-    expected = ["LeftAnti", "Inner", "Filter", "LeftOuter", "LeftOuter"]
+    # Corrections, single counts, the discrepancy filter, products, book stock.
+    expected = ["LeftOuter", "Inner", "Filter", "LeftOuter", "LeftOuter"]
     assert list(map("".join, steps_from_the_top)) == expected
 
 
