@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -53,6 +53,19 @@ def records_by_text(owners: np.ndarray, texts: int, **fields) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, records)
 
 
+def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The places whose hash is the least of some ``width`` in a row. Tied hashes are all kept."""
+    if len(hashes) < width:
+        return np.arange(0)
+    least = _slide(np.minimum, hashes, width)
+    return np.flatnonzero(_slide(np.maximum, np.pad(least, width - 1), width) == hashes)
+
+
+def _slide(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    count = len(values) - width + 1
+    return reduce(choose, (values[shift : shift + count] for shift in range(width)))
+
+
 def alphabet(word_byte: bytes, lower: bool = True) -> bytes:
     """A table that blanks all bytes but those of the class ``word_byte``, and lowers A-Z."""
     table = bytes(range(256)).lower() if lower else bytes(range(256))

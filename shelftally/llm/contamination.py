@@ -1,28 +1,41 @@
 """Benchmark decontamination by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Both sides keep the least k-gram hash of every window. A window that they share holds the same
-k-grams on each side, so they keep the same one, and a join on it finds the window. Comparing the
-words around the joined k-grams then gives the exact extent.
+k-grams on each side, so they keep the same one, and a join on it finds the window. Each hit is then
+extended to the few windows around it, and counts where an item has just those words.
+
+Documents meet distinct fingerprints and distinct windows, never single items. An instruction that
+thousands of items and documents share thus costs in proportion to their sum, not their product.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.llm.blocks import ALPHANUMERIC, Words, owners_of, records_by_text
-from shelftally.llm.corpus import TEXT, filter_by_key, map_texts, texts_by_key
+from shelftally.llm.blocks import ALPHANUMERIC, Words, owners_of, records_by_text, winnow
+from shelftally.llm.corpus import TEXT, filter_by_key, let, map_texts, texts_by_key
 from shelftally.operators.joins import join_skewed
 from shelftally.storage.scratch import materialize, temporary_folder
 
-_MARKS = """n_words bigint, marks array<struct<
-    fingerprint: bigint, place: bigint, size: int, before: string, gram: string, after: string>>"""
+# A mark is a fingerprint with its context: the words of all windows that hold its gram.
+_MARKS = """n_words bigint,
+    marks array<struct<fingerprint: bigint, origin: bigint, width: int, context: string>>"""
+_WINDOWS = let(
+    {"words": "split(context, ' ')"},
+    """transform(sequence(0, size(words) - width), i -> struct(
+        origin + i AS start, origin + i + width AS stop,
+        concat_ws(' ', slice(words, i + 1, width)) AS phrase))""",
+)
+# A 128-bit name for a set of distinct item ids, which needs no list of them.
+_ITEM_SET = "hex(bit_xor(xxhash64(0, item_id))) || '-' || hex(bit_xor(xxhash64(1, item_id)))"
 _HIT_WORDS = """sort_array(array_distinct(flatten(
     transform(collect_set(struct(start, stop)), hit -> sequence(hit.start, hit.stop - 1)))))"""
 _HIT_SPANS = """zip_with(
@@ -51,6 +64,18 @@ class Overlap:
             raise ValueError("expected 1 <= gram <= window and 6 <= filter_bits <= 30")
 
 
+class _Grams(NamedTuple):
+    """Fingerprinted runs of ``size`` words, which stand for windows of ``width`` words."""
+
+    size: int
+    width: int
+    places: np.ndarray
+    hashes: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> _Grams:
+        return self._replace(places=self.places[chosen], hashes=self.hashes[chosen])
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
@@ -62,45 +87,54 @@ def find_contamination(
     nothing. An item id is listed once however often it repeats; a null one hits but is not listed.
     Null document ids and repeated documents come back as they are.
     """
-    return _assess(docs, benchmark, overlap).selectExpr("key.doc_id", "* EXCEPT (key)")
+    with temporary_folder(docs.sparkSession) as folder:
+        items = materialize(_item_marks(benchmark, overlap), folder)
+        marked = materialize(_document_marks(docs, items, overlap))
+        windows, members = _windows_by_item_set(items, folder)
+        hits = _hit_windows(marked, items, windows).groupBy("key").agg(
+            F.expr(_HIT_WORDS).alias("hit_words"),
+            F.sort_array(F.collect_set("item_set")).alias("item_sets"),
+        )
+        hits = hits.selectExpr("key", "size(hit_words) n_hit", f"{_HIT_SPANS} spans", "item_sets")
+        hits = materialize(_with_item_ids(materialize(hits, folder), members, folder))
+    return marked.join(hits, "key", "left").selectExpr(
+        "key.doc_id",
+        "n_words",
+        "coalesce(n_hit, 0L) AS n_hit",
+        "coalesce(spans, array()) AS spans",
+        "coalesce(item_ids, array()) AS item_ids",
+        f"{_is_contaminated(overlap)} AS contaminated",
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, with all their columns."""
-    contaminated = _assess(docs, benchmark, overlap).where("contaminated").select("key").distinct()
-    return filter_by_key(docs, materialize(contaminated), "left_anti")
+    with temporary_folder(docs.sparkSession) as folder:
+        items = materialize(_item_marks(benchmark, overlap), folder)
+        marked = materialize(_document_marks(docs, items, overlap).where("size(marks) > 0"), folder)
+        windows = materialize(_extend(items).select("phrase").distinct(), folder)
+        hits = _hit_windows(marked, items, windows).groupBy("key", "n_words")
+        tally = hits.agg(F.size(F.expr(_HIT_WORDS)).alias("n_hit"))
+        contaminated = materialize(tally.where(_is_contaminated(overlap)).select("key"))
+    return filter_by_key(docs, contaminated, "left_anti")
 
 
-def _assess(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Only fingerprints that pass a fixed-size filter leave the scan, so no text is shuffled."""
-    spark = docs.sparkSession
-    with temporary_folder(spark) as folder:
-        items = materialize(_item_marks(benchmark, overlap), folder)
-        wanted = spark.sparkContext.broadcast(_summarize(items, overlap))
-        mark = partial(_mark_documents, overlap, wanted)
-        marked = materialize(map_texts(texts_by_key(docs), mark, _MARKS))
-        hits = materialize(_extend_hits(marked.selectExpr("key", "inline(marks)"), items))
-    return marked.join(hits, "key", "left").selectExpr(
-        "key",
-        "n_words",
-        "coalesce(n_hit, 0L) AS n_hit",
-        "coalesce(spans, array()) AS spans",
-        "coalesce(item_ids, array()) AS item_ids",
-        f"coalesce(100L * n_hit >= {overlap.percent} * n_words, false) AS contaminated",
-    )
+def _is_contaminated(overlap: Overlap) -> str:
+    return f"coalesce(100L * n_hit >= {overlap.percent} * n_words, false)"
 
 
 def _item_marks(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = benchmark.selectExpr("string(item_id) AS item_id", f"{TEXT} AS text")
-    return (
-        map_texts(items, partial(_mark_items, overlap), _MARKS)
-        .selectExpr("item_id", f"least(n_words, {overlap.window}) AS needed", "inline(marks)")
-        .withColumnsRenamed({"before": "item_before", "after": "item_after"})
-        .drop("place", "size")
-        .distinct()
-    )
+    marked = map_texts(items, partial(_mark_items, overlap), _MARKS)
+    return marked.selectExpr("item_id", "inline(marks)")
+
+
+def _document_marks(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Only marks that pass a fixed-size filter leave the scan, so no text is shuffled."""
+    wanted = docs.sparkSession.sparkContext.broadcast(_summarize(items, overlap))
+    return map_texts(texts_by_key(docs), partial(_mark_documents, overlap, wanted), _MARKS)
 
 
 def _summarize(items: DataFrame, overlap: Overlap) -> tuple[np.ndarray, list[int]]:
@@ -113,97 +147,89 @@ def _summarize(items: DataFrame, overlap: Overlap) -> tuple[np.ndarray, list[int
     )
     bits = np.zeros(2 ** (overlap.filter_bits - 6), np.int64)
     bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    short = items.where(F.col("needed") < overlap.window).agg(F.collect_set("needed")).first()[0]
+    short = items.where(F.col("width") < overlap.window).agg(F.collect_set("width")).first()[0]
     return bits, short
 
 
-def _extend_hits(marks: DataFrame, items: DataFrame) -> DataFrame:
-    """Grow each shared gram in both directions, and gather per document what is long enough."""
-    left = _common_words(F.reverse(_split("before")), F.reverse(_split("item_before")))
-    right = _common_words(_split("after"), _split("item_after"))
-    return (
-        join_skewed(marks, items, ["fingerprint", "gram"], "inner", salt_by=["key", "place"])
-        .withColumns({"start": F.col("place") - left, "stop": F.expr("place + size") + right})
-        .where("stop - start >= needed")
-        .groupBy("key")
-        .agg(
-            F.expr(_HIT_WORDS).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-        .selectExpr("key", "size(hit_words) AS n_hit", f"{_HIT_SPANS} AS spans", "item_ids")
-    )
+def _extend(marks: DataFrame) -> DataFrame:
+    """The ``start``, ``stop`` and ``phrase`` of each window around a mark."""
+    return marks.selectExpr("* EXCEPT (fingerprint, origin, width, context)", f"inline({_WINDOWS})")
+
+
+def _hit_windows(marked: DataFrame, items: DataFrame, windows: DataFrame) -> DataFrame:
+    """Join the fingerprints, extend the hits, and keep those that are among ``windows``."""
+    marks = marked.selectExpr("key", "n_words", "inline(marks)")
+    fingerprints = items.select("fingerprint").distinct()
+    hits = join_skewed(marks, fingerprints, ["fingerprint"], "left_semi", salt_by=["key", "origin"])
+    return join_skewed(_extend(hits), windows, ["phrase"], "inner", salt_by=["key", "start"])
 
 
-def _split(phrase: str) -> Column:
-    return F.array_remove(F.split(phrase, " "), "")
+def _windows_by_item_set(items: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Each distinct ``phrase`` with the ``item_set`` that has it, and each set's members."""
+    held = materialize(_extend(items).select("phrase", "item_id").distinct(), folder)
+    windows = materialize(held.groupBy("phrase").agg(F.expr(_ITEM_SET).alias("item_set")), folder)
+    members = join_skewed(held, windows, ["phrase"], "inner").select("item_set", "item_id")
+    return windows, materialize(members.distinct(), folder)
 
 
-def _common_words(ours: Column, theirs: Column) -> Column:
-    """How many leading words two arrays share."""
-    agree = F.zip_with(ours, theirs, lambda our, their: our.eqNullSafe(their))
-    return F.array_position(F.array_append(agree, False), False) - 1
+def _with_item_ids(hits: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """Spell out ``item_sets`` as ``item_ids``, once for all documents that hit the same sets."""
+    hits = hits.withColumn("mix", F.sha2(F.concat_ws(" ", "item_sets"), 256))
+    mixes = hits.select("mix", F.explode("item_sets").alias("item_set")).distinct()
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    spelt = join_skewed(mixes, members, ["item_set"], "inner")
+    listed = materialize(spelt.groupBy("mix").agg(item_ids), folder)
+    return join_skewed(hits, listed, ["mix"], salt_by=["key"]).drop("mix", "item_sets")
 
 
 def _mark_items(overlap: Overlap, texts: pa.Array) -> tuple:
     """The winnowed grams of long items, and each short item as one gram."""
     words = Words(texts, ALPHANUMERIC)
-    hashes = words.gram_hashes(overlap.gram)
-    places = _winnow(hashes, overlap)
-    places = places[words.counts[owners_of(places, words.bounds)] >= overlap.window]
-    found = [(overlap.gram, places, hashes[places])]
+    found = [_winnowed_grams(words, overlap)]
     for size in set(words.counts.tolist()).intersection(range(1, overlap.window)):
-        places = words.bounds[:-1][words.counts == size]
-        found.append((size, places, words.gram_hashes(size)[places]))
-    return words.counts, _with_context(words, found, overlap)
+        found.append(_all_grams(words, size, size).only(words.bounds[:-1][words.counts == size]))
+    return words.counts, _with_context(words, found)
 
 
 def _mark_documents(overlap: Overlap, wanted: Broadcast, texts: pa.Array) -> tuple:
     """The winnowed grams, and all grams as long as some short item, that pass the filter."""
     bits, short_sizes = wanted.value
+
+    def passing(grams: _Grams) -> _Grams:
+        slots = grams.hashes.view(np.int64) & (2**overlap.filter_bits - 1)
+        return grams.only((bits[slots >> 6] >> (slots & 63)) & 1 == 1)
+
     words = Words(texts, ALPHANUMERIC)
-    found = []
-    for size in {overlap.gram, *short_sizes}:
-        hashes = words.gram_hashes(size)
-        places = np.arange(len(hashes)) if size in short_sizes else _winnow(hashes, overlap)
-        slots = hashes[places].view(np.int64) & (2**overlap.filter_bits - 1)
-        places = places[(bits[slots >> 6] >> (slots & 63)) & 1 == 1]
-        found.append((size, places, hashes[places]))
-    return words.counts, _with_context(words, found, overlap)
-
-
-def _winnow(hashes: np.ndarray, overlap: Overlap) -> np.ndarray:
-    """The places whose hash is the least in some window. Of tied hashes, all are kept."""
-    width = overlap.window - overlap.gram + 1
-    if len(hashes) < width:
-        return np.arange(0)
-    least = _slide(np.minimum, hashes, width)
-    return np.flatnonzero(_slide(np.maximum, np.pad(least, width - 1), width) == hashes)
-
-
-def _slide(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    count = len(values) - width + 1
-    return reduce(choose, (values[shift : shift + count] for shift in range(width)))
-
-
-def _with_context(words: Words, found: list[tuple], overlap: Overlap) -> pa.ListArray:
-    """Each found gram that lies within one text, with as many neighbours as a window can add."""
-    sizes = np.concatenate([np.full(len(places), size) for size, places, _ in found])
-    places = np.concatenate([places for _, places, _ in found])
-    hashes = np.concatenate([hashes for _, _, hashes in found])
+    short = [passing(_all_grams(words, size, size)) for size in short_sizes]
+    return words.counts, _with_context(words, [passing(_winnowed_grams(words, overlap)), *short])
+
+
+def _all_grams(words: Words, size: int, width: int) -> _Grams:
+    hashes = words.gram_hashes(size)
+    return _Grams(size, width, np.arange(len(hashes)), hashes)
+
+
+def _winnowed_grams(words: Words, overlap: Overlap) -> _Grams:
+    grams = _all_grams(words, overlap.gram, overlap.window)
+    return grams.only(winnow(grams.hashes, overlap.window - overlap.gram + 1))
+
+
+def _with_context(words: Words, found: list[_Grams]) -> pa.ListArray:
+    """The marks of each text: those of its grams that lie in one of its windows."""
+    counts = [len(grams.places) for grams in found]
+    sizes, widths, places, hashes = zip(*found)
+    sizes, widths = np.repeat(sizes, counts), np.repeat(widths, counts)
+    places, hashes = np.concatenate(places), np.concatenate(hashes)
     owners = owners_of(places, words.bounds)
+    origins = np.maximum(places + sizes - widths, words.bounds[owners])
+    stops = np.minimum(places + widths, words.bounds[owners + 1])
     order = np.argsort(owners)
-    order = order[(places + sizes <= words.bounds[owners + 1])[order]]
-    sizes, places, hashes, owners = sizes[order], places[order], hashes[order], owners[order]
-
-    first, last = words.bounds[owners], words.bounds[owners + 1]
-    stops, margin = places + sizes, overlap.window - overlap.gram
+    order = order[((places + sizes <= stops) & (origins + widths <= stops))[order]]
     return records_by_text(
-        owners,
+        owners[order],
         len(words.counts),
-        fingerprint=hashes.view(np.int64),
-        place=places - first,
-        size=sizes,
-        before=pa.array(words.phrases(np.maximum(places - margin, first), places), pa.string()),
-        gram=pa.array(words.phrases(places, stops), pa.string()),
-        after=pa.array(words.phrases(stops, np.minimum(stops + margin, last)), pa.string()),
+        fingerprint=hashes[order].view(np.int64),
+        origin=origins[order] - words.bounds[owners[order]],
+        width=widths[order],
+        context=pa.array(words.phrases(origins[order], stops[order]), pa.string()),
     )

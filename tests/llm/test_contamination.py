@@ -72,5 +72,21 @@ def test_a_twentieth_of_the_words_is_enough_to_be_dropped(spark):
     assert_rows(kept, [(1, texts[1]), (2, None)])
 
 
+def test_items_that_share_an_instruction_are_all_listed(spark, at_scale):
+    instruction = prose(1, 20)
+    items = [(n, f"{instruction if n % 3 else ''} {prose(n, 15)}") for n in range(2, 40)]
+    texts = [f"{prose(n, 9)} {instruction}" for n in range(100, 130)]
+    assert_exact(spark, [*texts, items[0][1], items[1][1], f"{items[1][1]} {instruction}"], items)
+
+
+def test_a_common_instruction_does_not_pair_every_document_with_every_item(spark):
+    """Pairing them would make 400 million rows for each of the instruction's fingerprints."""
+    quoting = f"concat('{prose(1, 30)} ', id) AS text"
+    items = spark.range(20_000).selectExpr("id AS item_id", quoting)
+    docs = spark.range(1, 20_001).selectExpr("id AS doc_id", quoting)
+    kept = drop_contaminated(docs.union(numbered(spark, [prose(2, 30)])), items)
+    assert_rows(kept, [(0, prose(2, 30))])
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_exact(spark, [prose(1, 20), None], [])
