@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from shelftally.llm.blocks import Words, alphabet, owners_of, records_by_text
+from shelftally.llm.blocks import Words, alphabet, owners_of, records_by_text, winnow
 from shelftally.llm.corpus import TEXT, document_key, let, map_texts, texts_by_key
 from shelftally.operators.skew import HotKeys
 from shelftally.storage.scratch import materialize, temporary_folder
@@ -19,6 +19,8 @@ from shelftally.storage.scratch import materialize, temporary_folder
 _AS_WRITTEN = alphabet(rb"[^\x20\x09-\x0D]", lower=False)
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
+# A longer sentence runs on, and is cut into pieces so short that any 51 of its words hold a span.
+_RUN_ON_WORDS, _PIECE_WORDS = 50, 8
 
 # Spans that start later never end earlier, so overlaps show between neighbours in ``cuts``.
 _WITHOUT_CUTS = let(
@@ -59,13 +61,18 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     """Cut out every sentence that lies in a span which occurred earlier in the corpus.
 
     A sentence ends at a line break, or at ``.``, ``!`` or ``?`` before white space; a closing quote
-    or bracket may come between. A span starts at each sentence. Spans are equal if their words
-    are, and earlier means by ``doc_id``, then by place, so repeats within one text go too.
+    or bracket may come between. One of over 50 words, as in a transcript, is cut into several at
+    places that depend only on the words nearby, so that its copies are cut alike.
+
+    A span starts at each sentence and one ends at each, so a repeated run goes from its first
+    sentence to its last. Spans are equal if their words are, and earlier means by ``doc_id``, then
+    by place, so repeats within one text go too.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_removed_chars`` and the ``removed``
-    ranges of UTF-8 bytes, each with the white space after it. Null and empty texts stay as they
-    are, and a later copy of a whole text becomes empty. A null id comes first, and texts under one
-    id are ordered by a hash. Rows equal in id and text are one document and share its result.
+    ranges of UTF-8 bytes, each with the white space after it. Texts that are null or shorter than
+    a span stay as they are, and a later copy of any other loses all its words. A null id comes
+    first, and texts under one id are ordered by a hash. Rows equal in id and text are one document
+    and share its result.
     """
     schema = "spans array<struct<high: bigint, low: bigint, start: int, stop: int>>"
     spans = map_texts(texts_by_key(docs), partial(_hash_spans, shape), schema)
@@ -100,14 +107,7 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
 
 def _hash_spans(shape: SpanShape, texts: pa.Array) -> list[pa.Array]:
     words = Words(texts, _AS_WRITTEN)
-    breaks = _sentence_breaks(words)
-    first = breaks[:-1]
-    reach = np.clip(
-        np.arange(len(first)) + shape.sentences,
-        np.searchsorted(breaks, first + shape.min_words),
-        np.searchsorted(breaks, first + shape.enough_words),
-    )
-    stop = np.append(breaks, breaks[-1] + 1)[reach]
+    first, stop = _span_ranges(_split_run_ons(words, _sentence_breaks(words)), shape)
     owners = owners_of(first, words.bounds)
     fits = stop <= words.bounds[owners + 1]
     first, stop, owners = first[fits], stop[fits], owners[fits]
@@ -126,6 +126,37 @@ def _hash_spans(shape: SpanShape, texts: pa.Array) -> list[pa.Array]:
     return [spans]
 
 
+def _span_ranges(breaks: np.ndarray, shape: SpanShape) -> tuple[np.ndarray, np.ndarray]:
+    """In order, the word ranges of the shortest span from each break and the shortest up to it."""
+    numbers, last = np.arange(len(breaks)), len(breaks) - 1
+    onward = _reach(breaks, shape)
+    backward = last - _reach(-breaks[::-1], shape)[::-1]
+    # Where some span already ends at a break, the shortest one up to it is among them.
+    from_here, up_to_here = onward <= last, (backward >= 0) & ~np.isin(numbers, onward)
+    first = np.concatenate([numbers[from_here], backward[up_to_here]])
+    stop = np.concatenate([onward[from_here], numbers[up_to_here]])
+    order = np.argsort(first, kind="stable")
+    return breaks[first[order]], breaks[stop[order]]
+
+
+def _reach(breaks: np.ndarray, shape: SpanShape) -> np.ndarray:
+    """The number of the break at which the span from each break ends; past the last if none."""
+    return np.clip(
+        np.arange(len(breaks)) + shape.sentences,
+        np.searchsorted(breaks, breaks + shape.min_words),
+        np.searchsorted(breaks, breaks + shape.enough_words),
+    )
+
+
+def _split_run_ons(words: Words, breaks: np.ndarray) -> np.ndarray:
+    """``breaks``, and in a run-on sentence the word with the least hash of every few in a row."""
+    run_ons, found = np.flatnonzero(np.diff(breaks) > _RUN_ON_WORDS), [breaks]
+    for places in map(np.arange, breaks[run_ons], breaks[run_ons + 1]):
+        hashes = np.fromiter(map(xxh3_64_intdigest, words.phrases(places, places + 1)), np.uint64)
+        found.append(places[winnow(hashes, _PIECE_WORDS)])
+    return np.unique(np.concatenate(found))
+
+
 def _sentence_breaks(words: Words) -> np.ndarray:
     """The first word of each sentence, and then the number of words."""
     source = np.frombuffer(words.source, np.uint8)

@@ -1,5 +1,8 @@
 import random
 import re
+from itertools import pairwise
+
+from xxhash import xxh3_64_intdigest
 
 from shelftally.llm import queries
 from shelftally.llm.repeated_spans import SpanShape, remove_repeated_spans
@@ -13,20 +16,36 @@ def sentences_of(text: str) -> list[list[re.Match]]:
         sentences[-1].append(word)
         if re.search(r"""[.!?]["')\]]?\Z""", word[1]) or "\n" in word[2]:
             sentences.append([])
-    return [sentence for sentence in sentences if sentence]
+    return [piece for sentence in sentences if sentence for piece in pieces_of(sentence)]
 
 
-def spans_of(text: str, shape: SpanShape):
-    sentences = sentences_of(text)
+def pieces_of(sentence: list[re.Match]) -> list[list[re.Match]]:
+    if len(sentence) <= 50:
+        return [sentence]
+    hashes, cuts = [xxh3_64_intdigest(word[1].encode()) for word in sentence], {0, len(sentence)}
+    for first in range(len(sentence) - 7):
+        least = min(hashes[first : first + 8])
+        cuts.update(place for place in range(first, first + 8) if hashes[place] == least)
+    return [sentence[first:stop] for first, stop in pairwise(sorted(cuts))]
+
+
+def shortest_spans(sentences: list[list[re.Match]], shape: SpanShape):
     for first in range(len(sentences)):
         span = []
         for count, sentence in enumerate(sentences[first : first + shape.enough_words], 1):
             span += sentence
             if len(span) >= (shape.min_words if count >= shape.sentences else shape.enough_words):
-                yield span
+                yield sorted(span, key=re.Match.start)
                 break
 
 
+def spans_of(text: str, shape: SpanShape) -> list[list[re.Match]]:
+    sentences = sentences_of(text)
+    both_ways = [*shortest_spans(sentences, shape), *shortest_spans(sentences[::-1], shape)]
+    by_place = {(span[0].start(), len(span)): span for span in both_ways}
+    return [by_place[place] for place in sorted(by_place)]
+
+
 def deduplicated(texts: dict[int, str | None], shape: SpanShape = SpanShape()) -> list[tuple]:
     seen, rows = set(), []
     for doc_id, text in sorted(texts.items()):
@@ -57,6 +76,28 @@ def test_odd_texts_and_a_passage_in_most_documents(spark, at_scale):
     assert_rows(result.drop("removed"), deduplicated(dict(enumerate(texts)), shape))
 
 
+def test_a_copy_loses_every_sentence_whatever_their_lengths(spark):
+    chance = random.Random(3)
+    lengths = [(20, 15, 5), *([*chance.choices(range(1, 70), k=4), 20, 2] for _ in range(40))]
+    texts = [
+        " ".join(prose(10 * n + k, size).replace(".", "") + "." for k, size in enumerate(sizes))
+        for n, sizes in enumerate(lengths)
+    ]
+    result = in_id_order(remove_repeated_spans(numbered(spark, texts * 2)))
+    assert [row.text for row in result] == texts + [""] * len(texts)
+
+
+def test_any_51_words_are_found_in_text_without_sentence_ends(spark):
+    speech = prose(1, 51 * 60).replace(".", "").split()
+    quotes = [" ".join(speech[first : first + 51]) for first in range(0, len(speech), 51)]
+    hosts = [(prose(n, 9), quote, prose(n + 99, 9)) for n, quote in enumerate(quotes, 2)]
+    texts = [" ".join(speech), *map(" ".join, hosts)]
+    source, *others = in_id_order(remove_repeated_spans(numbered(spark, texts)))
+    assert source.text == texts[0]
+    for (before, _, after), row in zip(hosts, others, strict=True):
+        assert row.removed and row.text.startswith(before) and row.text.endswith(after)
+
+
 def test_only_the_first_occurrence_of_a_passage_stays(spark):
     passage, before, after = prose(1, 60), prose(2, 30), prose(3, 30)
     rows = [(9, f"{before}\n{passage}\n{after}"), (4, passage), (6, passage), (4, passage)]
