@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shelftally.operators.sizing import input_bytes, is_small, shuffle_partitions
 
+_Key = tuple[str, ...]
+
 # A key is hot once it would fill a quarter of an average shuffle partition.
 _SHARES_PER_PARTITION = 4
 # Hot keys stand out in a probe of about this much input, or this part of it if that is more.
@@ -27,18 +29,28 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._rows = rows
-        self._on = list(on)
+        self._on = tuple(on)
+        self._probe = _Probe(rows, [self._on])
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
+        """The hot values of each of several columns, all found in one scan."""
+        probe = _Probe(rows, [(name,) for name in columns])
+        found = {name: cls(rows, [name]) for name in columns}
+        for hot in found.values():
+            hot._probe = probe
+        return found
 
     def __bool__(self) -> bool:
-        return bool(self._hashes_by_pieces)
+        return bool(self._probe.hashes_by_pieces[self._on])
 
     @property
     def pieces(self) -> Column:
         """Into how many pieces to split a row's key: 1 unless it is hot."""
+        key_hash = self._probe.key_hash(self._on)
         tiers = (
-            f"if({self._key_hash} IN ({', '.join(map(str, hashes))}), {pieces}, NULL)"
-            for pieces, hashes in self._hashes_by_pieces.items()
+            f"if({key_hash} IN ({', '.join(map(str, hashes))}), {pieces}, NULL)"
+            for pieces, hashes in self._probe.hashes_by_pieces[self._on].items()
         )
         return F.expr(f"coalesce({', '.join([*tiers, '1'])})")
 
@@ -46,25 +58,34 @@ class HotKeys:
     def is_hot(self) -> Column:
         return self.pieces > 1
 
-    @cached_property
-    def _key_hash(self) -> str:
+
+class _Probe:
+    """One sample of ``rows``, tallied by each of several ``keys``."""
+
+    def __init__(self, rows: DataFrame, keys: list[_Key]):
+        self._rows = rows
+        self._keys = keys
+
+    def key_hash(self, key: _Key) -> str:
         # The casts make equal values hash alike in any frame, whatever its exact column types.
-        fields = (self._rows.schema[name] for name in self._on)
+        fields = (self._rows.schema[name] for name in key)
         values = (f"try_cast({f.name} AS {f.dataType.simpleString()})" for f in fields)
         return f"xxhash64({', '.join(values)})"
 
     @cached_property
-    def _hashes_by_pieces(self) -> dict[int, list[int]]:
+    def hashes_by_pieces(self) -> dict[_Key, dict[int, list[int]]]:
+        """For each key, the hashes of its hot values by the number of pieces that they need."""
+        tiers = {key: defaultdict(list) for key in self._keys}
         if is_small(self._rows):
-            return {}
+            return tiers
         fraction = min(1.0, max(_MIN_PROBE_FRACTION, _PROBE_BYTES / (input_bytes(self._rows) + 1)))
-        probe = self._rows.selectExpr(f"{self._key_hash} AS key_hash").sample(fraction, seed=0)
-        tally = probe.groupBy("key_hash").count()
-        all_shares = _SHARES_PER_PARTITION * shuffle_partitions(probe.sparkSession)
+        hashes = f"posexplode(array({', '.join(map(self.key_hash, self._keys))}))"
+        probe = self._rows.sample(fraction, seed=0).selectExpr(f"{hashes} AS (key_no, key_hash)")
+        tally = probe.groupBy("key_no", "key_hash").count()
+        all_shares = len(tiers) * _SHARES_PER_PARTITION * shuffle_partitions(probe.sparkSession)
         shares = F.col("count") * all_shares / tally.agg(F.sum("count")).scalar()
-        # Fewer than all_shares keys can each hold more than one share, which bounds this list.
-        hot = tally.select("key_hash", shares.alias("shares")).where("shares > 1").collect()
-        tiers = defaultdict(list)
-        for key_hash, key_shares in hot:
-            tiers[4 ** math.ceil(math.log(key_shares, 4))].append(key_hash)
+        # Fewer than all_shares values can each hold more than one share, which bounds this list.
+        hot = tally.select("key_no", "key_hash", shares.alias("shares")).where("shares > 1")
+        for key_no, key_hash, key_shares in hot.collect():
+            tiers[self._keys[key_no]][4 ** math.ceil(math.log(key_shares, 4))].append(key_hash)
         return tiers

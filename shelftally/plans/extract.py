@@ -32,9 +32,10 @@ def enrich_counts(remote: RemoteTables) -> DataFrame:
     }
     # Only its place in the scan tells a row from its copies; a retried scan repeats that place.
     rows = remote.counts.withColumn("_place", F.monotonically_increasing_id())
+    hot = HotKeys.of_each(remote.counts, list(lookups))
     for key, lookup in lookups.items():
-        needed, hot = matching_rows(lookup, remote.counts, [key]), HotKeys(remote.counts, [key])
-        rows = join_skewed(rows, needed, [key], salt_by=["_place"], hot=hot)
+        needed = matching_rows(lookup, remote.counts, [key])
+        rows = join_skewed(rows, needed, [key], salt_by=["_place"], hot=hot[key])
     return rows.drop("_place")
 
 

@@ -40,6 +40,19 @@ def test_salting_spreads_a_hot_key(spark, skewed, at_scale):
     assert max(sizes.values()) < 6000 / 4
 
 
+def test_one_scan_finds_the_hot_values_of_several_columns(spark, skewed, at_scale):
+    rows = skewed.withColumn("user", F.expr("if(id % 2 = 0, -7, id)"))
+    hot, jobs = HotKeys.of_each(rows, ["k", "id", "user"]), spark.sparkContext.statusTracker()
+    assert hot["k"]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "further probes")
+    verdicts = bool(hot["id"]), bool(hot["user"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert_rows(rows.where(hot["k"].is_hot).select("k").distinct(), [(0,), (None,)])
+    assert_rows(rows.where(hot["user"].is_hot).select("user").distinct(), [(-7,)])
+    assert verdicts == (False, True) and not jobs.getJobIdsForGroup("further probes")
+
+
 def test_only_a_small_side_is_broadcast(spark):
     small, large = spark.range(10), spark.range(10**10)
     assert "BroadcastHashJoin" in plan_of(join_skewed(large, small, ["id"]))
