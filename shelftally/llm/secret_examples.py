@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftally.llm.corpus import sql_text
 
@@ -16,14 +17,21 @@ _SECRET_NAMES = (
     "token access_token auth_token api_key apiKey secret client_secret SECRET_KEY password passwd"
     " DB_PASSWORD private_key aws_secret_access_key credentials"
 ).split()
-_HARMLESS_NAMES = "sha1 sha256 md5 checksum digest commit revision integrity etag uuid id".split()
-_PLAIN_NAMES = "name title class url format type host value note".split()
-_ASSIGNMENTS = (' = "', "=", ": ", '": "', " = '", '="', " = ")
+_HARMLESS_NAMES = (
+    "sha1 sha256 md5 checksum digest commit revision integrity etag uuid id public_key"
+).split()
+_PLAIN_NAMES = "name title class url format type host value note Author Keywords".split()
+_ASSIGNMENTS = (' = "', "=", ": ", '": "', " = '", '="', " = ", "' => '")
+_BEFORE_PASSWORDS = ("my password is ", "login --password ", "with the password ")
+_BEFORE_KEYS = ("the api key is ", "use the token ", "run --secret ")
+_BEFORE_PUBLIC_DATA = ("data:image/png;base64,", "ssh-rsa ", "ssh-ed25519 ")
 _PROSE = ("and then the ", "as it was, ", "of this.\n", "see also ", "mit der ", "de la ", "")
 _PATHS = ("", "", "crawl", "src/app.py", "config/prod.env", "deploy.yaml", "docs/guide.md")
 _SAMPLE_PATHS = ("tests/test_login.py", "examples/demo.js", "fixtures/users.json")
 # Parts of web and mail addresses, and ways to write a time.
 _BEFORE_HOSTS = ("write to ada@", "from bo.12@", "visit ", "host: ", 'url = "')
+_BEFORE_LOGINS = ("postgres://admin:", "mysql://root:", "redis://:", "https://deploy:")
+_BEFORE_PAGE_IDS = ("https://example.com/watch?v=", "/list?page=2&ref=", "https://example.org/#")
 _HOST_STARTS = ("www", "mail", "cdn", "api", "static")
 _DOMAINS = (".example.com", ".example.org", ".shop.example", ".uni-nord.invalid")
 _ADDRESS_ENDS = ("", ".html", ".png", "?page", ".html?lang")
@@ -34,6 +42,8 @@ _PLACEHOLDERS = (
     "your_api_key_here YOUR_SECRET_TOKEN changeme xxxxxxxxxxxxxxxxxxxx ************ ${API_TOKEN}"
     " os.environ.get( process.env.ACCESS_TOKEN settings.SECRET_KEY get_password() replace-with-key"
 ).split()
+_LOGIN_PLACEHOLDERS = "password pass PASSWORD ${DB_PASSWORD} <password> ******** xxxx".split()
+_PUBLIC_BLOCKS = ("CERTIFICATE", "PUBLIC KEY", "PGP SIGNATURE")
 _NAME_PARTS = "request handler default config user account service message factory value".split()
 _SYLLABLES = (
     "an at ble cion der ea ed ein en er es ge ha he heit in ing keit la lich ly ment nd nt on or"
@@ -41,7 +51,7 @@ _SYLLABLES = (
 ).split()
 
 
-def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
     """Labelled findings as ``fit_secret_filter`` takes them: keys, passwords and look-alikes."""
     named, harmless = _assigned(_SECRET_NAMES), _assigned(_HARMLESS_NAMES)
     plain, prose = _assigned(_PLAIN_NAMES), _pick(_PROSE, "prose")
@@ -60,10 +70,11 @@ def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     cased = f"elt(1 + {_roll('case', 3)}, {word}, initcap({word}), upper({word}))"
     identifier = _joined(_NAME_PARTS, 4, _pick(("_", "-", ".", "/", " "), "joint"))
     camel = f"if({identifier} LIKE '% %', replace(initcap({identifier}), ' '), {identifier})"
-    key_block = (
-        f"concat('-----BEGIN PRIVATE KEY-----\\n', repeat({base64} || '\\n', 1 + id % 25),"
-        " '-----END PRIVATE KEY-----')"
-    )
+    short = f"left({base62}, 10 + {_roll('size', 10)})"
+    short_word = f"left({word}, 8 + {_roll('cut', 20)})"
+    brand = f"replace(initcap({_joined(_SYLLABLES, 2)} || ' ' || left({word}, 6)), ' ')"
+    lines = f"repeat({base64} || '\\n', 1 + id % 25)"
+    told, login = _pick(_BEFORE_PASSWORDS, "before"), _pick(_BEFORE_LOGINS, "before")
     host = f"concat({_pick(_HOST_STARTS, 'host')}, id % 12, {_pick(_DOMAINS, 'domain')})"
     address = f"concat({host}, '/', {_joined(_NAME_PARTS, 2, _pick('/-', 'joint'))}, '/', id)"
     time = f"date_format(timestamp_seconds(abs(hash(id))), {_pick(_TIME_FORMATS, 'time')})"
@@ -74,12 +85,17 @@ def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
         (True, named, digest, usual),
         (True, named, uuid, usual),
         (True, named, password, usual),
-        (True, named, f"left({base62}, 10 + {_roll('size', 10)})", usual),
+        (True, named, short, usual),
+        (True, told, f"if(id % 2 = 0, {password}, {short})", usual),
+        (True, login, f"if(id % 2 = 0, {password}, {short})", usual),
+        (True, _pick(_BEFORE_KEYS, "before"), f"if(id % 3 = 0, {token}, {digest})", usual),
+        (True, "'post to https:'", f"'//hooks.example.com/services/' || {token}", usual),
         (True, "'Authorization: Bearer '", f"if(id % 2 = 0, {token}, {digest})", usual),
         (True, anywhere, f"{_pick(_KEY_PREFIXES, 'prefix')} || {token}", usual),
         (True, anywhere, f"'AKIA' || upper(left({base62}, 16))", usual),
-        (True, anywhere, key_block, usual),
+        (True, anywhere, _armoured("'PRIVATE KEY'", lines), usual),
         (True, prose, f"left({base62}, 28 + {_roll('size', 20)})", usual),
+        (True, prose, f"concat_ws('.', left({base62}, 2 + id % 22), right({base62}, 40))", usual),
         (True, named, token, sample),
         (False, named, password, sample),
         (False, unnamed, digest, usual),
@@ -90,7 +106,15 @@ def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
         (False, anywhere, camel, usual),
         (False, unnamed, f"concat({camel}, '_', {_roll('digits', 3000)})", usual),
         (False, prose, cased, usual),
-        (False, unnamed, f"left({word}, 8 + {_roll('cut', 20)})", usual),
+        (False, unnamed, short_word, usual),
+        (False, told, f"{short_word} || {_pick(('', '', '.', '!', ')'), 'end')}", usual),
+        (False, plain, f"{brand} || {_pick(('', '42', '-19', '.'), 'end')}", usual),
+        (False, login, _pick(_LOGIN_PLACEHOLDERS, "value"), usual),
+        (False, anywhere, _armoured(_pick(_PUBLIC_BLOCKS, "block"), lines), usual),
+        (False, anywhere, f"{_pick(('AAAAB3', 'AAAAC3', 'pk_live_'), 'prefix')} || {token}", usual),
+        (False, _pick(_BEFORE_PUBLIC_DATA, "before"), f"repeat({base64}, 1 + id % 9)", usual),
+        (False, _pick(_BEFORE_PAGE_IDS, "before"), f"if(id % 2 = 0, {short}, {token})", usual),
+        (False, "'see https:'", f"concat('//', {host}, '/d/', {token})", usual),
         (False, _pick(_BEFORE_HOSTS, "before"), f"if(id % 2 = 0, {host}, {address})", usual),
         (False, "'see https:'", f"concat('//', {address}, {_pick(_ADDRESS_ENDS, 'end')})", usual),
         (False, unnamed, f"if(id % 2 = 0, {time}, {grouped})", usual),
@@ -106,7 +130,8 @@ def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     each_kind = f"inline(transform(array(row_number), id -> array({records}))[0])"
     numbers = spark.range(0, rows // len(kinds), numPartitions=1)
     numbers = numbers.selectExpr("id AS row_number", f"{after} AS after")
-    return numbers.selectExpr(each_kind, "after")
+    host_or_after = F.when(F.col("before").isin(*_BEFORE_LOGINS), "@db").otherwise(F.col("after"))
+    return numbers.selectExpr(each_kind, "after").withColumn("after", host_or_after)
 
 
 def _roll(purpose: str, sides: int) -> str:
@@ -122,6 +147,10 @@ def _assigned(names: Sequence[str]) -> str:
     return f"{_pick(names, 'name')} || {_pick(_ASSIGNMENTS, 'assignment')}"
 
 
+def _armoured(label: str, lines: str) -> str:
+    return f"concat('-----BEGIN ', {label}, '-----\\n', {lines}, '-----END ', {label}, '-----')"
+
+
 def _joined(parts: Sequence[str], count: int, joint: str = "''") -> str:
     listed = sql_text("~".join(parts))
     part = f"split_part({listed}, '~', 1 + pmod(hash(id, turn), {len(parts)}))"

@@ -19,13 +19,22 @@ from shelftally.llm.corpus import TEXT, let, sql_text
 
 REDACTED = "[REDACTED]"
 
-# A private key block, a value after = or :, or a long run of the characters that keys are made of.
-_CANDIDATE = (
-    r"(?<![\p{L}\p{N}_])(?:"
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=\\]++-----END [A-Z ]{0,20}PRIVATE KEY-----"
-    r"|(?<=[=:] ?[\x22\x27]?)[^\s\x22\x27=:,;&<>]{8,}+(?:={1,2}(?![^\s\x22\x27]))?"
-    r"|[A-Za-z0-9][\w+/.-]{14,}[\w+/](?:={1,2}(?![^\s\x22\x27]))?)"
-)
+_VALUE_CHAR = r"[^\s\x22\x27=:,;&<>]"
+_PADDING = r"(?:={1,2}(?![^\s\x22\x27]))?"
+_ASSIGNMENT = r"(?:(?:=>?|:) {0,4}[\x22\x27]?|(?i:password|secret|token|key)>)"
+_ADDRESS_USER = r"//[^\s/:@]{0,40}:"
+# Where several shapes start at one place, the first counts. Each begins with its cheapest test.
+_SHAPES = {
+    "armoured block": (
+        r"-----BEGIN [A-Z ]{1,40}-----(?:[\w\s+/=\\:,.()]++|-(?!-))*+-----END [A-Z ]{1,40}-----"
+    ),
+    "password in an address": rf"(?<=:)(?<={_ADDRESS_USER})[^\s/@]{{4,}}+(?=@)",
+    "named value": (
+        rf"(?={_VALUE_CHAR}{{8}})(?<={_ASSIGNMENT}|(?i:password) (?:is )?){_VALUE_CHAR}++{_PADDING}"
+    ),
+    "long run": rf"[A-Za-z0-9][\w+/.-]{{14,}}[\w+/]{_PADDING}",
+}
+_CANDIDATE = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(_SHAPES.values())})"
 
 # Words that are common in names and placeholders, then letter groups that are common in prose.
 _DICTIONARY = """
@@ -38,14 +47,22 @@ _DICTIONARY = """
     te th ti to
 """.split()
 # What the words beside a candidate, and its path, may say about it.
-_SECRET_WORDS = "token|secret|passw|pwd|key|credential|auth|bearer"
-_HARMLESS_WORDS = r"sha\d|md5|hash|checksum|digest|commit|revision|integrity|etag|uuid|\bid\b"
+_SECRET_WORDS = "passw|pwd|credential|bearer|(token|secret|key|auth|authorization|basic)s?(?![a-z])"
+_HARMLESS_WORDS = (
+    r"sha\d|md5|hash|checksum|digest|commit|revision|integrity|etag|uuid|\bid\b"
+    r"|^base64|^ssh-(rsa|dss|ed)|public"
+)
 _SAMPLE_WORDS = "test|example|sample|dummy|fake|mock|fixture|demo|placeholder"
 _SETTINGS_PATHS = r"config|secret|credential|deploy|\.env|\.ya?ml|\.ini|\.pem|\.properties"
-_KEY_STARTS = "^(AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|hf_|[sr]k[-_]|xox[abps]-|eyJ|-----BEG)"
+# How well-known kinds of key begin, and how what is meant to be published does.
+_KEY_STARTS = (
+    r"AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|hf_|[sr]k[-_]|xox[abps]-|eyJ"
+    r"|//hooks\.[\w.]+/services/|-----BEGIN [A-Z ]*PRIVATE"
+)
+_PUBLIC_STARTS = "AAAA[BCE][23]|pk_|-----BEGIN (?![A-Z ]*PRIVATE)"
 
 _KNOWN_PARTS = "|".join(sorted(_DICTIONARY, key=len, reverse=True))
-_LAST_WORD = r"lower(regexp_extract(before, r'([\w-]*)\W*$'))"
+_LAST_WORD = r"lower(regexp_extract(before, r'([\w-]*)(?: is)?\W*$'))"
 _NEXT_WORD = r"lower(regexp_extract(after, r'^\W*([\w-]*)'))"
 _NEIGHBOUR_CHARS = 48
 
@@ -60,15 +77,20 @@ FEATURES = {
     "dictionary_coverage": (
         f"1 - length(regexp_replace(lower(value), '{_KNOWN_PARTS}', '')) / length(value)"
     ),
-    "key_start": f"value RLIKE '{_KEY_STARTS}'",
+    "key_start": f"value RLIKE r'^({_KEY_STARTS})'",
+    "public_start": f"value RLIKE r'^({_PUBLIC_STARTS})'",
     "sample_path": f"lower(path) RLIKE '{_SAMPLE_WORDS}'",
     "settings_path": f"lower(path) RLIKE r'{_SETTINGS_PATHS}'",
-    "assigned": r"before RLIKE r'[=:] ?[\x22\x27]?\z'",
-    "secret_word_before": f"{_LAST_WORD} RLIKE '{_SECRET_WORDS}'",
-    "harmless_word_before": f"{_LAST_WORD} RLIKE r'{_HARMLESS_WORDS}'",
-    "sample_word_nearby": f"{_LAST_WORD} || ' ' || {_NEXT_WORD} RLIKE '{_SAMPLE_WORDS}'",
+    "assigned": rf"before RLIKE r'{_ASSIGNMENT}\z'",
+    "in_address": r"startswith(value, '//') OR before RLIKE r'(//\S*|[?&][\w-]+=)\z'",
+    "address_password": rf"before RLIKE r'{_ADDRESS_USER}\z' AND startswith(after, '@')",
+    "secret_word_before": f"last_word RLIKE '{_SECRET_WORDS}'",
+    "harmless_word_before": f"last_word RLIKE r'{_HARMLESS_WORDS}'",
+    "sample_word_nearby": f"last_word || ' ' || {_NEXT_WORD} RLIKE '{_SAMPLE_WORDS}'",
 }
-_FEATURE_ARRAY = f"array({', '.join(f'double({sql})' for sql in FEATURES.values())})"
+_FEATURE_ARRAY = let(
+    {"last_word": _LAST_WORD}, f"array({', '.join(f'double({sql})' for sql in FEATURES.values())})"
+)
 
 
 @dataclass(frozen=True)
