@@ -1,11 +1,10 @@
 """The default catalogue of licence wordings: (SPDX identifier, text), several to a licence."""
 
 # Short statements, and the notices and grants that the licences themselves prescribe.
-TEMPLATES = (
+_NOTICES = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -17,7 +16,6 @@ TEMPLATES = (
         portions of the Software.""",
     ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     (
         "Apache-2.0",
         """Unless required by applicable law or agreed to in writing, software distributed under
@@ -51,6 +49,18 @@ TEMPLATES = (
         of the GNU Lesser General Public License as published by the Free Software Foundation;
         either version 2.1 of the License, or (at your option) any later version.""",
     ),
+    (
+        "LGPL-3.0-or-later",
+        """This program is free software: you can redistribute it and/or modify it under the terms
+        of the GNU Lesser General Public License as published by the Free Software Foundation,
+        either version 3 of the License, or (at your option) any later version.""",
+    ),
+    (
+        "EPL-2.0",
+        """This program and the accompanying materials are made available under the terms of the
+        Eclipse Public License 2.0 which is available at""",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     (
         "MPL-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If
@@ -78,16 +88,32 @@ TEMPLATES = (
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    ("CC-BY-4.0", "CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
-    ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
-    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
-    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
-    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
 )
+
+# The Creative Commons licences by their codes, and their versions.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+_COMMONS = tuple(
+    (f"CC-{code}-{version}", f"{name} {version}")
+    for code, terms in _COMMONS_TERMS.items()
+    for version in _COMMONS_VERSIONS
+    for name in (
+        f"CC {code}",
+        f"Creative Commons {terms if version == '4.0' else terms.replace('Derivatives', 'Derivs')}",
+    )
+)
+_TAGS = tuple(
+    (name, f"SPDX-License-Identifier: {name}")
+    for name in dict(_NOTICES + _COMMONS)
+    if not name.startswith("LicenseRef-")
+)
+
+TEMPLATES = _NOTICES + _COMMONS + _TAGS
