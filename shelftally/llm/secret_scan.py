@@ -30,7 +30,9 @@ _SHAPES = {
     ),
     "password in an address": rf"(?<=:)(?<={_ADDRESS_USER})[^\s/@]{{4,}}+(?=@)",
     "named value": (
-        rf"(?={_VALUE_CHAR}{{8}})(?<={_ASSIGNMENT}|(?i:password) (?:is )?){_VALUE_CHAR}++{_PADDING}"
+        r"(?=[^ ]{8})"
+        rf"(?:(?<![a-z.,] )(?<={_ASSIGNMENT})|(?<=(?i:password) )|(?<=(?i:password) is ))"
+        rf"{_VALUE_CHAR}{{8,}}+{_PADDING}"
     ),
     "long run": rf"[A-Za-z0-9][\w+/.-]{{14,}}[\w+/]{_PADDING}",
 }
