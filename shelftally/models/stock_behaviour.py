@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import numpy as np
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.reports.books import book_steps, series_by_date, with_delivery_numbers
+from shelftally.session import run_together
+from shelftally.storage.scratch import materialize, materialize_if_large, temporary_folder
 
 _SHARES = ("fall_share", "rise_share", "empty_share")
 _GRID_STEPS = 32
-_RESTARTS = 16
-_MAX_ITERATIONS = 100
+_RESTARTS = 8
 
 
 def forecast_book_stock(snapshots: DataFrame) -> DataFrame:
@@ -48,11 +52,11 @@ def cluster_stock_behaviour(
 ) -> DataFrame:
     """Group series by how often they fall, rise and are empty; segment 0 is the quietest.
 
-    Spark reduces all series to a grid over the three shares, whose size does not depend on the
-    data. K-means with several restarts is cheap on that grid, and each series then goes to the
-    centre nearest to its exact shares.
+    All series are counted into a grid over the three shares, whose size does not depend on the
+    data. Weighted k-means with several restarts is cheap on that grid, and each series then goes
+    to the centre nearest to its exact shares.
     """
-    profiles = (
+    profiles = materialize_if_large(
         book_steps(snapshots)
         .groupBy("sku", "depot")
         .agg(
@@ -64,53 +68,27 @@ def cluster_stock_behaviour(
         .where(F.col("snapshots") >= max(min_snapshots, 2))
         .drop("snapshots")
     )
-    grid = profiles.groupBy(*(F.expr(f"round({name} * {_GRID_STEPS})") for name in _SHARES)).count()
-    # At most (_GRID_STEPS + 1) ** 3 rows.
-    cells = np.array(sorted(grid.collect()), dtype=float).reshape(-1, len(_SHARES) + 1)
-    if not len(cells):
-        return profiles.withColumn("segment", F.lit(0))
-    centres = _best_centres(cells[:, :-1] / _GRID_STEPS, cells[:, -1], segments, seed)
-    return profiles.withColumn("segment", _nearest(centres))
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    starts = (_spread_out_start(points, weights, k, random) for _ in range(_RESTARTS))
-    _, centres = min((_k_means(points, weights, start) for start in starts), key=lambda fit: fit[0])
-    return centres[np.argsort(centres.sum(axis=1), kind="stable")]
-
-
-def _spread_out_start(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """The k-means++ start: each centre is drawn by weight and squared distance to the others."""
-    chosen, odds = [], weights
-    for _ in range(min(k, len(points))):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The summed squared distance and the centres at which Lloyd's iteration settles."""
-    members = None
-    for _ in range(_MAX_ITERATIONS):
-        distances = _squared_distances(points, centres)
-        earlier, members = members, distances.argmin(axis=1)
-        if np.array_equal(earlier, members):
-            break
-        for segment in np.unique(members):
-            centres[segment] = np.average(points, axis=0, weights=weights * (members == segment))
-    return float(weights @ distances.min(axis=1)), centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _nearest(centres: np.ndarray) -> Column:
+    cell = F.array(*(F.round(F.col(name) * _GRID_STEPS) / _GRID_STEPS for name in _SHARES))
+    grid = profiles.groupBy(cell.alias("cell")).count()
+    with temporary_folder(snapshots.sparkSession) as folder:
+        # At most (_GRID_STEPS + 1) ** 3 rows, in a fixed order so that a seed repeats its result.
+        cells = materialize(grid.repartition(1).sortWithinPartitions("cell"), folder)
+        if segments < 2 or cells.isEmpty():
+            return profiles.withColumn("segment", F.lit(0))
+        return profiles.withColumn("segment", _nearest(_best_fit(cells, segments, seed)))
+
+
+def _best_fit(cells: DataFrame, segments: int, seed: int) -> KMeansModel:
+    points = cells.select(array_to_vector("cell").alias("features"), "count")
+    # The default solver fails on fewer points than segments.
+    learner = partial(KMeans, k=segments, weightCol="count", solver="row")
+    starts = (learner(seed=seed + restart) for restart in range(_RESTARTS))
+    fits = run_together(cells.sparkSession, *(partial(start.fit, points) for start in starts))
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
+def _nearest(model: KMeansModel) -> Column:
+    centres = sorted(model.clusterCenters(), key=sum)
     distances = ", ".join(
         " + ".join(f"pow({name} - {value:.17e}, 2)" for name, value in zip(_SHARES, centre))
         for centre in centres
