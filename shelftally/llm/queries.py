@@ -42,7 +42,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the sentences that repeat an earlier span."""
+    """Each document without the spans and the passages of over 50 words that occurred earlier."""
     return remove_repeated_spans(read_table(spark, data_dir, "documents"))
 
 

@@ -1,12 +1,13 @@
-"""Substring deduplication by sliding spans of consecutive sentences."""
+"""Substring deduplication by sliding spans of consecutive sentences, and windows of words."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -21,13 +22,27 @@ _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 # A longer sentence runs on, and is cut into pieces so short that any 51 of its words hold a span.
 _RUN_ON_WORDS, _PIECE_WORDS = 50, 8
+# Every repeat as long as a window goes whole. Windows are compared if they share their anchor.
+_WINDOW_WORDS, _ANCHOR_WORDS = 51, 16
 
-# Spans that start later never end earlier, so overlaps show between neighbours in ``cuts``.
+_SPAN_FIELDS = "high: bigint, low: bigint, start: int, stop: int"
+_SPANS = f"spans array<struct<{_SPAN_FIELDS}>>"
+_STRETCHES = f"spans array<struct<{_SPAN_FIELDS}, anchor: bigint>>"
+
+_EXCERPTS = let(
+    {"bytes": "cast(text AS binary)"},
+    """transform(places, place -> struct(
+        place.start AS origin,
+        cast(substring(bytes, place.start + 1, place.stop - place.start) AS string) AS text))""",
+)
+# With starts and stops each in order, text remains only between a stop and the next start.
 _WITHOUT_CUTS = let(
     {
         "bytes": f"cast({TEXT} AS binary)",
-        "starts": "filter(cuts, (cut, i) -> i = 0 OR cut.start > get(cuts, i - 1).stop).start",
-        "stops": "filter(cuts, (cut, i) -> coalesce(cut.stop < get(cuts, i + 1).start, true)).stop",
+        "opens": "sort_array(cuts.start)",
+        "closes": "sort_array(cuts.stop)",
+        "starts": "filter(opens, (start, i) -> i = 0 OR start > get(closes, i - 1))",
+        "stops": "filter(closes, (stop, i) -> coalesce(stop < get(opens, i + 1), true))",
         "remaining": """concat_ws('', zip_with(
             concat(array(0), stops), concat(starts, array(length(bytes))),
             (low, high) -> cast(substring(bytes, low + 1, high - low) AS string)))""",
@@ -58,7 +73,7 @@ class SpanShape:
 
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
-    """Cut out every sentence that lies in a span which occurred earlier in the corpus.
+    """Cut out every span of sentences, and every 51 words, that occurred earlier in the corpus.
 
     A sentence ends at a line break, or at ``.``, ``!`` or ``?`` before white space; a closing quote
     or bracket may come between. One of over 50 words, as in a transcript, is cut into several at
@@ -66,7 +81,8 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
 
     A span starts at each sentence and one ends at each, so a repeated run goes from its first
     sentence to its last. Spans are equal if their words are, and earlier means by ``doc_id``, then
-    by place, so repeats within one text go too.
+    by place, so repeats within one text go too. A repeat of over 50 words goes from its first word
+    to its last, wherever in a sentence it starts or ends.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_removed_chars`` and the ``removed``
     ranges of UTF-8 bytes, each with the white space after it. Texts that are null or shorter than
@@ -74,12 +90,12 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     first, and texts under one id are ordered by a hash. Rows equal in id and text are one document
     and share its result.
     """
-    schema = "spans array<struct<high: bigint, low: bigint, start: int, stop: int>>"
-    spans = map_texts(texts_by_key(docs), partial(_hash_spans, shape), schema)
+    texts = texts_by_key(docs)
     with temporary_folder(docs.sparkSession) as folder:
+        passages = _repeated_passages(texts, folder)
+        spans = map_texts(texts, partial(_hash_spans, shape), _SPANS)
         spans = materialize(spans.selectExpr("key", "inline(spans)"), folder)
-        in_order = F.sort_array(F.collect_set(F.struct("start", "stop")))
-        cuts = materialize(_later_occurrences(spans).groupBy("key").agg(in_order.alias("cuts")))
+        cuts = materialize(_places_by_key("cuts", passages, _later_occurrences(spans)))
     return (
         docs.select(document_key(docs).alias("key"), F.col("text").cast("string"))
         .join(cuts, "key", "left")
@@ -87,6 +103,48 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     )
 
 
+def _places_by_key(name: str, *spans: DataFrame) -> DataFrame:
+    """Per document, its distinct byte ranges in any of ``spans``, as the column ``name``."""
+    places = reduce(lambda a, b: a.union(b), (s.select("key", "start", "stop") for s in spans))
+    return places.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias(name))
+
+
+def _repeated_passages(texts: DataFrame, folder: str) -> DataFrame:
+    """Byte ranges that cover just the windows which occurred earlier, as a table in ``folder``.
+
+    A row for each window would be one for each word. So neighbouring windows with one anchor travel
+    as a stretch, and a later copy of a stretch goes whole. Any other repeated window, and its first
+    occurrence, lie in unequal stretches with equal anchors. Only such stretches are taken apart,
+    and those whose anchor is too frequent for one task.
+    """
+    digest, by_anchor = F.struct("high", "low"), Window.partitionBy("anchor")
+    rank = F.rank().over(Window.partitionBy("anchor", "high", "low").orderBy("key", "start"))
+    varies = F.min(digest).over(by_anchor) != F.max(digest).over(by_anchor)
+    with temporary_folder(texts.sparkSession) as work:
+        stretches = map_texts(texts, _hash_stretches, _STRETCHES)
+        stretches = materialize(stretches.selectExpr("key", "inline(spans)"), work)
+        hot = HotKeys(stretches, ["anchor"])
+        shared = materialize(
+            stretches.where(~hot.is_hot)
+            .repartition("anchor")
+            .select("key", "start", "stop", (rank > 1).alias("is_copy"), varies.alias("varies"))
+            .where("is_copy OR varies"),
+            work,
+        )
+        unsettled = _places_by_key(
+            "places", shared.where("NOT is_copy"), stretches.where(hot.is_hot)
+        )
+        excerpts = texts.join(unsettled, "key").selectExpr("key", f"inline({_EXCERPTS})")
+        windows = materialize(
+            map_texts(excerpts, _hash_windows, _SPANS)
+            .selectExpr("key", "origin", "inline(spans)")
+            .selectExpr("key", "high", "low", "origin + start AS start", "origin + stop AS stop"),
+            work,
+        )
+        copies = shared.where("is_copy").select("key", "start", "stop")
+        return materialize(copies.union(_later_occurrences(windows).select(copies.columns)), folder)
+
+
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     """All but the first occurrence of each 128-bit digest.
 
@@ -110,20 +168,51 @@ def _hash_spans(shape: SpanShape, texts: pa.Array) -> list[pa.Array]:
     first, stop = _span_ranges(_split_run_ons(words, _sentence_breaks(words)), shape)
     owners = owners_of(first, words.bounds)
     fits = stop <= words.bounds[owners + 1]
-    first, stop, owners = first[fits], stop[fits], owners[fits]
+    return [_digests_by_text(words, first[fits], stop[fits])]
+
 
+def _hash_windows(texts: pa.Array) -> list[pa.Array]:
+    words = Words(texts, _AS_WRITTEN)
+    first = _window_starts(words)
+    return [_digests_by_text(words, first, first + _WINDOW_WORDS)]
+
+
+def _hash_stretches(texts: pa.Array) -> list[pa.Array]:
+    """The runs of windows with one anchor: the first of a window's phrases with the least hash."""
+    words = Words(texts, _AS_WRITTEN)
+    first = _window_starts(words)
+    if not len(first):
+        return [_digests_by_text(words, first, first, anchor=first)]
+    hashes = words.gram_hashes(_ANCHOR_WORDS).view(np.int64)
+    anchors = sliding_window_view(hashes, _WINDOW_WORDS - _ANCHOR_WORDS + 1).min(axis=1)[first]
+    # A stretch also ends where an equal phrase takes over, so it never holds one window twice.
+    ends = (np.diff(first) > 1) | (anchors[1:] != anchors[:-1]) | (hashes[first] == anchors)[:-1]
+    opens, closes = np.append(True, ends), np.append(ends, True)
+    stop = first[closes] + _WINDOW_WORDS
+    return [_digests_by_text(words, first[opens], stop, anchor=anchors[opens])]
+
+
+def _window_starts(words: Words) -> np.ndarray:
+    """The words from which a whole window fits into their text."""
+    text_stops = np.repeat(words.bounds[1:], words.counts)
+    return np.flatnonzero(np.arange(len(text_stops)) + _WINDOW_WORDS <= text_stops)
+
+
+def _digests_by_text(words: Words, first: np.ndarray, stop: np.ndarray, **fields) -> pa.ListArray:
+    """For each text, the digest, byte range and further ``fields`` of each of its word ranges."""
+    owners = owners_of(first, words.bounds)
     digests = np.frombuffer(b"".join(map(xxh3_128_digest, words.phrases(first, stop))), "<i8")
     text_start, text_end = words.text_starts[owners], words.text_starts[owners + 1] - 1
     next_word = np.append(words.starts, len(words.source))[stop]
-    spans = records_by_text(
+    return records_by_text(
         owners,
-        len(texts),
+        len(words.counts),
         high=digests[0::2],
         low=digests[1::2],
         start=words.starts[first] - text_start,
         stop=np.minimum(next_word, text_end) - text_start,
+        **fields,
     )
-    return [spans]
 
 
 def _span_ranges(breaks: np.ndarray, shape: SpanShape) -> tuple[np.ndarray, np.ndarray]:

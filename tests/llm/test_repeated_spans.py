@@ -2,6 +2,7 @@ import random
 import re
 from itertools import pairwise
 
+import pytest
 from xxhash import xxh3_64_intdigest
 
 from shelftally.llm import queries
@@ -46,15 +47,21 @@ def spans_of(text: str, shape: SpanShape) -> list[list[re.Match]]:
     return [by_place[place] for place in sorted(by_place)]
 
 
+def windows_of(text: str) -> list[list[re.Match]]:
+    words = list(re.finditer(r"(\S+)(\s*)", text, re.ASCII))
+    return [words[first : first + 51] for first in range(len(words) - 50)]
+
+
 def deduplicated(texts: dict[int, str | None], shape: SpanShape = SpanShape()) -> list[tuple]:
     seen, rows = set(), []
     for doc_id, text in sorted(texts.items()):
         cut = set()
-        for span in spans_of(text or "", shape):
-            words = tuple(word[1] for word in span)
-            if words in seen:
-                cut.update(range(span[0].start(), span[-1].end()))
-            seen.add(words)
+        for kind, spans in enumerate([spans_of(text or "", shape), windows_of(text or "")]):
+            for span in spans:
+                words = kind, " ".join(word[1] for word in span)
+                if words in seen:
+                    cut.update(range(span[0].start(), span[-1].end()))
+                seen.add(words)
         left = text and "".join(sign for place, sign in enumerate(text) if place not in cut)
         rows.append((doc_id, left, len(cut)))
     return rows
@@ -98,6 +105,42 @@ def test_any_51_words_are_found_in_text_without_sentence_ends(spark):
         assert row.removed and row.text.startswith(before) and row.text.endswith(after)
 
 
+@pytest.mark.parametrize("sentence_words", [28, 45, 50, 52])
+def test_passages_pasted_in_mid_sentence_go_whole(spark, sentence_words):
+    chance, speech = random.Random(4), prose(1, 4000).replace(".", "").split()
+    speech = [word + "." * (n % sentence_words == 0) for n, word in enumerate(speech, 1)]
+    quotes = [speech[n : n + chance.choice([51, 52, 65, 81])] for n in range(0, 3900, 97)]
+    hosts = [f"Né {n} {' '.join(quote)} 😀 {n}." for n, quote in enumerate(quotes)]
+    source, *others = in_id_order(
+        remove_repeated_spans(numbered(spark, [" ".join(speech), *hosts]))
+    )
+    assert not source.removed
+    assert [row.text for row in others] == [f"Né {n} 😀 {n}." for n in range(len(quotes))]
+
+
+def test_50_shared_words_without_a_span_stay(spark):
+    first, second = (prose(n, 25).replace(".", "") for n in (1, 2))
+    texts = [f"{n} {first}. {second} {n}." for n in range(3)]
+    result = in_id_order(remove_repeated_spans(numbered(spark, texts)))
+    assert [row.text for row in result] == texts
+
+
+def test_frequent_overlapping_and_periodic_passages(spark, at_scale):
+    chance, speech = random.Random(5), prose(1, 400).replace(".", "").split()
+    speech = [word + "." * (n % 40 == 0) for n, word in enumerate(speech, 1)]
+
+    def quote() -> str:
+        first = chance.randrange(len(speech))
+        return " ".join(speech[first : first + chance.randint(1, 90)] * chance.randint(1, 3))
+
+    mixed = [" ".join(quote() for _ in range(3)) for _ in range(60)]
+    common = [f"{n} {' '.join(speech[10:70])} {n}." for n in range(200)]
+    texts = ["a b c " * 19, *mixed, *common, *mixed[:5]]
+    for shape in (SpanShape(), SpanShape(min_words=500, enough_words=500)):
+        result = remove_repeated_spans(numbered(spark, texts), shape)
+        assert_rows(result.drop("removed"), deduplicated(dict(enumerate(texts)), shape))
+
+
 def test_only_the_first_occurrence_of_a_passage_stays(spark):
     passage, before, after = prose(1, 60), prose(2, 30), prose(3, 30)
     rows = [(9, f"{before}\n{passage}\n{after}"), (4, passage), (6, passage), (4, passage)]
