@@ -22,6 +22,7 @@ _HARMLESS_NAMES = (
 ).split()
 _PLAIN_NAMES = "name title class url format type host value note Author Keywords".split()
 _ASSIGNMENTS = (' = "', "=", ": ", '": "', " = '", '="', " = ", "' => '")
+_QUOTING = [assignment for assignment in _ASSIGNMENTS if assignment[-1] in "\"'"]
 _BEFORE_PASSWORDS = ("my password is ", "login --password ", "with the password ")
 _BEFORE_KEYS = ("the api key is ", "use the token ", "run --secret ")
 _BEFORE_PUBLIC_DATA = ("data:image/png;base64,", "ssh-rsa ", "ssh-ed25519 ")
@@ -42,6 +43,11 @@ _PLACEHOLDERS = (
     "your_api_key_here YOUR_SECRET_TOKEN changeme xxxxxxxxxxxxxxxxxxxx ************ ${API_TOKEN}"
     " os.environ.get( process.env.ACCESS_TOKEN settings.SECRET_KEY get_password() replace-with-key"
 ).split()
+_QUOTED_PLACEHOLDERS = (
+    "<password>|<your api key>|<insert token here>|{{ vault_secret }}|${{ secrets.ACCESS_TOKEN }}"
+    "|${API_KEY:-changeme}|user:password|Type a new password:|Wrong password, try again."
+    "|Use at least 12 characters|The token has expired|read:user,write:data"
+).split("|")
 _LOGIN_PLACEHOLDERS = "password pass PASSWORD ${DB_PASSWORD} <password> ******** xxxx".split()
 _PUBLIC_BLOCKS = ("CERTIFICATE", "PUBLIC KEY", "PGP SIGNATURE")
 _NAME_PARTS = "request handler default config user account service message factory value".split()
@@ -71,6 +77,12 @@ def starter_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
     identifier = _joined(_NAME_PARTS, 4, _pick(("_", "-", ".", "/", " "), "joint"))
     camel = f"if({identifier} LIKE '% %', replace(initcap({identifier}), ' '), {identifier})"
     short = f"left({base62}, 10 + {_roll('size', 10)})"
+    quoted = f"{_pick(_SECRET_NAMES, 'name')} || {_pick(_QUOTING, 'assignment')}"
+    divider = _pick("&;,:=<> ", "divider")
+    head = f"if(id % 3 = 0, {password}, right({base62}, {_roll('head', 9)}))"
+    tail = f"substring({base62}, 21, 8 + {_roll('tail', 8)})"
+    mixed = f"overlay({tail} PLACING {_pick('&;,:=<>!#$@^', 'mark')} FROM 1 + {_roll('at', 12)})"
+    signed = f"concat({head}, {divider}, {mixed}, if(id % 2 = 0, {sign}, ''))"
     short_word = f"left({word}, 8 + {_roll('cut', 20)})"
     brand = f"replace(initcap({_joined(_SYLLABLES, 2)} || ' ' || left({word}, 6)), ' ')"
     lines = f"repeat({base64} || '\\n', 1 + id % 25)"
@@ -86,6 +98,8 @@ def starter_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
         (True, named, uuid, usual),
         (True, named, password, usual),
         (True, named, short, usual),
+        (True, quoted, signed, usual),
+        (True, quoted, f"overlay({password} PLACING {divider} FROM 3 + id % 5 FOR 0)", usual),
         (True, told, f"if(id % 2 = 0, {password}, {short})", usual),
         (True, login, f"if(id % 2 = 0, {password}, {short})", usual),
         (True, _pick(_BEFORE_KEYS, "before"), f"if(id % 3 = 0, {token}, {digest})", usual),
@@ -103,6 +117,7 @@ def starter_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
         (False, unnamed, number, usual),
         (False, harmless, token, usual),
         (False, named, _pick(_PLACEHOLDERS, "value"), usual),
+        (False, quoted, _pick(_QUOTED_PLACEHOLDERS, "value"), usual),
         (False, anywhere, camel, usual),
         (False, unnamed, f"concat({camel}, '_', {_roll('digits', 3000)})", usual),
         (False, prose, cased, usual),
@@ -130,7 +145,8 @@ def starter_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
     each_kind = f"inline(transform(array(row_number), id -> array({records}))[0])"
     numbers = spark.range(0, rows // len(kinds), numPartitions=1)
     numbers = numbers.selectExpr("id AS row_number", f"{after} AS after")
-    host_or_after = F.when(F.col("before").isin(*_BEFORE_LOGINS), "@db").otherwise(F.col("after"))
+    closed = F.concat(F.regexp_extract("before", "[\"']$", 0), "after")
+    host_or_after = F.when(F.col("before").isin(*_BEFORE_LOGINS), "@db").otherwise(closed)
     return numbers.selectExpr(each_kind, "after").withColumn("after", host_or_after)
 
 

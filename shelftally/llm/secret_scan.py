@@ -23,6 +23,13 @@ _VALUE_CHAR = r"[^\s\x22\x27=:,;&<>]"
 _PADDING = r"(?:={1,2}(?![^\s\x22\x27]))?"
 _ASSIGNMENT = r"(?:(?:=>?|:) {0,4}[\x22\x27]?|(?i:password|secret|token|key)>)"
 _ADDRESS_USER = r"//[^\s/:@]{0,40}:"
+_SECRET_WORDS = "passw|pwd|credential|bearer|(token|secret|key|auth|authorization|basic)s?(?![a-z])"
+_SECRET_NAME = rf"(?i:pass|{_SECRET_WORDS})[\w-]{{0,40}}[\x22\x27\]]{{0,2}}[ \t]{{0,40}}"
+# One line up to the quote that opened it. An escaped or doubled quote is part of the value.
+_IN_QUOTES = "|".join(
+    rf"(?<={quote})(?:[^{quote}\\\n]|\\.|{quote}{quote}){{8,}}+(?={quote})"
+    for quote in (r"\x22", r"\x27")
+)
 # Where several shapes start at one place, the first counts. Each begins with its cheapest test.
 _SHAPES = {
     "armoured block": (
@@ -36,7 +43,13 @@ _SHAPES = {
     ),
     "long run": rf"[A-Za-z0-9][\w+/.-]{{14,}}[\w+/]{_PADDING}",
 }
-_CANDIDATE = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(_SHAPES.values())})"
+# Quotes after other names hold addresses or prose, of which only a part may be secret.
+_QUOTED_VALUE = (
+    rf"(?<=[\x22\x27])(?<={_ASSIGNMENT})(?<={_SECRET_NAME}:?{_ASSIGNMENT})(?:{_IN_QUOTES})"
+)
+_WORD_START = r"(?<![\p{L}\p{N}_])"
+_PART = rf"{_WORD_START}(?:{'|'.join(_SHAPES.values())})"
+_CANDIDATE = rf"{_WORD_START}(?:{'|'.join([_QUOTED_VALUE, *_SHAPES.values()])})"
 
 # Words that are common in names and placeholders, then letter groups that are common in prose.
 _DICTIONARY = """
@@ -49,7 +62,6 @@ _DICTIONARY = """
     te th ti to
 """.split()
 # What the words beside a candidate, and its path, may say about it.
-_SECRET_WORDS = "passw|pwd|credential|bearer|(token|secret|key|auth|authorization|basic)s?(?![a-z])"
 _HARMLESS_WORDS = (
     r"sha\d|md5|hash|checksum|digest|commit|revision|integrity|etag|uuid|\bid\b"
     r"|^base64|^ssh-(rsa|dss|ed)|public"
@@ -170,19 +182,39 @@ def redact_secrets(
 
 
 def _scan(forest: SecretFilter, path: str | None) -> dict[str, str]:
-    """Names for a text's ``found`` candidates, the ``gaps`` around them and their ``scores``."""
+    """Names for a text's ``found`` candidates, the ``gaps`` around them and their ``scores``.
+
+    A quoted value scores at least as high as any part of it, so no key hides among harmless words.
+    """
     earlier = "concat_ws('', get(gaps, i - 1), get(found, i - 1), gaps[i])"
+    is_divided = rf"right(gaps[i], 1) RLIKE r'[\x22\x27]' AND whole NOT RLIKE r'^{_VALUE_CHAR}++\z'"
     candidate = {
-        "before": f"right({earlier}, {_NEIGHBOUR_CHARS})",
-        "after": f"left(gaps[i + 1], {_NEIGHBOUR_CHARS})",
+        "ahead": f"right({earlier}, {_NEIGHBOUR_CHARS})",
+        "behind": f"left(gaps[i + 1], {_NEIGHBOUR_CHARS})",
+        # The sign stands in for the assignment, so that the first part can be a named value.
+        "inside": f"if({is_divided}, '=' || whole, '')",
+        "pieces": f"regexp_extract_all(inside, r'{_PART}', 0)",
+        "joints": f"""transform(split(inside, r'{_PART}'), (joint, j) ->
+            if(j = 0, ahead || substring(joint, 2), joint) || if(j = size(pieces), behind, ''))""",
+    }
+    earlier_part = "concat_ws('', get(joints, j - 1), get(pieces, j - 1), joints[j])"
+    readings = f"""array(array(ahead, whole, behind)) || transform(pieces, (piece, j) -> array(
+        right({earlier_part}, {_NEIGHBOUR_CHARS}),
+        piece,
+        left(joints[j + 1], {_NEIGHBOUR_CHARS})))"""
+    reading = {
+        "before": "reading[0]",
+        "value": "reading[1]",
+        "after": "reading[2]",
         "features": _FEATURE_ARRAY,
     }
+    votes = f"transform({let(candidate, readings)}, reading -> {let(reading, forest.votes)})"
     return {
         "path": f"coalesce(string(`{path}`), '')" if path else "''",
         "body": TEXT,
         "found": f"regexp_extract_all(body, r'{_CANDIDATE}', 0)",
         "gaps": f"if(size(found) = 0, array(body), split(body, r'{_CANDIDATE}'))",
-        "scores": f"transform(found, (value, i) -> {let(candidate, forest.votes)})",
+        "scores": f"transform(found, (whole, i) -> array_max({votes}))",
     }
 
 
