@@ -1,8 +1,12 @@
 """The reader on hand-written XML. Every workbook here, damaged or not, is made up for the test."""
 
+import io
+import random
+import tracemalloc
+
 import pytest
 
-from shelftally.sources.xlsx import UnreadableWorkbook, read_first_sheet
+from shelftally.sources.xlsx import UnreadableWorkbook, read_first_sheet, stream_first_sheet
 from tests.support.workbooks import MAIN, package, workbook
 
 
@@ -64,3 +68,31 @@ DAMAGED = {
 def test_damaged_files_are_unreadable(damage):
     with pytest.raises(UnreadableWorkbook):
         read_first_sheet(DAMAGED[damage])
+
+
+def test_a_long_sheet_that_breaks_off_gives_no_row_first():
+    content = package("<row><c><v>1</v></c></row>" * 9_000, sheet="<worksheet><sheetData>ROWS")
+    with pytest.raises(UnreadableWorkbook):
+        next(stream_first_sheet(io.BytesIO(content)))
+
+
+def test_scattered_parts_of_a_row_are_joined_and_the_later_cell_wins():
+    chance, rows, expected = random.Random(1), [], {}
+    for value in range(5_000):
+        row_no, col_no = chance.randint(1, 2_000), chance.randint(1, 3)
+        rows.append(f'<row r="{row_no}"><c r="{"ABC"[col_no - 1]}"><v>{value}</v></c></row>')
+        expected.setdefault(row_no, {})[col_no] = str(value)
+    assert list(stream_first_sheet(io.BytesIO(package("".join(rows))))) == sorted(expected.items())
+
+
+def test_memory_does_not_grow_with_the_sheet():
+    def peak_bytes(rows: int) -> int:
+        content = io.BytesIO(workbook(*([f"{n:0200}"] for n in range(rows))))
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in stream_first_sheet(content)) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(40_000) < 1.5 * peak_bytes(8_000)
