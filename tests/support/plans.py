@@ -18,6 +18,15 @@ def most_rows_in_a_step(collected: DataFrame) -> int:
     return max(counter.get().value() for counter in counters if counter.isDefined())
 
 
+def shuffled_rows(collected: DataFrame, column: str) -> int:
+    """How many rows with ``column`` were shuffled, in a frame that has been collected."""
+    return sum(
+        step.metrics().apply("shuffleRecordsWritten").value()
+        for step in _steps(collected._jdf.queryExecution().executedPlan())
+        if step.nodeName() == "Exchange" and column in step.schema().fieldNames()
+    )
+
+
 def _steps(step) -> Iterator:
     yield step
     if step.nodeName() == "AdaptiveSparkPlan":

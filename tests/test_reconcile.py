@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftally.functions.stock import Depots
-from shelftally.plans import queries, steps
+from shelftally.plans import queries, sql, steps
 from shelftally.plans.reconcile import reconcile
 from shelftally.reports.queries import stock_positions
 from shelftally.schemas import CORRECTIONS, COUNTS, PRODUCTS, SNAPSHOTS
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, shuffled_rows
 from tests.support.settings import setting
-from tests.support.tables import assert_rows, frame, rows_of
+from tests.support.tables import assert_rows, frame, read_rows, rows_of, run_sql
 
 # sku, qty, location, site, day, operator
 COUNTED = [
@@ -114,6 +114,27 @@ def test_balanced_totals_go_before_they_meet_single_counts(spark, small_data, at
     assert list(map("".join, steps_from_the_top)) == expected
 
 
+def test_single_counts_are_shuffled_once(spark, small_data, at_scale):
+    report = queries.reconcile(spark, small_data)
+    assert_rows(report.collect(), run_sql(small_data, sql.RECONCILE).fetchall())
+    assert shuffled_rows(report, "note") == len(read_rows(small_data, COUNTS))
+
+
+def test_corrections_of_a_hot_sku_meet_their_counts(spark, stocktake, at_scale):
+    counts, products, snapshots, _ = stocktake
+    hot = counts.where("sku = 'B'").withColumn("section", F.expr("explode(sequence(1L, 900L))"))
+    corrections = hot.where("section % 3 = 0").withColumn("section", F.expr("int(section)"))
+    report = reconcile(hot, products, snapshots, corrections)
+    assert_rows(report.select("section"), [(n,) for n in range(1, 901) if n % 3])
+
+
+def test_books_of_days_without_counts_are_not_shuffled(spark, small_data):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "8k"):
+        report = queries.reconcile(spark, small_data)
+        assert_rows(report.collect(), run_sql(small_data, sql.RECONCILE).fetchall())
+    assert shuffled_rows(report, "book_qty") < len(read_rows(small_data, SNAPSHOTS)) / 2
+
+
 def test_incomplete_counts_stay_behind_in_the_scan(spark, small_data, at_scale):
     with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
         plan = plan_of(steps.append_if_absent(spark, small_data))
