@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.stock import DEPOTS, Depots
 from shelftally.functions.times import stamp_load_time
+from shelftally.operators.joins import matching_rows, without_keys_of
 from shelftally.plans.loads import append_if_absent, counted_before, load_counts, stocktake_start
 from shelftally.plans.nightly import current_report
 from shelftally.plans.reconcile import reconcile
 from shelftally.schemas import CORRECTIONS, COUNTS, FINAL_REPORT, PRODUCTS, SNAPSHOTS, STOCKTAKE
 from shelftally.session import run_together
 from shelftally.sources.remote import RemoteTables
+from shelftally.storage.scratch import materialize_if_large, temporary_folder
 from shelftally.storage.store import Store
 
 
@@ -54,15 +56,22 @@ def _move_closed_rows(live: Store, archive: Store, cutoff: datetime) -> None:
     """Rows leave the live store only once the archive has them, so a stop loses none."""
     counts, corrections, key = live.read(COUNTS), live.read(CORRECTIONS), list(COUNTS.key)
     current = counts.where(~counted_before(cutoff))
-    run_together(
-        live.spark,
-        lambda: append_if_absent(archive, COUNTS, counts.where(counted_before(cutoff))),
-        lambda: append_if_absent(archive, CORRECTIONS, corrections.join(current, key, "left_anti")),
-    )
-    kept = corrections.join(current, key, "left_semi").select(CORRECTIONS.columns)
-    run_together(
-        live.spark, lambda: live.replace(COUNTS, current), lambda: live.replace(CORRECTIONS, kept)
-    )
+    # The loads store one count per key, so these need no shuffle to settle repeats.
+    closed = without_keys_of(counts.where(counted_before(cutoff)), archive.read(COUNTS), key)
+    with temporary_folder(live.spark) as work:
+        corrected = matching_rows(current, corrections, key)
+        kept = corrections.join(corrected, key, "left_semi").select(CORRECTIONS.columns)
+        kept = materialize_if_large(kept, work)
+        run_together(
+            live.spark,
+            lambda: archive.append(COUNTS, closed),
+            lambda: append_if_absent(archive, CORRECTIONS, without_keys_of(corrections, kept, key)),
+        )
+        run_together(
+            live.spark,
+            lambda: live.replace(COUNTS, current),
+            lambda: live.replace(CORRECTIONS, kept),
+        )
 
 
 def _record_start(store: Store, start: datetime) -> None:

@@ -10,6 +10,7 @@ from shelftally.schemas import CORRECTIONS, COUNT_REJECTS, COUNTS, FINAL_REPORT,
 from shelftally.sources.remote import RemoteTables
 from shelftally.storage.store import Store
 from tests.support.faults import Stopped, stopping_before_commit
+from tests.support.plans import plan_of
 from tests.support.tables import assert_matches_sql, assert_rows, read_rows, rows_of
 
 
@@ -44,3 +45,23 @@ def test_stops_repeats_and_later_loads_leave_each_row_in_its_stocktake(
     assert all(CLOSING_TIME <= time < later for time in count_times(second))
     with pytest.raises(ValueError, match="already closed"):
         close_stocktake(live, archive, remote, CLOSING_TIME)
+
+
+def test_stored_counts_reach_a_new_archive_without_a_shuffle(
+    spark, awkward_data, at_scale, tmp_path
+):
+    plans = []
+
+    class Archive(Store):
+        def append(self, table, rows, label=""):
+            if table is COUNTS:
+                plans.append(plan_of(rows))
+            super().append(table, rows, label)
+
+    live, archive = Store.starting_from(spark, awkward_data), Archive(spark, tmp_path)
+    remote = RemoteTables.from_folder(spark, awkward_data)
+    reports = close_stocktake(live, archive, remote, CLOSING_TIME)
+    assert_matches_sql(reports, awkward_data, sql.CLOSE_STOCKTAKE)
+    corrections = live.read(CORRECTIONS).union(archive.read(CORRECTIONS))
+    assert_rows(corrections, read_rows(awkward_data, CORRECTIONS))
+    assert "Exchange" not in plans[0]
