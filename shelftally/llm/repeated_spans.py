@@ -14,6 +14,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from shelftally.llm.blocks import Words, alphabet, owners_of, records_by_text, winnow
 from shelftally.llm.corpus import TEXT, document_key, let, map_texts, texts_by_key
+from shelftally.operators.keys import dedup_first_wins
 from shelftally.operators.skew import HotKeys
 from shelftally.storage.scratch import materialize, temporary_folder
 
@@ -103,10 +104,14 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     )
 
 
+def _places(*spans: DataFrame) -> DataFrame:
+    """The document and byte range of each row in any of ``spans``."""
+    return reduce(lambda a, b: a.union(b), (s.select("key", "start", "stop") for s in spans))
+
+
 def _places_by_key(name: str, *spans: DataFrame) -> DataFrame:
     """Per document, its distinct byte ranges in any of ``spans``, as the column ``name``."""
-    places = reduce(lambda a, b: a.union(b), (s.select("key", "start", "stop") for s in spans))
-    return places.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias(name))
+    return _places(*spans).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias(name))
 
 
 def _repeated_passages(texts: DataFrame, folder: str) -> DataFrame:
@@ -115,7 +120,7 @@ def _repeated_passages(texts: DataFrame, folder: str) -> DataFrame:
     A row for each window would be one for each word. So neighbouring windows with one anchor travel
     as a stretch, and a later copy of a stretch goes whole. Any other repeated window, and its first
     occurrence, lie in unequal stretches with equal anchors. Only such stretches are taken apart,
-    and those whose anchor is too frequent for one task.
+    and the first copies of those whose anchor is too frequent for one task.
     """
     digest, by_anchor = F.struct("high", "low"), Window.partitionBy("anchor")
     rank = F.rank().over(Window.partitionBy("anchor", "high", "low").orderBy("key", "start"))
@@ -131,9 +136,12 @@ def _repeated_passages(texts: DataFrame, folder: str) -> DataFrame:
             .where("is_copy OR varies"),
             work,
         )
-        unsettled = _places_by_key(
-            "places", shared.where("NOT is_copy"), stretches.where(hot.is_hot)
-        )
+        copies, originals = [shared.where("is_copy")], [shared.where("NOT is_copy")]
+        if hot:
+            frequent = materialize(stretches.where(hot.is_hot).drop("anchor"), work)
+            copies.append(_later_occurrences(frequent))
+            originals.append(dedup_first_wins(frequent, ["high", "low"], ["key", "start"]))
+        unsettled = _places_by_key("places", *originals)
         excerpts = texts.join(unsettled, "key").selectExpr("key", f"inline({_EXCERPTS})")
         windows = materialize(
             map_texts(excerpts, _hash_windows, _SPANS)
@@ -141,8 +149,7 @@ def _repeated_passages(texts: DataFrame, folder: str) -> DataFrame:
             .selectExpr("key", "high", "low", "origin + start AS start", "origin + stop AS stop"),
             work,
         )
-        copies = shared.where("is_copy").select("key", "start", "stop")
-        return materialize(copies.union(_later_occurrences(windows).select(copies.columns)), folder)
+        return materialize(_places(*copies, _later_occurrences(windows)), folder)
 
 
 def _later_occurrences(spans: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from itertools import pairwise
 import pytest
 from xxhash import xxh3_64_intdigest
 
-from shelftally.llm import queries
+from shelftally.llm import queries, repeated_spans
+from shelftally.llm.corpus import map_texts
 from shelftally.llm.repeated_spans import SpanShape, remove_repeated_spans
 from tests.llm.texts import ODD_TEXTS, documents, in_id_order, numbered, prose
 from tests.support.tables import assert_rows
@@ -141,6 +142,22 @@ def test_frequent_overlapping_and_periodic_passages(spark, at_scale):
         assert_rows(result.drop("removed"), deduplicated(dict(enumerate(texts)), shape))
 
 
+def test_copies_of_a_frequent_passage_are_not_taken_apart(spark, at_scale, monkeypatch):
+    excerpts = []
+
+    def counting(rows, *arguments):
+        if "origin" in rows.columns:
+            excerpts.append(rows.count())
+        return map_texts(rows, *arguments)
+
+    monkeypatch.setattr(repeated_spans, "map_texts", counting)
+    for copies in (10, 200):
+        texts = [prose(1, 120)] * copies
+        result = remove_repeated_spans(numbered(spark, texts), SpanShape(1, 500, 500))
+        assert [row.text for row in in_id_order(result)] == [texts[0]] + [""] * (copies - 1)
+    assert excerpts[0] == excerpts[1]
+
+
 def test_only_the_first_occurrence_of_a_passage_stays(spark):
     passage, before, after = prose(1, 60), prose(2, 30), prose(3, 30)
     rows = [(9, f"{before}\n{passage}\n{after}"), (4, passage), (6, passage), (4, passage)]
