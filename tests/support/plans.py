@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def plan_of(result: DataFrame) -> str:
@@ -27,6 +31,25 @@ def shuffled_rows(collected: DataFrame, column: str) -> int:
     )
 
 
+@contextmanager
+def recorded_scans() -> Iterator[Counter]:
+    """By file name, the scans of all that a block collects or writes. Filled when it ends."""
+
+    def spy(kind: type, method: str):
+        return patch.object(kind, method, autospec=True, side_effect=getattr(kind, method))
+
+    scans = Counter()
+    with spy(ClassicDataFrame, "collect") as collect, spy(DataFrameWriter, "parquet") as write:
+        yield scans
+    collected = [call.args[0] for call in collect.call_args_list]
+    written = [call.args[0]._df for call in write.call_args_list]
+    for result in collected + written:
+        leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                scans[leaf.relation().location().rootPaths().head().getName()] += 1
+
+
 def _steps(step) -> Iterator:
     yield step
     if step.nodeName() == "AdaptiveSparkPlan":

@@ -40,6 +40,15 @@ def test_salting_spreads_a_hot_key(spark, skewed, at_scale):
     assert max(sizes.values()) < 6000 / 4
 
 
+def test_a_small_tally_shows_the_hot_keys_of_many_rows(spark):
+    rows = spark.range(10**9).selectExpr("bigint(raise_error('the rows were read')) AS k")
+    # Key 0 is hot in one entry of the tally, and key 1 only over all of its entries.
+    key, count = "if(id < 100, id, 1) AS k", "if(id = 0, 500, 1) AS count"
+    tally = spark.range(400).selectExpr(key, count)
+    hot = HotKeys(rows, ["k"], tally)
+    assert_rows(tally.where(hot.is_hot).select("k").distinct(), [(0,), (1,)])
+
+
 def test_one_scan_finds_the_hot_values_of_several_columns(spark, skewed, at_scale):
     rows = skewed.withColumn("user", F.expr("if(id % 2 = 0, -7, id)"))
     hot, jobs = HotKeys.of_each(rows, ["k", "id", "user"]), spark.sparkContext.statusTracker()

@@ -12,9 +12,9 @@ from shelftally.plans import queries, sql, steps
 from shelftally.plans.reconcile import reconcile
 from shelftally.reports.queries import stock_positions
 from shelftally.schemas import CORRECTIONS, COUNTS, PRODUCTS, SNAPSHOTS
-from tests.support.plans import plan_of, shuffled_rows
+from tests.support.plans import plan_of, recorded_scans, shuffled_rows
 from tests.support.settings import setting
-from tests.support.tables import assert_rows, frame, read_rows, rows_of, run_sql
+from tests.support.tables import assert_rows, frame, read_rows, rows_of, run_sql, write_tables
 
 # sku, qty, location, site, day, operator
 COUNTED = [
@@ -120,6 +120,43 @@ def test_single_counts_are_shuffled_once(spark, small_data, at_scale):
     assert shuffled_rows(report, "note") == len(read_rows(small_data, COUNTS))
 
 
+@pytest.mark.parametrize("threshold", ["1k", "32k"], ids=["many corrections", "few corrections"])
+def test_the_counts_are_read_for_their_totals_and_their_rows_only(spark, small_data, threshold):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        with recorded_scans() as scans:
+            report = queries.reconcile(spark, small_data).collect()
+    assert_rows(report, run_sql(small_data, sql.RECONCILE).fetchall())
+    assert scans["stored_counts.parquet"] == 2
+
+
+@pytest.mark.parametrize("threshold", ["-1", "64", "10m"])
+def test_null_keys_and_repeated_counts(spark, tmp_path, threshold):
+    noon = datetime(2024, 11, 1, 12)
+
+    def count(sku="A", qty=1, site="Rende", at=noon, operator="u1") -> tuple:
+        return sku, qty, "L1", 1, site, at, at, None, operator
+
+    def report_of(name: str, counts: list[tuple]) -> list[tuple]:
+        tables = {
+            COUNTS: counts,
+            PRODUCTS: [("A", None, "a", None), (None, None, "none", None)],
+            SNAPSHOTS: [("A", noon.date(), 20, "00"), (None, noon.date(), 1, "00")],
+            CORRECTIONS: [("A", "L1", 1, "Rende", None, None, None)],
+        }
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+            report = queries.reconcile(spark, write_tables(tmp_path / name, tables))
+            return rows_of(report.select("sku", "operator", "total_counted_qty", "discrepancy"))
+
+    # A count without a time adds to its total. One without a sku or site is not even summed.
+    unreported = [count(qty=10, at=None), *[count(None, 2**62), count(qty=2**62, site=None)] * 2]
+    reported = [count(), count(), count(operator=None), count("", qty=None)]
+    assert_rows(
+        report_of("odd", reported + unreported),
+        [("A", "u1", 13, 7), ("A", "u1", 13, 7), ("A", None, 13, 7), ("", "u1", None, None)],
+    )
+    assert_rows(report_of("empty", []), [])
+
+
 def test_corrections_of_a_hot_sku_meet_their_counts(spark, stocktake, at_scale):
     counts, products, snapshots, _ = stocktake
     hot = counts.where("sku = 'B'").withColumn("section", F.expr("explode(sequence(1L, 900L))"))
