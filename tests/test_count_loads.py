@@ -1,10 +1,14 @@
 from datetime import datetime
 
+import pytest
+
 from shelftally.plans.loads import load_counts
 from shelftally.schemas import CATALOGUE, COUNT_REJECTS, COUNTS, SITES, SOURCE_COUNTS, USERS
 from shelftally.sources.remote import RemoteTables
 from shelftally.storage import scratch
 from shelftally.storage.store import Store
+from tests.support.plans import recorded_scans
+from tests.support.settings import setting
 from tests.support.tables import assert_rows, write_tables
 
 
@@ -39,3 +43,59 @@ def test_a_large_load_finds_its_rejects_without_copying_the_valid_counts(
     assert_rows(store.read(COUNTS).select("sku", "section"), [("A", n) for n in range(500)])
     assert_rows(store.read(COUNT_REJECTS), [(*row, missing) for row, missing in faulty])
     assert sum(sizes) < 50
+
+
+def submitted(product=1, site=1, user=1, qty=1, section=0) -> tuple:
+    return product, site, user, qty, section, "L1", None, *[datetime(2024, 4, 2)] * 2
+
+
+@pytest.fixture
+def load(spark, tmp_path):
+    """Loads counts against few sites, and too many products and users to broadcast.
+
+    In each of the three, id 2 has no name, id 3 is listed with and without one, and id 4 twice.
+    """
+    few = [(1, "one"), (2, None), (3, "three"), (3, None), (4, ""), (4, ""), (None, "no id")]
+    many = few + [(n, f"name {n}") for n in range(10, 3000)]
+    catalogue = [(id, name, None, None, "text") for id, name in many]
+
+    def run(counts: list[tuple]) -> Store:
+        tables = {SOURCE_COUNTS: counts, CATALOGUE: catalogue, SITES: few, USERS: many}
+        remote = RemoteTables.from_folder(spark, write_tables(tmp_path / "remote", tables))
+        store = Store(spark, tmp_path / "store")
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "8k"):
+            load_counts(store, remote)
+        return store
+
+    return run
+
+
+def test_a_large_load_reads_the_source_for_ids_valid_counts_and_rejects_only(load):
+    with recorded_scans() as scans:
+        store = load([submitted(section=n) for n in range(3000)] + [submitted(product=9)])
+    assert_rows(store.read(COUNTS).select("section"), [(n,) for n in range(3000)])
+    assert_rows(store.read(COUNT_REJECTS), [(*submitted(product=9), "sku")])
+    assert scans["src_counts.parquet"] == 3
+
+
+@pytest.mark.parametrize("sections", [1, 3000], ids=["small source", "large source"])
+def test_null_unknown_and_repeated_ids(load, sections):
+    names = {"product": "sku", "site": "site", "user": "operator"}
+    odd = [submitted(**{column: id}) for column in names for id in (2, 3, 4, 9, 9, None)]
+    plain = [submitted(section=n) for n in range(sections)]
+    store = load([*plain, *odd, submitted(site=4, qty=None)])
+
+    keys = [("one", "one", "one")]
+    for name in ("three", ""):
+        keys += [(name, "one", "one"), ("one", name, "one"), ("one", "one", name)]
+    assert_rows(store.read(COUNTS).where("section = 0").select(*names.values()), keys)
+    rejects = [(*submitted(site=4, qty=None), "qty")] * 2
+    for column, name in names.items():
+        rejects += [(*submitted(**{column: id}), name) for id in (2, 3, 9, 9, None)]
+    assert_rows(store.read(COUNT_REJECTS), rejects)
+
+
+def test_an_empty_source_stores_and_rejects_nothing(load):
+    store = load([])
+    assert_rows(store.read(COUNTS), [])
+    assert_rows(store.read(COUNT_REJECTS), [])
